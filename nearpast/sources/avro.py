@@ -1,0 +1,299 @@
+"""Avro binary data to and from Arrow arrays, a whole batch at a time.
+
+Spark's own `from_avro` is an optional package, takes one schema per call and cannot say
+why a record failed. This codec works through a schema field by field, and handles that
+field for all rows of the batch at once with NumPy.
+"""
+
+from __future__ import annotations
+
+import json
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+_PRIMITIVES = {
+    "null": pa.null(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "long": pa.int64(),
+    "float": pa.float32(),
+    "double": pa.float64(),
+    "bytes": pa.binary(),
+    "string": pa.string(),
+    "enum": pa.string(),
+    "fixed": pa.binary(),
+}
+_MICROS_PER_UNIT = {"timestamp-millis": 1000, "timestamp-micros": 1}
+_FLOATS = {"float": "<f4", "double": "<f8"}
+_TIMESTAMP = pa.timestamp("us", "UTC")
+
+
+def parse_schema(text: str) -> dict:
+    """A schema with every type spelt out as a dict; a union has the type `union`."""
+    return _spelt_out(json.loads(text), {})
+
+
+def _spelt_out(schema: str | list | dict, named: dict[str, dict]) -> dict:
+    if isinstance(schema, list):
+        return {"type": "union", "branches": [_spelt_out(branch, named) for branch in schema]}
+    if isinstance(schema, str):
+        if schema in _PRIMITIVES:
+            return {"type": schema}
+        if schema.rpartition(".")[2] not in named:
+            raise ValueError(f"unknown or recursive Avro type {schema!r}")
+        return named[schema.rpartition(".")[2]]
+    if not isinstance(schema["type"], str):
+        return _spelt_out(schema["type"], named)
+    full = {**schema, **{part: _spelt_out(schema[part], named) for part in ("items", "values") if part in schema}}
+    if "fields" in schema:
+        full["fields"] = [{**field, "type": _spelt_out(field["type"], named)} for field in schema["fields"]]
+    if "name" in schema:
+        named[schema["name"].rpartition(".")[2]] = full
+    return full
+
+
+def schema_text(schema: dict) -> str:
+    """The JSON text of a schema from `parse_schema`."""
+    defined: set[str] = set()
+
+    def plain(part: dict) -> str | list | dict:
+        if part["type"] == "union":
+            return [plain(branch) for branch in part["branches"]]
+        if len(part) == 1:
+            return part["type"]
+        if "name" in part:
+            if part["name"] in defined:
+                return part["name"]
+            defined.add(part["name"])
+        written = {**part, **{inner: plain(part[inner]) for inner in ("items", "values") if inner in part}}
+        if "fields" in part:
+            written["fields"] = [{**field, "type": plain(field["type"])} for field in part["fields"]]
+        return written
+
+    return json.dumps(plain(schema), separators=(",", ":"), ensure_ascii=False)
+
+
+def value_branches(schema: dict) -> list[dict]:
+    """The types other than null that a value of this schema may have."""
+    return [branch for branch in schema.get("branches", [schema]) if branch["type"] != "null"]
+
+
+def is_nullable(schema: dict) -> bool:
+    """Whether the schema can hold a null."""
+    return len(value_branches(schema)) < len(schema.get("branches", [schema]))
+
+
+def arrow_type(schema: dict) -> pa.DataType:
+    """The type of decoded values. A union of several types is a struct with one filled member."""
+    kind = schema["type"]
+    if kind == "union":
+        members = [arrow_type(branch) for branch in value_branches(schema)] or [pa.null()]
+        return members[0] if len(members) == 1 else pa.struct([(f"member{n}", t) for n, t in enumerate(members)])
+    if kind == "record":
+        return pa.struct([(field["name"], arrow_type(field["type"])) for field in schema["fields"]])
+    if kind == "array":
+        return pa.list_(arrow_type(schema["items"]))
+    if kind == "map":
+        return pa.map_(pa.string(), arrow_type(schema["values"]))
+    if schema.get("logicalType") in _MICROS_PER_UNIT:
+        return _TIMESTAMP
+    return pa.date32() if schema.get("logicalType") == "date" else _PRIMITIVES[kind]
+
+
+def decode(schema: dict, bodies: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Decode binary values; returns them, and which ones were complete and valid.
+
+    Bytes after a complete value are ignored.
+    """
+    reader = _Reader(bodies)
+    return reader.read(schema, np.arange(len(bodies))), reader.valid
+
+
+class _Reader:
+    """One read position per row. Each method reads one value from each of the given rows."""
+
+    def __init__(self, bodies: pa.Array) -> None:
+        bodies = bodies.cast(pa.large_binary())
+        _, offsets, data = bodies.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[bodies.offset : bodies.offset + len(bodies) + 1]
+        self.data = np.frombuffer(data or b"", np.uint8)
+        self.position, self.end = bounds[:-1].copy(), bounds[1:]
+        self.valid = np.ones(len(bodies), bool)
+
+    def read(self, schema: dict, rows: np.ndarray) -> pa.Array:
+        kind = schema["type"]
+        if kind == "null":
+            return pa.nulls(len(rows))
+        if kind == "record":
+            columns = [self.read(field["type"], rows) for field in schema["fields"]]
+            return pa.StructArray.from_arrays(columns, fields=list(arrow_type(schema)))
+        if kind == "union":
+            return self._union(schema, rows)
+        if kind in ("array", "map"):
+            return self._collection(schema, rows)
+        if kind == "enum":
+            return pa.array(schema["symbols"]).take(self._number(rows, 0, len(schema["symbols"]) - 1))
+        if kind == "boolean":
+            return pa.array(self._take(rows, np.ones(len(rows), np.int64), padded=True)[0] != 0)
+        if kind in _FLOATS:
+            width = np.dtype(_FLOATS[kind]).itemsize
+            return pa.array(self._take(rows, np.full(len(rows), width), padded=True)[0].view(_FLOATS[kind]))
+        if kind in ("bytes", "string", "fixed"):
+            return self._bytes(schema, rows)
+        unit = _MICROS_PER_UNIT.get(schema.get("logicalType"), 1)
+        limit = 2**31 - 1 if kind == "int" else (2**63 - 1) // unit
+        numbers = self._number(rows, -limit - (unit == 1), limit) * unit
+        return pa.array(numbers).cast(_PRIMITIVES[kind]).cast(arrow_type(schema))
+
+    def _number(self, rows: np.ndarray, low: int, high: int) -> np.ndarray:
+        """Read zigzag varints; a row that runs out of bytes or out of range turns invalid."""
+        zigzag = np.zeros(len(rows), np.uint64)
+        unfinished = np.arange(len(rows))
+        for shift in range(0, 64, 7):
+            if not len(unfinished):
+                break
+            byte, _ = self._take(rows[unfinished], np.ones(len(unfinished), np.int64), padded=True)
+            zigzag[unfinished] |= (byte & 0x7F).astype(np.uint64) << np.uint64(shift)
+            unfinished = unfinished[byte > 0x7F]
+        self.valid[rows[unfinished]] = False
+        numbers = (zigzag >> np.uint64(1)).astype(np.int64) ^ -(zigzag & np.uint64(1)).astype(np.int64)
+        self.valid[rows[(numbers < low) | (numbers > high)]] = False
+        return np.where(self.valid[rows], numbers, 0)
+
+    def _take(self, rows: np.ndarray, lengths: np.ndarray, padded: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """The next bytes of each row, end to end, and their offsets.
+
+        Invalid rows give no bytes, or zeros if `padded`.
+        """
+        start = self.position[rows]
+        self.valid[rows[lengths > self.end[rows] - start]] = False
+        valid = self.valid[rows]
+        sizes = np.where(valid, lengths, 0)
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        taken = self.data[np.repeat(start - offsets[:-1], sizes) + np.arange(offsets[-1])]
+        self.position[rows] += sizes
+        if padded and not valid.all():
+            filled = np.zeros(lengths.sum(), np.uint8)
+            filled[np.repeat(valid, lengths)] = taken
+            return filled, offsets
+        return taken, offsets
+
+    def _bytes(self, schema: dict, rows: np.ndarray) -> pa.Array:
+        lengths = np.full(len(rows), schema["size"]) if "size" in schema else self._number(rows, 0, 2**31 - 1)
+        values = _binary(*self._take(rows, lengths))
+        try:
+            return values.cast(arrow_type(schema))
+        except pa.ArrowInvalid:
+            raw = values.to_pylist()
+            texts = [value.decode(errors="replace") for value in raw]
+            self.valid[rows] &= np.array([text.encode() == value for text, value in zip(texts, raw)])
+            return pa.array(texts, pa.string())
+
+    def _union(self, schema: dict, rows: np.ndarray) -> pa.Array:
+        chosen = self._number(rows, 0, len(schema["branches"]) - 1)
+        members, is_null = [], np.ones(len(rows), bool)
+        for number, branch in enumerate(schema["branches"]):
+            if branch["type"] != "null":
+                here = chosen == number
+                members.append(self.read(branch, rows[here]).take(pa.array(np.cumsum(here) - 1, mask=~here)))
+                is_null &= ~here
+        if len(members) > 1:
+            return pa.StructArray.from_arrays(members, fields=list(arrow_type(schema)), mask=pa.array(is_null))
+        return members[0] if members else pa.nulls(len(rows))
+
+    def _collection(self, schema: dict, rows: np.ndarray) -> pa.Array:
+        """Read the next item of every unfinished list or map, until all have ended."""
+        item = _item_schema(schema)
+        owners, items = [np.zeros(0, np.int64)], [pa.array([], arrow_type(item))]
+        left_in_block, unfinished = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        while len(unfinished):
+            starting = unfinished[left_in_block[unfinished] == 0]
+            counts = self._number(rows[starting], -(2**31), 2**31)
+            self._number(rows[starting[counts < 0]], 0, 2**31)
+            left_in_block[starting] = np.abs(counts)
+            self.valid[rows[starting[np.abs(counts) > (self.end - self.position)[rows[starting]]]]] = False
+            unfinished = unfinished[(left_in_block[unfinished] > 0) & self.valid[rows[unfinished]]]
+            owners.append(unfinished)
+            items.append(self.read(item, rows[unfinished]))
+            left_in_block[unfinished] -= 1
+        owner = np.concatenate(owners)
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(rows)))]).astype(np.int32)
+        values = pa.concat_arrays(items).take(np.argsort(owner, kind="stable"))
+        if schema["type"] == "map":
+            return pa.MapArray.from_arrays(offsets, *values.flatten())
+        return pa.ListArray.from_arrays(offsets, values)
+
+
+def _item_schema(schema: dict) -> dict:
+    if schema["type"] == "array":
+        return schema["items"]
+    entry = [{"name": "key", "type": {"type": "string"}}, {"name": "value", "type": schema["values"]}]
+    return {"type": "record", "fields": entry}
+
+
+def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def encode(schema: dict, values: pa.Array) -> pa.Array:
+    """Encode values in their shortest form; one that the schema cannot hold becomes null."""
+    kind = schema["type"]
+    if kind == "null":
+        return pa.repeat(pa.scalar(b""), len(values))
+    if kind == "union":
+        return _encode_union(schema, values)
+    if kind == "record":
+        columns = dict(zip((field.name for field in values.type), values.flatten()))
+        encoded = _joined(*(encode(field["type"], columns[field["name"]]) for field in schema["fields"]))
+    elif kind in ("array", "map"):
+        item = _item_schema(schema)
+        lists = values.cast(pa.list_(arrow_type(item)))
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        items = pc.binary_join(pa.ListArray.from_arrays(offsets, encode(item, lists.flatten())), b"")
+        encoded = pc.if_else(sizes > 0, _joined(_varints(pa.array(sizes)), items, b"\0"), b"\0")
+    elif kind == "enum":
+        encoded = _varints(pc.index_in(values.cast(pa.string()), pa.array(schema["symbols"])))
+    elif kind == "boolean":
+        encoded = pc.if_else(values, b"\1", b"\0")
+    elif kind in _FLOATS:
+        numbers = values.fill_null(0).to_numpy().astype(_FLOATS[kind])
+        encoded = _binary(numbers.view(np.uint8), np.arange(len(values) + 1) * numbers.itemsize)
+    elif kind in ("bytes", "string", "fixed"):
+        data = values.cast(pa.binary())
+        sizes = pc.binary_length(data)
+        encoded = pc.if_else(pc.equal(sizes, schema["size"]), data, None) if kind == "fixed" else _joined(_varints(sizes), data)
+    else:
+        numbers = values.cast(arrow_type(schema)).cast(_PRIMITIVES[kind])
+        encoded = _varints(numbers, _MICROS_PER_UNIT.get(schema.get("logicalType"), 1))
+    return pc.if_else(values.is_valid(), encoded, None)
+
+
+def _encode_union(schema: dict, values: pa.Array) -> pa.Array:
+    members = iter(values.flatten() if len(value_branches(schema)) > 1 else [values])
+    choices = []
+    for number, branch in enumerate(schema["branches"]):
+        tag = _varints(pa.array([number]))[0]
+        if branch["type"] == "null":
+            choices.append(pc.if_else(values.is_null(), tag, None))
+        else:
+            choices.append(_joined(tag, encode(branch, next(members))))
+    return pc.coalesce(*choices)
+
+
+def _joined(*parts: pa.Array | pa.Scalar | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, b"")
+
+
+def _varints(numbers: pa.Array, unit: int = 1) -> pa.Array:
+    signed = numbers.fill_null(0).to_numpy().astype(np.int64) // unit
+    zigzag = ((signed << 1) ^ (signed >> 63)).view(np.uint64)
+    groups = zigzag[:, None] >> np.arange(0, 64, 7, dtype=np.uint64)
+    used = groups > 0
+    used[:, 0] = True
+    data = (groups & np.uint64(0x7F)).astype(np.uint8) | ((groups > 0x7F).astype(np.uint8) << 7)
+    encoded = _binary(data[used], np.concatenate([[0], np.cumsum(used.sum(axis=1))]))
+    return pc.if_else(numbers.is_valid(), encoded, None)
