@@ -1,24 +1,24 @@
-"""The order in which a log took its records, and how late they were."""
+"""The columns that a log gives its records, and how late a record was."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nearpast.functions.times import micros, millis_between
+from nearpast.functions.times import Duration, micros, millis_between
 
+RECORD_KEY = "rowkey"
+EVENT_TIME = "event_time"
 INGEST_TIME = "ingest_time"
 POSITION = ("partition_id", "log_offset")
 ARRIVAL = (INGEST_TIME, *POSITION)
 
 
-def delay_ms(time: str = "event_time") -> Column:
+def delay_ms(time: str = EVENT_TIME) -> Column:
     """Milliseconds from a record's own time to its ingestion; negative if its clock ran ahead."""
     return millis_between(time, INGEST_TIME)
 
 
-def later_than(limit: timedelta, time: str = "event_time") -> Column:
+def later_than(limit: Duration, time: str = EVENT_TIME) -> Column:
     """Whether a record was ingested more than `limit` after its own time; null without a time."""
     return F.unix_micros(INGEST_TIME) - F.unix_micros(time) > micros(limit)

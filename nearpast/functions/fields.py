@@ -40,12 +40,17 @@ def require_fields(rows: DataFrame, names: Iterable[str], source: str = "the inp
         raise ValueError(f"{source} lacks {', '.join(missing)}; it has {', '.join(present)}")
 
 
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, even if it holds dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def projection(rows: DataFrame, field_list: str) -> list[Column]:
     """The listed fields under their new names, in the order of the source's schema."""
     names = parse_field_list(field_list)
     require_fields(rows, names)
     return [
-        F.col(f"`{field.name}`").alias(names[field.name], metadata=field.metadata or None)
+        F.col(quoted(field.name)).alias(names[field.name], metadata=field.metadata or None)
         for field in rows.schema
         if field.name in names
     ]

@@ -11,19 +11,20 @@ TABLE_KEY_SEPARATOR = "|+|"
 NULL_TEXT = "null"
 
 
-def _joined(separator: str, *parts: Column | str) -> Column:
-    texts = (F.coalesce(F.coalesce(part).cast("string"), F.lit(NULL_TEXT)) for part in parts)
-    return F.concat_ws(separator, *texts)
+def key_text(part: Column | str) -> Column:
+    """A value as it is written in a key, where null becomes the text `null`."""
+    value = F.col(part) if isinstance(part, str) else part
+    return F.coalesce(value.cast("string"), F.lit(NULL_TEXT))
 
 
 def output_key(time: Column | str, field: Column | str) -> Column:
-    """`<epoch milliseconds>_<field>`, with a null field written as `null`."""
-    return _joined(OUTPUT_KEY_SEPARATOR, F.unix_millis(time), field)
+    """The key of a joined record: `<epoch milliseconds>_<field>`."""
+    return F.concat_ws(OUTPUT_KEY_SEPARATOR, key_text(F.unix_millis(time)), key_text(field))
 
 
 def table_key(*parts: Column | str) -> Column:
-    """The grouping values as one key, `a|+|b`, with nulls written as `null`."""
-    return _joined(TABLE_KEY_SEPARATOR, *parts)
+    """The grouping values of a table row as one key: `a|+|b`."""
+    return F.concat_ws(TABLE_KEY_SEPARATOR, *map(key_text, parts))
 
 
 def split_table_key(key: Column | str) -> tuple[Column, Column]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nearpast.functions.arrival import ARRIVAL
+from nearpast.functions.arrival import ARRIVAL, EVENT_TIME
 
 
 def latest(value: Column | str, *order: Column | str) -> Column:
@@ -18,6 +18,6 @@ def latest(value: Column | str, *order: Column | str) -> Column:
     return F.max_by(value, F.struct(*(order or ARRIVAL)))
 
 
-def newest(value: Column | str, time: str = "event_time") -> Column:
+def newest(value: Column | str, time: str = EVENT_TIME) -> Column:
     """The value of the group's row with the greatest `time`; ties go to the last arrived."""
     return latest(value, time, *ARRIVAL)

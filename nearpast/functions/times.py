@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MILLISECOND = timedelta(milliseconds=1)
+# A length of time, or its ISO-8601 text such as "PT5S".
+Duration = timedelta | str
+
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -22,7 +24,7 @@ _ISO_DURATION = re.compile(
 )
 
 
-def parse_duration(value: str | timedelta) -> timedelta:
+def parse_duration(value: Duration) -> timedelta:
     """Read an ISO-8601 duration of days and clock time, such as `PT5S` or `P1DT12H`."""
     if isinstance(value, timedelta):
         if value < timedelta(0):
@@ -35,14 +37,14 @@ def parse_duration(value: str | timedelta) -> timedelta:
     return timedelta(**{unit: float(amount.replace(",", ".")) for unit, amount in parts.items()})
 
 
-def micros(span: timedelta) -> int:
+def micros(span: Duration) -> int:
     """The length of a span in microseconds."""
-    return span // timedelta(microseconds=1)
+    return parse_duration(span) // timedelta(microseconds=1)
 
 
-def interval(span: timedelta) -> Column:
-    """An interval of fixed length, which daylight saving never stretches."""
-    return F.make_interval(secs=F.lit(micros(span)).cast("decimal(18,0)") / 1_000_000)
+def interval_text(span: Duration) -> str:
+    """A span as windows and watermarks take it."""
+    return f"{micros(span)} microseconds"
 
 
 def epoch_micros(rows: DataFrame, name: str) -> Column:
@@ -73,12 +75,17 @@ def floor_to(number: Column, step: int) -> Column:
     return number - F.pmod(number, step)
 
 
-def truncate(time: Column | str, step: timedelta) -> Column:
+def shifted(time: Column | str, by: timedelta) -> Column:
+    """A timestamp moved by a fixed span, which daylight saving never stretches."""
+    return F.timestamp_micros(F.unix_micros(time) + by // timedelta(microseconds=1))
+
+
+def truncate(time: Column | str, step: Duration) -> Column:
     """The start of the epoch-aligned interval of length `step` that holds `time`."""
     return F.timestamp_micros(floor_to(F.unix_micros(time), micros(step)))
 
 
-def period_number(time: Column | str, step: timedelta) -> Column:
+def period_number(time: Column | str, step: Duration) -> Column:
     """The number of whole intervals of length `step` between the epoch and `time`."""
     start = floor_to(F.unix_micros(time), micros(step))
     return F.call_function("div", start, F.lit(micros(step)))

@@ -1,17 +1,17 @@
-"""List every pair of records that lie within a time window of each other."""
+"""List the pairs of records that lie within a time window of each other."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearpast.functions.fields import refuse_repeats
-from nearpast.functions.times import SECOND, epoch_micros, interval, micros, parse_duration
+from nearpast.functions.fields import quoted, refuse_repeats
+from nearpast.functions.times import SECOND, Duration, epoch_micros, floor_to, interval_text, micros
+from nearpast.operators.latest_join import RIGHT
 from nearpast.operators.match import Match, check_join_type
-from nearpast.operators.timeline import SLICE, TIME, in_own_slice, in_slices_reached
+from nearpast.operators.timeline import SLICE, TIME, slices_between
 
 
 def interval_join(
@@ -19,10 +19,10 @@ def interval_join(
     right: DataFrame,
     match: Match,
     *,
-    after: timedelta | str = timedelta(0),
+    after: Duration = "PT0S",
     how: str = "inner",
     fields: Sequence[str] | None = None,
-    alias: str = "right",
+    alias: str = RIGHT,
 ) -> DataFrame:
     """Pair left records with the right records from `match.within` before to `after` after them.
 
@@ -34,33 +34,32 @@ def interval_join(
     """
     check_join_type(how)
     refuse_repeats("column", [*left.columns, alias])
-    before, after = match.window, parse_duration(after)
-    length = micros(max(before + after, SECOND))
+    fields = fields or right.columns
+    back, ahead = micros(match.window), micros(after)
+    length = max(back + ahead, micros(SECOND))
+    left_time, right_time = epoch_micros(left, match.time), epoch_micros(right, match.time)
 
-    probes = in_own_slice(left.withColumn(TIME, epoch_micros(left, match.time)), length)
-    marks = in_slices_reached(
-        match.matchable(right).withColumn(TIME, epoch_micros(right, match.time)),
-        length,
-        before=micros(after),
-        after=micros(before),
+    needed = dict.fromkeys([*match.keys, match.time, *fields])
+    other = {name: f"_right_{position}" for position, name in enumerate(needed)}
+    marks = match.matchable(right).select(
+        right_time.alias(TIME),
+        slices_between(right_time - ahead, right_time + back, length).alias(SLICE),
+        *(F.col(quoted(name)).alias(renamed) for name, renamed in other.items()),
     )
-    compared = dict.fromkeys([*match.keys, SLICE, TIME, match.time, *(fields or right.columns)])
-    other = {name: F.col(f"_right_{name}") for name in compared}
-    marks = marks.select(*(F.col(name).alias(f"_right_{name}") for name in compared))
 
-    condition = (F.col(SLICE) == other[SLICE]) & other[TIME].between(
-        F.col(TIME) - micros(before), F.col(TIME) + micros(after)
-    )
+    in_window = F.col(TIME).between(left_time - back, left_time + ahead)
+    condition = (floor_to(left_time, length) == F.col(SLICE)) & in_window
     for key in match.on:
-        condition &= F.col(key) == other[key]
+        condition &= F.col(key) == F.col(other[key])
     for key in match.where:
-        condition &= F.col(key).eqNullSafe(other[key])
+        condition &= F.col(key).eqNullSafe(F.col(other[key]))
     if left.isStreaming:
         # Spark learns when to release join state only from bounds on the watermarked columns.
-        time = F.col(match.time)
-        condition &= other[match.time].between(time - interval(before), time + interval(after))
+        earliest = F.col(match.time) - F.expr(f"INTERVAL {interval_text(match.window)}")
+        latest = F.col(match.time) + F.expr(f"INTERVAL {interval_text(after)}")
+        condition &= F.col(other[match.time]).between(earliest, latest)
 
-    partner = F.struct(*(other[name].alias(name) for name in fields or right.columns))
-    return probes.join(marks, condition, how).select(
-        *left.columns, F.when(other[TIME].isNotNull(), partner).alias(alias)
-    )
+    partner = F.struct(*(F.col(other[name]).alias(name) for name in fields))
+    if how == "left":
+        partner = F.when(F.col(TIME).isNotNull(), partner)
+    return left.join(marks, condition, how).select(*map(quoted, left.columns), partner.alias(alias))

@@ -3,27 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearpast.functions.fields import refuse_repeats
-from nearpast.functions.times import epoch_micros, micros
+from nearpast.functions.fields import quoted, refuse_repeats
+from nearpast.functions.times import Duration, epoch_micros, micros, parse_duration
 from nearpast.operators.match import Match, check_join_type
-from nearpast.operators.running import LAST, SLICE_LENGTH, Fold, seeds
-from nearpast.operators.timeline import (
-    IS_LEFT,
-    SLICE,
-    TIE,
-    TIME,
-    in_own_slice,
-    in_slices_reached,
-    interleave,
-    slice_length,
-    tie_rank,
-)
+from nearpast.operators.running import LAST, SLICE_LENGTH
+from nearpast.operators.timeline import IS_LEFT, SLICE, TIE, TIME, build_timeline, slice_length
+
+RIGHT = "right"
 
 
 @dataclass(frozen=True)
@@ -38,7 +30,7 @@ class Lookup:
 
     fields: Sequence[str]
     among: Column | None = None
-    within: timedelta | None = None
+    within: Duration | None = None
 
 
 def join_to_latest(
@@ -48,8 +40,9 @@ def join_to_latest(
     *,
     how: str = "inner",
     fields: Sequence[str] | None = None,
-    alias: str = "latest",
+    alias: str = RIGHT,
     strict: bool = False,
+    cluster_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add to each left record, as the struct `alias`, the latest right record that matches.
 
@@ -57,13 +50,33 @@ def join_to_latest(
         how: "inner" drops left records without a match; "left" keeps them with a null.
         fields: the right columns to return; all by default.
         strict: leave out right records at exactly the left record's time.
+        cluster_by: some of the match's keys. The result gains the column `SLICE`, and a
+            grouping that includes `SLICE` and these keys reuses the join's shuffle.
     """
     check_join_type(how)
-    lookups = {alias: Lookup(fields or right.columns)}
-    if how == "left":
-        return attach_latest(left, right, match, lookups, strict=strict)
-    joined = attach_latest(match.matchable(left), right, match, lookups, strict=strict)
-    return joined.where(F.col(alias).isNotNull())
+    lookups = {alias: Lookup([quoted(name) for name in fields or right.columns])}
+    probes = left if how == "left" else match.matchable(left)
+    joined = attach_latest(probes, right, match, lookups, strict=strict, cluster_by=cluster_by)
+    return joined if how == "left" else joined.where(F.col(alias).isNotNull())
+
+
+def join_to_latest_of_each(
+    left: DataFrame, rights: Mapping[str, tuple[DataFrame, Duration]], match: Match
+) -> DataFrame:
+    """Left-join to the latest record of several tables, each within its own tolerance.
+
+    `rights` maps the name of a new struct to a table and its tolerance. The result is
+    that of chained joins, but the left records are shuffled only once.
+    """
+    shared = [*match.keys, match.time, *match.ties]
+    parts, lookups = [], {}
+    for name, (rows, within) in rights.items():
+        own = [field for field in rows.columns if field not in (*match.keys, *match.ties)]
+        parts.append(rows.select(*shared, F.struct(*own).alias(name)))
+        lookups[name] = Lookup([f"{name}.*"], F.col(name).isNotNull(), within)
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    longest = max(parse_duration(within) for _, within in rights.values())
+    return attach_latest(left, stacked, replace(match, within=longest), lookups)
 
 
 def attach_latest(
@@ -73,29 +86,25 @@ def attach_latest(
     lookups: Mapping[str, Lookup],
     *,
     strict: bool = False,
+    cluster_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Answer several lookups in one shuffle; each becomes a struct, null without a match."""
     refuse_repeats("column", [*left.columns, *lookups])
-    folds = dict.fromkeys(lookups, LAST)
+    # Slices that grew with a long window would no longer spread a busy key.
+    is_short = match.within is not None and match.window <= SLICE_LENGTH
+    length = slice_length(match.window) if is_short else micros(SLICE_LENGTH)
     right_time = epoch_micros(right, match.time)
-    probes = left.withColumn(TIME, epoch_micros(left, match.time))
-    marks = match.matchable(right).select(
-        *match.keys,
-        right_time.alias(TIME),
-        tie_rank(match),
-        *(_candidate(lookup, right_time).alias(name) for name, lookup in lookups.items()),
-    )
-    timeline, cell = interleave(*_sliced(probes, marks, match, folds), match, folds)
+    candidates = {name: _candidate(lookup, right_time) for name, lookup in lookups.items()}
+    folds = dict.fromkeys(lookups, LAST)
+    timeline = build_timeline(left, right, match, length, candidates, folds, cluster_by)
 
-    side = F.desc(IS_LEFT) if strict else F.asc(IS_LEFT)
-    so_far = (
-        Window.partitionBy(*cell)
-        .orderBy(TIME, side, TIE)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = timeline.so_far(TIME, F.desc(IS_LEFT) if strict else IS_LEFT, TIE)
+    carried = timeline.rows.withColumns(
+        {name: F.last(name, ignorenulls=True).over(so_far) for name in lookups}
     )
-    carried = timeline.withColumns({name: LAST.over(F.col(name)).over(so_far) for name in lookups})
-    answers = (_answer(F.col(name), lookup, match).alias(name) for name, lookup in lookups.items())
-    return carried.where(IS_LEFT).select(*(f"`{name}`" for name in left.columns), *answers)
+    kept = [*map(quoted, left.columns), *([SLICE] if cluster_by else [])]
+    answers = (_answer(name, lookup, match).alias(name) for name, lookup in lookups.items())
+    return carried.where(IS_LEFT).select(*kept, *answers)
 
 
 def _candidate(lookup: Lookup, time: Column) -> Column:
@@ -103,30 +112,7 @@ def _candidate(lookup: Lookup, time: Column) -> Column:
     return candidate if lookup.among is None else F.when(lookup.among, candidate)
 
 
-def _answer(candidate: Column, lookup: Lookup, match: Match) -> Column:
-    age = F.col(TIME) - candidate["time"]
-    acceptable = age.isNotNull()
-    for limit in (match.within, lookup.within):
-        if limit is not None:
-            acceptable &= age <= micros(limit)
-    return F.when(acceptable, candidate["record"])
-
-
-def _sliced(
-    probes: DataFrame, marks: DataFrame, match: Match, folds: Mapping[str, Fold]
-) -> tuple[DataFrame, DataFrame]:
-    """Slice both sides so that each slice has all the right records that it needs."""
-    if match.within is not None and match.within <= SLICE_LENGTH:
-        length = slice_length(match.within)
-        return in_own_slice(probes, length), in_slices_reached(marks, length, after=micros(match.within))
-
-    # A long window would make the slices long too. Instead, each slice is seeded with
-    # the latest record before it, placed just before the slice's start.
-    probes, marks = (in_own_slice(side, micros(SLICE_LENGTH)) for side in (probes, marks))
-    occupied = marks.unionByName(
-        match.matchable(probes).select(*match.keys, SLICE), allowMissingColumns=True
-    )
-    carried_in = seeds(occupied, match.keys, [TIME, TIE], [SLICE], folds)
-    return probes, marks.unionByName(
-        carried_in.withColumn(TIME, F.col(SLICE) - 1), allowMissingColumns=True
-    )
+def _answer(candidate: str, lookup: Lookup, match: Match) -> Column:
+    age = F.col(TIME) - F.col(f"{candidate}.time")
+    limits = [micros(limit) for limit in (match.within, lookup.within) if limit is not None]
+    return F.when(age <= min(limits) if limits else age.isNotNull(), F.col(f"{candidate}.record"))

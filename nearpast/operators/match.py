@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from nearpast.functions.arrival import ARRIVAL
-from nearpast.functions.times import parse_duration
+from nearpast.functions.arrival import ARRIVAL, EVENT_TIME
+from nearpast.functions.fields import quoted
+from nearpast.functions.times import Duration, parse_duration
 
 
 @dataclass(frozen=True)
@@ -24,21 +24,20 @@ class Match:
         where: columns that must be equal, where null equals null; lists and structs
             are compared element by element.
         within: how much older a right record may be, ends included; None for no limit.
-            An ISO-8601 duration is accepted too.
         time: the column that orders records.
         ties: right columns that decide between equal times; the greatest wins.
     """
 
     on: Sequence[str] = ()
     where: Sequence[str] = ()
-    within: timedelta | None = None
-    time: str = "event_time"
+    within: Duration | None = None
+    time: str = EVENT_TIME
     ties: Sequence[str] = ARRIVAL
 
     def __post_init__(self) -> None:
         for name in ("on", "where", "ties"):
-            columns = getattr(self, name)
-            object.__setattr__(self, name, (columns,) if isinstance(columns, str) else tuple(columns))
+            given = getattr(self, name)
+            object.__setattr__(self, name, (given,) if isinstance(given, str) else tuple(given))
         if self.within is not None:
             object.__setattr__(self, "within", parse_duration(self.within))
 
@@ -52,18 +51,12 @@ class Match:
         """`within`, for operators that cannot do without a limit."""
         if self.within is None:
             raise ValueError("this operator needs a match with a window ('within')")
-        return self.within
-
-    def can_match(self) -> Column:
-        """Whether a record has the time and the keys that any match needs."""
-        filled = F.col(self.time).isNotNull()
-        for key in self.on:
-            filled &= F.col(key).isNotNull()
-        return filled
+        return parse_duration(self.within)
 
     def matchable(self, rows: DataFrame) -> DataFrame:
-        """The records that can take part in a match."""
-        return rows.where(self.can_match())
+        """The records that have the time and the keys which any match needs."""
+        needed = (self.time, *self.on)
+        return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in needed))
 
 
 def check_join_type(how: str) -> None:

@@ -1,60 +1,53 @@
-"""Aggregate the right records in each left record's past window, without listing pairs."""
+"""Aggregate the right records in each left record's past window, without listing pairs.
+
+Spark evaluates a sliding frame anew for every row, which is quadratic on a busy key.
+These operators use only growing frames, which take linear time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearpast.functions.fields import refuse_repeats
-from nearpast.functions.times import epoch_micros, micros
+from nearpast.functions.fields import quoted, refuse_repeats
+from nearpast.functions.times import MINUTE, Duration, micros, parse_duration
 from nearpast.operators.match import Match
-from nearpast.operators.running import Fold
-from nearpast.operators.timeline import (
-    IS_LEFT,
-    SLICE,
-    TIE,
-    TIME,
-    in_own_slice,
-    in_slices_reached,
-    interleave,
-)
+from nearpast.operators.running import SUM, Fold
+from nearpast.operators.timeline import IS_LEFT, SLICE, TIME, build_timeline
 
 
 def aggregate_past_window(
-    left: DataFrame, right: DataFrame, match: Match, aggregates: Mapping[str, tuple[Fold, Column]]
+    left: DataFrame,
+    right: DataFrame,
+    match: Match,
+    aggregates: Mapping[str, tuple[Fold, Column]],
+    *,
+    cluster_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add to each left record one column per aggregate; it is null if the window is empty.
 
     An aggregate is a fold that ignores order, such as `MAX` or `SUM`, and the right
-    column to fold.
+    column to fold. `cluster_by` is as in `join_to_latest`.
 
-    Spark evaluates a sliding frame anew for every row. Here time is cut into slices as
-    long as the window, so that any window is the end of one slice plus the start of the
-    next (van Herk, 1992). Two growing frames then give every answer in linear time.
+    Slices are as long as the window, so any window is the end of one slice plus the
+    start of the next (van Herk, 1992).
     """
     refuse_repeats("column", [*left.columns, *aggregates])
     length = micros(match.window) + 1
     folds = {name: fold for name, (fold, _) in aggregates.items()}
-    probes = left.withColumn(TIME, epoch_micros(left, match.time))
-    marks = match.matchable(right).select(
-        *match.keys,
-        epoch_micros(right, match.time).alias(TIME),
-        F.lit(0).alias(TIE),
-        *(value.alias(name) for name, (_, value) in aggregates.items()),
-    )
-    timeline, cell = interleave(
-        in_own_slice(probes, length), in_slices_reached(marks, length, after=length - 1), match, folds
-    )
+    values = {name: value for name, (_, value) in aggregates.items()}
+    unordered = replace(match, ties=())
+    timeline = build_timeline(left, right, unordered, length, values, folds, cluster_by)
 
     # A right record from the slice before stands at the first instant that no longer sees it.
     from_before = F.col(TIME) < F.col(SLICE)
-    timeline = timeline.withColumn("_place", F.col(TIME) + F.when(from_before, length).otherwise(0))
-    frame = Window.partitionBy(*cell).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    forwards = frame.orderBy("_place", IS_LEFT)
-    backwards = frame.orderBy(F.desc("_place"), F.desc(IS_LEFT))
-    folded = timeline.withColumns(
+    place = F.col(TIME) + F.when(from_before, length).otherwise(0)
+    forwards = timeline.so_far("_place", IS_LEFT)
+    backwards = timeline.so_far(F.desc("_place"), F.desc(IS_LEFT))
+    folded = timeline.rows.withColumn("_place", place).withColumns(
         {
             name: fold.merge(
                 fold.over(F.when(from_before, F.col(name))).over(backwards),
@@ -63,4 +56,27 @@ def aggregate_past_window(
             for name, fold in folds.items()
         }
     )
-    return folded.where(IS_LEFT).select(*left.columns, *aggregates)
+    kept = [*map(quoted, left.columns), *([SLICE] if cluster_by else [])]
+    return folded.where(IS_LEFT).select(*kept, *aggregates)
+
+
+def count_past_windows(
+    left: DataFrame, right: DataFrame, match: Match, windows: Mapping[str, Duration]
+) -> DataFrame:
+    """Add to each left record the number of matching right records in each of several windows.
+
+    A count is the difference of two running totals, so all windows share one sort.
+    """
+    refuse_repeats("column", [*left.columns, *windows])
+    longest = max(map(parse_duration, windows.values()))
+    widest = replace(match, within=longest, ties=())
+    length = micros(max(longest, MINUTE))
+    timeline = build_timeline(left, right, widest, length, {"_n": F.lit(1)}, {"_n": SUM})
+
+    def at_least_as_old(age: int) -> Column:
+        return F.coalesce(F.sum("_n").over(timeline.at_least_as_old(age)), F.lit(0))
+
+    not_after = at_least_as_old(0)
+    counts = {name: not_after - at_least_as_old(micros(size) + 1) for name, size in windows.items()}
+    counted = timeline.rows.withColumns(counts)
+    return counted.where(IS_LEFT).select(*map(quoted, left.columns), *windows)

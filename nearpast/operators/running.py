@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearpast.functions.arrival import ARRIVAL, INGEST_TIME
-from nearpast.functions.times import MINUTE, micros, floor_to, truncate
-from nearpast.plans.skew import crowded_cells
+from nearpast.functions.times import MINUTE, floor_to, micros, truncate
+from nearpast.plans.skew import LANES, crowded_cells, with_lane_count
 
 SLICE_LENGTH = 10 * MINUTE
-OFFSETS_PER_SLICE = 1 << 16
+OFFSETS_PER_SLICE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,7 @@ class Fold:
 
 
 MAX = Fold(F.max, lambda value, _: F.max(value), F.greatest)
+MIN = Fold(F.min, lambda value, _: F.min(value), F.least)
 SUM = Fold(F.sum, lambda value, _: F.sum(value), lambda a, b: F.coalesce(a + b, a, b))
 LAST = Fold(
     lambda value: F.last(value, ignorenulls=True),
@@ -64,7 +65,7 @@ def seeds(
 ) -> DataFrame:
     """One row per key and occupied slice, holding the folds over all earlier slices."""
     finest, *coarser = slices
-    return running(totals(rows, [*keys, *slices], order, folds), keys, [finest], coarser, folds)
+    return running(totals(rows, [*slices, *keys], order, folds), keys, [finest], coarser, folds)
 
 
 def running(
@@ -80,7 +81,8 @@ def running(
     that never fall along `order`, from the finest to the coarsest.
     """
     if not slices:
-        earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return rows.withColumns(
             {name: fold.over(F.col(name)).over(earlier) for name, fold in folds.items()}
         )
@@ -88,26 +90,38 @@ def running(
         seeds(rows, keys, order, slices, folds).withColumn("_is_row", F.lit(False)),
         allowMissingColumns=True,
     )
-    folded = running(seeded, [*keys, *slices], ["_is_row", *order], [], folds)
+    folded = running(seeded, [*slices, *keys], ["_is_row", *order], [], folds)
     return folded.where("_is_row").drop("_is_row")
 
 
-def running_by_arrival(rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+def running_by_arrival(
+    rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
+) -> DataFrame:
     """`running` in the order of arrival, which also copes with bulk loads at one instant."""
     sliced = rows.withColumn("_slice", truncate(INGEST_TIME, SLICE_LENGTH))
-    slices = ["_slice"]
-    if crowded_cells([*keys, "_slice"], sliced):
-        offsets = floor_to(F.col("log_offset"), OFFSETS_PER_SLICE).alias("offsets")
-        sliced = sliced.withColumn("_burst", F.struct(INGEST_TIME, "partition_id", offsets))
+    slices, cell = ["_slice"], ["_slice", *keys]
+    if crowded := crowded_cells(sliced, cell):
+        burst = F.struct(INGEST_TIME, "partition_id", _offset_slice().alias("offsets"))
+        sized = with_lane_count(sliced, cell, crowded)
+        sliced = sized.withColumn("_burst", F.when(F.col(LANES).isNotNull(), burst)).drop(LANES)
         slices = ["_burst", "_slice"]
     return running(sliced, keys, ARRIVAL, slices, folds).drop(*slices)
 
 
+def running_by_offset(rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+    """`running` through each partition of a log, in the order of its offsets."""
+    sliced = rows.withColumn("_slice", _offset_slice())
+    return running(sliced, ["partition_id"], ["log_offset"], ["_slice"], folds).drop("_slice")
+
+
 def with_next_time(rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
     """Add the key's next greater `time` as `name`, to rows that are unique by key and time."""
     backwards = -F.unix_micros(time)
     sliced = rows.withColumns(
         {"_back": backwards, "_slice": floor_to(backwards, micros(SLICE_LENGTH)), name: F.col(time)}
     )
-    earliest = Fold(F.min, lambda value, _: F.min(value), F.least)
-    return running(sliced, keys, ["_back"], ["_slice"], {name: earliest}).drop("_back", "_slice")
+    return running(sliced, keys, ["_back"], ["_slice"], {name: MIN}).drop("_back", "_slice")
+
+
+def _offset_slice() -> Column:
+    return floor_to(F.col("log_offset"), OFFSETS_PER_SLICE)

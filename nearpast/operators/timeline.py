@@ -1,65 +1,122 @@
-"""Both sides of a join on one timeline, cut into slices that tasks sort independently.
+"""Both sides of a join on one timeline, cut into cells that tasks sort independently.
 
 Joining by sorting takes one shuffle and linear work however many right records fall
 into a window, whereas listing pairs grows with the square of a key's traffic.
+
+A cell is one key in one slice of time. It holds that slice's left records and all that
+they need to know of the right side: either copies of the right records just before the
+slice or, if the window is longer than a slice, one seed row that sums up the past.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from nearpast.functions.times import MINUTE, micros, floor_to
+from nearpast.functions.times import MINUTE, epoch_micros, floor_to, micros
 from nearpast.operators.match import Match
-from nearpast.operators.running import Fold, totals
-from nearpast.plans.skew import split_crowded_cells
+from nearpast.operators.running import Fold, seeds, totals
+from nearpast.plans.skew import LANES, crowded_cells, with_lane_count
 
 TIME = "_time"
 TIE = "_tie"
 SLICE = "_slice"
 IS_LEFT = "_is_left"
+_LANE = "_lane"
 
 
-def slice_length(window: timedelta) -> int:
-    """Microseconds per slice: short, yet long enough that few right records need a copy."""
-    return micros(max(8 * window, MINUTE))
+class Timeline(NamedTuple):
+    """The rows of both sides, and the columns that identify a cell."""
 
+    rows: DataFrame
+    cell: Sequence[str]
 
-def in_own_slice(rows: DataFrame, length: int) -> DataFrame:
-    """Put each row into the slice that holds its time."""
-    return rows.withColumn(SLICE, floor_to(F.col(TIME), length))
+    def so_far(self, *order: Column | str) -> WindowSpec:
+        """The frame from the start of a row's cell up to the row itself, in `order`."""
+        in_order = Window.partitionBy(*self.cell).orderBy(*order)
+        return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    def at_least_as_old(self, age: int) -> WindowSpec:
+        """The frame of a cell's rows that lie `age` or more microseconds before a row."""
+        by_time = Window.partitionBy(*self.cell).orderBy(TIME)
+        return by_time.rangeBetween(Window.unboundedPreceding, -age)
 
-def in_slices_reached(rows: DataFrame, length: int, before: int = 0, after: int = 0) -> DataFrame:
-    """Copy each row into every slice from `before` its time to `after` it, in microseconds."""
-    first, last = (floor_to(F.col(TIME) + shift, length) for shift in (-before, after))
-    return rows.withColumn(SLICE, F.explode(F.sequence(first, last, F.lit(length))))
 
+def slice_length(window: timedelta) -> int:
+    """Microseconds per slice: short, yet long enough that few right records need a copy."""
+    return micros(max(8 * window, MINUTE))
 
-def tie_rank(match: Match) -> Column:
-    """The value that decides between right records with equal times."""
-    return (F.struct(*match.ties) if match.ties else F.lit(0)).alias(TIE)
 
+def slices_between(first: Column, last: Column, length: int) -> Column:
+    """A generator of the starts of all slices from one time to another, in microseconds."""
+    return F.explode(F.sequence(floor_to(first, length), last, F.lit(length)))
 
-def interleave(
-    left: DataFrame, right: DataFrame, match: Match, folds: Mapping[str, Fold] | None = None
-) -> tuple[DataFrame, Sequence[str]]:
-    """Stack two sliced sides, and name the columns by which to partition them.
 
-    Crowded cells are split into lanes. `folds` says how the right rows of one instant
-    can be merged first, which bounds the right rows of a lane by its slice's instants.
+def build_timeline(
+    left: DataFrame,
+    right: DataFrame,
+    match: Match,
+    length: int,
+    values: Mapping[str, Column],
+    folds: Mapping[str, Fold] | None = None,
+    cluster_by: Sequence[str] | None = None,
+) -> Timeline:
+    """Stack the left records and `values` of the right records.
+
+    Args:
+        length: microseconds per slice.
+        folds: how `values` combine; needed for seeds, and to condense crowded cells.
+        cluster_by: some of the match's keys. If possible, the rows are partitioned by
+            only these and the slice, so that a later grouping needs no shuffle.
     """
-    cell = [*match.keys, SLICE]
+    is_seeded = match.within is None or micros(match.window) > length
+    reach = 0 if is_seeded else micros(match.window)
+    left_time, right_time = epoch_micros(left, match.time), epoch_micros(right, match.time)
+    probes = left.withColumns(
+        {TIME: left_time, SLICE: floor_to(left_time, length), IS_LEFT: F.lit(True)}
+    )
+    marks = match.matchable(right).select(
+        *match.keys,
+        right_time.alias(TIME),
+        slices_between(right_time, right_time + reach, length).alias(SLICE),
+        F.lit(False).alias(IS_LEFT),
+        (F.struct(*match.ties) if match.ties else F.lit(0)).alias(TIE),
+        *(value.alias(name) for name, value in values.items()),
+    )
+    rows = probes.unionByName(marks, allowMissingColumns=True)
+    cell = [SLICE, *match.keys]
+
+    if cluster_by and not is_seeded and not crowded_cells(rows, [SLICE, *cluster_by]):
+        return Timeline(rows.repartition(SLICE, *cluster_by), cell)
+    crowded = crowded_cells(rows, cell, divisible=F.col(IS_LEFT))
+    if is_seeded:
+        past = seeds(rows, match.keys, [TIME, TIE], [SLICE], folds)
+        just_before = past.withColumns({TIME: F.col(SLICE) - 1, IS_LEFT: F.lit(False)})
+        rows = rows.unionByName(just_before, allowMissingColumns=True)
+    if not crowded:
+        return Timeline(rows, cell)
     salt = [TIME, *(name for name in match.ties if name in left.columns)]
+    return _split_into_lanes(with_lane_count(rows, cell, crowded), cell, salt, folds)
 
-    def per_instant(rows: DataFrame) -> DataFrame:
-        return totals(rows, [*cell, TIME], [TIE], folds)
 
-    left, right, cell = split_crowded_cells(left, right, cell, salt, per_instant if folds else None)
-    stacked = left.withColumn(IS_LEFT, F.lit(True)).unionByName(
-        right.withColumn(IS_LEFT, F.lit(False)), allowMissingColumns=True
-    )
-    return stacked, cell
+def _split_into_lanes(
+    rows: DataFrame, cell: Sequence[str], salt: Sequence[str], folds: Mapping[str, Fold] | None
+) -> Timeline:
+    """Deal out the left rows of crowded cells, and give each lane the cell's right rows.
+
+    Those are first condensed to one per instant, so the slice's length bounds their number.
+    """
+    if folds:
+        is_copied = F.col(LANES).isNotNull() & ~F.col(IS_LEFT)
+        per_instant = totals(rows.where(is_copied), [*cell, TIME, IS_LEFT, LANES], [TIE], folds)
+        rows = rows.where(~is_copied).unionByName(per_instant, allowMissingColumns=True)
+    lanes = F.coalesce(LANES, F.lit(1))
+    # The input partition separates even exact copies, and is the same when a task is retried.
+    own_lane = F.pmod(F.xxhash64(*salt, F.spark_partition_id()), lanes)
+    visited = F.when(F.col(IS_LEFT), F.array(own_lane)).otherwise(F.sequence(F.lit(0), lanes - 1))
+    dealt = rows.withColumn(LANES, visited).withColumn(_LANE, F.explode(LANES)).drop(LANES)
+    return Timeline(dealt, [*cell, _LANE])

@@ -1,7 +1,10 @@
-"""Cutting lineage in a way that survives the loss of executors."""
+"""Reusing results in ways that survive the loss of executors."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from nearpast.session import new_workspace
@@ -15,3 +18,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_workspace(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` for the actions of one block. Spark recomputes any part that gets lost."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

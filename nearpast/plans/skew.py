@@ -1,116 +1,79 @@
-"""Finding and splitting groups that are too large for one task.
+"""Finding groups that are too large for one task.
 
 Operators first cut each key's rows into short slices of time, which spreads a busy key
 over many tasks at no cost. A *cell* (one key in one slice) can still be crowded: a clock
 may be stuck, or one record be resent without end. Large inputs are sampled for such
-cells, and only those are split further. None of this changes a result.
+cells, and only those are split further, into *lanes*. None of this changes a result.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session settings, and their defaults.
-MIN_INPUT_BYTES = ("spark.nearpast.skew.minInputBytes", 16 << 20)
-MIN_CELL_ROWS = ("spark.nearpast.skew.minCellRows", 250_000)
-MAX_CELL_ROWS = ("spark.nearpast.skew.maxCellRows", 50_000_000)
+MIN_INPUT_BYTES = "spark.nearpast.skew.minInputBytes"
+MIN_CELL_ROWS = "spark.nearpast.skew.minCellRows"
+MAX_CELL_ROWS = "spark.nearpast.skew.maxCellRows"
+_DEFAULTS = {MIN_INPUT_BYTES: 128 << 20, MIN_CELL_ROWS: 250_000, MAX_CELL_ROWS: 50_000_000}
 
-LANE = "_lane"
+LANES = "_lanes"
 _MAX_CROWDED_CELLS = 100_000
 _SAMPLED_ROWS_PER_CROWDED_CELL = 500
-_LANES_PER_LIMIT = 4
-
-
-def _setting(rows: DataFrame, setting: tuple[str, int]) -> int:
-    key, default = setting
-    return int(rows.sparkSession.conf.get(key, str(default)))
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+_LANES_PER_FULL_CELL = 4
 
 
 def crowded_cells(
-    cell: Sequence[str], rows: DataFrame, other: DataFrame | None = None
+    rows: DataFrame, cell: Sequence[str], divisible: Column | None = None
 ) -> dict[int, int]:
-    """Map the hash of each crowded cell to the number of lanes that `rows` need in it.
+    """Map the hash of each crowded cell to the lanes that its `divisible` rows need.
 
-    A cell is crowded if, with `other`, it holds more than one core's share of the work.
-    The estimate comes from a sample of the cell columns; small inputs aren't sampled.
+    A cell is crowded if it holds more than one core's share of the rows. The estimate
+    comes from a sample of the cell columns. An input that one task could read isn't sampled.
     """
-    hashes = rows.select(F.xxhash64(*cell).alias("cell"), F.lit(1).alias("own"))
-    if other is not None:
-        hashes = hashes.union(other.select(F.xxhash64(*cell), F.lit(0)))
-    if _input_bytes(hashes) < _setting(rows, MIN_INPUT_BYTES):
+    if _input_bytes(rows) < _setting(rows, MIN_INPUT_BYTES):
         return {}
 
     min_rows = _setting(rows, MIN_CELL_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWDED_CELL / min_rows)
-    counts = (
-        hashes.sample(fraction, seed=0)
-        .rollup("cell")
-        .agg((F.count("*") / fraction).alias("size"), (F.sum("own") / fraction).alias("own"))
+    n_divisible = F.count("*") if divisible is None else F.count_if(divisible)
+    largest = (
+        rows.sample(fraction, seed=0)
+        .withColumn("_cell", F.xxhash64(*cell))
+        .rollup("_cell")
+        .agg((F.count("*") / fraction).alias("size"), (n_divisible / fraction).alias("divisible"))
         .where(F.col("size") > min_rows)
-        .orderBy(F.desc("size"), "cell")
+        .orderBy(F.desc("size"), "_cell")
         .take(_MAX_CROWDED_CELLS)
     )
-    if not counts:
+    if not largest:
         return {}
-    total, *cells = counts
+    total, *cells = largest
     core_share = total.size / rows.sparkSession.sparkContext.defaultParallelism
     limit = max(min_rows, min(core_share, _setting(rows, MAX_CELL_ROWS)))
     return {
-        found.cell: max(1, math.ceil(_LANES_PER_LIMIT * found.own / limit))
+        found["_cell"]: max(1, math.ceil(_LANES_PER_FULL_CELL * found.divisible / limit))
         for found in cells
         if found.size > limit
     }
 
 
-def split_crowded_cells(
-    left: DataFrame,
-    right: DataFrame,
-    cell: Sequence[str],
-    salt: Sequence[str],
-    condense: Callable[[DataFrame], DataFrame] | None = None,
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Deal the left rows of crowded cells into lanes, and give each lane the cell's right rows.
-
-    `salt` names left columns that tell rows apart. `condense` shrinks the right rows of
-    crowded cells before they are copied. Returns both sides and the columns to group by.
-    """
-    crowded = crowded_cells(cell, left, right)
-    if not crowded:
-        return left, right, list(cell)
-
+def with_lane_count(rows: DataFrame, cell: Sequence[str], crowded: Mapping[int, int]) -> DataFrame:
+    """Add `LANES` from the result of `crowded_cells`; it is null outside crowded cells."""
     # At most _MAX_CROWDED_CELLS pairs of numbers, whatever the size of the input.
-    sizes = F.broadcast(left.sparkSession.createDataFrame(crowded.items(), "_cell long, _lanes int"))
-
-    def with_lane(rows: DataFrame, lane: Callable[[Column], Column]) -> DataFrame:
-        sized = rows.join(sizes, F.xxhash64(*cell) == F.col("_cell"), "left")
-        return sized.withColumn(LANE, lane(F.coalesce("_lanes", F.lit(1)))).drop("_cell", "_lanes")
-
-    if condense:
-        is_crowded = F.xxhash64(*cell).isin(list(crowded))
-        right = right.where(~is_crowded).unionByName(
-            condense(right.where(is_crowded)), allowMissingColumns=True
-        )
-    # The input partition separates even exact copies, and is the same when a task is retried.
-    scatter = F.hash(*salt, F.spark_partition_id())
-    return (
-        with_lane(left, lambda lanes: F.pmod(scatter, lanes)),
-        with_lane(right, lambda lanes: F.explode(F.sequence(F.lit(0), lanes - 1))),
-        [*cell, LANE],
-    )
+    counts = pa.table({"_cell": list(crowded), LANES: list(crowded.values())})
+    lanes = F.broadcast(rows.sparkSession.createDataFrame(counts))
+    return rows.join(lanes, F.xxhash64(*cell) == F.col("_cell"), "left").drop("_cell")
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join `rows` to a table with one row per key, where null keys equal each other.
 
     Null-safe keys also give an aggregated `per_key` a shuffle of its own. Adaptive
@@ -119,3 +82,12 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     renamed = {key: f"_looked_up_{position}" for position, key in enumerate(keys)}
     same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def _setting(rows: DataFrame, key: str) -> int:
+    return int(rows.sparkSession.conf.get(key, str(_DEFAULTS[key])))
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
