@@ -15,7 +15,6 @@ from nearpast.functions.times import epoch_micros, floor_to, micros
 from nearpast.operators.latest_join import RIGHT, join_to_latest
 from nearpast.operators.match import Match
 from nearpast.operators.timeline import SLICE, slice_length, slices_between
-from nearpast.plans.lineage import materialize
 
 PREVIOUS = "previous"
 
@@ -37,7 +36,7 @@ def near(rows: DataFrame, changed: DataFrame, match: Match) -> DataFrame:
         changed = changed.withColumn(SLICE, slices_between(time - window, time + window, length))
         own.append(floor_to(epoch_micros(rows, match.time), length))
         other.append(F.col(SLICE))
-    cells = materialize(changed.select(F.xxhash64(*other).alias("_cell")).distinct(), "cells")
+    cells = changed.select(F.xxhash64(*other).alias("_cell")).distinct()
     if cells.count() > MAX_BROADCAST_CELLS:
         return rows
     return rows.join(F.broadcast(cells), F.xxhash64(*own) == F.col("_cell"), "left_semi")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from nearpast.session import new_workspace
+from nearpast.session import PARQUET_SETTINGS, default_settings, new_workspace
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -16,7 +17,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike `checkpoint()`, the copy is columnar, so later steps still prune and push down.
     """
     path = new_workspace(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    with default_settings(rows.sparkSession, PARQUET_SETTINGS):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -28,3 +30,9 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
+    """Add costly columns in a way that keeps later filters from computing them a second time."""
+    named = (column.alias(name) for name, column in columns.items())
+    return rows.select("*", F.inline(F.array(F.struct(*named))))

@@ -72,16 +72,21 @@ def with_lane_count(rows: DataFrame, cell: Sequence[str], crowded: Mapping[int,
 
 
 def lookup(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    also: Column | None = None,
 ) -> DataFrame:
-    """Join `rows` to a table with one row per key, where null keys equal each other.
+    """Join `rows` to a table with one row per key, on null-safe keys and the condition `also`.
 
     Null-safe keys also give an aggregated `per_key` a shuffle of its own. Adaptive
     execution needs that to split the partitions in which `rows` has a hot key.
     """
     renamed = {key: f"_looked_up_{position}" for position, key in enumerate(keys)}
-    same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
-    return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    condition = reduce(and_, same_key if also is None else [*same_key, also])
+    return rows.join(per_key.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def _setting(rows: DataFrame, key: str) -> int:

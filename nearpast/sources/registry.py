@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from nearpast.sources import avro
 # A registry holds one row per schema version and travels with every task.
 MAX_SCHEMAS = 10_000
 
-_WIDENING = ("int", "long", "float", "double")
+_WIDENING = [{"type": name} for name in ("int", "long", "float", "double")]
 
 
 @dataclass(frozen=True)
@@ -27,64 +27,71 @@ class Registry:
     @classmethod
     def read(cls, table: DataFrame) -> Registry:
         """Load a table of `schema_id` and `schema_json`."""
-        rows = table.select("schema_id", "schema_json").limit(MAX_SCHEMAS + 1).collect()
+        rows = table.select("schema_id", "schema_json").take(MAX_SCHEMAS + 1)
         if len(rows) > MAX_SCHEMAS:
             raise ValueError(f"the registry has over {MAX_SCHEMAS} schemas; pass those in use")
         return cls({row.schema_id: avro.parse_schema(row.schema_json) for row in rows})
 
-    def register(self, schema: dict) -> tuple[Registry, int]:
-        """A registry that holds `schema`, and the schema's id in it."""
+    @property
+    def record_ids(self) -> list[int]:
+        """The ids of the schemas that describe records, oldest first."""
+        return sorted(n for n, schema in self.schemas.items() if schema["type"] == "record")
+
+    def register(self, schema: dict, taken: Collection[int] = ()) -> tuple[Registry, int]:
+        """A registry that holds `schema`, and its id; a new id lies above all `taken` ones."""
         for schema_id, known in sorted(self.schemas.items()):
             if known == schema:
                 return self, schema_id
-        schema_id = max(self.schemas, default=0) + 1
+        schema_id = max([*self.schemas, *taken], default=0) + 1
         return Registry({**self.schemas, schema_id: schema}), schema_id
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """The registry in the form that `read` loads."""
         rows = (
-            F.struct(F.lit(schema_id).cast("long").alias("schema_id"), F.lit(avro.schema_text(schema)).alias("schema_json"))
+            F.struct(F.lit(schema_id).cast("long"), F.lit(avro.schema_text(schema)))
             for schema_id, schema in self.schemas.items()
         )
-        return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+        listed = F.inline(F.array(*rows)).alias("schema_id", "schema_json")
+        return spark.range(1, numPartitions=1).select(listed)
 
-    def record_schema(self, schema_ids: Iterable[int] | None = None) -> dict:
+    def record_schema(self, schema_ids: Collection[int] | None = None) -> dict:
         """One record schema that can hold the records of all these versions, by default of all.
 
         Fields come in the order in which they first appear, with their newest doc and
         default. A field is optional if any version lacks it or allows it to be null.
         """
-        wanted = sorted(self.schemas if schema_ids is None else set(schema_ids) & set(self.schemas))
-        versions = [self.schemas[n] for n in wanted if self.schemas[n]["type"] == "record"]
-        if not versions:
+        wanted = [n for n in self.record_ids if schema_ids is None or n in schema_ids]
+        if not wanted:
             raise ValueError("none of these schemas is a registered record schema")
         fields: dict[str, list[dict]] = {}
-        for version in versions:
-            for field in version["fields"]:
+        for number in wanted:
+            for field in self.schemas[number]["fields"]:
                 fields.setdefault(field["name"], []).append(field)
-        merged = [_merged_field(found, len(found) < len(versions)) for found in fields.values()]
-        return {**versions[-1], "fields": merged}
+        merged = [_merged_field(found, len(found) < len(wanted)) for found in fields.values()]
+        return {**self.schemas[wanted[-1]], "fields": merged}
 
 
 def _merged_field(versions: list[dict], is_missing_somewhere: bool) -> dict:
     field = {name: value for version in versions for name, value in version.items()}
-    kinds = [avro.value_branches(version["type"]) for version in versions]
-    branches = kinds[-1]
+    branches = avro.value_branches(field["type"])
     if len({str(avro.arrow_type(version["type"])) for version in versions}) > 1:
-        if not all(len(kind) == 1 and len(kind[0]) == 1 and kind[0]["type"] in _WIDENING for kind in kinds):
+        kinds = [avro.value_branches(version["type"]) for version in versions]
+        if not all(len(kind) == 1 and kind[0] in _WIDENING for kind in kinds):
             raise ValueError(f"the versions of field {field['name']!r} have incompatible types")
-        branches = max(kinds, key=lambda kind: _WIDENING.index(kind[0]["type"]))
+        branches = max(kinds, key=lambda kind: _WIDENING.index(kind[0]))
     if is_missing_somewhere or any(avro.is_nullable(version["type"]) for version in versions):
         # A union's default belongs to its first branch.
         null = [{"type": "null"}]
         branches = null + branches if field.get("default") is None else branches + null
-    return {**field, "type": branches[0] if len(branches) == 1 else {"type": "union", "branches": branches}}
+    kind = branches[0] if len(branches) == 1 else {"type": "union", "branches": branches}
+    return {**field, "type": kind}
 
 
 def renamed_fields(record: dict, names: Mapping[str, str]) -> list[dict]:
     """The listed fields of a record in its own order, renamed, with type, doc and default kept."""
     return [
-        {**{part: field[part] for part in ("type", "doc", "default") if part in field}, "name": names[field["name"]]}
+        {"name": names[field["name"]]}
+        | {part: field[part] for part in ("type", "doc", "default") if part in field}
         for field in record["fields"]
         if field["name"] in names
     ]

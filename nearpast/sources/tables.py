@@ -1,10 +1,10 @@
-"""Parquet tables that can be appended to, replaced and upserted safely.
+"""Parquet outputs that jobs can append to, replace and upsert, exactly once.
 
 Plain Parquet has no MERGE, and overwriting in place destroys the old data before the new
-is safe. So each write goes into a folder of its own, `commit=<number>`, which appears by
-one rename once it is complete. A note in the newest folder lists the commits that make up
-the table. A failed write is never seen, a repeated micro-batch is recognized, and an
-upsert costs as much as its changes, not as much as the table.
+is safe. So each write goes into a partition folder of its own, `commit=<number>`, which
+appears by one rename once it is complete. A note in the newest folder lists the commits
+that make up the table. A failed write is never seen, a repeated micro-batch is recognized,
+and an upsert costs as much as its changes, not as much as the table.
 
 A table has one writer at a time. Like streaming checkpoints, it needs a file system that
 renames atomically.
@@ -16,14 +16,14 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nearpast.plans.skew import lookup
+from nearpast.session import PARQUET_SETTINGS, default_settings
 from nearpast.sources.files import Folder
 
 COMMIT = "commit"
@@ -44,15 +44,10 @@ class _Version:
     schema: dict | None = None
     partition_by: list[str] = field(default_factory=list)
     commits: list[int] = field(default_factory=list)
-    sizes: list[int] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
-def _folder_name(number: int) -> str:
-    return f"{COMMIT}={number:09d}"
-
-
 class Table:
     """A table to which rows are appended, such as a topic.
 
@@ -75,7 +70,8 @@ class Table:
         self._max_commits = max_commits
         self._written: set[int] = set()
         self._version = _Version(partition_by=list(partition_by))
-        self.refresh()
+        if names := self._folder.names(f"{COMMIT}=*"):
+            self._version = _Version(**json.loads(self._folder.read_text(f"{names[-1]}/{_NOTE}")))
 
     @property
     def path(self) -> str:
@@ -97,15 +93,9 @@ class Table:
         """Small values that the writer stored along with the rows."""
         return self._version.notes
 
-    def refresh(self) -> None:
-        """Catch up with commits that another writer has made since the table was opened."""
-        names = self._folder.names(f"{COMMIT}=*")
-        if names:
-            self._version = _Version(**json.loads(self._folder.read_text(f"{names[-1]}/{_NOTE}")))
-
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._scan(self._version.commits).drop(COMMIT)
+        return self.log().drop(COMMIT)
 
     def log(self) -> DataFrame:
         """The rows as they were written, each with the number of its `commit`."""
@@ -117,8 +107,8 @@ class Table:
 
     def stream(self, **options: object) -> DataFrame:
         """The appended rows as a stream, from the first commit on."""
-        if self._version.partition_by:
-            raise ValueError(f"{self.path} is partitioned, and cannot be read as a stream")
+        if self._version.partition_by or self.superseded():
+            raise ValueError(f"{self.path} has partitions or superseded commits; use read()")
         reader = self.spark.readStream.schema(self._schema()).options(**options)
         return reader.option("recursiveFileLookup", True).parquet(self.path)
 
@@ -126,28 +116,28 @@ class Table:
         """Whether a micro-batch has been written already."""
         return batch is not None and self._version.batches.get(batch.query, -1) >= batch.number
 
-    def append(self, rows: DataFrame, batch: MicroBatch | None = None, notes: Mapping | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch: MicroBatch | None = None, notes: Mapping | None = None
+    ) -> None:
         """Add rows, unless `batch` has been written already."""
         if not self.has(batch):
             self._limit_commits()
             self._commit(rows, self._version.commits, batch, notes)
 
-    def replace(self, rows: DataFrame, batch: MicroBatch | None = None, notes: Mapping | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, batch: MicroBatch | None = None, notes: Mapping | None = None
+    ) -> None:
         """Make `rows` the whole table; they may be computed from the table itself."""
         if not self.has(batch):
             self._commit(rows, [], batch, notes)
 
     def delete(self, condition: Column) -> None:
         """Delete the rows that meet `condition`, rewriting only the commits that hold any."""
-        hit = {row[0] for row in self.log().where(condition).select(COMMIT).distinct().collect()}
+        hit = self.log().where(condition).agg(F.collect_set(COMMIT)).first()[0]
         if hit:
-            kept = self._scan(sorted(hit)).where(~F.coalesce(condition, F.lit(False))).drop(COMMIT)
+            kept = self._scan(hit).where(~F.coalesce(condition, F.lit(False))).drop(COMMIT)
             self._commit(kept, [number for number in self._version.commits if number not in hit])
 
-    def compact(self) -> None:
-        """Merge all commits into one."""
-        self._merge_from(0)
-
     def superseded(self) -> list[str]:
         """The folders that are no longer part of the table, for their owner to clear away."""
         current = {_folder_name(number) for number in self._version.commits}
@@ -166,27 +156,23 @@ class Table:
         return T.StructType.fromJson(self._version.schema)
 
     def _scan(self, commits: Sequence[int]) -> DataFrame:
-        schema = self._schema()
-        reader = self.spark.read.schema(T.StructType([*schema, T.StructField(COMMIT, T.LongType())]))
-        rows = reader.option("basePath", self.path).parquet(
-            *(self._folder.child(_folder_name(number)) for number in commits)
-        )
-        return rows.select(*schema.names, COMMIT) if self._version.partition_by else rows
+        schema = self._schema().add(COMMIT, T.LongType())
+        folders = (self._folder.child(_folder_name(number)) for number in commits)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return rows.select(*schema.names) if self._version.partition_by else rows
 
-    def _merged(self, commits: Sequence[int], is_whole_table: bool) -> DataFrame:
+    def _merged(self, commits: Sequence[int]) -> DataFrame:
         return self._scan(commits).drop(COMMIT)
 
-    def _merge_from(self, position: int) -> None:
-        commits = self._version.commits
-        self._commit(self._merged(commits[position:], position == 0), commits[:position])
-
     def _limit_commits(self) -> None:
         """Merge the newest commits, leaving alone each older one that outweighs them."""
-        sizes = self._version.sizes
-        if self._max_commits and len(sizes) >= self._max_commits:
+        commits = self._version.commits
+        if self._max_commits and len(commits) >= self._max_commits:
             self.vacuum()
+            sizes = [self._folder.size(_folder_name(number)) for number in commits]
             outweighed = (at for at in range(len(sizes) - 2) if sizes[at] <= sum(sizes[at + 1 :]))
-            self._merge_from(next(outweighed, len(sizes) - 2))
+            start = next(outweighed, len(sizes) - 2)
+            self._commit(self._merged(commits[start:]), commits[:start])
 
     def _commit(
         self,
@@ -195,38 +181,27 @@ class Table:
         batch: MicroBatch | None = None,
         notes: Mapping | None = None,
     ) -> None:
-        old = self._version
         if COMMIT in rows.columns:
             raise ValueError(f"the column name {COMMIT!r} is reserved")
-        draft = f"_draft-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*old.partition_by).parquet(self._folder.child(draft))
-
-        size_of = dict(zip(old.commits, old.sizes))
+        old = self._version
+        schema = _widened(self._schema(), rows.schema) if on_top_of else rows.schema
         new = _Version(
             number=old.number + 1,
-            schema=(_widened(self._schema(), rows.schema) if on_top_of else rows.schema).jsonValue(),
+            schema=schema.jsonValue(),
             partition_by=old.partition_by,
             commits=[*on_top_of, old.number + 1],
-            sizes=[*(size_of[number] for number in on_top_of), self._folder.size(draft)],
             batches={**old.batches, **dict([batch] if batch else [])},
             notes={**old.notes, **(notes or {})},
         )
+        draft = f"_draft-{uuid.uuid4().hex}"
+        with default_settings(rows.sparkSession, PARQUET_SETTINGS):
+            rows.write.partitionBy(*new.partition_by).parquet(self._folder.child(draft))
         self._folder.write_text(f"{draft}/{_NOTE}", json.dumps(asdict(new)))
         self._folder.publish(draft, _folder_name(new.number))
         self._written.add(new.number)
         self._version = new
 
 
-def _widened(stored: T.StructType, added: T.StructType) -> T.StructType:
-    """The stored columns, followed by the new ones. A column cannot change its type."""
-    for column in added:
-        if column.name in stored.names:
-            before, after = stored[column.name].dataType.simpleString(), column.dataType.simpleString()
-            if before != after:
-                raise ValueError(f"{column.name!r} is stored as {before}, not as {after}")
-    return T.StructType([*stored, *(column for column in added if column.name not in stored.names)])
-
-
 class KeyedTable(Table):
     """A table in which newly written rows replace all earlier rows with the same key.
 
@@ -240,11 +215,17 @@ class KeyedTable(Table):
         super().__init__(spark, path, max_commits=max_commits)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        return self._merged(self._version.commits, True)
+    def read(self, among: Column | None = None) -> DataFrame:
+        """The table's current rows, or those of them that meet `among`.
 
-    def upsert(self, rows: DataFrame, batch: MicroBatch | None = None, deleted: Column | None = None) -> None:
+        `among` is tested before older versions are weeded out, which lets the scan skip
+        files. So once it holds for a key, it must hold for all later versions of that key.
+        """
+        return self._merged(self._version.commits, among)
+
+    def upsert(
+        self, rows: DataFrame, batch: MicroBatch | None = None, deleted: Column | None = None
+    ) -> None:
         """Write rows over their keys; a row that meets `deleted` deletes its key instead."""
         self.append(rows if deleted is None else rows.withColumn(DELETED, deleted), batch)
 
@@ -252,14 +233,27 @@ class KeyedTable(Table):
         """Delete the keys of the rows that meet `condition`."""
         self.upsert(self.read().where(condition), deleted=F.lit(True))
 
-    def _merged(self, commits: Sequence[int], is_whole_table: bool) -> DataFrame:
-        rows = self._scan(commits)
+    def _merged(self, commits: Sequence[int], among: Column | None = None) -> DataFrame:
+        rows = self._scan(commits) if among is None else self._scan(commits).where(among)
         if len(commits) > 1:
             # The oldest commit is usually the largest. It replaces nothing, so it is only probed.
-            rewritten = self._scan(commits[1:]).groupBy(*self.key).agg(F.max(COMMIT).alias(COMMIT))
-            rewritten = rewritten.select(*(F.col(name).alias(f"_new_{name}") for name in rewritten.columns))
-            same_key = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in self.key))
-            rows = rows.join(rewritten, same_key & (F.col(COMMIT) < F.col(f"_new_{COMMIT}")), "left_anti")
-        if is_whole_table and DELETED in rows.columns:
+            later = rows.where(F.col(COMMIT) > commits[0])
+            rewritten = later.groupBy(*self.key).agg(F.max(COMMIT).alias("_newest"))
+            is_older = F.col(COMMIT) < F.col("_newest")
+            rows = lookup(rows, rewritten, self.key, "left_anti", also=is_older)
+        if commits == self._version.commits and DELETED in rows.columns:
             rows = rows.where(~F.coalesce(DELETED, F.lit(False))).drop(DELETED)
         return rows.drop(COMMIT)
+
+
+def _folder_name(number: int) -> str:
+    return f"{COMMIT}={number:09d}"
+
+
+def _widened(stored: T.StructType, added: T.StructType) -> T.StructType:
+    """The stored columns, followed by the new ones. A column cannot change its type."""
+    for name in set(added.names) & set(stored.names):
+        before, after = (schema[name].dataType.simpleString() for schema in (stored, added))
+        if before != after:
+            raise ValueError(f"{name!r} is stored as {before}, not as {after}")
+    return T.StructType([*stored, *(column for column in added if column.name not in stored.names)])

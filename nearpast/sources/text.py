@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +12,8 @@ from pyspark.sql import types as T
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from nearpast.functions.arrival import POSITION
-from nearpast.sources.topics import RECORD_KEY
+from nearpast.functions.arrival import INGEST_TIME, POSITION, RECORD_KEY
+from nearpast.plans.lineage import computed_once
 
 # The value schema that feeds have unless another is given.
 READING = T.StructType(
@@ -27,34 +29,38 @@ READING = T.StructType(
 MAX_EPOCH_MILLIS = 253402300799999
 
 OK = "ok"
+LINE_POSITION = ("file_name", "line_no")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_text(reader: DataFrameReader | DataStreamReader, paths: str | Sequence[str]) -> DataFrame:
+def read_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     """The lines of text files, stored or streaming, each with its place for `number_lines`.
 
-    A file is named by its path. Large files are read in blocks by several tasks.
+    A file is named by its path, and was ingested when it was last modified. Large files
+    are read in blocks by several tasks.
     """
-    return reader.text(paths, lineSep="\n").select(
+    return reader.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
-        "*",
-    ).withColumnRenamed("value", "line")
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias(INGEST_TIME),
+        F.col("value").alias("line"),
+    )
 
 
 def number_lines(text: DataFrame) -> DataFrame:
     """Give the lines from `read_text` their `line_no`, counted from 1 in each file.
 
     A task reads a block from start to end, so row ids count up within it. Only one count
-    per block is shuffled, and no file has to pass through a single task.
+    per block is aggregated, and no file has to pass through a single task.
     """
+    block = ["file_name", "_block"]
     counted = text.withColumn("_id", F.monotonically_increasing_id())
-    blocks = counted.groupBy("block").agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
-    through_block = Window.partitionBy("block.file_path").orderBy("block.file_block_start")
+    blocks = counted.groupBy(*block).agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
+    through_block = Window.partitionBy("file_name").orderBy("_block")
     first_line = F.sum("size").over(through_block) - F.col("size") + 1
-    shifts = blocks.select("block", (first_line - F.col("first_id")).alias("_shift"))
-    numbered = counted.join(shifts, "block").withColumn("line_no", F.col("_id") + F.col("_shift"))
-    return numbered.drop("block", "_id", "_shift")
+    shifts = blocks.select(*block, (first_line - F.col("first_id")).alias("_shift"))
+    numbered = counted.join(shifts, block).withColumn("line_no", F.col("_id") + F.col("_shift"))
+    return numbered.drop("_block", "_id", "_shift")
 
 
 def parse_lines(lines: DataFrame, value_schema: T.StructType = READING) -> DataFrame:
@@ -67,29 +73,23 @@ def parse_lines(lines: DataFrame, value_schema: T.StructType = READING) -> DataF
     """
     halves = F.split("line", "\t", 2)
     any_values = T.StructType([T.StructField(name, T.VariantType()) for name in value_schema.names])
-    parsed = lines.select(
-        "*",
-        F.inline(
-            F.array(
-                F.struct(
-                    F.col("line").contains("\t").alias("_has_tab"),
-                    _json_value(F.get(halves, 0), T.VariantType()).alias("_key"),
-                    _json_value(F.get(halves, 1), any_values).alias("_value"),
-                )
-            )
-        ),
+    parsed = computed_once(
+        lines,
+        _key=_json_value(F.get(halves, 0), T.VariantType()),
+        _value=_json_value(F.get(halves, 1), any_values),
     )
-    fields = {field.name: _typed(F.col("_value")[field.name], field.dataType) for field in value_schema}
-    typed = parsed.withColumns({RECORD_KEY: _typed(F.col("_key"), T.StringType()), **fields})
+    fields = {each.name: _typed(F.col("_value")[each.name], each.dataType) for each in value_schema}
+    typed = computed_once(parsed, **{RECORD_KEY: _typed(F.col("_key"), T.StringType())}, **fields)
 
     status = (
-        F.when(~F.col("_has_tab"), "no_tab")
-        .when(F.col(RECORD_KEY).isNull(), "bad_key")
-        .when(F.col("_value").isNull(), "bad_json")
-        .when(F.array_contains(F.array(*(F.col(name).isNull() for name in fields)), True), "bad_field")
+        F.when(~F.col("line").contains("\t"), "no_tab")
+        .when(F.isnull(RECORD_KEY), "bad_key")
+        .when(F.isnull("_value"), "bad_json")
+        .when(reduce(or_, map(F.isnull, fields)), "bad_field")
         .otherwise(OK)
     )
-    only_if_ok = (F.when(F.col("status") == OK, F.col(name)).alias(name) for name in (RECORD_KEY, *fields))
+    is_ok = F.col("status") == OK
+    only_if_ok = (F.when(is_ok, F.col(name)).alias(name) for name in (RECORD_KEY, *fields))
     return typed.withColumn("status", status).select(*lines.columns, "status", *only_if_ok)
 
 
@@ -97,15 +97,18 @@ def _json_value(text: Column, kind: T.DataType) -> Column:
     """`text` parsed as exactly one JSON value of the given kind, or null.
 
     Spark's parser stops after the first value and ignores any junk behind it. So the text
-    is parsed as the first element of a list that must end with a seal only we can know.
+    is parsed as the first element of a list, whose second must be the text's own hash.
     """
     seal = F.xxhash64(text).cast("string")
     trimmed = F.btrim(text, F.lit(" \t\r\n\f\v"))
     element = T.StructType([T.StructField("value", kind), T.StructField("seal", T.StringType())])
     wrapped = F.concat(F.lit('[{"value":'), trimmed, F.lit('},{"seal":'), seal, F.lit("}]"))
     found = F.from_json(wrapped, T.ArrayType(element), _STRICT_JSON)
-    sealed = F.transform(F.array(found), lambda both: F.when(F.get(both, 1)["seal"] == seal, F.get(both, 0)["value"]))
-    return sealed[0]
+
+    def if_sealed(both: Column) -> Column:
+        return F.when(F.get(both, 1)["seal"] == seal, F.get(both, 0)["value"])
+
+    return F.transform(F.array(found), if_sealed)[0]
 
 
 def _typed(value: Column, kind: T.DataType) -> Column:
@@ -122,23 +125,24 @@ def _typed(value: Column, kind: T.DataType) -> Column:
     raise TypeError(f"text feeds cannot hold fields of type {kind.simpleString()}")
 
 
-def format_lines(records: DataFrame, value_fields: Sequence[str] = tuple(READING.names)) -> DataFrame:
+def format_lines(records: DataFrame, fields: Sequence[str] = tuple(READING.names)) -> DataFrame:
     """Each record's position, and its `line` in the form that `parse_lines` reads.
 
     A value whose fields are all null is written as `null`.
     """
-    is_time = {field.name for field in records.schema if isinstance(field.dataType, T.TimestampType)}
-    value = F.struct(*(F.unix_millis(name).alias(name) if name in is_time else name for name in value_fields))
-    is_filled = F.array_contains(F.array(*(F.col(name).isNotNull() for name in value_fields)), True)
-    value_text = F.when(is_filled, F.to_json(value, {"ignoreNullFields": "false"})).otherwise("null")
+    times = {each.name for each in records.schema if isinstance(each.dataType, T.TimestampType)}
+    value = F.struct(*(F.unix_millis(n).alias(n) if n in times else n for n in fields))
+    is_filled = reduce(or_, map(F.isnotnull, fields))
+    value_text = F.when(is_filled, F.to_json(value, {"ignoreNullFields": "false"}))
     key_text = F.regexp_extract(F.to_json(F.array(RECORD_KEY)), r"(?s)\A\[(.*)\]\z", 1)
-    return records.select(*POSITION, F.concat_ws("\t", key_text, value_text).alias("line"))
+    line = F.concat_ws("\t", key_text, value_text.otherwise("null"))
+    return records.select(*POSITION, line.alias("line"))
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Write the lines from `format_lines` into a new folder, one subfolder per partition.
+def dump_topic(records: DataFrame, folder: str, fields: Sequence[str] = tuple(READING.names)) -> None:
+    """Write a topic's `format_lines` into a new folder, with one subfolder per partition.
 
     A large partition is split over several files, whose names sort in offset order.
     """
-    in_order = lines.repartitionByRange(*POSITION).sortWithinPartitions(*POSITION)
-    in_order.drop("log_offset").write.partitionBy("partition_id").text(folder)
+    in_order = records.repartitionByRange(*POSITION).sortWithinPartitions(*POSITION)
+    format_lines(in_order, fields).drop("log_offset").write.partitionBy("partition_id").text(folder)

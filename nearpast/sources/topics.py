@@ -8,25 +8,25 @@ of the record's value.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nearpast.functions.arrival import INGEST_TIME
-from nearpast.functions.fields import require_fields
+from nearpast.functions.arrival import INGEST_TIME, RECORD_KEY
+from nearpast.functions.fields import quoted, require_fields
 from nearpast.functions.times import event_timestamp
+from nearpast.session import new_workspace
 from nearpast.sources.files import Folder
-from nearpast.sources.tables import Table
+from nearpast.sources.tables import KeyedTable, Table
 
-RECORD_KEY = "rowkey"
 RECORD_TIME = "rowtime"
 
 
 class Topics:
-    """The topics under one folder, by name. A full path may stand in for a name.
+    """The topics and tables under one folder, by name. A full path may stand in for a name.
 
     Args:
         schemas: declared schemas by topic name; other topics use their stored schema.
@@ -46,16 +46,25 @@ class Topics:
         self._schemas = schemas or {}
         self._stream_options = stream_options
 
+    @classmethod
+    def fresh(cls, spark: SparkSession, purpose: str) -> Topics:
+        """An empty folder in the cluster's shared storage, for the outputs of one run."""
+        return cls(spark, new_workspace(spark, purpose))
+
     def path(self, name: str) -> str:
         """Where a topic is stored, or will be."""
         if name.startswith("/") or ":/" in name:
-            return name
+            return Folder(self.spark, name).path
         as_file = f"{name}.parquet"
         return self._root.child(as_file if self._root.exists(as_file) else name)
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         """A topic as a table to append to."""
-        return Table(self.spark, self.path(name))
+        return Table(self.spark, self.path(name), partition_by=partition_by)
+
+    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
+        """A table that is upserted by `key`."""
+        return KeyedTable(self.spark, self.path(name), key)
 
     def read(self, name: str) -> DataFrame:
         """All records of a topic."""
@@ -72,7 +81,7 @@ class Topics:
         table = self.table(name)
         if table.exists:
             return table.stream(**self._stream_options)
-        schema = self._schemas.get(name) or self.read(name).schema
+        schema = self._schemas.get(name) or self.spark.read.parquet(table.path).schema
         reader = self.spark.readStream.schema(schema).options(**self._stream_options)
         if Folder(self.spark, table.path).is_file():
             # The file source takes folders and patterns, so a pattern names the one file.
@@ -82,28 +91,25 @@ class Topics:
 
 def folder_name(topic: str) -> str:
     """A topic's name as a folder name; names that could mislead a file system are encoded."""
-    return topic if re.fullmatch(r"[A-Za-z0-9][\w.-]*", topic, re.ASCII) else f"hex-{topic.encode().hex()}"
+    is_plain = re.fullmatch(r"[A-Za-z0-9][\w.-]*", topic, re.ASCII)
+    return topic if is_plain else f"hex-{topic.encode().hex()}"
 
 
-def with_record_time(records: DataFrame, time_field: str | None = None) -> DataFrame:
-    """Lead with the pseudo columns `rowtime` (epoch milliseconds) and `rowkey`.
-
-    The record time comes from `time_field`. Without one it is the time of ingestion.
-    """
-    time_field = time_field or INGEST_TIME
+def with_record_time(records: DataFrame, time_field: str = INGEST_TIME) -> DataFrame:
+    """Lead with the pseudo columns `rowtime` (`time_field` in epoch milliseconds) and `rowkey`."""
     require_fields(records, [time_field], "the stream")
     leading = [RECORD_KEY] if RECORD_KEY in records.columns else []
-    others = [name for name in records.columns if name not in (RECORD_TIME, RECORD_KEY)]
+    others = [quoted(name) for name in records.columns if name not in (RECORD_TIME, RECORD_KEY)]
     rowtime = F.unix_millis(event_timestamp(records, time_field)).alias(RECORD_TIME)
     return records.select(rowtime, *leading, *others)
 
 
-def declare_stream(name: str, records: DataFrame, time_field: str | None = None) -> DataFrame:
+def declare_stream(name: str, records: DataFrame, time_field: str = INGEST_TIME) -> DataFrame:
     """Register records, streaming or stored, as a view that SQL can query under `name`.
 
     Records whose time field is null have no place in time and are left out.
     """
-    timed = with_record_time(records, time_field).where(F.col(time_field or INGEST_TIME).isNotNull())
+    timed = with_record_time(records, time_field).where(F.col(quoted(time_field)).isNotNull())
     timed.createOrReplaceTempView(name)
     return records.sparkSession.table(name)
 
@@ -111,7 +117,7 @@ def declare_stream(name: str, records: DataFrame, time_field: str | None = None)
 def stack_topics(topics: Mapping[str, DataFrame], *columns: str) -> DataFrame:
     """The given columns of several topics as one table, led by each row's `topic`."""
     labelled = (rows.select(F.lit(name).alias("topic"), *columns) for name, rows in topics.items())
-    return reduce(DataFrame.unionByName, labelled)
+    return reduce(lambda a, b: a.unionByName(b), labelled)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

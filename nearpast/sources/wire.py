@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from nearpast.functions.arrival import RECORD_KEY
 from nearpast.sources import avro
 from nearpast.sources.registry import Registry
 from nearpast.sources.text import OK
-from nearpast.sources.topics import RECORD_KEY
 
 MAGIC_BYTE = b"\0"
 FRAME_LENGTH = 5
 TOMBSTONE = "tombstone"
+BYTES = ("key_bytes", "value_bytes")
 
 # The codec travels inside the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(avro)

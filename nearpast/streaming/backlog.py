@@ -1,0 +1,201 @@
+"""The frame of the streaming joins: each micro-batch meets a backlog of recent records.
+
+Spark's own stream-stream join lists every pair, which grows with the square of a key's
+traffic, and it cannot revise a row. These joins instead keep the records that can still
+matter in a table next to the checkpoint, and apply the batch operators to the part of it
+that a micro-batch touches. A replay of a long history stores only its last stretch.
+"""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from nearpast.functions.arrival import EVENT_TIME, INGEST_TIME
+from nearpast.functions.times import Duration, micros
+from nearpast.operators.match import Match
+from nearpast.operators.repair import near
+from nearpast.operators.summaries import latest_per_key
+from nearpast.sources.tables import MicroBatch, Table
+from nearpast.sources.topics import stack_topics
+from nearpast.streaming.retention import OutOfOrderError, Retention
+from nearpast.streaming.runner import checkpoint_of, run_stream
+
+IS_NEW = "_is_new"
+_MAX_BACKLOG_COMMITS = 16
+
+
+class Sides(NamedTuple):
+    """The left and the right records of a join."""
+
+    left: DataFrame
+    right: DataFrame
+
+    def packed(self) -> DataFrame:
+        """Both sides as one table, in which each row fills the struct of its own side."""
+        left, right = (rows.select(F.struct("*").alias(n)) for n, rows in self._asdict().items())
+        return left.unionByName(right, allowMissingColumns=True)
+
+    @classmethod
+    def unpacked(cls, rows: DataFrame) -> Sides:
+        """The reverse of `packed`."""
+        return cls(*(rows.where(F.isnotnull(name)).select(f"{name}.*") for name in cls._fields))
+
+
+@dataclass(frozen=True)
+class Increment:
+    """One micro-batch of a join. Times are in microseconds since the epoch.
+
+    Attributes:
+        new: its records.
+        held: the backlog from earlier micro-batches; None in the first.
+        earliest: no new record is older than this, if given.
+        horizon: left records older than this, if given, have met all their right records.
+    """
+
+    batch: MicroBatch
+    new: Sides
+    held: Sides | None
+    earliest: int | None
+    horizon: int | None
+
+    @property
+    def known(self) -> Sides:
+        """The new and the held records together."""
+        if self.held is None:
+            return self.new
+        return Sides(*(new.unionByName(held) for new, held in zip(self.new, self.held)))
+
+    def affected(self, match: Match) -> Sides:
+        """The left records near any new record, and the right records that those may match.
+
+        Both sides gain the column `IS_NEW`.
+        """
+        left, right = (side.withColumn(IS_NEW, F.lit(True)) for side in self.new)
+        if self.held is None:
+            return Sides(left, right)
+        held_left, held_right = (side.withColumn(IS_NEW, F.lit(False)) for side in self.held)
+        places = stack_topics(self.new._asdict(), *match.keys, EVENT_TIME)
+        left = left.unionByName(near(held_left.where(since(self.earliest)), places, match))
+        return Sides(left, right.unionByName(near(held_right, left, match)))
+
+
+def since(moment: int | None, less: int = 0, time: Column | None = None) -> Column:
+    """Whether the event time, or `time`, is at least `moment - less`; true without a moment."""
+    if moment is None:
+        return F.lit(True)
+    return (F.col(EVENT_TIME) if time is None else time) >= F.timestamp_micros(F.lit(moment - less))
+
+
+class StreamingJoin(ABC):
+    """Joins two streams by event time into a table, and resumes where it stopped.
+
+    Args:
+        retention: None admits every timed record, and never releases any.
+        inputs: names of the inputs; jobs with other names keep their progress apart.
+        after: how much later than a left record its right records may be.
+    """
+
+    def __init__(
+        self,
+        output: Table,
+        match: Match,
+        retention: Retention | None,
+        *,
+        inputs: Sequence[str] = (),
+        after: Duration = "PT0S",
+    ) -> None:
+        if match.time != EVENT_TIME:
+            raise ValueError(f"streams are joined by {EVENT_TIME}; rename {match.time} to that")
+        self.output = output
+        self.match = match
+        self.retention = retention
+        self.checkpoint = checkpoint_of(output, *inputs)
+        self.backlog = Table(
+            output.spark, f"{self.checkpoint}/backlog", max_commits=_MAX_BACKLOG_COMMITS
+        )
+        self._after = micros(after)
+
+    @abstractmethod
+    def write(self, increment: Increment) -> None:
+        """Write what a micro-batch changes to the output."""
+
+    def follow(self, left: DataFrame, right: DataFrame, every: Duration | None = None) -> None:
+        """Run the join on two streams."""
+
+        def process(rows: DataFrame, batch: MicroBatch) -> None:
+            self.process(Sides.unpacked(rows), batch)
+
+        run_stream(Sides(left, right).packed(), self.checkpoint, process, every)
+
+    def process(self, arrived: Sides, batch: MicroBatch) -> None:
+        """Take in one micro-batch.
+
+        The backlog is written last, so a micro-batch that is run again meets the same one.
+        """
+        if self.backlog.has(batch):
+            return
+        if self.retention is None:
+            timed = Sides(*(side.where(F.isnotnull(EVENT_TIME)) for side in arrived))
+            self.write(Increment(batch, timed, self.held(), None, None))
+            self.backlog.append(timed.packed(), batch)
+            return
+
+        new = Sides(*map(self.retention.admit, arrived))
+        earliest, clocks = self._progress(new)
+        horizon = None
+        if len(clocks) == len(new):
+            horizon = min(clocks.values()) - micros(self.retention.lag) - self._after
+        increment = Increment(batch, new, self.held(), earliest, horizon)
+        self.write(increment)
+        self._hold(increment, {"clocks": clocks, "horizon": horizon})
+
+    def held(self) -> Sides | None:
+        """The records of earlier micro-batches that can still matter; None before the first."""
+        if not self.backlog.exists:
+            return None
+        stored = Sides.unpacked(self.backlog.read())
+        return Sides(stored.left.where(since(self.backlog.notes.get("horizon"))), stored.right)
+
+    def _progress(self, new: Sides) -> tuple[int | None, dict[str, int]]:
+        """The earliest new event time, and the ingest time up to which each side has been read."""
+        times = stack_topics(new._asdict(), EVENT_TIME, INGEST_TIME)
+        ingested = (F.when(F.col("topic") == name, F.col(INGEST_TIME)) for name in new._fields)
+        extremes = [F.min(EVENT_TIME), *map(F.max, ingested)]
+        earliest, *newest = times.agg(*map(F.unix_micros, extremes)).first()
+
+        horizon = self.backlog.notes.get("horizon")
+        if None not in (earliest, horizon) and earliest < horizon + self._after:
+            raise OutOfOrderError
+        clocks = dict(self.backlog.notes.get("clocks", {}))
+        for name, time in zip(new._fields, newest):
+            if time is not None:
+                clocks[name] = max(time, clocks.get(name, time))
+        return earliest, clocks
+
+    def _hold(self, increment: Increment, notes: dict) -> None:
+        """Add the new records to the backlog, and now and then rewrite it without the expired."""
+        horizon, released = increment.horizon, self.backlog.notes.get("released")
+        is_due = horizon is not None and (
+            released is None or horizon - released > micros(self.retention.lag) // 2
+        )
+        if is_due:
+            needed = self._needed_from(horizon, increment.known)
+            self.backlog.replace(needed.packed(), increment.batch, {**notes, "released": horizon})
+            self.backlog.vacuum()
+        else:
+            self.backlog.append(increment.new.packed(), increment.batch, notes)
+
+    def _needed_from(self, horizon: int, records: Sides) -> Sides:
+        left, right = records.left.where(since(horizon)), self.match.matchable(records.right)
+        if self.match.within is not None:
+            return Sides(left, right.where(since(horizon, micros(self.match.window))))
+        # Without a window, each series also needs its last record before the horizon.
+        keys, order = self.match.keys, [EVENT_TIME, *self.match.ties]
+        last = latest_per_key(right.where(~since(horizon)), keys, right.drop(*keys).columns, order)
+        return Sides(left, right.where(since(horizon)).unionByName(last.drop("n_records")))
