@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from nearpast.functions.times import Duration
 from nearpast.jobs.join import JoinJob
 from nearpast.plans.lineage import persisted
 from nearpast.sources.tables import MicroBatch
-from nearpast.sources.text import LINE_POSITION, OK, READING, number_lines, parse_lines, read_text
+from nearpast.sources.text import LINE_POSITION, OK, READING, numbered_lines, parse_lines, read_text
 from nearpast.sources.topics import Topics
 from nearpast.streaming.runner import checkpoint_of, run_stream
 
@@ -23,40 +24,43 @@ class FeedLoader:
     """Appends the valid lines of text files to a topic, and quarantines the others.
 
     Attributes:
-        records: the topic. A record's position is its `file_name` and `line_no`.
+        records: the topic. Each file is a partition of it, with line numbers for offsets.
         rejected: `<topic>.rejected`, the faulty lines with their `status`.
         ledger: `<topic>.ledger`, what each file that `follow` picked up has delivered.
     """
 
     def __init__(self, topics: Topics, topic: str, value_schema: T.StructType = READING) -> None:
         self._spark = topics.spark
-        self._value_schema = value_schema
+        self._schema = value_schema
         self.records = topics.table(topic)
         self.rejected = topics.table(f"{topic}.rejected")
         self.ledger = topics.table(f"{topic}.ledger")
 
     def load(self, paths: Sequence[str]) -> None:
         """Load the given files, and all files under the given folders."""
-        with persisted(self._parsed(read_text(self._spark.read, list(paths)))) as lines:
+        with self._parsed(read_text(self._spark.read, list(paths))) as lines:
             self._store(lines)
 
     def follow(self, folder: str, every: Duration | None = None) -> None:
         """Load each file that lands under a folder, once. Files must appear complete."""
 
         def store(text: DataFrame, batch: MicroBatch) -> None:
-            with persisted(self._parsed(text)) as lines:
+            with self._parsed(text) as lines:
                 self._store(lines, batch)
                 self.ledger.append(_deliveries(lines), batch)
 
         text = read_text(self._spark.readStream, folder)
         run_stream(text, checkpoint_of(self.ledger, folder), store, every)
 
-    def _parsed(self, text: DataFrame) -> DataFrame:
-        return parse_lines(number_lines(text), self._value_schema)
+    @contextmanager
+    def _parsed(self, text: DataFrame) -> Iterator[DataFrame]:
+        with numbered_lines(text) as lines, persisted(parse_lines(lines, self._schema)) as parsed:
+            yield parsed
 
     def _store(self, lines: DataFrame, batch: MicroBatch | None = None) -> None:
         is_ok = F.col("status") == OK
-        self.records.append(lines.where(is_ok).drop("status", "line"), batch)
+        position = {"partition_id": F.xxhash64("file_name"), "log_offset": F.col("line_no")}
+        self.records.append(lines.where(is_ok).drop("status", "line").withColumns(position), batch)
         self.rejected.append(lines.where(~is_ok).select(*LINE_POSITION, "status", "line"), batch)
 
 

@@ -118,7 +118,7 @@ class WireJoin:
             left, right = self._decoded(rows)
             with persisted(left), persisted(right):
                 self._rejected.append(_undecodable(left, right, rows.columns), batch)
-                join.process(Sides(*self._job.prepare(left, right)), batch)
+                join.process(join.admit(*self._job.prepare(left, right)), batch)
 
         run_stream(records, join.checkpoint, process, every)
 

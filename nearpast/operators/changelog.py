@@ -89,5 +89,5 @@ def expiry_tombstones(log: DataFrame, max_age: Duration) -> DataFrame:
 def _numbered_per_partition(keys: DataFrame) -> DataFrame:
     """Add `_before`: how many keys of the partition come earlier; null for the first."""
     part = F.shiftright(F.xxhash64(RECORD_KEY), _HASH_BITS_PER_SLICE)
-    sliced = keys.withColumns({"_part": part, "_before": F.lit(1)})
-    return running(sliced, ["partition_id"], [RECORD_KEY], ["_part"], {"_before": SUM})
+    counted = keys.withColumn("_before", F.lit(1))
+    return running(counted, ["partition_id"], [RECORD_KEY], {"_before": SUM}, [part])

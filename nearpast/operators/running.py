@@ -1,8 +1,8 @@
-"""Running aggregates over a key's rows that never sort a whole key in one task.
+"""Running aggregates over a key's rows that never sort a hot key in one task.
 
-A plain window function sends all rows of a key to one task. Here the rows are cut into
-slices along their order. Each slice is totalled before the shuffle, the totals are
-accumulated, and every slice starts from a seed row that sums up the slices before it.
+A plain window function sends all rows of a key to one task. Here the rows of crowded keys
+are cut into slices along their order. Each slice is totalled before the shuffle, the totals
+are accumulated, and every slice starts from a seed row that sums up the slices before it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from nearpast.functions.arrival import ARRIVAL, INGEST_TIME
 from nearpast.functions.times import MINUTE, floor_to, micros, truncate
-from nearpast.plans.skew import LANES, crowded_cells, with_lane_count
+from nearpast.plans.skew import CELL_HASH, by_cell, crowded_cells, is_among
 
 SLICE_LENGTH = 10 * MINUTE
 OFFSETS_PER_SLICE = 1 << 14
@@ -46,6 +46,49 @@ LAST = Fold(
 )
 
 
+def running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    folds: Mapping[str, Fold],
+    slices: Sequence[Column] = (),
+) -> DataFrame:
+    """Replace each column of `folds` by its fold over the key's earlier rows in `order`.
+
+    The row itself is left out, so a key's first row gets null. `slices` are ever finer ways
+    to cut a key's rows, each used only where the previous left too many together. Their
+    values are never null, and never fall along `order`.
+    """
+    cuts = {f"_slice_{level}": cut for level, cut in enumerate(slices)}
+    cells = [[*keys, *list(cuts)[:level]] for level in range(len(cuts))]
+    rows, used = rows.withColumns(cuts), []
+    for name, cell, crowded in zip(cuts, cells, crowded_cells(rows, *cells)):
+        if crowded:
+            rows = rows.withColumn(name, F.when(is_among(cell, crowded), F.col(name)))
+            used.insert(0, name)
+    return _fold_earlier(rows, keys, order, folds, used).drop(*cuts)
+
+
+def running_by_arrival(
+    rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
+) -> DataFrame:
+    """`running` in the order of arrival, which also copes with bulk loads at one instant."""
+    burst = F.struct(INGEST_TIME, "partition_id", _offset_slice().alias("offsets"))
+    return running(rows, keys, ARRIVAL, folds, [truncate(INGEST_TIME, SLICE_LENGTH), burst])
+
+
+def running_by_offset(rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+    """`running` through each partition of a log, in the order of its offsets."""
+    return running(rows, ["partition_id"], ["log_offset"], folds, [_offset_slice()])
+
+
+def with_next_time(rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
+    """Add the key's next greater `time` as `name`, to rows that are unique by key and time."""
+    backwards = rows.withColumns({"_back": -F.unix_micros(time), name: F.col(time)})
+    cut = floor_to(F.col("_back"), micros(SLICE_LENGTH))
+    return running(backwards, keys, ["_back"], {name: MIN}, [cut]).drop("_back")
+
+
 def totals(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
 ) -> DataFrame:
@@ -60,68 +103,37 @@ def seeds(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    slices: Sequence[str],
     folds: Mapping[str, Fold],
+    slices: Sequence[str],
 ) -> DataFrame:
-    """One row per key and occupied slice, holding the folds over all earlier slices."""
+    """One row per key and occupied slice, holding the folds over all earlier slices.
+
+    `slices` names columns from the finest to the coarsest; they are null where uncut.
+    """
     finest, *coarser = slices
-    return running(totals(rows, [*slices, *keys], order, folds), keys, [finest], coarser, folds)
+    per_slice = totals(rows.where(F.isnotnull(slices[-1])), [*slices, *keys], order, folds)
+    return _fold_earlier(per_slice, keys, [finest], folds, coarser)
 
 
-def running(
+def _fold_earlier(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    slices: Sequence[str],
     folds: Mapping[str, Fold],
+    slices: Sequence[str],
 ) -> DataFrame:
-    """Replace each column of `folds` by its fold over the key's earlier rows in `order`.
-
-    The row itself is left out, so a key's first row gets null. `slices` names columns
-    that never fall along `order`, from the finest to the coarsest.
-    """
     if not slices:
-        in_order = Window.partitionBy(*keys).orderBy(*order)
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        return rows.withColumns(
-            {name: fold.over(F.col(name)).over(earlier) for name, fold in folds.items()}
-        )
+        hashed, cell = by_cell(rows, keys)
+        earlier = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        folded = {name: fold.over(F.col(name)).over(earlier) for name, fold in folds.items()}
+        return hashed.withColumns(folded).drop(CELL_HASH)
     seeded = rows.withColumn("_is_row", F.lit(True)).unionByName(
-        seeds(rows, keys, order, slices, folds).withColumn("_is_row", F.lit(False)),
+        seeds(rows, keys, order, folds, slices).withColumn("_is_row", F.lit(False)),
         allowMissingColumns=True,
     )
-    folded = running(seeded, [*slices, *keys], ["_is_row", *order], [], folds)
+    folded = _fold_earlier(seeded, [*keys, *slices], ["_is_row", *order], folds, [])
     return folded.where("_is_row").drop("_is_row")
 
 
-def running_by_arrival(
-    rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
-) -> DataFrame:
-    """`running` in the order of arrival, which also copes with bulk loads at one instant."""
-    sliced = rows.withColumn("_slice", truncate(INGEST_TIME, SLICE_LENGTH))
-    slices, cell = ["_slice"], ["_slice", *keys]
-    if crowded := crowded_cells(sliced, cell):
-        burst = F.struct(INGEST_TIME, "partition_id", _offset_slice().alias("offsets"))
-        sized = with_lane_count(sliced, cell, crowded)
-        sliced = sized.withColumn("_burst", F.when(F.col(LANES).isNotNull(), burst)).drop(LANES)
-        slices = ["_burst", "_slice"]
-    return running(sliced, keys, ARRIVAL, slices, folds).drop(*slices)
-
-
-def running_by_offset(rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
-    """`running` through each partition of a log, in the order of its offsets."""
-    sliced = rows.withColumn("_slice", _offset_slice())
-    return running(sliced, ["partition_id"], ["log_offset"], ["_slice"], folds).drop("_slice")
-
-
-def with_next_time(rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
-    """Add the key's next greater `time` as `name`, to rows that are unique by key and time."""
-    backwards = -F.unix_micros(time)
-    sliced = rows.withColumns(
-        {"_back": backwards, "_slice": floor_to(backwards, micros(SLICE_LENGTH)), name: F.col(time)}
-    )
-    return running(sliced, keys, ["_back"], ["_slice"], {name: MIN}).drop("_back", "_slice")
-
-
 def _offset_slice() -> Column:
     return floor_to(F.col("log_offset"), OFFSETS_PER_SLICE)

@@ -6,6 +6,7 @@ into a window, whereas listing pairs grows with the square of a key's traffic.
 A cell is one key in one slice of time. It holds that slice's left records and all that
 they need to know of the right side: either copies of the right records just before the
 slice or, if the window is longer than a slice, one seed row that sums up the past.
+Seeds take a pass of their own, so with such a window only crowded keys are cut at all.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from nearpast.functions.times import MINUTE, epoch_micros, floor_to, micros
 from nearpast.operators.match import Match
 from nearpast.operators.running import Fold, seeds, totals
-from nearpast.plans.skew import LANES, crowded_cells, with_lane_count
+from nearpast.plans.skew import LANES, by_cell, crowded_cells, is_among, with_lane_count
 
 TIME = "_time"
 TIE = "_tie"
@@ -90,19 +91,31 @@ def build_timeline(
     rows = probes.unionByName(marks, allowMissingColumns=True)
     cell = [SLICE, *match.keys]
 
-    if cluster_by and not is_seeded and not crowded_cells(rows, [SLICE, *cluster_by]):
-        return Timeline(rows.repartition(SLICE, *cluster_by), cell)
-    crowded = crowded_cells(rows, cell, divisible=F.col(IS_LEFT))
+    wider = match.keys if is_seeded else [SLICE, *(cluster_by or match.keys)]
+    busy, crowded = crowded_cells(rows, wider, cell, divisible=F.col(IS_LEFT))
+    if is_seeded and not busy:
+        return Timeline(*by_cell(rows, match.keys))
     if is_seeded:
-        past = seeds(rows, match.keys, [TIME, TIE], [SLICE], folds)
-        just_before = past.withColumns({TIME: F.col(SLICE) - 1, IS_LEFT: F.lit(False)})
-        rows = rows.unionByName(just_before, allowMissingColumns=True)
+        in_busy_key = is_among(match.keys, busy)
+        past = _seeds(rows.where(in_busy_key), match.keys, folds)
+        rows = rows.withColumn(SLICE, F.when(in_busy_key, F.col(SLICE)))
+        rows = rows.unionByName(past, allowMissingColumns=True)
+    elif cluster_by and not busy:
+        return Timeline(rows.repartition(*wider), cell)
     if not crowded:
-        return Timeline(rows, cell)
+        return Timeline(*by_cell(rows, cell))
     salt = [TIME, *(name for name in match.ties if name in left.columns)]
     return _split_into_lanes(with_lane_count(rows, cell, crowded), cell, salt, folds)
 
 
+def _seeds(rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    """For each slice, one right row just before it that sums up its key's earlier ones."""
+    occupied = rows.where(IS_LEFT).select(SLICE, *keys).distinct()
+    marks = rows.where(~F.col(IS_LEFT)).unionByName(occupied, allowMissingColumns=True)
+    past = seeds(marks, keys, [TIME, TIE], folds, [SLICE])
+    return past.withColumns({TIME: F.col(SLICE) - 1, IS_LEFT: F.lit(False)})
+
+
 def _split_into_lanes(
     rows: DataFrame, cell: Sequence[str], salt: Sequence[str], folds: Mapping[str, Fold] | None
 ) -> Timeline:
@@ -119,4 +132,4 @@ def _split_into_lanes(
     own_lane = F.pmod(F.xxhash64(*salt, F.spark_partition_id()), lanes)
     visited = F.when(F.col(IS_LEFT), F.array(own_lane)).otherwise(F.sequence(F.lit(0), lanes - 1))
     dealt = rows.withColumn(LANES, visited).withColumn(_LANE, F.explode(LANES)).drop(LANES)
-    return Timeline(dealt, [*cell, _LANE])
+    return Timeline(*by_cell(dealt, [*cell, _LANE]))

@@ -1,15 +1,15 @@
 """Finding groups that are too large for one task.
 
-Operators first cut each key's rows into short slices of time, which spreads a busy key
-over many tasks at no cost. A *cell* (one key in one slice) can still be crowded: a clock
-may be stuck, or one record be resent without end. Large inputs are sampled for such
-cells, and only those are split further, into *lanes*. None of this changes a result.
+Most operators cut each key's rows into short slices of time, which spreads a busy key over
+many tasks at no cost. A *cell* (the rows that one task must see together) can still be
+crowded: a clock may be stuck, or one record be resent without end. Large inputs are sampled
+for such cells, and only those are split further. None of this changes a result.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -17,58 +17,74 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearpast.functions.fields import quoted
+
 MIN_INPUT_BYTES = "spark.nearpast.skew.minInputBytes"
 MIN_CELL_ROWS = "spark.nearpast.skew.minCellRows"
 MAX_CELL_ROWS = "spark.nearpast.skew.maxCellRows"
-_DEFAULTS = {MIN_INPUT_BYTES: 128 << 20, MIN_CELL_ROWS: 250_000, MAX_CELL_ROWS: 50_000_000}
+_DEFAULTS = {MIN_INPUT_BYTES: 24 << 20, MIN_CELL_ROWS: 100_000, MAX_CELL_ROWS: 50_000_000}
 
 LANES = "_lanes"
+CELL_HASH = "_cell_hash"
 _MAX_CROWDED_CELLS = 100_000
-_SAMPLED_ROWS_PER_CROWDED_CELL = 500
+_SAMPLED_ROWS_PER_CROWDED_CELL = 200
+_TASKS_PER_CORE = 4
 _LANES_PER_FULL_CELL = 4
 
 
 def crowded_cells(
-    rows: DataFrame, cell: Sequence[str], divisible: Column | None = None
-) -> dict[int, int]:
-    """Map the hash of each crowded cell to the lanes that its `divisible` rows need.
+    rows: DataFrame, *groupings: Sequence[str], divisible: Column | None = None
+) -> list[dict[int, int]]:
+    """For each grouping, the hashes of its crowded cells and the lanes their `divisible` rows need.
 
-    A cell is crowded if it holds more than one core's share of the rows. The estimate
-    comes from a sample of the cell columns. An input that one task could read isn't sampled.
+    A cell is crowded if it holds more than one task's fair share of the rows. The estimate
+    comes from one sample of the grouping columns. A small input isn't sampled.
     """
-    if _input_bytes(rows) < _setting(rows, MIN_INPUT_BYTES):
-        return {}
+    found: list[dict[int, int]] = [{} for _ in groupings]
+    if not groupings or _input_bytes(rows) < _setting(rows, MIN_INPUT_BYTES):
+        return found
 
     min_rows = _setting(rows, MIN_CELL_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWDED_CELL / min_rows)
+    hashes = F.array(*(F.expr(_cell_hash(cell)) for cell in (*groupings, [])))
     n_divisible = F.count("*") if divisible is None else F.count_if(divisible)
     largest = (
         rows.sample(fraction, seed=0)
-        .withColumn("_cell", F.xxhash64(*cell))
-        .rollup("_cell")
+        .select("*", F.posexplode(hashes).alias("_grouping", "_cell"))
+        .groupBy("_grouping", "_cell")
         .agg((F.count("*") / fraction).alias("size"), (n_divisible / fraction).alias("divisible"))
         .where(F.col("size") > min_rows)
         .orderBy(F.desc("size"), "_cell")
         .take(_MAX_CROWDED_CELLS)
     )
-    if not largest:
-        return {}
-    total, *cells = largest
-    core_share = total.size / rows.sparkSession.sparkContext.defaultParallelism
-    limit = max(min_rows, min(core_share, _setting(rows, MAX_CELL_ROWS)))
-    return {
-        found["_cell"]: max(1, math.ceil(_LANES_PER_FULL_CELL * found.divisible / limit))
-        for found in cells
-        if found.size > limit
-    }
+    total = largest[0].size if largest else 0
+    tasks = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    limit = max(min_rows, min(total / tasks, _setting(rows, MAX_CELL_ROWS)))
+    for grouping, cell, size, to_divide in largest:
+        if grouping < len(groupings) and size > limit:
+            found[grouping][cell] = max(1, math.ceil(_LANES_PER_FULL_CELL * to_divide / limit))
+    return found
+
+
+def is_among(cell: Sequence[str], crowded: Collection[int]) -> Column:
+    """Whether a row lies in one of the crowded cells; a filter on it can run in the scan."""
+    return F.expr(f"{_cell_hash(cell)} IN ({', '.join(f'{number}L' for number in crowded)})")
 
 
 def with_lane_count(rows: DataFrame, cell: Sequence[str], crowded: Mapping[int, int]) -> DataFrame:
-    """Add `LANES` from the result of `crowded_cells`; it is null outside crowded cells."""
+    """Add `LANES` from a result of `crowded_cells`; it is null outside crowded cells."""
     # At most _MAX_CROWDED_CELLS pairs of numbers, whatever the size of the input.
     counts = pa.table({"_cell": list(crowded), LANES: list(crowded.values())})
     lanes = F.broadcast(rows.sparkSession.createDataFrame(counts))
-    return rows.join(lanes, F.xxhash64(*cell) == F.col("_cell"), "left").drop("_cell")
+    return rows.join(lanes, F.expr(f"{_cell_hash(cell)} = _cell"), "left").drop("_cell")
+
+
+def by_cell(rows: DataFrame, cell: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add `CELL_HASH`, and put it in front of the cell's columns.
+
+    Spark sorts by a prefix of the first column, and fetches whole rows only where that ties.
+    """
+    return rows.withColumn(CELL_HASH, F.expr(_cell_hash(cell))), [CELL_HASH, *cell]
 
 
 def lookup(
@@ -89,10 +105,15 @@ def lookup(
     return rows.join(per_key.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _cell_hash(cell: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, cell)) or 0})"
+
+
 def _setting(rows: DataFrame, key: str) -> int:
     return int(rows.sparkSession.conf.get(key, str(_DEFAULTS[key])))
 
 
 def _input_bytes(rows: DataFrame) -> int:
+    """The size of the sources behind `rows`; one that is read several times counts once."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+    return sum({int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size())})

@@ -4,3 +4,24 @@ Each takes a session and that folder, and returns a DataFrame. Those that store
 write to a new folder under `spark.checkpoint.dir`. Beside a query stands, as a constant
 ending in `_SQL`, the plainest DuckDB statement of its result, which the tests compare it with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries of this package."""
+    found = {}
+    for listed in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{listed.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            hints = function.__annotations__
+            if not name.startswith("_") and "data_dir" in hints and hints["return"] == "DataFrame":
+                found[name] = function
+    return found

@@ -33,7 +33,7 @@ from nearpast.queries.fleet import (
     window_sql,
 )
 from nearpast.sources.topics import Topics, declare_stream
-from nearpast.streaming.joins import CorrectedJoin, FinalizedJoin, GroupedJoin, stream_pairs
+from nearpast.streaming.joins import CorrectedJoin, FinalizedJoin, GroupedJoin, PairedJoin
 
 _LAST_SECOND = Match(on="key2", within="PT1S")
 _GROUP = (EVENT_TIME, "key2")
@@ -84,9 +84,8 @@ def stream_interval_join_before_after(
 ) -> DataFrame:
     """Append every pair with equal `key2` whose y lies from `before` to `after` around its x."""
     topic = Topics.fresh(spark, "pairs").table("xy")
-    left, right = _streams(spark, data_dir, *ARRIVAL)
-    match = Match(on="key2", within=before)
-    stream_pairs(left, right, topic, match, RETENTION, after=after, fields=SHOWN)
+    join = PairedJoin(topic, Match(on="key2", within=before), RETENTION, after=after)
+    join.follow(*_streams(spark, data_dir, *ARRIVAL))
     return topic.read().select(*shown_pair(), "key2")
 
 

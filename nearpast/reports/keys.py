@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nearpast.functions.arrival import EVENT_TIME, INGEST_TIME, RECORD_KEY
 from nearpast.functions.keys import key_text, output_key
 from nearpast.functions.times import utc_date
+from nearpast.plans.skew import lookup
 from nearpast.sources.topics import stack_topics
 
 # 2**16 registers give a standard error of 0.4%, and near-exact counts for few keys.
@@ -63,21 +64,19 @@ def key_collisions(records: DataFrame, group_by: str, value: str) -> DataFrame:
     The `kind` is `across_keys` if their record keys differ, else `rewrite` if their values
     differ, else `repeat`.
     """
-    keyed = records.dropna(subset=[RECORD_KEY, EVENT_TIME])
-    instant = F.timestamp_millis(F.unix_millis(EVENT_TIME))
-    groups = keyed.groupBy(instant.alias("_time"), key_text(group_by).alias("_group")).agg(
+    keyed = records.dropna(subset=[RECORD_KEY, EVENT_TIME]).withColumn(
+        "_hash", F.xxhash64(F.unix_millis(EVENT_TIME), key_text(group_by))
+    )
+    # Distinct counts are costly, and counting hashes first spares most records from them.
+    repeated = keyed.groupBy("_hash").count().where("count > 1")
+    suspects = lookup(keyed, repeated, ["_hash"], "left_semi")
+    groups = suspects.groupBy(output_key(EVENT_TIME, group_by).alias("out_key")).agg(
         F.count("*").alias("n_records"),
         F.count_distinct(RECORD_KEY).alias("n_rowkeys"),
-        (F.count_distinct(value) + F.max(F.isnull(value).cast("int"))).alias("n_values"),
+        F.count_distinct(F.struct(value)).alias("n_values"),
     )
     kind = F.when(F.col("n_rowkeys") > 1, "across_keys").when(F.col("n_values") > 1, "rewrite")
-    return groups.where("n_records > 1").select(
-        output_key("_time", "_group").alias("out_key"),
-        "n_records",
-        "n_rowkeys",
-        "n_values",
-        kind.otherwise("repeat").alias("kind"),
-    )
+    return groups.where("n_records > 1").withColumn("kind", kind.otherwise("repeat"))
 
 
 def daily_distinct_keys(records: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -45,7 +45,7 @@ def lateness_model(
     named = cells.withColumn("_site", F.to_json(F.array(site)))
     outcomes = "stack(2, 1D, n_late, 0D, n_records - n_late) AS (label, _weight)"
     regression = LogisticRegression(
-        weightCol="_weight", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=2000
+        weightCol="_weight", regParam=2 * penalty, standardization=False, tol=1e-8, maxIter=2000
     )
     steps = [
         StringIndexer(inputCol="_site", outputCol="_site_number"),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
@@ -13,7 +14,7 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from nearpast.functions.arrival import INGEST_TIME, POSITION, RECORD_KEY
-from nearpast.plans.lineage import computed_once
+from nearpast.plans.lineage import computed_once, persisted
 
 # The value schema that feeds have unless another is given.
 READING = T.StructType(
@@ -30,11 +31,25 @@ MAX_EPOCH_MILLIS = 253402300799999
 
 OK = "ok"
 LINE_POSITION = ("file_name", "line_no")
+
+# The most blocks of text files whose line counts are broadcast.
+MAX_BROADCAST_BLOCKS = 500_000
+
+_JSON_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_KEY_HALF = rf"\A[^\S\t]*({_JSON_STRING})[^\S\t]*\t"
+_VALUE_HALF = r"(?s)\A[^\t]*\t\s*+(.*\S)"
+_LIKE_OTHER_JSON = r"\A(?:[-0-9\[{]|true\z|false\z)"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_KEY_FIELD = "(record key)"
+_PARSED_AS = {
+    T.TimestampType(): T.LongType(),
+    T.IntegerType(): T.DoubleType(),
+    **{kind: kind for kind in (T.LongType(), T.DoubleType(), T.StringType(), T.BooleanType())},
+}
 
 
 def read_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    """The lines of text files, stored or streaming, each with its place for `number_lines`.
+    """The lines of text files, stored or streaming, each with its place for `numbered_lines`.
 
     A file is named by its path, and was ingested when it was last modified. Large files
     are read in blocks by several tasks.
@@ -47,20 +62,22 @@ def read_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+@contextmanager
+def numbered_lines(text: DataFrame) -> Iterator[DataFrame]:
     """Give the lines from `read_text` their `line_no`, counted from 1 in each file.
 
     A task reads a block from start to end, so row ids count up within it. Only one count
-    per block is aggregated, and no file has to pass through a single task.
+    per block is shuffled, and no file has to pass through a single task.
     """
     block = ["file_name", "_block"]
     counted = text.withColumn("_id", F.monotonically_increasing_id())
     blocks = counted.groupBy(*block).agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
     through_block = Window.partitionBy("file_name").orderBy("_block")
-    first_line = F.sum("size").over(through_block) - F.col("size") + 1
-    shifts = blocks.select(*block, (first_line - F.col("first_id")).alias("_shift"))
-    numbered = counted.join(shifts, block).withColumn("line_no", F.col("_id") + F.col("_shift"))
-    return numbered.drop("_block", "_id", "_shift")
+    shift = F.sum("size").over(through_block) - F.col("size") + 1 - F.col("first_id")
+    with persisted(blocks.select(*block, shift.alias("_shift"))) as shifts:
+        is_small = shifts.count() <= MAX_BROADCAST_BLOCKS
+        placed = counted.join(F.broadcast(shifts) if is_small else shifts, block)
+        yield placed.withColumn("line_no", F.expr("_id + _shift")).drop("_block", "_id", "_shift")
 
 
 def parse_lines(lines: DataFrame, value_schema: T.StructType = READING) -> DataFrame:
@@ -69,22 +86,19 @@ def parse_lines(lines: DataFrame, value_schema: T.StructType = READING) -> DataF
     The status is the first that applies of `no_tab`, `bad_key`, `bad_json` and
     `bad_field`, or else `ok`. Only `ok` lines have a key and fields. Every field is
     required, and must have the right JSON type: a quoted number is not a number.
-    Timestamps are epoch milliseconds, and integer fields drop a fraction.
+    Timestamps are epoch milliseconds, and 32-bit integers drop a fraction.
     """
-    halves = F.split("line", "\t", 2)
-    any_values = T.StructType([T.StructField(name, T.VariantType()) for name in value_schema.names])
-    parsed = computed_once(
-        lines,
-        _key=_json_value(F.get(halves, 0), T.VariantType()),
-        _value=_json_value(F.get(halves, 1), any_values),
-    )
-    fields = {each.name: _typed(F.col("_value")[each.name], each.dataType) for each in value_schema}
-    typed = computed_once(parsed, **{RECORD_KEY: _typed(F.col("_key"), T.StringType())}, **fields)
+    key_text, value_text = (F.regexp_extract("line", half, 1) for half in (_KEY_HALF, _VALUE_HALF))
+    parsed = computed_once(lines, _json=_parse_json(key_text, value_text, value_schema))
+
+    value, key = F.get("_json", 0), F.get("_json", 1)[_KEY_FIELD]
+    fields = {field.name: _checked(value[field.name], field, value_text) for field in value_schema}
+    typed = computed_once(parsed, **{RECORD_KEY: key}, **fields)
 
     status = (
         F.when(~F.col("line").contains("\t"), "no_tab")
-        .when(F.isnull(RECORD_KEY), "bad_key")
-        .when(F.isnull("_value"), "bad_json")
+        .when(key.isNull() & (key_text == ""), "bad_key")
+        .when(key.isNull() | value.isNull(), "bad_json")
         .when(reduce(or_, map(F.isnull, fields)), "bad_field")
         .otherwise(OK)
     )
@@ -93,36 +107,31 @@ def parse_lines(lines: DataFrame, value_schema: T.StructType = READING) -> DataF
     return typed.withColumn("status", status).select(*lines.columns, "status", *only_if_ok)
 
 
-def _json_value(text: Column, kind: T.DataType) -> Column:
-    """`text` parsed as exactly one JSON value of the given kind, or null.
+def _parse_json(key: Column, value: Column, schema: T.StructType) -> Column:
+    """Both halves of a line in one go, as a list of the value and an object with the key.
 
-    Spark's parser stops after the first value and ignores any junk behind it. So the text
-    is parsed as the first element of a list, whose second must be the text's own hash.
+    Spark's parser ignores whatever follows a complete value. With the key behind it, a value
+    that is cut off or followed by junk shows, because the key is then not found in second place.
     """
-    seal = F.xxhash64(text).cast("string")
-    trimmed = F.btrim(text, F.lit(" \t\r\n\f\v"))
-    element = T.StructType([T.StructField("value", kind), T.StructField("seal", T.StringType())])
-    wrapped = F.concat(F.lit('[{"value":'), trimmed, F.lit('},{"seal":'), seal, F.lit("}]"))
-    found = F.from_json(wrapped, T.ArrayType(element), _STRICT_JSON)
-
-    def if_sealed(both: Column) -> Column:
-        return F.when(F.get(both, 1)["seal"] == seal, F.get(both, 0)["value"])
-
-    return F.transform(F.array(found), if_sealed)[0]
-
-
-def _typed(value: Column, kind: T.DataType) -> Column:
-    """A JSON value as `kind`, or null if it has another JSON type or doesn't fit."""
-    json_type = F.schema_of_variant(value)
-    is_number = json_type.isin("BIGINT", "DOUBLE") | json_type.startswith("DECIMAL")
-    if isinstance(kind, T.TimestampType):
-        millis = F.when(json_type == "BIGINT", value.try_cast("long"))
-        return F.when(millis.between(0, MAX_EPOCH_MILLIS), F.timestamp_millis(millis))
-    if isinstance(kind, T.NumericType):
-        return F.when(is_number, value.try_cast(kind))
-    if isinstance(kind, (T.StringType, T.BooleanType)):
-        return F.when(json_type == kind.simpleString().upper(), value.try_cast(kind))
-    raise TypeError(f"text feeds cannot hold fields of type {kind.simpleString()}")
+    element = T.StructType([T.StructField(_KEY_FIELD, T.StringType())])
+    for field in schema:
+        if field.dataType not in _PARSED_AS:
+            raise TypeError(f"text feeds cannot hold fields of type {field.dataType.simpleString()}")
+        element.add(field.name, _PARSED_AS[field.dataType])
+    text = F.concat(F.lit("["), value, F.lit(f',{{"{_KEY_FIELD}":'), key, F.lit("}]"))
+    return F.from_json(text, T.ArrayType(element), _STRICT_JSON)
+
+
+def _checked(parsed: Column, field: T.StructField, value_text: Column) -> Column:
+    """A parsed field in its own type, or null if it had another JSON type or doesn't fit."""
+    if field.dataType == T.TimestampType():
+        return F.when(parsed.between(0, MAX_EPOCH_MILLIS), F.timestamp_millis(parsed))
+    if field.dataType == T.StringType():
+        # Spark turns any JSON value into text, so the doubtful ones get a second, slower look.
+        as_variant = T.StructType([T.StructField(field.name, T.VariantType())])
+        json_type = F.schema_of_variant(F.from_json(value_text, as_variant)[field.name])
+        return F.when(~parsed.rlike(_LIKE_OTHER_JSON) | (json_type == "STRING"), parsed)
+    return parsed.try_cast(field.dataType)
 
 
 def format_lines(records: DataFrame, fields: Sequence[str] = tuple(READING.names)) -> DataFrame:

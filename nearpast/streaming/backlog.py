@@ -8,6 +8,7 @@ that a micro-batch touches. A replay of a long history stores only its last stre
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearpast.functions.arrival import EVENT_TIME, INGEST_TIME
-from nearpast.functions.times import Duration, micros
+from nearpast.functions.latest import latest
+from nearpast.functions.times import Duration, micros, parse_duration, shifted
 from nearpast.operators.match import Match
 from nearpast.operators.repair import near
-from nearpast.operators.summaries import latest_per_key
+from nearpast.plans.lineage import persisted
 from nearpast.sources.tables import MicroBatch, Table
 from nearpast.sources.topics import stack_topics
 from nearpast.streaming.retention import OutOfOrderError, Retention
@@ -54,7 +56,7 @@ class Increment:
     Attributes:
         new: its records.
         held: the backlog from earlier micro-batches; None in the first.
-        earliest: no new record is older than this, if given.
+        earliest: the new records concern no left record older than this, if given.
         horizon: left records older than this, if given, have met all their right records.
     """
 
@@ -119,7 +121,7 @@ class StreamingJoin(ABC):
         self.backlog = Table(
             output.spark, f"{self.checkpoint}/backlog", max_commits=_MAX_BACKLOG_COMMITS
         )
-        self._after = micros(after)
+        self.after = parse_duration(after)
 
     @abstractmethod
     def write(self, increment: Increment) -> None:
@@ -127,33 +129,26 @@ class StreamingJoin(ABC):
 
     def follow(self, left: DataFrame, right: DataFrame, every: Duration | None = None) -> None:
         """Run the join on two streams."""
+        run_stream(self.admit(left, right), self.checkpoint, self.process, every)
 
-        def process(rows: DataFrame, batch: MicroBatch) -> None:
-            self.process(Sides.unpacked(rows), batch)
-
-        run_stream(Sides(left, right).packed(), self.checkpoint, process, every)
+    def admit(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The records of both sides that the join accepts, packed for `process`."""
+        if self.retention is None:
+            return Sides(*(side.where(F.isnotnull(EVENT_TIME)) for side in (left, right))).packed()
+        return Sides(*map(self.retention.admit, (left, right))).packed()
 
-    def process(self, arrived: Sides, batch: MicroBatch) -> None:
+    def process(self, admitted: DataFrame, batch: MicroBatch) -> None:
         """Take in one micro-batch.
 
         The backlog is written last, so a micro-batch that is run again meets the same one.
         """
         if self.backlog.has(batch):
             return
-        if self.retention is None:
-            timed = Sides(*(side.where(F.isnotnull(EVENT_TIME)) for side in arrived))
-            self.write(Increment(batch, timed, self.held(), None, None))
-            self.backlog.append(timed.packed(), batch)
-            return
-
-        new = Sides(*map(self.retention.admit, arrived))
-        earliest, clocks = self._progress(new)
-        horizon = None
-        if len(clocks) == len(new):
-            horizon = min(clocks.values()) - micros(self.retention.lag) - self._after
-        increment = Increment(batch, new, self.held(), earliest, horizon)
-        self.write(increment)
-        self._hold(increment, {"clocks": clocks, "horizon": horizon})
+        with persisted(admitted):
+            earliest, notes = (None, {}) if self.retention is None else self._progress(admitted)
+            new = Sides.unpacked(admitted)
+            self.write(Increment(batch, new, self.held(), earliest, notes.get("horizon")))
+            self._hold(admitted, batch, notes)
 
     def held(self) -> Sides | None:
         """The records of earlier micro-batches that can still matter; None before the first."""
@@ -162,40 +157,44 @@ class StreamingJoin(ABC):
         stored = Sides.unpacked(self.backlog.read())
         return Sides(stored.left.where(since(self.backlog.notes.get("horizon"))), stored.right)
 
-    def _progress(self, new: Sides) -> tuple[int | None, dict[str, int]]:
-        """The earliest new event time, and the ingest time up to which each side has been read."""
-        times = stack_topics(new._asdict(), EVENT_TIME, INGEST_TIME)
-        ingested = (F.when(F.col("topic") == name, F.col(INGEST_TIME)) for name in new._fields)
-        extremes = [F.min(EVENT_TIME), *map(F.max, ingested)]
-        earliest, *newest = times.agg(*map(F.unix_micros, extremes)).first()
+    def _progress(self, admitted: DataFrame) -> tuple[int | None, dict]:
+        """The earliest left time concerned, and notes on how far each side has been read."""
+        newest = (F.max(f"{side}.{INGEST_TIME}") for side in Sides._fields)
+        extremes = map(F.unix_micros, (shifted(F.min(_packed_time()), -self.after), *newest))
+        earliest, *read_until = admitted.agg(*extremes).first()
 
         horizon = self.backlog.notes.get("horizon")
-        if None not in (earliest, horizon) and earliest < horizon + self._after:
+        if None not in (earliest, horizon) and earliest < horizon:
             raise OutOfOrderError
         clocks = dict(self.backlog.notes.get("clocks", {}))
-        for name, time in zip(new._fields, newest):
+        for side, time in zip(Sides._fields, read_until):
             if time is not None:
-                clocks[name] = max(time, clocks.get(name, time))
-        return earliest, clocks
-
-    def _hold(self, increment: Increment, notes: dict) -> None:
-        """Add the new records to the backlog, and now and then rewrite it without the expired."""
-        horizon, released = increment.horizon, self.backlog.notes.get("released")
-        is_due = horizon is not None and (
-            released is None or horizon - released > micros(self.retention.lag) // 2
-        )
-        if is_due:
-            needed = self._needed_from(horizon, increment.known)
-            self.backlog.replace(needed.packed(), increment.batch, {**notes, "released": horizon})
-            self.backlog.vacuum()
-        else:
-            self.backlog.append(increment.new.packed(), increment.batch, notes)
-
-    def _needed_from(self, horizon: int, records: Sides) -> Sides:
-        left, right = records.left.where(since(horizon)), self.match.matchable(records.right)
+                clocks[side] = max(time, clocks.get(side, time))
+        if len(clocks) == len(Sides._fields):
+            horizon = min(clocks.values()) - micros(self.retention.lag + self.after)
+        return earliest, {"clocks": clocks, "horizon": horizon}
+
+    def _hold(self, admitted: DataFrame, batch: MicroBatch, notes: dict) -> None:
+        """Add to the backlog, or rewrite it without the expired records once they are many."""
+        horizon, released = notes.get("horizon"), self.backlog.notes.get("released", -math.inf)
+        if horizon is None or horizon - released < micros(self.retention.lag) / 2:
+            self.backlog.append(admitted, batch, notes)
+            return
+        known = admitted.unionByName(self.backlog.read()) if self.backlog.exists else admitted
+        self.backlog.replace(self._needed(known, horizon), batch, notes | {"released": horizon})
+        self.backlog.vacuum()
+
+    def _needed(self, packed: DataFrame, horizon: int) -> DataFrame:
+        is_recent = since(horizon, time=_packed_time())
         if self.match.within is not None:
-            return Sides(left, right.where(since(horizon, micros(self.match.window))))
-        # Without a window, each series also needs its last record before the horizon.
-        keys, order = self.match.keys, [EVENT_TIME, *self.match.ties]
-        last = latest_per_key(right.where(~since(horizon)), keys, right.drop(*keys).columns, order)
-        return Sides(left, right.where(since(horizon)).unionByName(last.drop("n_records")))
+            reach = since(horizon, micros(self.match.window), F.col(f"right.{EVENT_TIME}"))
+            return packed.where(is_recent | reach)
+        # Without a window, each series also needs its last right record before the horizon.
+        older = self.match.matchable(Sides.unpacked(packed.where(~is_recent)).right)
+        last = latest(F.struct(*older.columns), EVENT_TIME, *self.match.ties)
+        per_series = older.groupBy(*self.match.keys).agg(last.alias("right")).select("right")
+        return packed.where(is_recent).unionByName(per_series, allowMissingColumns=True)
+
+
+def _packed_time() -> Column:
+    return F.coalesce(*(f"{side}.{EVENT_TIME}" for side in Sides._fields))

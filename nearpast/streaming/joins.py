@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearpast.functions.arrival import INGEST_TIME
-from nearpast.functions.times import SECOND, Duration, event_timestamp, micros
+from nearpast.functions.times import SECOND, event_timestamp, micros
 from nearpast.operators.interval_join import interval_join
 from nearpast.operators.keyed_join import OUT_KEY, RANK, KeyedJoin
 from nearpast.operators.latest_join import RIGHT, join_to_latest
@@ -17,26 +18,20 @@ from nearpast.plans.skew import lookup
 from nearpast.sources.tables import KeyedTable, MicroBatch, Table
 from nearpast.streaming.backlog import IS_NEW, Increment, Sides, StreamingJoin, since
 from nearpast.streaming.retention import Retention
-from nearpast.streaming.runner import append_stream
 
 # A batch operator that takes the left records, the right records and the match.
 Join = Callable[[DataFrame, DataFrame, Match], DataFrame]
 
 
-def stream_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    output: Table,
-    match: Match,
-    retention: Retention,
-    *,
-    after: Duration = "PT0S",
-    fields: Sequence[str] | None = None,
-    every: Duration | None = None,
-) -> None:
-    """Append each pair of an inner `interval_join` as soon as both its records have arrived."""
-    sides = map(retention.watermarked, (left, right))
-    append_stream(interval_join(*sides, match, after=after, fields=fields), output, every)
+class PairedJoin(StreamingJoin):
+    """Appends each pair of an inner `interval_join` as soon as both its records have arrived."""
+
+    def write(self, increment: Increment) -> None:
+        either_way = replace(self.match, within=max(self.match.window, self.after))
+        left, right = increment.affected(either_way)
+        fields = right.drop(*self.match.keys).columns
+        pairs = interval_join(left, right, self.match, after=self.after, fields=fields)
+        self.output.append(_new_pairs(pairs), increment.batch)
 
 
 class CorrectedJoin(StreamingJoin):
@@ -46,10 +41,10 @@ class CorrectedJoin(StreamingJoin):
     """
 
     def write(self, increment: Increment) -> None:
-        joined = join_to_latest(*increment.affected(self.match), self.match)
-        changed = joined.where(F.col(IS_NEW) | F.col(RIGHT)[IS_NEW]).drop(IS_NEW)
-        unmarked = changed.withColumn(RIGHT, F.col(RIGHT).dropFields(IS_NEW))
-        self.output.append(unmarked, increment.batch)
+        left, right = increment.affected(self.match)
+        fields = right.drop(*self.match.keys).columns
+        joined = join_to_latest(left, right, self.match, fields=fields)
+        self.output.append(_new_pairs(joined), increment.batch)
 
 
 class FinalizedJoin(StreamingJoin):
@@ -64,7 +59,7 @@ class FinalizedJoin(StreamingJoin):
     def write(self, increment: Increment) -> None:
         left, right = increment.known
         due = left.where(~since(increment.horizon))
-        in_reach = right.where(~since(increment.horizon, -self._after))
+        in_reach = right.where(~since(increment.horizon, -micros(self.after)))
         self.output.append(self._join(due, in_reach, self.match), increment.batch)
 
     def drain(self) -> None:
@@ -142,3 +137,8 @@ class LiveUpdatesJoin(KeyedOutputJoin):
         published = self._published(increment) if self.output.exists else None
         updates = self._join.updates(left, right, "_arrived", published)
         self.output.append(self._finish(updates), increment.batch)
+
+
+def _new_pairs(pairs: DataFrame) -> DataFrame:
+    new = pairs.where(F.col(IS_NEW) | F.col(RIGHT)[IS_NEW]).drop(IS_NEW)
+    return new.withColumn(RIGHT, F.col(RIGHT).dropFields(IS_NEW))

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from nearpast import queries
+
+STATED = {
+    name: (query, statement)
+    for name, query in queries.by_name().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -20,6 +29,12 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def assert_as_stated(spark: SparkSession, name: str, folder: str | Path) -> None:
+    """Run a query, and compare it with its statement."""
+    query, statement = STATED[name]
+    assert_same_rows(query(spark, str(folder)), connect(folder).sql(statement))
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame | duckdb.DuckDBPyRelation) -> None:
     """Both must have the same columns, types and rows, in any order; floats may differ a little."""
     found = actual.toArrow()
@@ -31,7 +46,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | duckdb.DuckDBPyRel
     for name in found.column_names:
         if not found[name].equals(wanted[name]):
             for row, values in enumerate(zip(found[name].to_pylist(), wanted[name].to_pylist())):
-                assert _close(*values), (found.take([row]).to_pylist(), wanted.take([row]).to_pylist())
+                assert _close(*values), [rows.take([row]).to_pylist() for rows in (found, wanted)]
 
 
 def _sorted(rows: pa.Table) -> pa.Table:
