@@ -13,7 +13,7 @@ from nearpast.functions.times import parse_duration
 from nearpast.jobs.feeds import FeedLoader
 from nearpast.jobs.join import JoinJob
 from nearpast.jobs.upkeep import expire_keys, purge_topic
-from nearpast.jobs.wire import WireJoin, versions_in_use
+from nearpast.jobs.wire import WireJoin, schemas_in_use
 from nearpast.reports.keys import end_offsets
 from nearpast.session import CHECKPOINT_DIR, build_session
 from nearpast.sources.registry import Registry
@@ -54,8 +54,7 @@ def _join_binary(job: JoinJob, topics: Topics, args: argparse.Namespace) -> Data
         raise ValueError("--all-updates is not available for binary topics")
     records, schemas = args.binary
     registry = Registry.read(topics.read(schemas))
-    versions = versions_in_use(topics.read(records), registry, job.left_topic, job.right_topic)
-    join = WireJoin(job, registry, topics, versions)
+    join = WireJoin(job, registry, topics, schemas_in_use(topics.read(records), registry))
     if args.backfill:
         join.backfill(topics.read(records))
     else:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,8 @@ from nearpast.functions.times import Duration
 from nearpast.jobs.join import JoinJob
 from nearpast.operators.keyed_join import OUT_KEY, RANK
 from nearpast.plans.lineage import persisted
-from nearpast.sources.registry import Registry, renamed_fields, spark_schema
+from nearpast.sources.avro_schemas import spark_type
+from nearpast.sources.registry import Registry, renamed_fields
 from nearpast.sources.tables import MicroBatch
 from nearpast.sources.topics import Topics, folder_name
 from nearpast.sources.wire import BYTES, decode_records, encode_records, is_undecodable, schema_id
@@ -28,6 +29,16 @@ UNDECODABLE = "undecodable.rejected"
 MAX_TOPICS = 1000
 
 
+def schemas_in_use(records: DataFrame, registry: Registry) -> dict[str, Registry]:
+    """For each `topic`, the registry narrowed to the record schemas that its values name."""
+    number = schema_id("value_bytes")
+    registered = F.collect_set(F.when(number.isin(registry.record_ids), number))
+    found = records.groupBy("topic").agg(registered).take(MAX_TOPICS + 1)
+    if len(found) > MAX_TOPICS:
+        raise ValueError(f"pass the records of at most {MAX_TOPICS} topics to one run")
+    return {topic: registry.with_records(numbers) for topic, numbers in found}
+
+
 def decode_topics(
     records: DataFrame, registry: Registry, fields: T.StructType, topics: Topics
 ) -> DataFrame:
@@ -35,11 +46,8 @@ def decode_topics(
 
     Records whose key or value cannot be read go to `UNDECODABLE` with their bytes.
     """
-    names = [row.topic for row in records.select("topic").distinct().take(MAX_TOPICS + 1)]
-    if len(names) > MAX_TOPICS:
-        raise ValueError(f"decode at most {MAX_TOPICS} topics in one run")
     quarantine = topics.table(UNDECODABLE)
-    tables = {name: topics.table(folder_name(name)) for name in names}
+    tables = {name: topics.table(folder_name(name)) for name in schemas_in_use(records, registry)}
     with persisted(decode_records(records, registry, fields)) as decoded:
         quarantine.replace(decoded.where(is_undecodable()))
         for name, table in tables.items():
@@ -55,7 +63,7 @@ def encode_topic(
 
     Records that the value schema cannot hold are set aside as `<name>.rejected`.
     """
-    fields = spark_schema(registry.schemas[schema_ids[1]]).names
+    fields = spark_type(registry.schemas[schema_ids[1]]).names
     output = topics.table(name)
     with persisted(encode_records(records, registry, *schema_ids)) as encoded:
         topics.table(f"{name}.rejected").replace(encoded.where("value_bytes IS NULL").drop(*BYTES))
@@ -63,13 +71,6 @@ def encode_topic(
     return output.read()
 
 
-def versions_in_use(records: DataFrame, registry: Registry, *names: str) -> dict[str, list[int]]:
-    """The registered schemas that the values of each named topic are written with."""
-    number = schema_id("value_bytes")
-    known = records.where(F.col("topic").isin(*names) & number.isin(registry.record_ids))
-    return dict(known.groupBy("topic").agg(F.collect_set(number)).collect())
-
-
 class WireJoin:
     """A `JoinJob` whose inputs and output are binary records.
 
@@ -78,7 +79,7 @@ class WireJoin:
     stored as `<output>.schemas`. Undecodable records are kept as `<output>.rejected`.
 
     Args:
-        versions: the ids of each topic's value schemas; by default, all record schemas.
+        per_topic: the schemas of each topic, if they aren't all versions of one record.
     """
 
     def __init__(
@@ -86,18 +87,16 @@ class WireJoin:
         job: JoinJob,
         registry: Registry,
         topics: Topics,
-        versions: Mapping[str, Collection[int]] | None = None,
+        per_topic: Mapping[str, Registry] | None = None,
     ) -> None:
         self._job = job
         self._output = job.output_table(topics)
         self._rejected = topics.table(f"{job.output}.rejected")
         self._schemas = topics.table(f"{job.output}.schemas")
         self._registry = registry
-        self._inputs = [
-            (name, registry.record_schema((versions or {}).get(name)))
-            for name in (job.left_topic, job.right_topic)
-        ]
-        (_, left), (_, right) = self._inputs
+        self._names = [job.left_topic, job.right_topic]
+        left, right = ((per_topic or {}).get(n, registry).record_schema() for n in self._names)
+        self._fields = [spark_type(left), spark_type(right)]
         fields = renamed_fields(left, job.left_names) + renamed_fields(right, job.right_names)
         self.output_schema = {"type": "record", "name": "joined", "fields": fields}
 
@@ -111,8 +110,8 @@ class WireJoin:
 
     def follow(self, records: DataFrame, every: Duration | None = None) -> None:
         """Upsert into the output what the records since the last run change."""
-        names = [name for name, _ in self._inputs]
-        join = KeyedOutputJoin(self._output, self._job, self._job.limits, names, self._encoder())
+        job = self._job
+        join = KeyedOutputJoin(self._output, job, job.limits, self._names, self._encoder())
 
         def process(rows: DataFrame, batch: MicroBatch) -> None:
             left, right = self._decoded(rows)
@@ -125,17 +124,17 @@ class WireJoin:
     def read(self) -> DataFrame:
         """The output as a consumer gets it: decoded from its bytes with its stored schemas."""
         registry = Registry.read(self._schemas.read())
-        fields = spark_schema(self.output_schema)
+        fields = spark_type(self.output_schema)
         decoded = decode_records(self._output.read().select(*BYTES), registry, fields)
         return decoded.select(F.col(RECORD_KEY).alias(OUT_KEY), *fields.names)
 
     def _decoded(self, records: DataFrame) -> Sides:
-        return Sides._make(
-            decode_records(records.where(F.col("topic") == name), self._registry, spark_schema(of))
-            for name, of in self._inputs
-        )
+        def side(name: str, fields: T.StructType) -> DataFrame:
+            return decode_records(records.where(F.col("topic") == name), self._registry, fields)
+
+        return Sides(*map(side, self._names, self._fields))
 
-    def _encoder(self):
+    def _encoder(self) -> Callable[[DataFrame], DataFrame]:
         """Register the output's schemas, and return the step that encodes rows with them."""
         stored = Registry.read(self._schemas.read()) if self._schemas.exists else Registry({})
         taken = self._registry.schemas
@@ -148,5 +147,5 @@ class WireJoin:
 
 
 def _undecodable(left: DataFrame, right: DataFrame, columns: Collection[str]) -> DataFrame:
-    first, second = (side.where(is_undecodable()).select(*columns, "status") for side in (left, right))
-    return first.unionByName(second)
+    faulty = [side.where(is_undecodable()).select(*columns, "status") for side in (left, right)]
+    return faulty[0].unionByName(faulty[1])

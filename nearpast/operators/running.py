@@ -124,7 +124,8 @@ def _fold_earlier(
 ) -> DataFrame:
     if not slices:
         hashed, cell = by_cell(rows, keys)
-        earlier = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*cell).orderBy(*order)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         folded = {name: fold.over(F.col(name)).over(earlier) for name, fold in folds.items()}
         return hashed.withColumns(folded).drop(CELL_HASH)
     seeded = rows.withColumn("_is_row", F.lit(True)).unionByName(

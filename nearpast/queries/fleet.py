@@ -30,6 +30,7 @@ RETENTION = Retention("PT1H")
 LATE_AFTER = "PT60S"
 
 _LOG = "partition_id bigint, log_offset bigint, ingest_time timestamp"
+_ENTRY = "entry_id bigint, replaces_id bigint, entered_at timestamp"
 _READING = "rowkey string, event_time timestamp, key1 string, key2 string, val int"
 SCHEMAS = {
     X: f"{_LOG}, {_READING}",
@@ -37,7 +38,7 @@ SCHEMAS = {
     Z: f"""{_LOG}, rowkey string, event_time timestamp, key2 string, long_val bigint, int_val int,
         double_val double, string_val string, bool_val boolean, tags array<string>""",
     CHANGELOG: f"{_LOG}, rowkey string, payload struct<event_time timestamp, val int, note string>",
-    ENTRIES: f"entry_id bigint, replaces_id bigint, entered_at timestamp, {_READING}, remark string",
+    ENTRIES: f"{_ENTRY}, {_READING}, remark string",
     ARCHIVE: f"patch_id bigint, {_READING}",
     WIRE: f"topic string, {_LOG}, key_bytes binary, value_bytes binary",
     REGISTRY: "schema_id bigint, schema_json string",

@@ -7,25 +7,23 @@ from pyspark.sql import types as T
 
 from nearpast.functions.arrival import POSITION
 from nearpast.jobs.join import JoinJob
-from nearpast.jobs.wire import WireJoin, decode_topics, encode_topic, versions_in_use
+from nearpast.jobs.wire import WireJoin, decode_topics, encode_topic, schemas_in_use
 from nearpast.queries.fleet import REGISTRY, WIRE, X, fleet
-from nearpast.sources.avro import parse_schema
+from nearpast.sources.avro_schemas import parse_schema
 from nearpast.sources.registry import Registry
 from nearpast.sources.text import READING
 from nearpast.sources.topics import Topics
 from nearpast.sources.wire import BYTES
 
 # The registered ids and schemas of a reading's key and value, which consumers expect.
-KEY_SCHEMA_ID, KEY_SCHEMA = 1, '{"type": "string"}'
-VALUE_SCHEMA_ID, VALUE_SCHEMA = (
-    2,
-    """{"type": "record", "name": "reading", "fields": [
-        {"name": "event_time", "type": {"type": "long", "logicalType": "timestamp-millis"}},
-        {"name": "key1", "type": "string"},
-        {"name": "key2", "type": "string"},
-        {"name": "val", "type": "int"}
-    ]}""",
-)
+KEY_ID, VALUE_ID = 1, 2
+KEY_SCHEMA = '{"type": "string"}'
+VALUE_SCHEMA = """{"type": "record", "name": "reading", "fields": [
+    {"name": "event_time", "type": {"type": "long", "logicalType": "timestamp-millis"}},
+    {"name": "key1", "type": "string"},
+    {"name": "key2", "type": "string"},
+    {"name": "val", "type": "int"}
+]}"""
 
 
 def decode_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +37,9 @@ def decode_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store x as binary records, and set aside the records that have a null field."""
-    schemas = {KEY_SCHEMA_ID: parse_schema(KEY_SCHEMA), VALUE_SCHEMA_ID: parse_schema(VALUE_SCHEMA)}
+    registry = Registry({KEY_ID: parse_schema(KEY_SCHEMA), VALUE_ID: parse_schema(VALUE_SCHEMA)})
     records, target = fleet(spark, data_dir).read(X), Topics.fresh(spark, "encoded")
-    encoded = encode_topic(records, Registry(schemas), (KEY_SCHEMA_ID, VALUE_SCHEMA_ID), target, "x")
+    encoded = encode_topic(records, registry, (KEY_ID, VALUE_ID), target, "x")
     return encoded.select(*POSITION, *BYTES)
 
 
@@ -60,13 +58,13 @@ def latest_join_any_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     topics = fleet(spark, data_dir)
     records, registry = topics.read(WIRE), Registry.read(topics.read(REGISTRY))
-    versions = versions_in_use(records, registry, "x", "y")
+    in_use = schemas_in_use(records, registry)
 
     def all_fields(topic: str, suffix: str) -> str:
-        fields = registry.record_schema(versions.get(topic))["fields"]
+        fields = in_use.get(topic, registry).record_schema()["fields"]
         return ", ".join(f"{field['name']} as {field['name']}{suffix}" for field in fields)
 
     job = JoinJob(left_fields=all_fields("x", "_1"), right_fields=all_fields("y", "_2"))
-    join = WireJoin(job, registry, Topics.fresh(spark, "wire"), versions)
+    join = WireJoin(job, registry, Topics.fresh(spark, "wire"), in_use)
     join.backfill(records)
     return join.read()

@@ -7,12 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_type
 
-from nearpast.sources import avro
+from nearpast.sources import avro_schemas as avro
 
-# A registry holds one row per schema version and travels with every task.
+# A registry holds one row per schema version, and travels with every task.
 MAX_SCHEMAS = 10_000
 
 _WIDENING = [{"type": name} for name in ("int", "long", "float", "double")]
@@ -37,6 +35,11 @@ class Registry:
         """The ids of the schemas that describe records, oldest first."""
         return sorted(n for n, schema in self.schemas.items() if schema["type"] == "record")
 
+    def with_records(self, schema_ids: Collection[int]) -> Registry:
+        """The registry without the record schemas other than these."""
+        unused = set(self.record_ids) - set(schema_ids)
+        return Registry({n: schema for n, schema in self.schemas.items() if n not in unused})
+
     def register(self, schema: dict, taken: Collection[int] = ()) -> tuple[Registry, int]:
         """A registry that holds `schema`, and its id; a new id lies above all `taken` ones."""
         for schema_id, known in sorted(self.schemas.items()):
@@ -54,15 +57,15 @@ class Registry:
         listed = F.inline(F.array(*rows)).alias("schema_id", "schema_json")
         return spark.range(1, numPartitions=1).select(listed)
 
-    def record_schema(self, schema_ids: Collection[int] | None = None) -> dict:
-        """One record schema that can hold the records of all these versions, by default of all.
+    def record_schema(self) -> dict:
+        """One record schema that can hold the records of all registered versions.
 
         Fields come in the order in which they first appear, with their newest doc and
         default. A field is optional if any version lacks it or allows it to be null.
         """
-        wanted = [n for n in self.record_ids if schema_ids is None or n in schema_ids]
+        wanted = self.record_ids
         if not wanted:
-            raise ValueError("none of these schemas is a registered record schema")
+            raise ValueError("no record schema is registered")
         fields: dict[str, list[dict]] = {}
         for number in wanted:
             for field in self.schemas[number]["fields"]:
@@ -74,7 +77,7 @@ class Registry:
 def _merged_field(versions: list[dict], is_missing_somewhere: bool) -> dict:
     field = {name: value for version in versions for name, value in version.items()}
     branches = avro.value_branches(field["type"])
-    if len({str(avro.arrow_type(version["type"])) for version in versions}) > 1:
+    if len({avro.spark_type(version["type"]).simpleString() for version in versions}) > 1:
         kinds = [avro.value_branches(version["type"]) for version in versions]
         if not all(len(kind) == 1 and kind[0] in _WIDENING for kind in kinds):
             raise ValueError(f"the versions of field {field['name']!r} have incompatible types")
@@ -95,17 +98,3 @@ def renamed_fields(record: dict, names: Mapping[str, str]) -> list[dict]:
         for field in record["fields"]
         if field["name"] in names
     ]
-
-
-def spark_schema(record: dict) -> T.StructType:
-    """The columns of a decoded record; each field's doc becomes its column's comment."""
-    return T.StructType(
-        [
-            T.StructField(
-                field["name"],
-                from_arrow_type(avro.arrow_type(field["type"])),
-                metadata={"comment": field["doc"]} if "doc" in field else None,
-            )
-            for field in record["fields"]
-        ]
-    )

@@ -38,7 +38,7 @@ MAX_BROADCAST_BLOCKS = 500_000
 _JSON_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _KEY_HALF = rf"\A[^\S\t]*({_JSON_STRING})[^\S\t]*\t"
 _VALUE_HALF = r"(?s)\A[^\t]*\t\s*+(.*\S)"
-_LIKE_OTHER_JSON = r"\A(?:[-0-9\[{]|true\z|false\z)"
+_LIKE_OTHER_JSON = r'\A(?:[-0-9\[{"]|true\z|false\z)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _KEY_FIELD = "(record key)"
 _PARSED_AS = {
@@ -116,7 +116,7 @@ def _parse_json(key: Column, value: Column, schema: T.StructType) -> Column:
     element = T.StructType([T.StructField(_KEY_FIELD, T.StringType())])
     for field in schema:
         if field.dataType not in _PARSED_AS:
-            raise TypeError(f"text feeds cannot hold fields of type {field.dataType.simpleString()}")
+            raise TypeError(f"feeds cannot hold fields of type {field.dataType.simpleString()}")
         element.add(field.name, _PARSED_AS[field.dataType])
     text = F.concat(F.lit("["), value, F.lit(f',{{"{_KEY_FIELD}":'), key, F.lit("}]"))
     return F.from_json(text, T.ArrayType(element), _STRICT_JSON)
@@ -148,7 +148,9 @@ def format_lines(records: DataFrame, fields: Sequence[str] = tuple(READING.names
     return records.select(*POSITION, line.alias("line"))
 
 
-def dump_topic(records: DataFrame, folder: str, fields: Sequence[str] = tuple(READING.names)) -> None:
+def dump_topic(
+    records: DataFrame, folder: str, fields: Sequence[str] = tuple(READING.names)
+) -> None:
     """Write a topic's `format_lines` into a new folder, with one subfolder per partition.
 
     A large partition is split over several files, whose names sort in offset order.

@@ -12,10 +12,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
 from nearpast.functions.arrival import RECORD_KEY
-from nearpast.sources import avro
+from nearpast.sources import avro_batches, avro_schemas
+from nearpast.sources.avro_batches import Reader, encode, joined
 from nearpast.sources.registry import Registry
 from nearpast.sources.text import OK
 
@@ -24,9 +25,9 @@ FRAME_LENGTH = 5
 TOMBSTONE = "tombstone"
 BYTES = ("key_bytes", "value_bytes")
 
-# The codec travels inside the tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(avro)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# These helpers travel inside the tasks, so executors need no copy of this package.
+for _module in (avro_batches, avro_schemas, sys.modules[__name__]):
+    cloudpickle.register_pickle_by_value(_module)
 
 
 def schema_id(data: Column | str) -> Column:
@@ -43,92 +44,80 @@ def decode_records(records: DataFrame, registry: Registry, fields: T.StructType)
     Fields are taken by name, and are null unless the status is `ok` and the record's
     schema has them. `rowkey` is null unless the key is a decodable string.
     """
-    schemas = dict(registry.schemas)
     key_schemas = {
         number: {"type": "record", "fields": [{"name": RECORD_KEY, "type": schema}]}
-        for number, schema in schemas.items()
-        if avro.arrow_type(schema) == pa.string()
+        for number, schema in registry.schemas.items()
+        if avro_schemas.spark_type(schema) == T.StringType()
     }
     key_fields = T.StructType([T.StructField(RECORD_KEY, T.StringType())])
-    decoded = records.withColumn("schema_id", schema_id("value_bytes")).select(
-        "*",
-        _decoded("key_bytes", key_schemas, key_fields).alias("_key"),
-        _decoded("value_bytes", schemas, fields).alias("_value"),
+    decoded = records.withColumns(
+        {
+            "schema_id": schema_id("value_bytes"),
+            "_key": _decoded("key_bytes", key_schemas, key_fields),
+            "_value": _decoded("value_bytes", dict(registry.schemas), fields),
+        }
     )
     status = (
-        F.when(F.col("value_bytes").isNull(), TOMBSTONE)
-        .when(F.col("schema_id").isNull(), "bad_frame")
-        .when(~F.col("schema_id").isin(list(schemas)), "unknown_schema")
-        .when(F.col("_value").isNull(), "bad_body")
+        F.when(F.isnull("value_bytes"), TOMBSTONE)
+        .when(F.isnull("schema_id"), "bad_frame")
+        .when(~F.col("schema_id").isin(list(registry.schemas)), "unknown_schema")
+        .when(F.isnull("_value"), "bad_body")
         .otherwise(OK)
     )
-    return decoded.select(
-        *records.columns,
-        status.alias("status"),
-        "schema_id",
-        F.col("_key")[RECORD_KEY].alias(RECORD_KEY),
-        *(F.col("_value")[field.name].alias(field.name, metadata=field.metadata or None) for field in fields),
-    )
+    values = (F.col("_value")[f.name].alias(f.name, metadata=f.metadata or None) for f in fields)
+    return decoded.select(*records.columns, status.alias("status"), "schema_id", "_key.*", *values)
 
 
 def is_undecodable() -> Column:
     """Whether a row from `decode_records` has a key or a value that could not be read."""
-    bad_key = F.col("key_bytes").isNotNull() & F.col(RECORD_KEY).isNull()
+    bad_key = F.isnotnull("key_bytes") & F.isnull(RECORD_KEY)
     return bad_key | ~F.col("status").isin(OK, TOMBSTONE)
 
 
-def encoded(value: Column | str, registry: Registry, with_schema: int) -> Column:
-    """A value as framed bytes; null if it is null, or if the schema cannot hold it."""
-    schema = registry.schemas[with_schema]
-    frame = MAGIC_BYTE + with_schema.to_bytes(FRAME_LENGTH - 1, "big")
+def encode_records(
+    records: DataFrame, registry: Registry, key_id: int, value_id: int, key: str = RECORD_KEY
+) -> DataFrame:
+    """Add `key_bytes` and `value_bytes`, each null where its schema cannot hold the record."""
+    value = F.struct(*(field["name"] for field in registry.schemas[value_id]["fields"]))
+    key_bytes = _encoded(F.col(key), key_id, registry.schemas[key_id])
+    value_bytes = _encoded(value, value_id, registry.schemas[value_id])
+    return records.withColumns({"key_bytes": key_bytes, "value_bytes": value_bytes})
 
-    def encode_batch(values: pa.Array) -> pa.Array:
-        return pc.binary_join_element_wise(frame, avro.encode(schema, values), b"")
 
-    return F.arrow_udf(encode_batch, T.BinaryType()).asNondeterministic()(value)
+def _encoded(value: Column, number: int, schema: dict) -> Column:
+    frame = MAGIC_BYTE + number.to_bytes(FRAME_LENGTH - 1, "big")
 
+    def encode_batch(values: pa.Array) -> pa.Array:
+        return joined(frame, encode(schema, values))
 
-def encode_records(
-    records: DataFrame, registry: Registry, key_schema: int, value_schema: int, key: str = RECORD_KEY
-) -> DataFrame:
-    """Add `key_bytes` and `value_bytes`; the latter is null where the schema can't hold the fields."""
-    value = F.struct(*(field["name"] for field in registry.schemas[value_schema]["fields"]))
-    return records.select(
-        "*",
-        encoded(key, registry, key_schema).alias("key_bytes"),
-        encoded(value, registry, value_schema).alias("value_bytes"),
-    )
+    return F.arrow_udf(encode_batch, T.BinaryType()).asNondeterministic()(value)
 
 
 def _decoded(data: str, schemas: Mapping[int, dict], fields: T.StructType) -> Column:
+    """The `fields` of framed bytes as a struct; null where they cannot be decoded."""
     wanted = to_arrow_type(fields)
 
     def decode_batch(ids: pa.Array, bodies: pa.Array) -> pa.Array:
-        return _decode_batch(ids.fill_null(-1).to_numpy(), bodies, schemas, wanted)
+        numbers = ids.fill_null(-1).to_numpy()
+        parts, place = [pa.array([], wanted)], np.full(len(numbers), -1)
+        for number in schemas.keys() & set(np.unique(numbers)):
+            rows = np.flatnonzero(numbers == number)
+            reader = Reader(bodies.take(rows))
+            values = reader.read(schemas[number], np.arange(len(rows)))
+            place[rows[reader.valid]] = sum(map(len, parts)) + np.flatnonzero(reader.valid)
+            columns = [_field_of(values, field) for field in wanted]
+            parts.append(pa.StructArray.from_arrays(columns, fields=list(wanted)))
+        return pa.concat_arrays(parts).take(pa.array(place, mask=place < 0))
 
     # Marked so that a filter on the result doesn't make Spark decode the bytes twice.
-    decoder = F.arrow_udf(decode_batch, fields).asNondeterministic()
+    decoder = F.arrow_udf(decode_batch, from_arrow_type(wanted)).asNondeterministic()
     return decoder(schema_id(data), F.substr(F.col(data), F.lit(FRAME_LENGTH + 1)))
 
 
-def _decode_batch(
-    ids: np.ndarray, bodies: pa.Array, schemas: Mapping[int, dict], wanted: pa.StructType
-) -> pa.Array:
-    """Decode the rows of each schema together, and put them back in their order."""
-    parts, place, decoded_so_far = [pa.array([], wanted)], np.full(len(ids), -1), 0
-    for number in set(np.unique(ids)) & set(schemas):
-        rows = np.flatnonzero(ids == number)
-        values, valid = avro.decode(schemas[number], bodies.take(rows))
-        is_record = schemas[number]["type"] == "record"
-        found = dict(zip((field.name for field in values.type), values.flatten())) if is_record else {}
-        columns = [_converted(found.get(field.name, pa.nulls(len(rows))), field.type) for field in wanted]
-        parts.append(pa.StructArray.from_arrays(columns, fields=list(wanted)))
-        place[rows[valid]] = decoded_so_far + np.flatnonzero(valid)
-        decoded_so_far += len(rows)
-    return pa.concat_arrays(parts).take(pa.array(place, mask=place < 0))
-
-
-def _converted(values: pa.Array, kind: pa.DataType) -> pa.Array:
-    if pa.types.is_timestamp(kind) and pa.types.is_integer(values.type):
+def _field_of(records: pa.Array, field: pa.Field) -> pa.Array:
+    if not pa.types.is_struct(records.type) or records.type.get_field_index(field.name) < 0:
+        return pa.nulls(len(records), field.type)
+    values = pc.struct_field(records, field.name)
+    if pa.types.is_timestamp(field.type) and pa.types.is_integer(values.type):
         values = values.cast(pa.int64()).cast(pa.timestamp("ms", "UTC"))
-    return values.cast(kind, safe=not pa.types.is_floating(kind))
+    return values.cast(field.type, safe=not pa.types.is_floating(field.type))

@@ -79,8 +79,8 @@ def stream_sessions(
 def _changed_sessions(
     stored: DataFrame, pieces: DataFrame, keys: Sequence[str], gap: Duration
 ) -> DataFrame:
-    both = stored.withColumn(IS_NEW, F.lit(False)).unionByName(pieces.withColumn(IS_NEW, F.lit(True)))
-    assigned = assign_sessions(both, keys, gap)
+    old, new = stored.withColumn(IS_NEW, F.lit(False)), pieces.withColumn(IS_NEW, F.lit(True))
+    assigned = assign_sessions(old.unionByName(new), keys, gap)
     grown = merge_pieces(assigned, keys, F.bool_or(IS_NEW).alias(IS_NEW)).where(IS_NEW)
     absorbed = assigned.where(~F.col(IS_NEW) & (F.col("first_time") > F.col(SESSION_START)))
     changes = grown.unionByName(absorbed.drop(SESSION_START))

@@ -62,7 +62,8 @@ def divert_stragglers(
         with persisted(timed.drop("reached")) as judged:
             kept.append(judged.where(~is_behind.eqNullSafe(True)).drop(STREAM_TIME), batch)
             discarded.append(judged.where(is_behind), batch)
-        clocks.replace(reached.groupBy("partition_id").agg(F.max("reached").alias("reached")), batch)
+        furthest = reached.groupBy("partition_id").agg(F.max("reached").alias("reached"))
+        clocks.replace(furthest, batch)
         clocks.vacuum()
 
     run_stream(records, checkpoint, split, every)

@@ -133,9 +133,9 @@ class LiveUpdatesJoin(KeyedOutputJoin):
 
     def write(self, increment: Increment) -> None:
         clock = F.when(F.col(IS_NEW), F.col(INGEST_TIME))
-        left, right = (side.withColumn("_arrived", clock) for side in increment.affected(self.match))
+        sides = (side.withColumn("_arrived", clock) for side in increment.affected(self.match))
         published = self._published(increment) if self.output.exists else None
-        updates = self._join.updates(left, right, "_arrived", published)
+        updates = self._join.updates(*sides, "_arrived", published)
         self.output.append(self._finish(updates), increment.batch)
 
 

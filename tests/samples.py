@@ -38,6 +38,9 @@ STATUS = pa.schema([*_LOG, *_KEYED, *_STATUS])
 CHANGE = pa.schema([*_LOG, ("rowkey", pa.string()), ("payload", _PAYLOAD)])
 ENTRY = pa.schema([*_ENTRY, *_READING, ("remark", pa.string())])
 PATCH = pa.schema([("patch_id", pa.int64()), *_READING])
+EVENT = pa.schema(
+    {"event_id": "int64", "ts": "timestamp[us]", "user_id": "int64", "event_type": "string"}
+)
 WIRE = pa.schema(
     [("topic", pa.string()), *_LOG, ("key_bytes", pa.binary()), ("value_bytes", pa.binary())]
 )
@@ -140,8 +143,8 @@ def awkward_changes(seed: int, size: int) -> list[dict]:
     keys = [*["hot|+|key"] * 9, "plain", "a|+|b|+|c", "|+|", "null|+|null", None, *"defghijklmnopq"]
     for row in awkward_records(seed, size):
         value = {"event_time": row["event_time"], "val": row["val"], "note": row["key1"]}
-        change = {**row, "rowkey": rng.choice(keys), "payload": rng.choice([value] * 3 + [{}, None])}
-        rows += [change] * rng.choice([1, 1, 1, 2])
+        key, payload = rng.choice(keys), rng.choice([value] * 3 + [{}, None])
+        rows += [row | {"rowkey": key, "payload": payload}] * rng.choice([1, 1, 1, 2])
     return rows
 
 
@@ -170,16 +173,16 @@ def write_awkward_fleet(folder: Path, seed: int = 0) -> None:
         for n in range(160)
     ]
     patches = [_awkward_reading(rng)[0] | {"patch_id": rng.randrange(2)} for _ in range(14)]
+    micros = [hours * HOUR_MS * 1000 + extra for hours in range(0, 72, 8) for extra in (0, 1)]
     events = [
         {
             "event_id": rng.randrange(200),
-            "ts": rng.choice([None, *[rng.randrange(9) * 8 * HOUR_MS * 1000 + rng.randrange(2)] * 9]),
+            "ts": rng.choice([None, *micros]),
             "user_id": rng.choice([1, 1, 1, None, *range(2, 12)]),
             "event_type": rng.choice(["view", "view", "view", "click", "View", None]),
         }
         for _ in range(300)
     ]
-    event = [("event_id", "int64"), ("ts", pa.timestamp("us")), ("user_id", "int64")]
 
     land(folder / "x_records.parquet", awkward_records(seed + 1, 600))
     land(folder / "y_records.parquet", awkward_records(seed + 2, 300))
@@ -187,4 +190,4 @@ def write_awkward_fleet(folder: Path, seed: int = 0) -> None:
     land(folder / "table_changelog.parquet", awkward_changes(seed + 4, 150), CHANGE)
     land(folder / "y_manual_entries.parquet", entries, ENTRY)
     land(folder / "x_archive_records.parquet", patches * 2 + [patches[0] | {"val": 99}], PATCH)
-    land(folder / "events.parquet", events + events[:20], pa.schema([*event, ("event_type", "string")]))
+    land(folder / "events.parquet", events + events[:20], EVENT)

@@ -37,8 +37,8 @@ def plan_of(rows, capsys):
 )
 def test_any_tolerance_agrees_with_trying_all_pairs(spark, within, max_age, strict):
     match = Match(on="rowkey", where="key2", within=within)
-    joined = join_to_latest(frame(spark, LEFT), frame(spark, RIGHT), match, how="left", strict=strict)
-    found = dicts(joined)
+    left, right = frame(spark, LEFT), frame(spark, RIGHT)
+    found = dicts(join_to_latest(left, right, match, how="left", strict=strict))
     assert len(found) == len(LEFT)
     for x in found:
         rights = candidates(x, max_age, strict)
@@ -146,8 +146,8 @@ def test_a_key_with_half_the_rows_is_spread_over_tasks(spark, operator, time):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with default_settings(spark, settings):
-        placed = operator(rows).select(F.spark_partition_id().alias("task"), F.hash("*").alias("all"))
-        sizes = [row[1] for row in placed.groupBy("task").agg(F.count("*"), F.max("all")).collect()]
+        placed = operator(rows).selectExpr("spark_partition_id() AS task", "hash(*) AS sum")
+        sizes = [row[1] for row in placed.groupBy("task").agg(F.count("*"), F.max("sum")).collect()]
     assert sum(sizes) == 100_000 and max(sizes) < 25_000
 
 

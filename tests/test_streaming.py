@@ -215,7 +215,7 @@ def test_a_running_job_picks_up_new_records(spark, topics, tmp_path):
         running = threads.submit(JoinJob().follow, topics, "PT0.2S")
         try:
             wait_for_commit(1)
-            (tmp_path / "y" / "part-001.parquet").hardlink_to(tmp_path / "later" / "part-000.parquet")
+            (tmp_path / "y/part-001.parquet").hardlink_to(tmp_path / "later/part-000.parquet")
             wait_for_commit(2)
         finally:
             for query in spark.streams.active:

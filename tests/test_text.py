@@ -47,7 +47,8 @@ LINES = ["", "no tab", *(f"{key}\t{value()}" for key in KEYS), *(f'"k"\t{text}'
 
 def assert_parsed_plainly(lines):
     for row in dicts(parse_lines(lines.select("line"))):
-        assert row == {"line": row["line"], **plain.parse_line(row["line"])}
+        line = row.pop("line")
+        assert row == plain.parse_line(line), line[:200]
 
 
 def test_faulty_and_unusual_lines(spark):

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearpast import JoinJob
-from nearpast.jobs.wire import UNDECODABLE, WireJoin, decode_topics, encode_topic, versions_in_use
+from nearpast.jobs.wire import UNDECODABLE, WireJoin, decode_topics, encode_topic, schemas_in_use
 from nearpast.queries import wire as queries
-from nearpast.sources.avro import parse_schema, schema_text
-from nearpast.sources.registry import Registry, spark_schema
+from nearpast.sources.avro_schemas import parse_schema, schema_text, spark_type
+from nearpast.sources.registry import Registry
 from nearpast.sources.topics import from_kafka, to_kafka
 from nearpast.sources.wire import decode_records, encode_records
 from tests import plain
@@ -117,7 +117,7 @@ def test_damaged_records_are_quarantined_with_their_bytes(spark, topics):
     records = sound + [whole | damage | {"log_offset": n} for n, damage in enumerate(damages)]
 
     registry = registry_of(SCHEMAS)
-    fields = spark_schema(registry.record_schema())
+    fields = spark_type(registry.record_schema())
     decoded = decode_topics(frame(spark, records, WIRE), registry, fields, topics)
     assert_decoded_plainly(decoded, records, SCHEMAS)
     assert topics.read("y").count() == len(sound)
@@ -158,7 +158,7 @@ def test_every_type_makes_the_round_trip(spark):
     values = [dict(zip(columns, row)) for row in zip(*columns.values())]
     rows = [on_wire(record(0, 0) | value, schemas={2: schema}) for value in values]
 
-    decoded = decode_records(frame(spark, rows, WIRE), registry, spark_schema(registry.schemas[2]))
+    decoded = decode_records(frame(spark, rows, WIRE), registry, spark_type(registry.schemas[2]))
     dated = [value | {"day": date(1970, 1, 1) + timedelta(value["day"])} for value in values]
     assert dicts(decoded.select(*columns)) == dated
     again = encode_records(decoded.drop("key_bytes", "value_bytes"), registry, 1, 2)
@@ -186,7 +186,7 @@ def test_the_output_schema_keeps_types_docs_and_defaults(spark, topics):
         latest_by="since",
     )
     registry = registry_of(schemas)
-    join = WireJoin(job, registry, topics, versions_in_use(records, registry, "x", "y"))
+    join = WireJoin(job, registry, topics, schemas_in_use(records, registry))
     join.backfill(records)
 
     assert sorted(join.read().select("val_1", "state").collect()) == [(12, "busy"), (13, "busy")]
