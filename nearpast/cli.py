@@ -63,13 +63,13 @@ def _join_binary(job: JoinJob, topics: Topics, args: argparse.Namespace) -> Data
 
 
 def _load(topics: Topics, args: argparse.Namespace) -> None:
-    """Append the valid lines of keyed text files to a topic."""
-    FeedLoader(topics, args.topic).load(args.paths)
+    """Append the valid lines of a keyed text file, or of a folder or pattern, to a topic."""
+    FeedLoader(topics, {args.topic: args.files}).load()
 
 
 def _watch(topics: Topics, args: argparse.Namespace) -> None:
     """Load each keyed text file that lands in a folder, once."""
-    FeedLoader(topics, args.topic).follow(args.folder, args.every)
+    FeedLoader(topics, {args.topic: args.folder}).follow(args.every)
 
 
 def _dump(topics: Topics, args: argparse.Namespace) -> None:
@@ -126,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
         flag = f"--{setting.name.replace('_', '-')}"
         join.add_argument(flag, nargs=nargs, default=setting.default, help="default: %(default)s")
 
-    add(_load, "topic").add_argument("paths", nargs="+")
+    add(_load, "topic", "files")
     add(_dump, "topic", "folder")
     add(_offsets).add_argument("topics", nargs="+")
     add(_purge, "topic", "age")

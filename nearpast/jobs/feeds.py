@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -16,68 +16,82 @@ from nearpast.jobs.join import JoinJob
 from nearpast.plans.lineage import persisted
 from nearpast.sources.tables import MicroBatch
 from nearpast.sources.text import LINE_POSITION, OK, READING, numbered_lines, parse_lines, read_text
-from nearpast.sources.topics import Topics
+from nearpast.sources.topics import Topics, stack_topics
 from nearpast.streaming.runner import checkpoint_of, run_stream
 
 
 class FeedLoader:
-    """Appends the valid lines of text files to a topic, and quarantines the others.
+    """Appends the valid lines of text files to their topics, and quarantines the others.
+
+    Each file becomes a partition of its topic, with line numbers for offsets.
+
+    Args:
+        sources: the file, folder or pattern to read for each topic. Joined by hyphens, the
+            topics' names make the `<name>` of the loader's own tables.
 
     Attributes:
-        records: the topic. Each file is a partition of it, with line numbers for offsets.
-        rejected: `<topic>.rejected`, the faulty lines with their `status`.
-        ledger: `<topic>.ledger`, what each file that `follow` picked up has delivered.
+        rejected: `<name>.rejected`, the faulty lines with their `status`.
+        ledger: `<name>.ledger`, what each file that `follow` picked up has delivered.
     """
 
-    def __init__(self, topics: Topics, topic: str, value_schema: T.StructType = READING) -> None:
+    def __init__(
+        self, topics: Topics, sources: Mapping[str, str], value_schema: T.StructType = READING
+    ) -> None:
         self._spark = topics.spark
+        self._sources = sources
         self._schema = value_schema
-        self.records = topics.table(topic)
-        self.rejected = topics.table(f"{topic}.rejected")
-        self.ledger = topics.table(f"{topic}.ledger")
-
-    def load(self, paths: Sequence[str]) -> None:
-        """Load the given files, and all files under the given folders."""
-        with self._parsed(read_text(self._spark.read, list(paths))) as lines:
+        self._tables = {topic: topics.table(topic) for topic in sources}
+        self.rejected = topics.table(f"{'-'.join(sources)}.rejected")
+        self.ledger = topics.table(f"{'-'.join(sources)}.ledger")
+
+    def load(self) -> None:
+        """Load all the files, whether or not they were loaded before."""
+        texts = {topic: read_text(self._spark.read, at) for topic, at in self._sources.items()}
+        with self._parsed(stack_topics(texts, "*")) as lines:
             self._store(lines)
 
-    def follow(self, folder: str, every: Duration | None = None) -> None:
-        """Load each file that lands under a folder, once. Files must appear complete."""
+    def follow(self, every: Duration | None = None) -> None:
+        """Load each file that lands in the folders, once. Files must appear complete."""
 
         def store(text: DataFrame, batch: MicroBatch) -> None:
             with self._parsed(text) as lines:
                 self._store(lines, batch)
                 self.ledger.append(_deliveries(lines), batch)
 
-        text = read_text(self._spark.readStream, folder)
-        run_stream(text, checkpoint_of(self.ledger, folder), store, every)
+        sources = self._sources
+        texts = {topic: read_text(self._spark.readStream, at) for topic, at in sources.items()}
+        checkpoint = checkpoint_of(self.ledger, *sources.values())
+        run_stream(stack_topics(texts, "*"), checkpoint, store, every)
 
     @contextmanager
     def _parsed(self, text: DataFrame) -> Iterator[DataFrame]:
-        with numbered_lines(text) as lines, persisted(parse_lines(lines, self._schema)) as parsed:
+        with (
+            numbered_lines(text, "topic") as lines,
+            persisted(parse_lines(lines, self._schema)) as parsed,
+        ):
             yield parsed
 
     def _store(self, lines: DataFrame, batch: MicroBatch | None = None) -> None:
         is_ok = F.col("status") == OK
         position = {"partition_id": F.xxhash64("file_name"), "log_offset": F.col("line_no")}
-        self.records.append(lines.where(is_ok).drop("status", "line").withColumns(position), batch)
-        self.rejected.append(lines.where(~is_ok).select(*LINE_POSITION, "status", "line"), batch)
+        for topic, table in self._tables.items():
+            records = lines.where(is_ok & (F.col("topic") == topic)).withColumns(position)
+            table.append(records.drop("topic", "status", "line"), batch)
+        faulty = lines.where(~is_ok).select("topic", *LINE_POSITION, "status", "line")
+        self.rejected.append(faulty, batch)
 
 
-def join_feed_files(
-    job: JoinJob, topics: Topics, left_paths: Sequence[str], right_paths: Sequence[str]
-) -> DataFrame:
+def join_feed_files(job: JoinJob, topics: Topics, left_files: str, right_files: str) -> DataFrame:
     """Load text files into the job's two topics, then recalculate and return its output.
 
     Ties go to the later line of the file whose path sorts last.
     """
-    FeedLoader(topics, job.left_topic).load(left_paths)
-    FeedLoader(topics, job.right_topic).load(right_paths)
+    FeedLoader(topics, {job.left_topic: left_files, job.right_topic: right_files}).load()
     return replace(job, arrival=LINE_POSITION).backfill(topics)
 
 
 def _deliveries(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("file_name").agg(
+    return lines.groupBy("file_name", "topic").agg(
         F.count("*").alias("n_lines"),
         F.count_if(F.col("status") == OK).alias("n_loaded"),
         F.count_if(F.col("status") != OK).alias("n_rejected"),

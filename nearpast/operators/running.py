@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearpast.functions.arrival import ARRIVAL, INGEST_TIME
-from nearpast.functions.times import MINUTE, floor_to, micros, truncate
+from nearpast.functions.times import MINUTE, SECOND, floor_to, micros, truncate
 from nearpast.plans.skew import CELL_HASH, by_cell, crowded_cells, is_among
 
 SLICE_LENGTH = 10 * MINUTE
@@ -74,7 +74,8 @@ def running_by_arrival(
 ) -> DataFrame:
     """`running` in the order of arrival, which also copes with bulk loads at one instant."""
     burst = F.struct(INGEST_TIME, "partition_id", _offset_slice().alias("offsets"))
-    return running(rows, keys, ARRIVAL, folds, [truncate(INGEST_TIME, SLICE_LENGTH), burst])
+    periods = (truncate(INGEST_TIME, length) for length in (SLICE_LENGTH, SECOND))
+    return running(rows, keys, ARRIVAL, folds, [*periods, burst])
 
 
 def running_by_offset(rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
@@ -123,17 +124,17 @@ def _fold_earlier(
     slices: Sequence[str],
 ) -> DataFrame:
     if not slices:
-        hashed, cell = by_cell(rows, keys)
-        in_order = Window.partitionBy(*cell).orderBy(*order)
+        in_order = Window.partitionBy(*keys).orderBy(*order)
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        folded = {name: fold.over(F.col(name)).over(earlier) for name, fold in folds.items()}
-        return hashed.withColumns(folded).drop(CELL_HASH)
+        return rows.withColumns(
+            {name: fold.over(F.col(name)).over(earlier) for name, fold in folds.items()}
+        )
     seeded = rows.withColumn("_is_row", F.lit(True)).unionByName(
         seeds(rows, keys, order, folds, slices).withColumn("_is_row", F.lit(False)),
         allowMissingColumns=True,
     )
-    folded = _fold_earlier(seeded, [*keys, *slices], ["_is_row", *order], folds, [])
-    return folded.where("_is_row").drop("_is_row")
+    folded = _fold_earlier(*by_cell(seeded, [*keys, *slices]), ["_is_row", *order], folds, [])
+    return folded.where("_is_row").drop("_is_row", CELL_HASH)
 
 
 def _offset_slice() -> Column:

@@ -42,6 +42,7 @@ class MicroBatch(NamedTuple):
 class _Version:
     number: int = 0
     schema: dict | None = None
+    key: list[str] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
     commits: list[int] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
@@ -55,6 +56,9 @@ class Table:
         partition_by: columns by which each commit is split into folders.
         max_commits: merge commits once there are this many. Leave it unset for tables
             that are read as streams, which would take merged rows for new ones.
+
+    Attributes:
+        key: empty, unless the rows are written as a `KeyedTable`.
     """
 
     def __init__(
@@ -72,6 +76,7 @@ class Table:
         self._version = _Version(partition_by=list(partition_by))
         if names := self._folder.names(f"{COMMIT}=*"):
             self._version = _Version(**json.loads(self._folder.read_text(f"{names[-1]}/{_NOTE}")))
+        self.key = self._version.key
 
     @property
     def path(self) -> str:
@@ -188,6 +193,7 @@ class Table:
         new = _Version(
             number=old.number + 1,
             schema=schema.jsonValue(),
+            key=self.key,
             partition_by=old.partition_by,
             commits=[*on_top_of, old.number + 1],
             batches={**old.batches, **dict([batch] if batch else [])},

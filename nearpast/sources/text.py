@@ -48,13 +48,13 @@ _PARSED_AS = {
 }
 
 
-def read_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of text files, stored or streaming, each with its place for `numbered_lines`.
 
     A file is named by its path, and was ingested when it was last modified. Large files
     are read in blocks by several tasks.
     """
-    return reader.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias(INGEST_TIME),
@@ -63,16 +63,16 @@ def read_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]
 
 
 @contextmanager
-def numbered_lines(text: DataFrame) -> Iterator[DataFrame]:
-    """Give the lines from `read_text` their `line_no`, counted from 1 in each file.
+def numbered_lines(text: DataFrame, *per: str) -> Iterator[DataFrame]:
+    """Give the lines from `read_text` their `line_no`, counted from 1 in each file and `per`.
 
     A task reads a block from start to end, so row ids count up within it. Only one count
     per block is shuffled, and no file has to pass through a single task.
     """
-    block = ["file_name", "_block"]
+    block = ["file_name", *per, "_block"]
     counted = text.withColumn("_id", F.monotonically_increasing_id())
     blocks = counted.groupBy(*block).agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
-    through_block = Window.partitionBy("file_name").orderBy("_block")
+    through_block = Window.partitionBy("file_name", *per).orderBy("_block")
     shift = F.sum("size").over(through_block) - F.col("size") + 1 - F.col("first_id")
     with persisted(blocks.select(*block, shift.alias("_shift"))) as shifts:
         is_small = shifts.count() <= MAX_BROADCAST_BLOCKS

@@ -67,17 +67,17 @@ class Topics:
         return KeyedTable(self.spark, self.path(name), key)
 
     def read(self, name: str) -> DataFrame:
-        """All records of a topic."""
+        """All records of a topic, or the current rows of a keyed table."""
         table = self.table(name)
         if table.exists:
-            return table.read()
+            return (self.keyed_table(name, table.key) if table.key else table).read()
         reader = self.spark.read
         if name in self._schemas:
             reader = reader.schema(self._schemas[name])
         return reader.parquet(table.path)
 
     def stream(self, name: str) -> DataFrame:
-        """A topic as a stream from its earliest record."""
+        """A topic, or the changelog of a keyed table, as a stream from its earliest record."""
         table = self.table(name)
         if table.exists:
             return table.stream(**self._stream_options)

@@ -9,7 +9,7 @@ from nearpast import KeyedJoin, Match, interval_join, join_to_latest
 from nearpast.operators import repair
 from nearpast.operators.grouped_join import greatest_values
 from nearpast.operators.ordering import flag_lateness
-from nearpast.operators.replay import known_at_arrival
+from nearpast.operators.replay import match_revisions
 from nearpast.plans import skew
 from nearpast.queries import joins
 from nearpast.queries.fleet import SAME_SERIES, read_sides
@@ -110,7 +110,7 @@ def test_joins_take_one_shuffle_and_list_no_pairs(spark, fleet_dir, capsys):
         joins.views_to_latest_click(spark, fleet_dir),
         joins.joined_group_max(spark, fleet_dir),
         KeyedJoin().apply(*read_sides(spark, fleet_dir)),
-        known_at_arrival(*read_sides(spark, fleet_dir), SAME_SERIES, ["val"]),
+        match_revisions(*read_sides(spark, fleet_dir), SAME_SERIES, ["val"]),
     ):
         plan = plan_of(rows, capsys)
         assert plan.count("Exchange") == 1 and "Join" not in plan and "Python" not in plan

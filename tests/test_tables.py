@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nearpast.session import CHECKPOINT_DIR, new_workspace
 from nearpast.sources.tables import KeyedTable, MicroBatch
 from nearpast.sources.topics import folder_name
+from nearpast.streaming.runner import append_stream
 
 
 def ids(table):
@@ -81,6 +82,14 @@ def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path):
     assert table.log().select("commit").distinct().count() <= 3
 
 
+def test_a_keyed_table_is_read_as_rows_and_streamed_as_changes(spark, topics):
+    for value in (1, 2):
+        topics.keyed_table("t", ["id"]).upsert(spark.range(1).withColumn("value", F.lit(value)))
+    assert topics.read("t").collect() == [(0, 2)]
+    append_stream(topics.stream("t"), topics.table("changes"))
+    assert sorted(topics.read("changes").collect()) == [(0, 1), (0, 2)]
+
+
 def test_topic_names_cannot_leave_their_folder():
     assert folder_name("site.readings-2") == "site.readings-2"
     assert all(folder_name(name).startswith("hex-") for name in ("../x", "a/b", "", "_x", "*"))

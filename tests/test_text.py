@@ -82,7 +82,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
 def test_loading_appends_valid_lines_and_quarantines_the_others(topics, tmp_path):
     (tmp_path / "feed.dat").write_text(line_of(EXAMPLE_Y[0]) + "no tab\n" + line_of(EXAMPLE_Y[1]))
     for _ in range(2):
-        FeedLoader(topics, "y").load([str(tmp_path / "feed.dat")])
+        FeedLoader(topics, {"y": str(tmp_path / "feed.dat")}).load()
     loaded = sorted((row.line_no, row.val) for row in topics.read("y").collect())
     assert loaded == [(1, 10), (1, 10), (3, 50), (3, 50)]
     rejected = topics.read("y.rejected").select("line_no", "status", "line").collect()
@@ -95,8 +95,8 @@ def test_a_followed_folder_loads_each_file_once(topics, tmp_path):
         (landing / day).mkdir(parents=True)
         (landing / day / "x.dat").write_text("".join(map(line_of, EXAMPLE_X)) + "\n")
         for _ in range(2):
-            FeedLoader(topics, "x").follow(str(landing))
-    ledger = dicts(topics.read("x.ledger").drop("file_name"))
+            FeedLoader(topics, {"x": str(landing)}).follow()
+    ledger = dicts(topics.read("x.ledger").drop("file_name", "topic"))
     span = {"first_time": EXAMPLE_X[0]["event_time"], "last_time": EXAMPLE_X[-1]["event_time"]}
     assert ledger == [{"n_lines": 15, "n_loaded": 14, "n_rejected": 1, **span}] * 2
     assert (topics.read("x").count(), topics.read("x.rejected").count()) == (28, 2)
@@ -110,7 +110,7 @@ def test_from_files_to_the_joined_output(topics, tmp_path):
         for name, part in (("a", rows[:100]), ("b", rows[100:])):
             (tmp_path / f"{topic}-files" / name).write_text("".join(map(line_of, part)))
         sides[topic] = [plain.parse_line(line_of(row)) | {"n": n} for n, row in enumerate(rows)]
-    output = join_feed_files(JoinJob(), topics, *([str(tmp_path / f"{t}-files")] for t in "xy"))
+    output = join_feed_files(JoinJob(), topics, *(str(tmp_path / f"{t}-files") for t in "xy"))
     expected = plain.keyed_output(sides["x"], sides["y"], lambda row: row["n"])
     assert expected and {row["out_key"]: row for row in dicts(output)} == expected
 
