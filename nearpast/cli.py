@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from nearpast import queries
 from nearpast.functions.times import parse_duration
+from nearpast.jobs import sql
 from nearpast.jobs.feeds import FeedLoader
 from nearpast.jobs.join import JoinJob
 from nearpast.jobs.upkeep import expire_keys, purge_topic
@@ -19,6 +20,7 @@ from nearpast.session import CHECKPOINT_DIR, build_session
 from nearpast.sources.registry import Registry
 from nearpast.sources.text import dump_topic
 from nearpast.sources.topics import Topics
+from nearpast.streaming.retention import Retention
 
 Command = Callable[[Topics, argparse.Namespace], DataFrame | None]
 
@@ -62,6 +64,15 @@ def _join_binary(job: JoinJob, topics: Topics, args: argparse.Namespace) -> Data
     return join.read()
 
 
+def _sql(topics: Topics, args: argparse.Namespace) -> DataFrame:
+    """Run Spark SQL over topics, once or persistently into a stream or table."""
+    if not args.into:
+        return sql.select(topics, args.statement, dict(args.declare))
+    retention = Retention(args.retention) if args.retention else None
+    options = {"key": args.key, "retention": retention, "every": args.every}
+    return sql.persist(topics, args.statement, dict(args.declare), args.into, **options)
+
+
 def _load(topics: Topics, args: argparse.Namespace) -> None:
     """Append the valid lines of a keyed text file, or of a folder or pattern, to a topic."""
     FeedLoader(topics, {args.topic: args.files}).load()
@@ -114,9 +125,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--show", metavar="ROWS", type=int, default=20, help="print this many")
         return sub
 
-    join, watch = add(_join), add(_watch, "topic", "folder")
-    for sub in (join, watch):
+    join, statement, watch = add(_join), add(_sql, "statement"), add(_watch, "topic", "folder")
+    for sub in (join, statement, watch):
         sub.add_argument("--every", type=parse_duration, help="keep running, as in PT30S")
+
     mode = join.add_mutually_exclusive_group()
     mode.add_argument("--backfill", action="store_true", help="recalculate from all records")
     mode.add_argument("--all-updates", action="store_true", help="append every revision")
@@ -126,6 +138,13 @@ def _parser() -> argparse.ArgumentParser:
         flag = f"--{setting.name.replace('_', '-')}"
         join.add_argument(flag, nargs=nargs, default=setting.default, help="default: %(default)s")
 
+    statement.add_argument(
+        "--declare", nargs=2, action="append", required=True, metavar=("TOPIC", "TIME_FIELD")
+    )
+    statement.add_argument("--into", metavar="OUTPUT", help="run on streams, and store the result")
+    statement.add_argument("--key", nargs="+", default=(), help="upsert by these grouping columns")
+    statement.add_argument("--retention", help="bound lateness and state, as in PT1H")
+
     add(_load, "topic", "files")
     add(_dump, "topic", "folder")
     add(_offsets).add_argument("topics", nargs="+")

@@ -18,7 +18,7 @@ from nearpast.operators.match import Match
 from nearpast.operators.patches import pending_sections
 from nearpast.operators.repair import PREVIOUS, changed_matches, differences, improved_matches
 from nearpast.plans.lineage import materialize
-from nearpast.plans.skew import lookup
+from nearpast.plans.lookups import lookup
 from nearpast.sources.tables import DELETED, KeyedTable, Table
 
 

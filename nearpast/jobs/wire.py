@@ -30,13 +30,13 @@ MAX_TOPICS = 1000
 
 
 def schemas_in_use(records: DataFrame, registry: Registry) -> dict[str, Registry]:
-    """For each `topic`, the registry narrowed to the record schemas that its values name."""
+    """For each `topic`, the registry narrowed to the record schemas that it names, if any."""
     number = schema_id("value_bytes")
     registered = F.collect_set(F.when(number.isin(registry.record_ids), number))
     found = records.groupBy("topic").agg(registered).take(MAX_TOPICS + 1)
     if len(found) > MAX_TOPICS:
         raise ValueError(f"pass the records of at most {MAX_TOPICS} topics to one run")
-    return {topic: registry.with_records(numbers) for topic, numbers in found}
+    return {topic: registry.with_records(ids) if ids else registry for topic, ids in found}
 
 
 def decode_topics(

@@ -14,7 +14,7 @@ from nearpast.functions.arrival import EVENT_TIME, INGEST_TIME, POSITION, RECORD
 from nearpast.functions.latest import latest
 from nearpast.functions.times import Duration, parse_duration, shifted, truncate, utc_date
 from nearpast.operators.running import SUM, running
-from nearpast.plans.skew import lookup
+from nearpast.plans.lookups import lookup
 
 PAYLOAD = "payload"
 

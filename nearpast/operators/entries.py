@@ -15,7 +15,7 @@ from nearpast.functions.arrival import INGEST_TIME
 from nearpast.functions.latest import latest
 from nearpast.operators.match import Match
 from nearpast.plans.lineage import materialize
-from nearpast.plans.skew import lookup
+from nearpast.plans.lookups import lookup
 
 PRECEDENCE = "precedence"
 _HOPS_PER_PASS = 3

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nearpast.functions.arrival import EVENT_TIME, RECORD_KEY
 from nearpast.functions.times import HOUR, truncate
-from nearpast.plans.skew import lookup
+from nearpast.plans.lookups import lookup
 
 SECTION = (RECORD_KEY, "section_hour")
 

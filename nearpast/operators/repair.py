@@ -7,6 +7,8 @@ includes the match's time and tie columns.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +17,10 @@ from nearpast.functions.times import epoch_micros, floor_to, micros
 from nearpast.operators.latest_join import RIGHT, join_to_latest
 from nearpast.operators.match import Match
 from nearpast.operators.timeline import SLICE, slice_length, slices_between
+from nearpast.plans.lookups import prefilter
 
 PREVIOUS = "previous"
 
-# The most 8-byte hashes that `near` broadcasts.
-MAX_BROADCAST_CELLS = 2_000_000
-
 
 def near(rows: DataFrame, changed: DataFrame, match: Match) -> DataFrame:
     """Narrow `rows`, without shuffling them, to those that `changed` records may concern.
@@ -36,10 +36,7 @@ def near(rows: DataFrame, changed: DataFrame, match: Match) -> DataFrame:
         changed = changed.withColumn(SLICE, slices_between(time - window, time + window, length))
         own.append(floor_to(epoch_micros(rows, match.time), length))
         other.append(F.col(SLICE))
-    cells = changed.select(F.xxhash64(*other).alias("_cell")).distinct()
-    if cells.count() > MAX_BROADCAST_CELLS:
-        return rows
-    return rows.join(F.broadcast(cells), F.xxhash64(*own) == F.col("_cell"), "left_semi")
+    return prefilter(rows, own, changed, other)
 
 
 def improved_matches(stored: DataFrame, added: DataFrame, match: Match) -> DataFrame:
@@ -62,7 +59,12 @@ def changed_matches(
 
     `changed` holds the keys and times at which right records were added or withdrawn.
     """
-    current = _matched_again(near(stored, changed, match), right, match, "left")
+    # The stored rows that stay lie up to a slice beyond the window, and look back a window more.
+    reach = match.within
+    if reach is not None:
+        reach = 2 * match.window + timedelta(microseconds=slice_length(match.window))
+    candidates = near(right, changed, replace(match, within=reach))
+    current = _matched_again(near(stored, changed, match), candidates, match, "left")
     return current.where(~F.col(RIGHT).eqNullSafe(F.col(PREVIOUS)))
 
 

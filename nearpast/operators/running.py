@@ -62,7 +62,7 @@ def running(
     cuts = {f"_slice_{level}": cut for level, cut in enumerate(slices)}
     cells = [[*keys, *list(cuts)[:level]] for level in range(len(cuts))]
     rows, used = rows.withColumns(cuts), []
-    for name, cell, crowded in zip(cuts, cells, crowded_cells(rows, *cells)):
+    for name, cell, crowded in zip(cuts, cells, crowded_cells([rows], *cells)):
         if crowded:
             rows = rows.withColumn(name, F.when(is_among(cell, crowded), F.col(name)))
             used.insert(0, name)

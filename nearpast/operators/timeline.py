@@ -92,7 +92,7 @@ def build_timeline(
     cell = [SLICE, *match.keys]
 
     wider = match.keys if is_seeded else [SLICE, *(cluster_by or match.keys)]
-    busy, crowded = crowded_cells(rows, wider, cell, divisible=F.col(IS_LEFT))
+    busy, crowded = crowded_cells([probes, marks], wider, cell, divisible=F.col(IS_LEFT))
     if is_seeded and not busy:
         return Timeline(*by_cell(rows, match.keys))
     if is_seeded:

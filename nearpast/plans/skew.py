@@ -11,10 +11,9 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
-from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearpast.functions.fields import quoted
@@ -33,23 +32,25 @@ _LANES_PER_FULL_CELL = 4
 
 
 def crowded_cells(
-    rows: DataFrame, *groupings: Sequence[str], divisible: Column | None = None
+    parts: Sequence[DataFrame], *groupings: Sequence[str], divisible: Column | None = None
 ) -> list[dict[int, int]]:
     """For each grouping, the hashes of its crowded cells and the lanes their `divisible` rows need.
 
-    A cell is crowded if it holds more than one task's fair share of the rows. The estimate
-    comes from one sample of the grouping columns. A small input isn't sampled.
+    A cell is crowded if it holds more than one task's fair share of the rows of all `parts`.
+    The estimate comes from one sample of the grouping columns. A small input isn't sampled.
     """
+    spark = parts[0].sparkSession
     found: list[dict[int, int]] = [{} for _ in groupings]
-    if not groupings or _input_bytes(rows) < _setting(rows, MIN_INPUT_BYTES):
+    if not groupings or _input_bytes(parts) < _setting(spark, MIN_INPUT_BYTES):
         return found
 
-    min_rows = _setting(rows, MIN_CELL_ROWS)
+    min_rows = _setting(spark, MIN_CELL_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWDED_CELL / min_rows)
+    samples = (part.sample(fraction, seed=0) for part in parts)
     hashes = F.array(*(F.expr(_cell_hash(cell)) for cell in (*groupings, [])))
     n_divisible = F.count("*") if divisible is None else F.count_if(divisible)
     largest = (
-        rows.sample(fraction, seed=0)
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), samples)
         .select("*", F.posexplode(hashes).alias("_grouping", "_cell"))
         .groupBy("_grouping", "_cell")
         .agg((F.count("*") / fraction).alias("size"), (n_divisible / fraction).alias("divisible"))
@@ -58,8 +59,8 @@ def crowded_cells(
         .take(_MAX_CROWDED_CELLS)
     )
     total = largest[0].size if largest else 0
-    tasks = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    limit = max(min_rows, min(total / tasks, _setting(rows, MAX_CELL_ROWS)))
+    tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = max(min_rows, min(total / tasks, _setting(spark, MAX_CELL_ROWS)))
     for grouping, cell, size, to_divide in largest:
         if grouping < len(groupings) and size > limit:
             found[grouping][cell] = max(1, math.ceil(_LANES_PER_FULL_CELL * to_divide / limit))
@@ -87,33 +88,18 @@ def by_cell(rows: DataFrame, cell: Sequence[str]) -> tuple[DataFrame, list[str]]
     return rows.withColumn(CELL_HASH, F.expr(_cell_hash(cell))), [CELL_HASH, *cell]
 
 
-def lookup(
-    rows: DataFrame,
-    per_key: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    also: Column | None = None,
-) -> DataFrame:
-    """Join `rows` to a table with one row per key, on null-safe keys and the condition `also`.
-
-    Null-safe keys also give an aggregated `per_key` a shuffle of its own. Adaptive
-    execution needs that to split the partitions in which `rows` has a hot key.
-    """
-    renamed = {key: f"_looked_up_{position}" for position, key in enumerate(keys)}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    condition = reduce(and_, same_key if also is None else [*same_key, also])
-    return rows.join(per_key.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
 def _cell_hash(cell: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, cell)) or 0})"
 
 
-def _setting(rows: DataFrame, key: str) -> int:
-    return int(rows.sparkSession.conf.get(key, str(_DEFAULTS[key])))
+def _setting(spark: SparkSession, key: str) -> int:
+    return int(spark.conf.get(key, str(_DEFAULTS[key])))
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the sources behind `rows`; one that is read several times counts once."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum({int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size())})
+def _input_bytes(parts: Sequence[DataFrame]) -> int:
+    """The size of the sources behind `parts`; one that is read several times counts once."""
+    sizes = set()
+    for part in parts:
+        sources = part._jdf.queryExecution().analyzed().collectLeaves()
+        sizes |= {int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size())}
+    return sum(sizes)

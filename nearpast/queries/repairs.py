@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from nearpast.operators.entries import PRECEDENCE, all_readings, feed_readings,
 from nearpast.operators.latest_join import RIGHT, join_to_latest
 from nearpast.operators.match import Match
 from nearpast.operators.patches import SECTION, unpatched
-from nearpast.operators.repair import PREVIOUS
+from nearpast.operators.repair import PREVIOUS, near
 from nearpast.queries.fleet import (
     ARCHIVE,
     ENTRIES,
@@ -202,13 +203,14 @@ def archive_patch_rejoin(spark: SparkSession, data_dir: str) -> DataFrame:
     topics, target = fleet(spark, data_dir), Topics.fresh(spark, "patched")
     archive, right = topics.read(ARCHIVE), topics.read(Y)
 
-    def joined(left: DataFrame) -> DataFrame:
+    def joined(left: DataFrame, right: DataFrame) -> DataFrame:
         matched = join_to_latest(left, right, SAME_SERIES, how="left", fields=_TIME_AND_VAL)
         return matched.drop("key1")
 
     table = target.keyed_table("xy", SECTION)
-    table.replace(joined(unpatched(topics.read(X), archive)))
-    apply_archive(table, archive, target.table("archive.rejected"), joined)
+    table.replace(joined(unpatched(topics.read(X), archive), right))
+    rejoined = partial(joined, right=near(right, archive, SAME_SERIES))
+    apply_archive(table, archive, target.table("archive.rejected"), rejoined)
     return table.read().select(
         *SERIES, *shown("x", None, *_TIME_AND_VAL), "patch_id", *shown("y", RIGHT, *_TIME_AND_VAL)
     )

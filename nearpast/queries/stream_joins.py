@@ -32,7 +32,7 @@ from nearpast.queries.fleet import (
     shown_pair,
     window_sql,
 )
-from nearpast.sources.topics import Topics, declare_stream
+from nearpast.sources.topics import RECORD_TIME, Topics, declare_stream
 from nearpast.streaming.joins import CorrectedJoin, FinalizedJoin, GroupedJoin, PairedJoin
 
 _LAST_SECOND = Match(on="key2", within="PT1S")
@@ -149,7 +149,7 @@ def sql_table_x_to_latest_y(
 
     table = Topics.fresh(spark, "latest").keyed_table("x_to_latest_y", _GROUP)
     GroupedJoin(table, _LAST_SECOND, RETENTION, latest).follow(*_streams(spark, data_dir, *ARRIVAL))
-    return table.read()
+    return declare_stream("x_to_latest_y", table.read(), EVENT_TIME).drop(RECORD_TIME)
 
 
 SQL_TABLE_X_TO_LATEST_Y_SQL = f"""

@@ -25,8 +25,8 @@ from nearpast.streaming.runner import append_stream
 
 
 def declare_streams_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declare `x` and `y`, timed by event time, and select all of both in SQL."""
-    topics = fleet(spark, data_dir)
+    """Declare `x` and `y` with their stored schemas and event times, and select all in SQL."""
+    topics = Topics(spark, data_dir)
     declare_stream("x", topics.read(X), EVENT_TIME)
     declare_stream("y", topics.read(Y), EVENT_TIME)
     return spark.sql("""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nearpast.functions.arrival import EVENT_TIME, INGEST_TIME, RECORD_KEY
 from nearpast.functions.keys import key_text, output_key
 from nearpast.functions.times import utc_date
-from nearpast.plans.skew import lookup
+from nearpast.plans.lookups import lookup
 from nearpast.sources.topics import stack_topics
 
 # 2**16 registers give a standard error of 0.4%, and near-exact counts for few keys.

@@ -14,7 +14,7 @@ from nearpast.operators.latest_join import RIGHT, join_to_latest
 from nearpast.operators.match import Match
 from nearpast.operators.past_window import aggregate_past_window
 from nearpast.operators.running import MAX
-from nearpast.plans.skew import lookup
+from nearpast.plans.lookups import lookup
 
 
 def with_match_age(left: DataFrame, right: DataFrame, match: Match, how: str = "left") -> DataFrame:

@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearpast.functions.arrival import EVENT_TIME, later_than
 from nearpast.functions.times import HOUR, Duration, period_number
 from nearpast.operators.latest_join import RIGHT, join_to_latest
 from nearpast.operators.match import Match
-from nearpast.plans.lineage import materialize
+from nearpast.plans.lineage import computed_once, materialize
 
 # What a 32-bit sensor reports when it is out of range.
 SATURATED = (-(2**31), 2**31 - 1)
 
+_HOURS = 24
+_MAX_NEWTON_STEPS = 100
+
 
 def lateness_model(
     records: DataFrame, site: str, late_after: Duration, penalty: float = 0.0005
@@ -27,39 +27,75 @@ def lateness_model(
     """The probability `p_late` that a record arrives late, per `site` and UTC `hour_of_day`.
 
     The model is a logistic regression on one indicator per site and one per hour. It
-    minimizes the mean log loss plus `penalty` times the squared weights. The records are
-    read once, and training runs on their weighted counts.
+    minimizes the mean log loss plus `penalty` times the squared weights.
+
+    The records are read once, into counts. Newton's method then works on the 24 hours
+    alone, since tasks can solve for each site's weight, however many sites there are.
     """
-    hour = F.pmod(period_number(EVENT_TIME, HOUR), 24).cast("int").alias("hour_of_day")
+    hour = F.pmod(period_number(EVENT_TIME, HOUR), _HOURS).alias("hour")
     counts = (
         records.where(F.isnotnull(EVENT_TIME))
         .groupBy(site, hour)
         .agg(F.count("*").alias("n_records"), F.count_if(later_than(late_after)).alias("n_late"))
     )
-    cells = materialize(counts, "lateness")
-    late_share = cells.agg(F.sum("n_late") / F.sum("n_records")).first()[0] or 0.0
-    if late_share in (0.0, 1.0):
-        return cells.withColumn("p_late", F.lit(late_share))
-
-    # As JSON, a null or empty site is a label like any other.
-    named = cells.withColumn("_site", F.to_json(F.array(site)))
-    outcomes = "stack(2, 1D, n_late, 0D, n_records - n_late) AS (label, _weight)"
-    regression = LogisticRegression(
-        weightCol="_weight", regParam=2 * penalty, standardization=False, tol=1e-8, maxIter=2000
+    by_hour = (
+        F.array(*(F.expr(f"sum(IF(hour = {n}, {name}, 0))") for n in range(_HOURS))).alias(name)
+        for name in ("n_records", "n_late")
     )
-    steps = [
-        StringIndexer(inputCol="_site", outputCol="_site_number"),
-        OneHotEncoder(
-            inputCols=["_site_number", "hour_of_day"],
-            outputCols=["_sites", "_hours"],
-            dropLast=False,
-        ),
-        VectorAssembler(inputCols=["_sites", "_hours"], outputCol="features"),
-        regression,
-    ]
-    model = Pipeline(stages=steps).fit(named.selectExpr("*", outcomes).where("_weight > 0"))
-    p_late = vector_to_array(F.col("probability"))[1].alias("p_late")
-    return model.transform(named).select(*cells.columns, p_late)
+    sites = materialize(counts.groupBy(site).agg(*by_hour), "lateness")
+    n_records, n_late = sites.agg(F.sum(_total("n_records")), F.sum(_total("n_late"))).first()
+
+    if n_late in (0, n_records):
+        fitted = sites.withColumn("p_late", F.array_repeat(F.lit(1.0 if n_late else 0.0), _HOURS))
+    else:
+        ridge, overall = 2 * penalty * n_records, np.log(n_late / (n_records - n_late))
+        fitted = _with_probabilities(sites, _best_log_odds(sites, overall, ridge), ridge)
+    cells = F.posexplode(F.arrays_zip("n_records", "n_late", "p_late")).alias("hour_of_day", "cell")
+    return fitted.select(site, cells).select(site, "hour_of_day", "cell.*").where("n_records > 0")
+
+
+def _best_log_odds(sites: DataFrame, start: float, ridge: float) -> np.ndarray:
+    """The intercept plus each hour's weight. The intercept is their mean, and has no penalty."""
+    hourly, penalized = np.full(_HOURS, start), ridge * (np.eye(_HOURS) - 1 / _HOURS)
+    residuals = F.expr("transform(p_late, (p, h) -> n_records[h] * p - n_late[h])")
+    variances = F.expr("transform(p_late, (p, h) -> n_records[h] * p * (1 - p))")
+    # A site's own weight follows the hours, and so takes up part of their curvature.
+    curvature = F.expr(
+        "transform(v, (a, i) -> transform(v, (b, j) -> IF(i = j, a, 0) - a * b / stiffness))"
+    )
+    for _ in range(_MAX_NEWTON_STEPS):
+        fitted = computed_once(_with_probabilities(sites, hourly, ridge), v=variances)
+        terms = fitted.withColumn("stiffness", _total("v") + ridge).select(
+            F.posexplode(F.concat(residuals, F.flatten(curvature)))
+        )
+        sums = np.array([row[1] for row in sorted(terms.groupBy("pos").sum("col").collect())])
+        gradient, hessian = sums[:_HOURS], sums[_HOURS:].reshape(_HOURS, _HOURS)
+        step = np.linalg.solve(hessian + penalized, gradient + penalized @ hourly)
+        longest = np.abs(step).max()
+        hourly -= step / max(1.0, longest)
+        if longest < 1e-4:
+            return hourly
+    raise ArithmeticError("the lateness model did not converge")
+
+
+def _with_probabilities(sites: DataFrame, hourly: np.ndarray, ridge: float) -> DataFrame:
+    """Add `p_late` by hour, under the site's best weight for these hours, found by bisection."""
+    log_odds = F.lit(hourly)
+
+    def probabilities(weight: Column) -> Column:
+        return F.transform(log_odds, lambda of_hour: 1 / (1 + F.exp(-of_hour - weight)))
+
+    def halve(weight: Column, turn: Column) -> Column:
+        expected = _total(F.zip_with("n_records", probabilities(weight), lambda n, p: n * p))
+        slope = expected - _total("n_late") + ridge * weight
+        return weight - F.signum(slope) * _total("n_records") / ridge / F.pow(F.lit(2), turn)
+
+    turns = F.sequence(F.lit(1), F.lit(50))
+    return computed_once(sites, p_late=F.aggregate(turns, F.lit(0.0), halve, probabilities))
+
+
+def _total(numbers: Column | str) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
 def fit_left_to_right(

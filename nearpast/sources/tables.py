@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nearpast.plans.skew import lookup
+from nearpast.plans.lookups import lookup
 from nearpast.session import PARQUET_SETTINGS, default_settings
 from nearpast.sources.files import Folder
 
@@ -240,10 +240,11 @@ class KeyedTable(Table):
         self.upsert(self.read().where(condition), deleted=F.lit(True))
 
     def _merged(self, commits: Sequence[int], among: Column | None = None) -> DataFrame:
-        rows = self._scan(commits) if among is None else self._scan(commits).where(among)
+        among = F.lit(True) if among is None else among
+        rows = self._scan(commits).where(among)
         if len(commits) > 1:
             # The oldest commit is usually the largest. It replaces nothing, so it is only probed.
-            later = rows.where(F.col(COMMIT) > commits[0])
+            later = self._scan(commits[1:]).where(among)
             rewritten = later.groupBy(*self.key).agg(F.max(COMMIT).alias("_newest"))
             is_older = F.col(COMMIT) < F.col("_newest")
             rows = lookup(rows, rewritten, self.key, "left_anti", also=is_older)

@@ -154,8 +154,11 @@ class StreamingJoin(ABC):
         """The records of earlier micro-batches that can still matter; None before the first."""
         if not self.backlog.exists:
             return None
-        stored = Sides.unpacked(self.backlog.read())
-        return Sides(stored.left.where(since(self.backlog.notes.get("horizon"))), stored.right)
+        left, right = Sides.unpacked(self.backlog.read())
+        horizon = self.backlog.notes.get("horizon")
+        if self.match.within is not None:
+            right = right.where(since(horizon, micros(self.match.window)))
+        return Sides(left.where(since(horizon)), right)
 
     def _progress(self, admitted: DataFrame) -> tuple[int | None, dict]:
         """The earliest left time concerned, and notes on how far each side has been read."""

@@ -11,7 +11,7 @@ from nearpast.functions.arrival import EVENT_TIME
 from nearpast.functions.times import Duration, parse_duration, shifted
 from nearpast.operators.ordering import STREAM_TIME, with_stream_time
 from nearpast.plans.lineage import persisted
-from nearpast.plans.skew import lookup
+from nearpast.plans.lookups import lookup
 from nearpast.sources.tables import MicroBatch, Table
 from nearpast.streaming.retention import Retention
 from nearpast.streaming.runner import append_stream, checkpoint_of, run_stream

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearpast.functions.arrival import INGEST_TIME
-from nearpast.functions.times import SECOND, event_timestamp, micros
+from nearpast.functions.times import SECOND, Duration, event_timestamp, micros
 from nearpast.operators.interval_join import interval_join
 from nearpast.operators.keyed_join import OUT_KEY, RANK, KeyedJoin
 from nearpast.operators.latest_join import RIGHT, join_to_latest
 from nearpast.operators.match import Match
-from nearpast.plans.skew import lookup
+from nearpast.plans.lineage import persisted
+from nearpast.plans.lookups import lookup, prefilter
 from nearpast.sources.tables import KeyedTable, MicroBatch, Table
 from nearpast.streaming.backlog import IS_NEW, Increment, Sides, StreamingJoin, since
 from nearpast.streaming.retention import Retention
@@ -51,11 +52,22 @@ class FinalizedJoin(StreamingJoin):
     """Appends the rows that `join` gives for a left record once nothing can change them."""
 
     def __init__(
-        self, output: Table, match: Match, retention: Retention, join: Join, **options: object
+        self,
+        output: Table,
+        match: Match,
+        retention: Retention,
+        join: Join,
+        after: Duration = "PT0S",
     ) -> None:
-        super().__init__(output, match, retention, **options)
+        super().__init__(output, match, retention, after=after)
         self._join = join
 
+    def follow(self, left: DataFrame, right: DataFrame, every: Duration | None = None) -> None:
+        """Run the join on two streams, after completing a `drain` that was cut short."""
+        if self.output.has(self._drain_batch):
+            self.drain()
+        super().follow(left, right, every)
+
     def write(self, increment: Increment) -> None:
         left, right = increment.known
         due = left.where(~since(increment.horizon))
@@ -68,11 +80,14 @@ class FinalizedJoin(StreamingJoin):
         The job can go on afterwards, but later right records no longer count for those.
         """
         if held := self.held():
-            batch = MicroBatch(f"drain {self.checkpoint}", self.backlog.version)
-            self.output.append(self._join(*held, self.match), batch)
+            self.output.append(self._join(*held, self.match), self._drain_batch)
             self.backlog.replace(Sides(held.left.limit(0), held.right).packed())
             self.backlog.vacuum()
 
+    @property
+    def _drain_batch(self) -> MicroBatch:
+        return MicroBatch("drain", self.backlog.version)
+
 
 class GroupedJoin(StreamingJoin):
     """Keeps a table equal to `join`, which gives one row per left time and series.
@@ -111,10 +126,14 @@ class KeyedOutputJoin(StreamingJoin):
 
     def write(self, increment: Increment) -> None:
         offers = self._join.winners(*increment.affected(self.match))
-        if self.output.exists:
-            best = self._published(increment).groupBy(OUT_KEY).agg(F.max(RANK).alias("_best"))
-            offers = lookup(offers, best, [OUT_KEY], "left_anti", F.col(RANK) <= F.col("_best"))
-        self.output.append(self._finish(offers), increment.batch)
+        if not self.output.exists:
+            self.output.append(self._finish(offers), increment.batch)
+            return
+        with persisted(offers):
+            rivals = prefilter(self._published(increment), [OUT_KEY], offers, [OUT_KEY])
+            best = rivals.groupBy(OUT_KEY).agg(F.max(RANK).alias("_best"))
+            better = lookup(offers, best, [OUT_KEY], "left_anti", F.col(RANK) <= F.col("_best"))
+            self.output.append(self._finish(better), increment.batch)
 
     def _published(self, increment: Increment) -> DataFrame:
         """The rows written so far, less those that are too old for the micro-batch to concern."""

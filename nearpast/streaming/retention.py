@@ -45,15 +45,15 @@ class Retention:
         """How far behind the newest ingest time the event time of an unread record can lie."""
         return parse_duration(self.period) + parse_duration(self.disorder)
 
-    def admit(self, records: DataFrame) -> DataFrame:
-        """The records that have an event time and were ingested within the period."""
-        return records.where(~later_than(self.period))
+    def admit(self, records: DataFrame, time: str = EVENT_TIME) -> DataFrame:
+        """The records that have a `time` and were ingested within the period after it."""
+        return records.where(~later_than(self.period, time))
 
-    def watermarked(self, records: DataFrame) -> DataFrame:
+    def watermarked(self, records: DataFrame, time: str = EVENT_TIME) -> DataFrame:
         """`admit`, with a watermark that records dated after their ingestion don't advance."""
-        admitted = self.admit(records)
-        is_ahead = F.col(EVENT_TIME) > F.col(INGEST_TIME)
+        admitted = self.admit(records, time)
+        is_ahead = F.col(time) > F.col(INGEST_TIME)
         # Spark also drops records that lie exactly on the watermark.
         delay = interval_text(self.lag + timedelta(milliseconds=1))
-        plausible = admitted.where(~is_ahead).withWatermark(EVENT_TIME, delay)
+        plausible = admitted.where(~is_ahead).withWatermark(time, delay)
         return plausible.unionByName(admitted.where(is_ahead))

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from nearpast.plans import skew
-from nearpast.session import CHECKPOINT_DIR, build_session, default_settings
+from nearpast.session import CHECKPOINT_DIR, build_session
 from nearpast.sources.topics import Topics
 from tests.samples import write_awkward_fleet
 
@@ -49,9 +49,20 @@ def topics(spark: SparkSession, tmp_path: Path) -> Topics:
     return Topics(spark, str(tmp_path))
 
 
-@pytest.fixture
-def everything_is_crowded(spark: SparkSession) -> Iterator[None]:
-    """Have the operators treat a few rows as they would treat a hot key."""
-    limits = {skew.MIN_INPUT_BYTES: "0", skew.MIN_CELL_ROWS: "12", skew.MAX_CELL_ROWS: "12"}
-    with default_settings(spark, limits):
-        yield
+@pytest.fixture(scope="module")
+def run_ahead(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[Callable]:
+    """Start a check for every selected case of a test, each in a session of its own.
+
+    Queries on tiny tables mostly wait for planning, so several at once take little longer.
+    """
+
+    def start(test: Callable, check: Callable) -> dict[tuple, Future]:
+        cases = (item.callspec.params for item in request.session.items if item.function is test)
+        return {
+            tuple(case.values()): threads.submit(check, spark.newSession(), **case)
+            for case in cases
+        }
+
+    with ThreadPoolExecutor(4) as threads:
+        yield start
+        threads.shutdown(cancel_futures=True)

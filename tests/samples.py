@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -100,7 +100,7 @@ def arrival(row: dict) -> tuple:
     return row["ingest_time"], row["partition_id"], row["log_offset"]
 
 
-def installments(rows: Sequence[dict], ends: Sequence[int]) -> list[list[dict]]:
+def _installments(rows: Sequence[dict], ends: Sequence[int]) -> list[list[dict]]:
     """Rows cut by ingest time at the given milliseconds; the last piece holds the rest."""
     pieces: list[list[dict]] = [[] for _ in range(len(ends) + 1)]
     for row in rows:
@@ -191,3 +191,15 @@ def write_awkward_fleet(folder: Path, seed: int = 0) -> None:
     land(folder / "y_manual_entries.parquet", entries, ENTRY)
     land(folder / "x_archive_records.parquet", patches * 2 + [patches[0] | {"val": 99}], PATCH)
     land(folder / "events.parquet", events + events[:20], EVENT)
+
+
+def arrivals(folder: Path) -> Iterator[int]:
+    """Land awkward topics piece by piece, and pause after each piece."""
+    # The pauses cut through bursts, and the last comes after state has been released.
+    pauses = [1000, HOUR_MS + 1500, 4 * HOUR_MS + 1000]
+    tables = awkward_records(1, 600), awkward_records(2, 300), awkward_changes(3, 150)
+    for number, (x, y, changes) in enumerate(zip(*(_installments(t, pauses) for t in tables))):
+        land(folder / "x_records.parquet", x)
+        land(folder / "y_records.parquet", y)
+        land(folder / "table_changelog.parquet", changes, CHANGE)
+        yield number

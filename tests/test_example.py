@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nearpast import KeyedJoin, Match, Retention, declare_stream, interval_join, join_to_latest
 from nearpast.functions.arrival import POSITION
+from nearpast.jobs.sql import persist
 from nearpast.operators.grouped_join import collected_values, greatest_values, latest_values
 from nearpast.streaming.joins import CorrectedJoin, PairedJoin
 from tests.samples import EXAMPLE_X, EXAMPLE_Y, at, dicts, frame, land, millis_of, record
@@ -86,6 +87,19 @@ def test_the_same_in_sql_over_declared_streams(spark, sides):
     assert spark.table("x").agg(F.min("rowtime")).first()[0] == 1552680000000
 
 
+def test_a_persistent_sql_join(topics, tmp_path):
+    statement = """
+        SELECT x.val, struct(y.val) AS `right` FROM x JOIN y ON x.key2 = y.key2
+            AND y.event_time BETWEEN x.event_time - INTERVAL 5 SECONDS AND x.event_time
+    """
+    land(tmp_path / "x", EXAMPLE_X)
+    for row in EXAMPLE_Y:
+        land(tmp_path / "y", [row])
+        times = dict.fromkeys("xy", "event_time")
+        pairs = persist(topics, statement, times, "xy", retention=Retention())
+    assert values(pairs) == PAST_PAIRS
+
+
 @pytest.mark.parametrize(
     ("join_type", "from_the_older"), [(PairedJoin, range(7, 12)), (CorrectedJoin, [])]
 )

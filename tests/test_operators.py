@@ -10,7 +10,7 @@ from nearpast.operators import repair
 from nearpast.operators.grouped_join import greatest_values
 from nearpast.operators.ordering import flag_lateness
 from nearpast.operators.replay import match_revisions
-from nearpast.plans import skew
+from nearpast.plans import lookups, skew
 from nearpast.queries import joins
 from nearpast.queries.fleet import SAME_SERIES, read_sides
 from nearpast.session import default_settings
@@ -90,7 +90,7 @@ def test_faulty_arguments_are_refused(spark):
 def test_changes_too_widespread_to_broadcast_narrow_nothing(spark, monkeypatch):
     rows, changed = frame(spark, LEFT), frame(spark, RIGHT[:5])
     assert 0 < repair.near(rows, changed, SAME_SERIES).count() < len(LEFT)
-    monkeypatch.setattr(repair, "MAX_BROADCAST_CELLS", 0)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_HASHES", 0)
     assert_same_rows(repair.near(rows, changed, SAME_SERIES), rows)
 
 

@@ -100,7 +100,7 @@ def test_the_lateness_model_reaches_the_optimum(spark, folder):
     model = lateness.late_arrival_model(spark, folder)
     assert_same_rows(model.drop("p_late"), connect(folder).sql(lateness.LATE_COUNTS_SQL))
     cells = model.collect()
-    assert [cell.p_late for cell in cells] == pytest.approx(optimal_probabilities(cells), rel=0.003)
+    assert [cell.p_late for cell in cells] == pytest.approx(optimal_probabilities(cells), rel=1e-6)
 
 
 def test_the_lateness_model_without_late_records(spark):

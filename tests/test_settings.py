@@ -92,6 +92,15 @@ def test_the_command_line_from_text_files_to_a_join(spark, tmp_path, capsys):
     assert all(text in printed for text in ("1552680010000_k2", "end_offset", "n_deleted"))
 
 
+@pytest.mark.parametrize("options", [[], ["--into", "totals", "--key", "key2"]])
+def test_the_command_line_runs_sql(spark, tmp_path, options):
+    land(tmp_path / "x", EXAMPLE_X)
+    statement, result = "SELECT key2, max(rowtime) AS t FROM x GROUP BY key2", f"{tmp_path}/result"
+    declared = ["--declare", "x", "event_time"]
+    main(["sql", str(tmp_path), statement, *declared, "--save", result, *options])
+    assert spark.read.parquet(result).collect() == [("k2", 1552680013000)]
+
+
 def test_the_command_line_runs_queries_and_explains_faults(spark, awkward_dir, capsys):
     main(["query", awkward_dir, "copartition_check"])
     with pytest.raises(SystemExit):

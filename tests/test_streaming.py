@@ -1,86 +1,26 @@
-"""Streams give the same results whatever the batches, stops and crashes, with bounded state."""
+"""What the streaming joins write and when, and how streams release their state."""
 
 from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from nearpast import JoinJob, Match, Retention, Topics, interval_join, join_to_latest
+from nearpast import JoinJob, Match, Retention, interval_join, join_to_latest
 from nearpast.functions.arrival import POSITION
 from nearpast.operators.summaries import summarize_windows
-from nearpast.sources.files import Folder
 from nearpast.streaming.cleaning import divert_stragglers, drop_repeats
 from nearpast.streaming.joins import CorrectedJoin, FinalizedJoin, PairedJoin
 from nearpast.streaming.retention import OutOfOrderError
 from nearpast.streaming.runner import append_stream, checkpoint_of, upsert_stream
-from tests.compare import STATED, assert_as_stated, assert_same_rows
-from tests.samples import (
-    CHANGE,
-    DAY_MS,
-    EXAMPLE_X,
-    EXAMPLE_Y,
-    HOUR_MS,
-    awkward_changes,
-    awkward_records,
-    installments,
-    land,
-    record,
-)
+from tests.compare import assert_same_rows
+from tests.samples import DAY_MS, EXAMPLE_X, EXAMPLE_Y, HOUR_MS, arrivals, land, record
 
 RETENTION = Retention()
 
-# Two of these cut through a burst, and state is released at the last.
-STOPS = [1000, HOUR_MS + 1500, 4 * HOUR_MS + 1000]
-
-RESUMABLE = [
-    "latest_join_stream_job",
-    "latest_join_live_updates",
-    "stream_incremental_latest_join",
-    "sql_table_left_max",
-    "sql_table_x_to_latest_y",
-    "stream_unwindowed_latest",
-    "stream_tumbling_latest",
-    "stream_session_windows",
-    "stream_changelog_upsert",
-    "stream_copy_keep_event_time",
-    "stream_drop_repeats",
-    "stream_late_discard",
-    "stream_lag_monitor",
-]
-
-
-def arrivals(folder):
-    """Land the awkward topics piece by piece, and pause after each piece."""
-    tables = awkward_records(1, 600), awkward_records(2, 300), awkward_changes(3, 150)
-    for number, (x, y, changes) in enumerate(zip(*(installments(t, STOPS) for t in tables))):
-        land(folder / "x_records.parquet", x)
-        land(folder / "y_records.parquet", y)
-        land(folder / "table_changelog.parquet", changes, CHANGE)
-        yield number
-
-
-def crash_after_every_write(monkeypatch, run):
-    """Run a job that dies right after each write, again and again until it gets through."""
-    publish = Folder.publish
-
-    def publish_and_crash(*args):
-        publish(*args)
-        raise OSError("a crash made up for the test")
-
-    with monkeypatch.context() as patched:
-        patched.setattr(Folder, "publish", publish_and_crash)
-        for crashes in range(5):
-            with suppress(StreamingQueryException):
-                run()
-                assert crashes
-                return
-    pytest.fail("the job never got past its writes")
-
 
 def streams(topics):
     return topics.stream("x_records"), topics.stream("y_records")
@@ -90,18 +30,6 @@ def admitted(topics):
     return RETENTION.admit(topics.read("x_records")), RETENTION.admit(topics.read("y_records"))
 
 
-@pytest.mark.parametrize("name", RESUMABLE)
-def test_stops_and_crashes_change_nothing(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(Topics, "fresh", lambda spark, job: Topics(spark, str(tmp_path / job)))
-    run = partial(STATED[name][0], spark, str(tmp_path))
-    for number in arrivals(tmp_path):
-        if number == 1:
-            crash_after_every_write(monkeypatch, run)
-        else:
-            run()
-    assert_as_stated(spark, name, tmp_path)
-
-
 @pytest.mark.parametrize(
     ("operator", "after"),
     [(join_to_latest, "PT0S"), (partial(interval_join, after="PT2S"), "PT2S")],
@@ -119,6 +47,21 @@ def test_finalized_rows_are_written_once_and_never_change(topics, tmp_path, oper
     assert_same_rows(topics.read("xy"), left_join(*admitted(topics), match))
 
 
+def test_a_drain_that_was_cut_short_doubles_nothing(topics, tmp_path, monkeypatch):
+    def follow():
+        join = FinalizedJoin(topics.table("xy"), Match(within="PT5S"), RETENTION, join_to_latest)
+        join.follow(topics.stream("x"), topics.stream("x"))
+        return join
+
+    land(tmp_path / "x", EXAMPLE_X)
+    interrupted = follow()
+    monkeypatch.setattr(interrupted.backlog, "replace", lambda rows: None)
+    interrupted.drain()
+    land(tmp_path / "x", [record(2 * HOUR_MS, 99)])
+    follow().drain()
+    assert sorted(row.val for row in topics.read("xy").collect()) == [*range(14), 99]
+
+
 def test_each_pair_is_written_once_whichever_side_comes_first(topics, tmp_path):
     match = Match(on="key2", within="PT1S")
     for _ in arrivals(tmp_path):
