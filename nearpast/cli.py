@@ -33,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"nearpast {args.name}", args.master, settings)
     try:
         rows = args.command(Topics(spark, args.root), args)
-    except ValueError as error:
+    except (ValueError, FileNotFoundError) as error:
         parser.error(str(error))
     if rows is not None and args.save:
         rows.write.parquet(args.save)
@@ -150,6 +150,10 @@ def _parser() -> argparse.ArgumentParser:
     add(_offsets).add_argument("topics", nargs="+")
     add(_purge, "topic", "age")
     add(_expire, "topic", "age")
-    names = sorted(queries.by_name())
-    add(_query).add_argument("query", choices=names, metavar="query", help="%(choices)s")
+
+    query, known = add(_query), dict(sorted(queries.by_name().items()))
+    query.add_argument("query", choices=known, metavar="query", help="one of those below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    summaries = (f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in known.items())
+    query.epilog = "\n".join(summaries)
     return parser

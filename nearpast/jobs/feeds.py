@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -63,13 +63,8 @@ class FeedLoader:
         checkpoint = checkpoint_of(self.ledger, *sources.values())
         run_stream(stack_topics(texts, "*"), checkpoint, store, every)
 
-    @contextmanager
-    def _parsed(self, text: DataFrame) -> Iterator[DataFrame]:
-        with (
-            numbered_lines(text, "topic") as lines,
-            persisted(parse_lines(lines, self._schema)) as parsed,
-        ):
-            yield parsed
+    def _parsed(self, text: DataFrame) -> AbstractContextManager[DataFrame]:
+        return numbered_lines(parse_lines(text, self._schema), "topic")
 
     def _store(self, lines: DataFrame, batch: MicroBatch | None = None) -> None:
         is_ok = F.col("status") == OK

@@ -9,6 +9,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearpast.plans.skew import is_small
+
 # The most 8-byte hashes that `prefilter` broadcasts.
 MAX_BROADCAST_HASHES = 4_000_000
 
@@ -39,8 +41,11 @@ def prefilter(
 ) -> DataFrame:
     """Drop rows whose key isn't wanted, as far as that can be done without shuffling them.
 
-    Every row with a wanted key stays. Others may too: all of them, if the keys are too many.
+    Every row with a wanted key stays. Others may too: all of them, if they are few anyway
+    or if the keys are too many to broadcast.
     """
+    if is_small(rows):
+        return rows
     hashes = wanted.select(F.xxhash64(*wanted_key).alias("_wanted")).distinct()
     if hashes.count() > MAX_BROADCAST_HASHES:
         return rows

@@ -31,6 +31,15 @@ _TASKS_PER_CORE = 4
 _LANES_PER_FULL_CELL = 4
 
 
+def is_small(*parts: DataFrame) -> bool:
+    """Whether the sources behind `parts` are too small for a second pass over them to pay off."""
+    sizes = set()
+    for part in parts:
+        sources = part._jdf.queryExecution().analyzed().collectLeaves()
+        sizes |= {int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size())}
+    return sum(sizes) < _setting(parts[0].sparkSession, MIN_INPUT_BYTES)
+
+
 def crowded_cells(
     parts: Sequence[DataFrame], *groupings: Sequence[str], divisible: Column | None = None
 ) -> list[dict[int, int]]:
@@ -41,7 +50,7 @@ def crowded_cells(
     """
     spark = parts[0].sparkSession
     found: list[dict[int, int]] = [{} for _ in groupings]
-    if not groupings or _input_bytes(parts) < _setting(spark, MIN_INPUT_BYTES):
+    if not groupings or is_small(*parts):
         return found
 
     min_rows = _setting(spark, MIN_CELL_ROWS)
@@ -94,12 +103,3 @@ def _cell_hash(cell: Sequence[str]) -> str:
 
 def _setting(spark: SparkSession, key: str) -> int:
     return int(spark.conf.get(key, str(_DEFAULTS[key])))
-
-
-def _input_bytes(parts: Sequence[DataFrame]) -> int:
-    """The size of the sources behind `parts`; one that is read several times counts once."""
-    sizes = set()
-    for part in parts:
-        sources = part._jdf.queryExecution().analyzed().collectLeaves()
-        sizes |= {int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size())}
-    return sum(sizes)

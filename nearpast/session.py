@@ -27,6 +27,8 @@ def build_session(
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Jobs repeat many different queries, whose compiled code should outlast each turn.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         **PARQUET_SETTINGS,
     }
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

@@ -157,7 +157,7 @@ class Table:
 
     def _schema(self) -> T.StructType:
         if not self.exists:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
+            raise FileNotFoundError(f"{self.path} holds no commits of a table")
         return T.StructType.fromJson(self._version.schema)
 
     def _scan(self, commits: Sequence[int]) -> DataFrame:

@@ -64,20 +64,21 @@ def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
 
 @contextmanager
 def numbered_lines(text: DataFrame, *per: str) -> Iterator[DataFrame]:
-    """Give the lines from `read_text` their `line_no`, counted from 1 in each file and `per`.
+    """Cache the lines from `read_text`, with their `line_no` from 1 in each file and `per`.
 
     A task reads a block from start to end, so row ids count up within it. Only one count
-    per block is shuffled, and no file has to pass through a single task.
+    per block is shuffled, and no file has to pass through a single task. The cache also
+    fixes the blocks, which a second scan could cut differently once executors come or go.
     """
     block = ["file_name", *per, "_block"]
-    counted = text.withColumn("_id", F.monotonically_increasing_id())
-    blocks = counted.groupBy(*block).agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
     through_block = Window.partitionBy("file_name", *per).orderBy("_block")
-    shift = F.sum("size").over(through_block) - F.col("size") + 1 - F.col("first_id")
-    with persisted(blocks.select(*block, shift.alias("_shift"))) as shifts:
-        is_small = shifts.count() <= MAX_BROADCAST_BLOCKS
-        placed = counted.join(F.broadcast(shifts) if is_small else shifts, block)
-        yield placed.withColumn("line_no", F.expr("_id + _shift")).drop("_block", "_id", "_shift")
+    shift = F.sum("size").over(through_block) - F.col("last_id")
+    with persisted(text.withColumn("_id", F.monotonically_increasing_id())) as lines:
+        ends = lines.groupBy(*block).agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
+        with persisted(ends.select(*block, shift.alias("_shift"))) as shifts:
+            are_few = shifts.count() <= MAX_BROADCAST_BLOCKS
+            placed = lines.join(F.broadcast(shifts) if are_few else shifts, block).drop("_block")
+            yield placed.withColumn("line_no", F.expr("_id + _shift")).drop("_id", "_shift")
 
 
 def parse_lines(lines: DataFrame, value_schema: T.StructType = READING) -> DataFrame:

@@ -59,8 +59,9 @@ class Topics:
         return self._root.child(as_file if self._root.exists(as_file) else name)
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
-        """A topic as a table to append to."""
-        return Table(self.spark, self.path(name), partition_by=partition_by)
+        """A topic as a table to append to; a keyed one if it was stored with a key."""
+        table = Table(self.spark, self.path(name), partition_by=partition_by)
+        return self.keyed_table(name, table.key) if table.key else table
 
     def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
         """A table that is upserted by `key`."""
@@ -70,7 +71,7 @@ class Topics:
         """All records of a topic, or the current rows of a keyed table."""
         table = self.table(name)
         if table.exists:
-            return (self.keyed_table(name, table.key) if table.key else table).read()
+            return table.read()
         reader = self.spark.read
         if name in self._schemas:
             reader = reader.schema(self._schemas[name])

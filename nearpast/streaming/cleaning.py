@@ -53,17 +53,28 @@ def divert_stragglers(
     is_behind = shifted(EVENT_TIME, parse_duration(limit)) < F.col(STREAM_TIME)
 
     def split(rows: DataFrame, batch: MicroBatch) -> None:
+        if clocks.has(batch):
+            return
         timed = with_stream_time(rows)
-        reached = rows.select("partition_id", F.col(EVENT_TIME).alias("reached"))
+        reached = rows.selectExpr("partition_id", f"{EVENT_TIME} AS _time", "log_offset AS _offset")
         if clocks.exists:
-            resumed = lookup(timed, clocks.read(), ["partition_id"])
-            timed = resumed.withColumn(STREAM_TIME, F.greatest(STREAM_TIME, "reached"))
+            timed = _continued(timed, clocks.read())
             reached = reached.unionByName(clocks.read())
-        with persisted(timed.drop("reached")) as judged:
-            kept.append(judged.where(~is_behind.eqNullSafe(True)).drop(STREAM_TIME), batch)
-            discarded.append(judged.where(is_behind), batch)
-        furthest = reached.groupBy("partition_id").agg(F.max("reached").alias("reached"))
-        clocks.replace(furthest, batch)
+        with persisted(timed):
+            kept.append(timed.where(~is_behind.eqNullSafe(True)).drop(STREAM_TIME), batch)
+            discarded.append(timed.where(is_behind), batch)
+        furthest = (F.max(name).alias(name) for name in ("_time", "_offset"))
+        clocks.replace(reached.groupBy("partition_id").agg(*furthest), batch)
         clocks.vacuum()
 
     run_stream(records, checkpoint, split, every)
+
+
+def _continued(timed: DataFrame, reached: DataFrame) -> DataFrame:
+    """Raise the stream times to those that earlier micro-batches `reached`."""
+    stepped_back = F.raise_error("a partition was read out of the order of its offsets")
+    stream_time = F.when(F.col("log_offset") < F.col("_offset"), stepped_back).otherwise(
+        F.greatest(STREAM_TIME, "_time")
+    )
+    resumed = lookup(timed, reached, ["partition_id"])
+    return resumed.withColumn(STREAM_TIME, stream_time).drop("_time", "_offset")

@@ -10,7 +10,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from nearpast.session import CHECKPOINT_DIR, build_session
+from nearpast.plans.skew import MIN_INPUT_BYTES
+from nearpast.session import CHECKPOINT_DIR, build_session, default_settings
 from nearpast.sources.topics import Topics
 from tests.samples import write_awkward_fleet
 
@@ -49,6 +50,13 @@ def topics(spark: SparkSession, tmp_path: Path) -> Topics:
     return Topics(spark, str(tmp_path))
 
 
+@pytest.fixture
+def nothing_is_small(spark: SparkSession) -> Iterator[None]:
+    """Have the operators sample and prefilter a few rows as they would a large input."""
+    with default_settings(spark, {MIN_INPUT_BYTES: "0"}):
+        yield
+
+
 @pytest.fixture(scope="module")
 def run_ahead(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[Callable]:
     """Start a check for every selected case of a test, each in a session of its own.

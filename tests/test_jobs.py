@@ -41,6 +41,7 @@ def test_a_second_backfill_replaces_the_first(topics, awkward_dir):
     assert_same_rows(job.backfill(topics), job.apply(topics.read(left), topics.read(right)))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
 def test_late_records_repair_a_stored_join(topics, read):
     match = replace(SAME_SERIES, within=None)
     repaired, rebuilt = (StoredJoin(topics.keyed_table(name, POSITION), match) for name in "ab")
@@ -54,6 +55,7 @@ def test_late_records_repair_a_stored_join(topics, read):
     assert_same_rows(repaired.table.read(), rebuilt.table.read())
 
 
+@pytest.mark.usefixtures("nothing_is_small")
 def test_replaced_entries_are_withdrawn_from_a_stored_join(topics, read):
     match, entries = replace(SAME_SERIES, ties=PRECEDENCE), read(ENTRIES)
     repaired, rebuilt = (StoredJoin(topics.keyed_table(name, POSITION), match) for name in "ab")

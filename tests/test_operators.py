@@ -87,6 +87,7 @@ def test_faulty_arguments_are_refused(spark):
         join_to_latest(rows, rows, Match(time="key1"))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
 def test_changes_too_widespread_to_broadcast_narrow_nothing(spark, monkeypatch):
     rows, changed = frame(spark, LEFT), frame(spark, RIGHT[:5])
     assert 0 < repair.near(rows, changed, SAME_SERIES).count() < len(LEFT)

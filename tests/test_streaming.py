@@ -62,6 +62,7 @@ def test_a_drain_that_was_cut_short_doubles_nothing(topics, tmp_path, monkeypatc
     assert sorted(row.val for row in topics.read("xy").collect()) == [*range(14), 99]
 
 
+@pytest.mark.usefixtures("nothing_is_small")
 def test_each_pair_is_written_once_whichever_side_comes_first(topics, tmp_path):
     match = Match(on="key2", within="PT1S")
     for _ in arrivals(tmp_path):
@@ -136,12 +137,16 @@ def test_records_read_far_out_of_order_are_not_lost_silently(topics, tmp_path, j
 
 
 def test_stragglers_are_judged_by_their_own_partition(topics, tmp_path):
-    late = [record(HOUR_MS, 2), record(HOUR_MS - 1, 3), record(0, 4, partition_id=1)]
-    for rows in ([record(2 * HOUR_MS, 1)], [*late, record(0, 5, event_time=None)]):
+    def divert(*rows):
         land(tmp_path / "x", rows)
         divert_stragglers(topics.stream("x"), topics.table("kept"), topics.table("late"), "PT1H")
-    assert sorted(row.val for row in topics.read("kept").collect()) == [1, 2, 4, 5]
-    assert [row.val for row in topics.read("late").collect()] == [3]
+
+    divert(record(2 * HOUR_MS, 1), record(0, 2, event_time=None))
+    divert(record(HOUR_MS, 3), record(HOUR_MS - 1, 4), record(0, 5, partition_id=1))
+    with pytest.raises(StreamingQueryException, match="order of its offsets"):
+        divert(record(0, 6, log_offset=-1))
+    assert sorted(row.val for row in topics.read("kept").collect()) == [1, 2, 3, 5]
+    assert [row.val for row in topics.read("late").collect()] == [4]
 
 
 def test_a_running_job_picks_up_new_records(spark, topics, tmp_path):

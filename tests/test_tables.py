@@ -88,6 +88,8 @@ def test_a_keyed_table_is_read_as_rows_and_streamed_as_changes(spark, topics):
     assert topics.read("t").collect() == [(0, 2)]
     append_stream(topics.stream("t"), topics.table("changes"))
     assert sorted(topics.read("changes").collect()) == [(0, 1), (0, 2)]
+    topics.table("t").delete(F.col("value") == 2)
+    assert topics.read("t").isEmpty()
 
 
 def test_topic_names_cannot_leave_their_folder():

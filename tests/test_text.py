@@ -39,10 +39,15 @@ VALUES = [
     *["null", "7", '"text"', '""', "{}", "[]", f"[{value()}]", value().replace('"', "'")],
     value(extra='{"val": "nested", "key1": [1]}'),
     value(val=None, Val="7"),
+    value(key1=json.dumps("é😀\0"), key2=json.dumps('"quoted"')),
     value().replace(" ", "\t"),
     value(key1='"' + "long \\\\ " * 50_000 + '"'),
 ]
-LINES = ["", "no tab", *(f"{key}\t{value()}" for key in KEYS), *(f'"k"\t{text}' for text in VALUES)]
+LINES = [
+    *["", "no tab"],
+    *(f"{key}\t{value()}" for key in (*KEYS, json.dumps("é😀"))),
+    *(f'"k"\t{text}' for text in VALUES),
+]
 
 
 def assert_parsed_plainly(lines):
