@@ -6,6 +6,7 @@ import argparse
 import dataclasses
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from nearpast import queries
@@ -33,8 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"nearpast {args.name}", args.master, settings)
     try:
         rows = args.command(Topics(spark, args.root), args)
-    except (ValueError, FileNotFoundError) as error:
-        parser.error(str(error))
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        parser.exit(2, f"{parser.prog} {args.name}: {error}\n")
     if rows is not None and args.save:
         rows.write.parquet(args.save)
     elif rows is not None and args.show:

@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 from nearpast.functions.arrival import EVENT_TIME
 from nearpast.functions.times import Duration
 from nearpast.jobs.join import JoinJob
-from nearpast.plans.lineage import persisted
 from nearpast.sources.tables import MicroBatch
 from nearpast.sources.text import LINE_POSITION, OK, READING, numbered_lines, parse_lines, read_text
 from nearpast.sources.topics import Topics, stack_topics

@@ -103,7 +103,9 @@ def test_the_command_line_runs_sql(spark, tmp_path, options):
 
 def test_the_command_line_runs_queries_and_explains_faults(spark, awkward_dir, capsys):
     main(["query", awkward_dir, "copartition_check"])
-    with pytest.raises(SystemExit):
-        main(["join", awkward_dir, "--window", "soon"])
+    for fault in (["--window", "soon"], ["--left-topic", "missing"]):
+        with pytest.raises(SystemExit):
+            main(["join", awkward_dir, *fault])
     printed = capsys.readouterr()
-    assert "n_x_stranded" in printed.out and "ISO-8601" in printed.err
+    assert "n_x_stranded" in printed.out
+    assert "ISO-8601" in printed.err and "does not exist" in printed.err
