@@ -70,6 +70,11 @@ def event_timestamp(rows: DataFrame, name: str) -> Column:
     return F.timestamp_micros(epoch_micros(rows, name))
 
 
+def instant(since_epoch: int | None) -> Column:
+    """Microseconds since the epoch as a constant timestamp, which is null for None."""
+    return F.timestamp_micros(F.lit(since_epoch).cast("long"))
+
+
 def floor_to(number: Column, step: int) -> Column:
     """The greatest multiple of `step` that is not above `number`, also below zero."""
     return number - F.pmod(number, step)

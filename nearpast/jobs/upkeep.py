@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearpast.functions.arrival import INGEST_TIME
-from nearpast.functions.times import Duration, micros
+from nearpast.functions.times import Duration, instant, parse_duration, shifted
 from nearpast.operators.changelog import expiry_tombstones
 from nearpast.operators.ordering import rekey
 from nearpast.plans.lineage import materialize
@@ -20,7 +20,7 @@ def purge_topic(topic: Table, retention: Duration) -> DataFrame:
     Returns, per partition, the records deleted and kept, the first offset left and the cutoff.
     """
     newest = topic.read().agg(F.unix_micros(F.max(INGEST_TIME))).first()[0]
-    cutoff = F.timestamp_micros(F.lit(newest).cast("long") - micros(retention))
+    cutoff = shifted(instant(newest), -parse_duration(retention))
     is_expired = F.col(INGEST_TIME) < cutoff
     per_partition = (
         topic.read()

@@ -106,7 +106,7 @@ class WireJoin:
         left, right = self._decoded(records)
         with persisted(left), persisted(right):
             self._rejected.replace(_undecodable(left, right, records.columns))
-            self._output.replace(encode(self._job.winners(*self._job.prepare(left, right))))
+            self._output.replace(encode(self._job.recalculate(left, right)))
 
     def follow(self, records: DataFrame, every: Duration | None = None) -> None:
         """Upsert into the output what the records since the last run change."""

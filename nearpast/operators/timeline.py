@@ -91,6 +91,7 @@ def build_timeline(
     rows = probes.unionByName(marks, allowMissingColumns=True)
     cell = [SLICE, *match.keys]
 
+    # Where no group of a wider kind is busy, those groups can do without seeds or a reshuffle.
     wider = match.keys if is_seeded else [SLICE, *(cluster_by or match.keys)]
     busy, crowded = crowded_cells([probes, marks], wider, cell, divisible=F.col(IS_LEFT))
     if is_seeded and not busy:
@@ -101,7 +102,7 @@ def build_timeline(
         rows = rows.withColumn(SLICE, F.when(in_busy_key, F.col(SLICE)))
         rows = rows.unionByName(past, allowMissingColumns=True)
     elif cluster_by and not busy:
-        return Timeline(rows.repartition(*wider), cell)
+        return Timeline(*by_cell(rows.repartition(*wider), cell))
     if not crowded:
         return Timeline(*by_cell(rows, cell))
     salt = [TIME, *(name for name in match.ties if name in left.columns)]

@@ -114,4 +114,5 @@ def hot_keys(records: DataFrame, key: str, share: float) -> DataFrame:
         F.count("*").alias("n_total"),
     )
     found = sketched.select(F.inline("_top").alias(key, "n_estimate"), "n_total")
-    return found.where(F.col("n_estimate") >= 0.75 * share * F.col("n_total"))
+    midway = (share + share / 2) / 2
+    return found.where(F.col("n_estimate") >= midway * F.col("n_total"))

@@ -35,10 +35,13 @@ LINE_POSITION = ("file_name", "line_no")
 # The most blocks of text files whose line counts are broadcast.
 MAX_BROADCAST_BLOCKS = 500_000
 
+# The halves of a line, without the white space around them.
 _JSON_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _KEY_HALF = rf"\A[^\S\t]*({_JSON_STRING})[^\S\t]*\t"
 _VALUE_HALF = r"(?s)\A[^\t]*\t\s*+(.*\S)"
+# How the text starts that Spark makes of a JSON value other than a string.
 _LIKE_OTHER_JSON = r'\A(?:[-0-9\[{"]|true\z|false\z)'
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _KEY_FIELD = "(record key)"
 _PARSED_AS = {

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nearpast.functions.arrival import EVENT_TIME, INGEST_TIME
 from nearpast.functions.latest import latest
-from nearpast.functions.times import Duration, micros, parse_duration, shifted
+from nearpast.functions.times import Duration, instant, micros, parse_duration, shifted
 from nearpast.operators.match import Match
 from nearpast.operators.repair import near
 from nearpast.plans.lineage import persisted
@@ -91,7 +91,7 @@ def since(moment: int | None, less: int = 0, time: Column | None = None) -> Colu
     """Whether the event time, or `time`, is at least `moment - less`; true without a moment."""
     if moment is None:
         return F.lit(True)
-    return (F.col(EVENT_TIME) if time is None else time) >= F.timestamp_micros(F.lit(moment - less))
+    return (F.col(EVENT_TIME) if time is None else time) >= instant(moment - less)
 
 
 class StreamingJoin(ABC):
@@ -167,7 +167,9 @@ class StreamingJoin(ABC):
         earliest, *read_until = admitted.agg(*extremes).first()
 
         horizon = self.backlog.notes.get("horizon")
-        if None not in (earliest, horizon) and earliest < horizon:
+        if earliest is None:
+            earliest = horizon
+        elif horizon is not None and earliest < horizon:
             raise OutOfOrderError
         clocks = dict(self.backlog.notes.get("clocks", {}))
         for side, time in zip(Sides._fields, read_until):

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearpast.functions.arrival import INGEST_TIME
-from nearpast.functions.times import SECOND, Duration, event_timestamp, micros
+from nearpast.functions.times import Duration, instant, micros
 from nearpast.operators.interval_join import interval_join
 from nearpast.operators.keyed_join import OUT_KEY, RANK, KeyedJoin
 from nearpast.operators.latest_join import RIGHT, join_to_latest
 from nearpast.operators.match import Match
 from nearpast.plans.lineage import persisted
 from nearpast.plans.lookups import lookup, prefilter
-from nearpast.sources.tables import KeyedTable, MicroBatch, Table
+from nearpast.sources.tables import COMMIT, KeyedTable, MicroBatch, Table
 from nearpast.streaming.backlog import IS_NEW, Increment, Sides, StreamingJoin, since
 from nearpast.streaming.retention import Retention
 
@@ -127,21 +127,22 @@ class KeyedOutputJoin(StreamingJoin):
     def write(self, increment: Increment) -> None:
         offers = self._join.winners(*increment.affected(self.match))
         if not self.output.exists:
-            self.output.append(self._finish(offers), increment.batch)
+            self._append(offers, increment)
             return
         with persisted(offers):
             rivals = prefilter(self._published(increment), [OUT_KEY], offers, [OUT_KEY])
-            best = rivals.groupBy(OUT_KEY).agg(F.max(RANK).alias("_best"))
-            better = lookup(offers, best, [OUT_KEY], "left_anti", F.col(RANK) <= F.col("_best"))
-            self.output.append(self._finish(better), increment.batch)
+            best = rivals.groupBy(OUT_KEY).agg(F.max_by(RANK, COMMIT).alias("_best"))
+            is_beaten = F.isnull("_best") | (F.col(RANK) <= F.col("_best"))
+            self._append(lookup(offers, best, [OUT_KEY], "left_anti", is_beaten), increment)
 
     def _published(self, increment: Increment) -> DataFrame:
         """The rows written so far, less those that are too old for the micro-batch to concern."""
         rows = self.output.log()
-        if not self._join.groups_by_event_time:
-            return rows
-        time = event_timestamp(rows, self._join.group_time)
-        return rows.where(since(increment.earliest, micros(self.match.window + SECOND), time))
+        return rows.where(self._join.can_change(rows, instant(increment.earliest)))
+
+    def _append(self, rows: DataFrame, increment: Increment) -> None:
+        settled = self._join.settled(rows, instant(increment.horizon))
+        self.output.append(self._finish(settled), increment.batch)
 
 
 class LiveUpdatesJoin(KeyedOutputJoin):
@@ -154,8 +155,7 @@ class LiveUpdatesJoin(KeyedOutputJoin):
         clock = F.when(F.col(IS_NEW), F.col(INGEST_TIME))
         sides = (side.withColumn("_arrived", clock) for side in increment.affected(self.match))
         published = self._published(increment) if self.output.exists else None
-        updates = self._join.updates(*sides, "_arrived", published)
-        self.output.append(self._finish(updates), increment.batch)
+        self._append(self._join.updates(*sides, "_arrived", published), increment)
 
 
 def _new_pairs(pairs: DataFrame) -> DataFrame:

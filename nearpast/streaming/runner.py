@@ -11,7 +11,7 @@ import hashlib
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from nearpast.functions.times import Duration, parse_duration
@@ -20,13 +20,11 @@ from nearpast.sources.tables import KeyedTable, MicroBatch, Table
 from nearpast.streaming.retention import OutOfOrderError
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
-_STREAM_SETTINGS = {
+_STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    # No job waits for a watermark to emit rows, and the next records release state as well.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _SECONDS_BETWEEN_CHECKS = 10
 
@@ -59,10 +57,7 @@ def run_stream(
     else:
         millis = parse_duration(every) // timedelta(milliseconds=1)
         writer = writer.trigger(processingTime=f"{millis} milliseconds")
-    settings = dict(_STREAM_SETTINGS)
-    if is_local(rows.sparkSession):
-        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    with default_settings(rows.sparkSession, settings):
+    with default_settings(rows.sparkSession, _stream_settings(rows.sparkSession, mode)):
         query = writer.foreachBatch(write_batch).start()
     try:
         while not query.awaitTermination(_SECONDS_BETWEEN_CHECKS):
@@ -90,6 +85,16 @@ def upsert_stream(
     run_stream(rows, checkpoint_of(output), write, every, "update")
 
 
+def _stream_settings(spark: SparkSession, mode: str) -> dict[str, str]:
+    settings = dict(_STATE_ON_DISK)
+    if mode == "update":
+        # No update waits for the watermark, and the next records release state as well.
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 def _once(
     output: Table, write: Callable[[DataFrame, MicroBatch], None]
 ) -> Callable[[DataFrame, MicroBatch], None]:

@@ -80,6 +80,17 @@ def test_interval_join_takes_watermarked_streams(topics, tmp_path):
     assert_same_rows(topics.read("xy"), interval_join(*admitted(topics), match))
 
 
+def test_the_job_goes_on_from_a_backfill_without_undoing_it(topics, tmp_path):
+    now = 3 * HOUR_MS
+    land(tmp_path / "x", [record(1000, 1), record(now, 2), record(now + 9000, 3)])
+    too_late = [record(500, 11, arrives=now), record(now + 8000, 31, arrives=now + 2 * HOUR_MS)]
+    land(tmp_path / "y", [record(0, 10), record(now - 2000, 20), record(now + 7000, 30), *too_late])
+    JoinJob().backfill(topics)
+    land(tmp_path / "y", [record(now - 1000, 21, arrives=now + 60_000)])
+    joined = JoinJob().follow(topics).select("val_1", "val_2")
+    assert sorted(joined.collect()) == [(1, 11), (2, 21), (3, 31)]
+
+
 def test_the_job_follows_any_grouping(topics, tmp_path):
     job = JoinJob(
         left_topic="x_records",
