@@ -133,7 +133,8 @@ def _fold_earlier(
         seeds(rows, keys, order, folds, slices).withColumn("_is_row", F.lit(False)),
         allowMissingColumns=True,
     )
-    folded = _fold_earlier(*by_cell(seeded, [*keys, *slices]), ["_is_row", *order], folds, [])
+    hashed, cell = by_cell(seeded.repartition(*keys, *slices), [*keys, *slices])
+    folded = _fold_earlier(hashed, cell, ["_is_row", *order], folds, [])
     return folded.where("_is_row").drop("_is_row", CELL_HASH)
 
 

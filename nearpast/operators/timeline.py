@@ -11,7 +11,7 @@ Seeds take a pass of their own, so with such a window only crowded keys are cut
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -91,35 +91,39 @@ def build_timeline(
     rows = probes.unionByName(marks, allowMissingColumns=True)
     cell = [SLICE, *match.keys]
 
-    # Where no group of a wider kind is busy, those groups can do without seeds or a reshuffle.
-    wider = match.keys if is_seeded else [SLICE, *(cluster_by or match.keys)]
-    busy, crowded = crowded_cells([probes, marks], wider, cell, divisible=F.col(IS_LEFT))
-    if is_seeded and not busy:
-        return Timeline(*by_cell(rows, match.keys))
     if is_seeded:
-        in_busy_key = is_among(match.keys, busy)
-        past = _seeds(rows.where(in_busy_key), match.keys, folds)
-        rows = rows.withColumn(SLICE, F.when(in_busy_key, F.col(SLICE)))
-        rows = rows.unionByName(past, allowMissingColumns=True)
-    elif cluster_by and not busy:
-        return Timeline(*by_cell(rows.repartition(*wider), cell))
-    if not crowded:
-        return Timeline(*by_cell(rows, cell))
-    salt = [TIME, *(name for name in match.ties if name in left.columns)]
-    return _split_into_lanes(with_lane_count(rows, cell, crowded), cell, salt, folds)
-
-
-def _seeds(rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    """For each slice, one right row just before it that sums up its key's earlier ones."""
-    occupied = rows.where(IS_LEFT).select(SLICE, *keys).distinct()
-    marks = rows.where(~F.col(IS_LEFT)).unionByName(occupied, allowMissingColumns=True)
+        busy, crowded = crowded_cells([probes, marks], match.keys, cell, divisible=F.col(IS_LEFT))
+        rows = _with_seeds(rows, match.keys, busy, folds)
+    else:
+        cluster = [SLICE, *(cluster_by or match.keys)]
+        busy, crowded = crowded_cells([probes, marks], cluster, cell, divisible=F.col(IS_LEFT))
+        if not busy:
+            return Timeline(*by_cell(rows.repartition(*cluster), cell))
+    if crowded:
+        salt = [TIME, *(name for name in match.ties if name in left.columns)]
+        rows = _split_into_lanes(with_lane_count(rows, cell, crowded), cell, salt, folds)
+        cell = [*cell, _LANE]
+    return Timeline(*by_cell(rows.repartition(*cell), cell))
+
+
+def _with_seeds(
+    rows: DataFrame, keys: Sequence[str], busy: Collection[int], folds: Mapping[str, Fold]
+) -> DataFrame:
+    """Leave only `busy` keys in slices, each led by a right row that sums up the earlier ones."""
+    if not busy:
+        return rows.withColumn(SLICE, F.lit(0))
+    is_busy = is_among(keys, busy)
+    occupied = rows.where(is_busy & F.col(IS_LEFT)).select(SLICE, *keys).distinct()
+    marks = rows.where(is_busy & ~F.col(IS_LEFT)).unionByName(occupied, allowMissingColumns=True)
     past = seeds(marks, keys, [TIME, TIE], folds, [SLICE])
-    return past.withColumns({TIME: F.col(SLICE) - 1, IS_LEFT: F.lit(False)})
+    leading = past.withColumns({TIME: F.col(SLICE) - 1, IS_LEFT: F.lit(False)})
+    sliced = rows.withColumn(SLICE, F.when(is_busy, F.col(SLICE)))
+    return sliced.unionByName(leading, allowMissingColumns=True)
 
 
 def _split_into_lanes(
     rows: DataFrame, cell: Sequence[str], salt: Sequence[str], folds: Mapping[str, Fold] | None
-) -> Timeline:
+) -> DataFrame:
     """Deal out the left rows of crowded cells, and give each lane the cell's right rows.
 
     Those are first condensed to one per instant, so the slice's length bounds their number.
@@ -132,5 +136,4 @@ def _split_into_lanes(
     # The input partition separates even exact copies, and is the same when a task is retried.
     own_lane = F.pmod(F.xxhash64(*salt, F.spark_partition_id()), lanes)
     visited = F.when(F.col(IS_LEFT), F.array(own_lane)).otherwise(F.sequence(F.lit(0), lanes - 1))
-    dealt = rows.withColumn(LANES, visited).withColumn(_LANE, F.explode(LANES)).drop(LANES)
-    return Timeline(*by_cell(dealt, [*cell, _LANE]))
+    return rows.withColumn(LANES, visited).withColumn(_LANE, F.explode(LANES)).drop(LANES)

@@ -49,15 +49,17 @@ def parse_schema(text: str) -> dict:
 
 def schema_text(schema: dict) -> str:
     """The JSON text of a schema from `parse_schema`."""
-    defined: set[str] = set()
+    defined: dict[str, dict] = {}
 
     def written(part: dict) -> str | list | dict:
         if part["type"] == "union":
             return list(map(written, part["branches"]))
         if part.get("name") in defined:
+            if part != defined[part["name"]]:
+                raise ValueError(f"two different Avro types are named {part['name']!r}")
             return part["name"]
         if "name" in part:
-            defined.add(part["name"])
+            defined[part["name"]] = part
         return part["type"] if len(part) == 1 else _with_inner_types(part, written)
 
     return json.dumps(written(schema), separators=(",", ":"), ensure_ascii=False)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -100,3 +101,9 @@ def test_topic_names_cannot_leave_their_folder():
 def test_workspaces_lie_in_the_shared_folder(spark):
     first, second = new_workspace(spark, "job"), new_workspace(spark, "job")
     assert first != second and first.startswith(spark.conf.get(CHECKPOINT_DIR))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        new_workspace(SimpleNamespace(conf={}, sparkContext=context), "job")

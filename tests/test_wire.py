@@ -165,6 +165,26 @@ def test_every_type_makes_the_round_trip(spark):
     assert [row["value_bytes"] for row in dicts(again)] == [row["value_bytes"] for row in rows]
 
 
+def test_unions_of_several_types_and_lists_in_sized_blocks(spark):
+    schema = record_of("r", either=["null", "int", "string"], ns={"type": "array", "items": "int"})
+    registry = registry_of({1: "string", 2: schema})
+    bodies = [b"\0\0", b"\2\x0e\0", b"\4\2a" + b"\3\4\2\4" + b"\2\6\0"]
+    rows = frame(spark, [{"value_bytes": b"\0\0\0\0\2" + body} for body in bodies], WIRE)
+    decoded = decode_records(rows, registry, spark_type(registry.schemas[2]))
+    expected = [(None, []), ((7, None), []), ((None, "a"), [1, 2, 3])]
+    assert decoded.select("either", "ns").collect() == expected
+    again = [row["value_bytes"][5:] for row in dicts(encode_records(decoded, registry, 1, 2))]
+    assert again == [*bodies[:2], b"\4\2a" + b"\6\2\4\6\0"]
+
+
+def test_schemas_that_cannot_be_represented_are_refused():
+    with pytest.raises(ValueError, match="recursive"):
+        registry_of({1: record_of("node", next=["null", "node"])})
+    clashing = record_of("r", a=record_of("inner", n="int"), b=record_of("inner", n="string"))
+    with pytest.raises(ValueError, match="two different"):
+        schema_text(parse_schema(json.dumps(clashing)))
+
+
 def test_versions_merge_by_field_name():
     versions = {1: record_of("r", a="int", b="string"), 2: record_of("r", c="float", a="long")}
     merged = json.loads(schema_text(registry_of(versions).record_schema()))
