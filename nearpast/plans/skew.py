@@ -21,7 +21,7 @@ from nearpast.functions.fields import quoted
 MIN_INPUT_BYTES = "spark.nearpast.skew.minInputBytes"
 MIN_CELL_ROWS = "spark.nearpast.skew.minCellRows"
 MAX_CELL_ROWS = "spark.nearpast.skew.maxCellRows"
-_DEFAULTS = {MIN_INPUT_BYTES: 10 << 20, MIN_CELL_ROWS: 50_000, MAX_CELL_ROWS: 50_000_000}
+_DEFAULTS = {MIN_INPUT_BYTES: 16 << 20, MIN_CELL_ROWS: 50_000, MAX_CELL_ROWS: 50_000_000}
 
 LANES = "_lanes"
 CELL_HASH = "_cell_hash"
