@@ -78,10 +78,9 @@ def broadcast_if_small(stored: DataFrame, list_values: Column | int = 0) -> Data
 
 
 def group_count(spark: SparkSession, amount: float, per_group: int) -> int:
-    """Into how many groups to deal `amount`: `per_group` in each, or less if tasks would idle."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    needed = amount / per_group
-    return max(1, math.ceil(needed), min(4 * tasks, math.ceil(64 * needed)))
+    """Into how many groups to deal `amount`: `per_group` in each, or less if cores would idle."""
+    needed, cores = amount / per_group, spark.sparkContext.defaultParallelism
+    return max(1, math.ceil(needed), min(4 * cores, math.ceil(64 * needed)))
 
 
 def ranked(distinct: DataFrame, *order: str) -> DataFrame:
