@@ -26,12 +26,13 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
     `text`. Also returns `conv_id`, `part`, `n_turns` and `n_trained`, the code points in the mask.
 
     A conversation of over `max_turns` turns is cut into parts of as many, numbered from 0, each
-    rendered for those who speak in it. No turn is lost, and no task holds a whole long conversation.
+    rendered for those who speak in it. No turn is lost, and no task holds a whole long
+    conversation.
 
     Turns are ordered by `turn` (null first), then speaker and text. Equal rows count once, a null
     text is empty, and rows without `conv_id` are left out. A null or blank speaker is shown as the
-    user `unknown` and gets no perspective. White space in a shown name becomes `_`, and `<|` becomes
-    `< |` anywhere, so no content can open or end a message. Other columns are ignored.
+    user `unknown` and gets no perspective. White space in a shown name becomes `_`, and `<|`
+    becomes `< |` anywhere, so no content can open or end a message. Other columns are ignored.
     """
     if max_turns < 1:
         raise ValueError("max_turns must be positive")

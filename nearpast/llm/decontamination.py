@@ -1,7 +1,8 @@
 """Finding benchmark items in a corpus, word for word or paraphrased.
 
 Every passage of every document is compared with the passages of the items by cosine, in a latent
-space (see `latent`). Each near passage is then verified, with the words around it, against its item.
+space (see `latent`). Each near passage is then verified, with the words around it, against its
+item.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ class LeakSearch:
     A passage is a candidate from `min_cosine` on, in a space of `rank` dimensions that is fitted on
     about `fit_passages` corpus passages. It holds the item if their longest common subsequence has
     `min_lcs` of the item's words. With `min_paraphrase_lcs` it does too, provided that these are
-    `min_paraphrase_words` and it has `min_answer` of the answer's words, weighted by rarity, in any order.
-    Items of under `min_words` words occur by chance, and are not sought. Tasks get about
+    `min_paraphrase_words` and it has `min_answer` of the answer's words, weighted by rarity, in any
+    order. Items of under `min_words` words occur by chance, and are not sought. Tasks get about
     `block_bytes` of items at a time.
     """
 
@@ -59,11 +60,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, how: LeakSearch = LeakSear
     Other columns are ignored. If either table is empty, so is the result.
     """
     texts = frames.texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-    given = benchmark if "answer" in benchmark.columns else benchmark.withColumn("answer", F.lit(""))
-    items = given.selectExpr(
+    answer = "answer" if "answer" in benchmark.columns else "NULL"
+    items = benchmark.selectExpr(
         "CAST(item_id AS long)",
         "make_valid_utf8(text) AS text",
-        "make_valid_utf8(coalesce(CAST(answer AS string), '')) AS answer",
+        f"make_valid_utf8(coalesce(CAST({answer} AS string), '')) AS answer",
     ).dropna()
     size = frames.total(items, F.octet_length("text") + F.octet_length("answer"))
     blocks = math.ceil(size / how.block_bytes)
@@ -72,7 +73,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, how: LeakSearch = LeakSear
     for block in range(blocks):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct()
         table = some.toArrow().sort_by([(name, "ascending") for name in items.columns])
-        found += [_search(texts, batch, how) for batch in table.combine_chunks().to_batches() if batch]
+        if len(table):
+            found.append(_search(texts, table.combine_chunks().to_batches()[0], how))
     best = (F.max(name).alias(name) for name in ("cosine", "lcs_share", "answer_found"))
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(*best)
 
@@ -86,7 +88,7 @@ def word_masks(words: list) -> dict:
 
 
 def lcs_length(masks: dict, length: int, other: list) -> int:
-    """The longest common subsequence of `other` and `length` masked words (Crochemore et al., 2001)."""
+    """The longest common subsequence of `other` and `length` masked words, bit-parallel."""
     unmatched = everything = (1 << length) - 1
     for mask in filter(None, map(masks.get, other)):
         matches = unmatched & mask
@@ -123,7 +125,8 @@ def _search(texts: DataFrame, items: pa.RecordBatch, how: LeakSearch) -> DataFra
     targets = space.embed(wanted)
     # An item that is shorter than a strip can fill only a small part of any passage.
     needed = how.min_cosine * np.sqrt(np.minimum(lengths / STRIP, 1))
-    needed = np.where(lengths < max(how.min_words, 1), np.inf, needed)[wanted.text].astype(np.float32)
+    needed = np.where(lengths < max(how.min_words, 1), np.inf, needed)
+    needed = needed[wanted.text].astype(np.float32)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prepared = cache(lambda item: _Item(sought.of(item), answers.of(item), space))

@@ -58,7 +58,8 @@ def near_duplicate_groups(
         )
         members = store(_around_pivots(sets, percent, store))
         roots = connected_components(_likeliest_links(members, sets, percent), store)
-        further = _remaining_links(store(_with_component(members, roots)), sets, percent, lane_tokens)
+        members = store(_with_component(members, roots))
+        further = _remaining_links(members, sets, percent, lane_tokens)
         roots = connected_components(roots.toDF("a", "b").union(further), store)
 
         by_digest = _with_component(sets, roots).select("digest", "component")
@@ -98,7 +99,7 @@ def _sign(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
 
 
 def _likeliest_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Verify each set against the pivot it shares most with, and one other set that chose it too."""
+    """Verify each set against the pivot it shares most with, and another that chose it too."""
     chosen = (
         members.where("pivot != doc_id")
         .groupBy("doc_id")

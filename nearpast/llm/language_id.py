@@ -37,7 +37,8 @@ class LanguageModel:
     """A trained classifier.
 
     The logits of a text of n bytes are multiplied by `sharpness * n / (n + half_length)`. A text
-    is rejected below `min_score`, or if under `min_familiar` of its subwords were `seen` in training.
+    is rejected below `min_score`, or if under `min_familiar` of its subwords were `seen` in
+    training.
     """
 
     languages: tuple[str, ...]
@@ -57,7 +58,8 @@ class LanguageModel:
         sizes = np.diff(bounds)
         counts = np.maximum(sizes * len(buckets), 1)
         familiar = arrays.sums(self.seen.take(buckets).sum(axis=0, dtype=np.int32), bounds)
-        return arrays.sums(per_place, bounds) / counts[:, None] @ to_logits, familiar / counts, sizes
+        logits = arrays.sums(per_place, bounds) / counts[:, None] @ to_logits
+        return logits, familiar / counts, sizes
 
     def probabilities(self, logits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Calibrated probabilities of the languages."""
@@ -99,7 +101,9 @@ def train_language_model(
     model = LanguageModel(tuple(languages), *learned)
     if not aside.any():
         return model
-    return _calibrated(model, excerpts.filter(aside), labels[aside], precision, max_false_rejections)
+    return _calibrated(
+        model, excerpts.filter(aside), labels[aside], precision, max_false_rejections
+    )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -126,7 +130,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
             )
 
     texts = frames.texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-    return texts.withColumn("has_letter", texts["text"].rlike(_LETTER)).mapInArrow(predict, _PREDICTIONS)
+    texts = texts.withColumn("has_letter", F.col("text").rlike(_LETTER))
+    return texts.mapInArrow(predict, _PREDICTIONS)
 
 
 def _excerpts(labelled: DataFrame, max_docs: int) -> pa.Table | None:
@@ -152,7 +157,7 @@ def _excerpts(labelled: DataFrame, max_docs: int) -> pa.Table | None:
 
 
 def _subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each subword length, the bucket at every byte in or before a word; and the texts' bounds."""
+    """Per subword length, the bucket at each byte in or before a word; and the texts' bounds."""
     data, bounds = end_to_end(pc.utf8_lower(texts), b" ", b" " * max(_SUBWORD_BYTES))
     following = octets(data.translate(_LETTERS_ONLY) + b" ")[:-1].copy()
     places = np.flatnonzero(following.astype(np.uint16) != BLANK << 8 | BLANK)

@@ -77,9 +77,9 @@ def repeated_runs(
 ) -> DataFrame:
     """List every copy of every repeated run of lines.
 
-    A run starts with `min_lines` lines that recur, or with a recurring line of `long_line` characters,
-    and goes on while all its copies agree. Lines must be equal exactly; blank ones are passed over.
-    Each shuffle doubles the length of the ranked prefixes `doublings` times.
+    A run starts with `min_lines` lines that recur, or with a recurring line of `long_line`
+    characters, and goes on while all its copies agree. Lines must be equal exactly; blank ones are
+    passed over. Each shuffle doubles the length of the ranked prefixes `doublings` times.
 
     Returns `run_id`, `n_lines`, `n_copies`, `is_maximal` (false for the tail of a longer run with
     the same copies), and for the copy `doc_id`, `place` (non-blank lines before it) and `is_first`.
@@ -124,7 +124,7 @@ def _runs(
 
 
 def _suffixes(docs: DataFrame, min_lines: int, long_line: int, store: frames.Store) -> DataFrame:
-    """Each recurring line: its `line_id`, that `before` it, `is_long`, and its suffix's `length`."""
+    """Each recurring line: `line_id`, the one `before`, `is_long`, and its suffix's `length`."""
     filled = F.filter(F.split("text", "\n"), has_content)
     lines = store(
         docs.select("doc_id", F.posexplode(filled).alias("place", "line")).select(
@@ -192,7 +192,7 @@ def _with_lcp(levels: list[_Level]) -> DataFrame:
     for level in reversed(levels):
         if level is not levels[-1]:
             for side in "ab":
-                below = level.prefixes.select(F.col("rank").alias(f"rank_{side}"), parts.alias(side))
+                below = level.prefixes.select("rank", parts).toDF(f"rank_{side}", side)
                 pairs = pairs.join(below, f"rank_{side}", "left")
         unequal = (F.expr(f"if(a[{at}] != b[{at}], {at}, NULL)") for at in range(len(level.parts)))
         pairs = pairs.withColumn("equal", F.coalesce(*unequal)).selectExpr(

@@ -46,7 +46,8 @@ def build_index(vectors: DataFrame, partitions: int = 64, sample: int = 16_384)
     router = fit_router(_matrix(drawn) if len(drawn) else np.zeros((1, length)), partitions)
 
     routed = _routed(usable, router, np.ones(router.partitions), probes=1, min_rows=0)
-    stored = frames.keep(routed.selectExpr("vec_id", "embedding", "partitions[0] partition"), "index")
+    placed = routed.selectExpr("vec_id", "embedding", "partitions[0] AS partition")
+    stored = frames.keep(placed, "index")
     counts = dict(stored.groupBy("partition").count().take(router.partitions))
     sizes = np.array([counts.get(partition, 0) for partition in range(router.partitions)])
     return PartitionIndex(stored, sizes, router)
@@ -71,7 +72,8 @@ def search(
     Returns `query_id`, `rank` from 1, `vec_id`, the exact distance as `score`, and the `probe` that
     found it, from 1. Ties go to the smaller id. Beyond its `probes` partitions a query tries more
     until it has `k` candidates, or all. Queries are screened like the vectors of `build_index`.
-    A task compares about `lane_rows` vectors with as many queries at most, however large a partition.
+    A task compares about `lane_rows` vectors with as many queries at most, however large a
+    partition.
     """
     if k < 1 or probes < 1:
         raise ValueError("k and probes must be positive")
@@ -135,7 +137,9 @@ def _rerank(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
             found.append((np.full(len(best), query), ids[shortlist[best]], scores[best]))
     rows, nearest, scores = map(np.concatenate, zip(*found))
     probe = queries["probe"].to_numpy()[rows] + 1
-    return pa.table({"query_id": query_ids[rows], "vec_id": nearest, "score": scores, "probe": probe})
+    return pa.table(
+        {"query_id": query_ids[rows], "vec_id": nearest, "score": scores, "probe": probe}
+    )
 
 
 def _shortlists(queries: np.ndarray, vectors: np.ndarray, count: int) -> Iterator[np.ndarray]:

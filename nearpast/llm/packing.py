@@ -64,11 +64,12 @@ def _numbered_by_length(pieces: DataFrame, lanes: int) -> DataFrame:
     before = (up_to_lane - F.col("count")).alias("before")
     starts = pieces.groupBy("length", "lane").count().select("length", "lane", before)
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "piece"))
-    return pieces.join(starts, ["length", "lane"]).withColumn("number", F.col("before") + in_lane - 1)
+    number = F.col("before") + in_lane - 1
+    return pieces.join(starts, ["length", "lane"]).withColumn("number", number)
 
 
 def _slots(patterns: list[Pattern]) -> pa.Table:
-    """Where the pieces of a `length` with numbers from `first` to `end` go, `each` to a sequence."""
+    """Where the pieces of a `length` numbered `first` to `end` go, `each` to a sequence."""
     rows, placed, sequence = [], Counter(), 0
     for lengths, repeats in patterns:
         offset = 0

@@ -62,7 +62,7 @@ class _Stock:
             if not self.counts[length]:
                 self._index(length, -1)
 
-    def completions(self, chosen: tuple[int, ...], gap: int, size: int) -> Iterator[tuple[int, ...]]:
+    def completions(self, chosen: tuple[int, ...], gap: int, size: int) -> Iterator[tuple]:
         """`chosen` with `size` more lengths that add up to `gap`, if all of that is in stock.
 
         Lengths of a kind come first, which saves the short pieces for the gaps that need them.

@@ -78,7 +78,7 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report for every document where its secrets are, as `kind:start:end`, without showing them."""
+    """Report where each document's secrets are, as `kind:start:end`, without showing them."""
     docs = read_table(spark, data_dir, "documents")
     base = [rule.kind for rule in BASE_RULES]
     order = F.array_position(F.lit([rule.kind for rule in RULES]), F.col("kind"))

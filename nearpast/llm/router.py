@@ -100,7 +100,7 @@ def _train(
 ) -> list[np.ndarray]:
     """Fit the shares of the parts around each point by cross-entropy, with Adam."""
     shapes = [(points.shape[1], _HIDDEN), (_HIDDEN,), (_HIDDEN, partitions), (partitions,)]
-    layers = [random.normal(0, 0.5 * shape[0] ** -0.5, shape).astype(np.float32) for shape in shapes]
+    layers = [random.normal(0, 0.5 * size[0] ** -0.5, size).astype(np.float32) for size in shapes]
     means, squares = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
     steps = max(_MIN_STEPS, _EPOCHS * len(points) // _BATCH)
     for step in range(1, steps + 1):

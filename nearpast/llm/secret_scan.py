@@ -59,10 +59,11 @@ def find_secrets(
 ) -> DataFrame:
     """One row per secret: `doc_id`, `kind`, and `start` and exclusive `end` in code points.
 
-    Each rule takes its leftmost matches that don't overlap, and then drops those that are too short.
-    Secrets of different kinds may overlap. A rule is verified on the documents that satisfy its
-    trigram query; one without mandatory trigrams scans them all. `index` is a stored `trigram_index`
-    of the same documents. Without it, the postings of just the trigrams in demand are built.
+    Each rule takes its leftmost matches that don't overlap, and then drops those that are too
+    short. Secrets of different kinds may overlap. A rule is verified on the documents that satisfy
+    its trigram query; one without mandatory trigrams scans them all. `index` is a stored
+    `trigram_index` of the same documents. Without it, the postings of just the trigrams in demand
+    are built.
 
     A null or empty text has no secrets, and long texts are read whole. Rows without an id are left
     out, rows that share one count once, other columns are ignored, and no rows give no rows.

@@ -83,7 +83,8 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_size: int) -> DataFram
             found = anchors[(shared[:-1] == tokens) | (shared[1:] == tokens)]
             return [found["doc_id"], found["start"], found["end"]]
 
-        certain, doubtful = _findings(sharing(3), shards, True), _findings(sharing(2), shards, False)
+        certain = _findings(sharing(3), shards, certain=True)
+        doubtful = _findings(sharing(2), shards, certain=False)
         return pa.concat_tables([certain, doubtful])
 
     def on_windows(windows: np.ndarray, shared: np.ndarray) -> pa.Table:
@@ -107,8 +108,10 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_size: int) -> DataFram
             .select("doc_id", "start", _bytes(start, F.col("end")).alias("text"))
         )
         windows = partial(_all_suffixes, window=window)
-        full = sort(contexts, windows, _WINDOW, frames.total(contexts, n_windows), report=on_windows)
-        return frames.keep(_per_document(sparse.where("certain").union(full), merge=True), "repeats")
+        in_doubt = frames.total(contexts, n_windows)
+        full = sort(contexts, windows, _WINDOW, in_doubt, report=on_windows)
+        repeated = sparse.where("certain").union(full)
+        return frames.keep(_per_document(repeated, merge=True), "repeats")
 
 
 class _Segments:
@@ -129,7 +132,7 @@ class _Segments:
         return (self._sums[ends - 7] - self._sums[starts]) * to_origin
 
     def suffixes(self, record: np.dtype, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Records for the suffixes at `places`, with their first token and `starts` in documents."""
+        """The suffixes at `places`, with their first token and `starts` within documents."""
         rows = np.searchsorted(self._bounds, starts, "right") - 1
         found = np.zeros(len(places), record)
         found["tokens"][:, 0] = self._octets[places].byteswap()
@@ -145,11 +148,12 @@ def _anchor_suffixes(batches: Iterator[pa.RecordBatch], window: int, reach: int)
         runs = arrays.run_bounds(chosen)
         anchors = chosen[runs[:-1]].astype(np.int64)
         starts, ends = segments.windows[runs[:-1]], segments.windows[runs[1:] - 1] + window
+        lengths = (ends - starts).view(np.uint64)
 
         found = segments.suffixes(_ANCHOR, anchors, starts)
         found["tokens"][:, 1] = segments.fingerprints(anchors, anchors + window - reach + 1)
-        found["tokens"][:, 2] = segments.fingerprints(starts, ends) + (ends - starts).view(np.uint64)
-        found["end"] = found["start"] + ends - starts
+        found["tokens"][:, 2] = segments.fingerprints(starts, ends) + lengths
+        found["end"] = found["start"] + lengths
         yield found
 
 

@@ -34,7 +34,7 @@ def compare_neighbours(
     report: Callable[[np.ndarray, np.ndarray], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Sort the roughly `expected` suffixes that `suffixes_of` makes of `rows`, and `report` on them.
+    """Sort the roughly `expected` suffixes that `suffixes_of` makes of `rows`, and report.
 
     `report` gets the sorted records of a bucket, and the number of leading tokens that each shares
     with the one before; a zero for the end follows. A splitter is in the buckets on both its sides,
@@ -47,7 +47,9 @@ def compare_neighbours(
             buckets = np.searchsorted(splitters, keys)
             inner = np.flatnonzero(buckets < len(splitters))
             twice = inner[splitters[buckets[inner]] == keys[inner]]
-            dealt = arrays.pack(np.append(keys, keys[twice]), np.append(buckets, buckets[twice] + 1))
+            dealt = arrays.pack(
+                np.append(keys, keys[twice]), np.append(buckets, buckets[twice] + 1)
+            )
             yield pa.record_batch(list(dealt), ["bucket", "block"])
 
     def sort(blocks: pa.Table) -> pa.Table:

@@ -28,7 +28,7 @@ _ROW_BITS_OF_INCREASING_IDS = 33
 
 
 def keep(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` into a table in the shared folder, which a returned result may go on to read."""
+    """Compute `rows` into a table in the shared folder, which outlasts the call."""
     return _stored(rows, new_workspace(rows.sparkSession, purpose))
 
 

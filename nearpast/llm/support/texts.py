@@ -47,7 +47,9 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = 1 << 19) -> Iterator[p
             yield batch.slice(first, end - first)
 
 
-def end_to_end(texts: pa.Array, before: bytes = b"", after: bytes = b"") -> tuple[bytes, np.ndarray]:
+def end_to_end(
+    texts: pa.Array, before: bytes = b"", after: bytes = b""
+) -> tuple[bytes, np.ndarray]:
     """The bytes of all texts, each between two marks, and their bounds."""
     marked = [b"".join((before, text, after)) for text in texts.cast(pa.binary()).to_pylist()]
     return b"".join(marked), bounds_of(np.fromiter(map(len, marked), np.int64, len(marked)))

@@ -64,7 +64,9 @@ def cut_pieces(
                 "length": lengths,
                 "ids_crc32": [zlib.crc32(ids[first:end]) for first, end in pairwise(bounds)],
             }
-            yield pa.record_batch(pieces | ({"ids": arrays.to_lists(ids, bounds)} if with_ids else {}))
+            if with_ids:
+                pieces["ids"] = arrays.to_lists(ids, bounds)
+            yield pa.record_batch(pieces)
 
     return frames.texts_of(docs).mapInArrow(cut, _PIECES + ", ids array<int>" * with_ids)
 

@@ -36,7 +36,7 @@ _PENALTY, _STEPS = 0.5, 300
 
 
 class Link(NamedTuple):
-    """One category's model: a weight for each of `features`, each earlier category, and the bias."""
+    """One category's model: weights for its `features`, the earlier categories, and a bias."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -58,7 +58,7 @@ class Chain:
 def with_seeded_categories(
     docs: DataFrame, labels: DataFrame, seeds: Mapping[str, Sequence[str]] = SEED_WORDS
 ) -> DataFrame:
-    """Refine `labels` of `doc_id` and `toxic`: a toxic text is in each category whose words it uses.
+    """Refine `labels` of `doc_id` and `toxic`: toxic texts get the categories of their words.
 
     This serves where nobody has labelled categories. Rows without a label or text are left out.
     """
@@ -67,7 +67,7 @@ def with_seeded_categories(
     patterns = {name: "|".join(map(re.escape, words)) for name, words in seeds.items()}
     uses = {name: F.col("text").rlike(rf"(?iU)\b({words})\b") for name, words in patterns.items()}
     refined = frames.texts_of(docs).join(toxic, "doc_id").withColumns(uses)
-    refined = refined.select("doc_id", "toxic", *(F.col(quoted(name)).cast("int") for name in seeds))
+    refined = refined.select("doc_id", "toxic", *(F.col(quoted(n)).cast("int") for n in seeds))
     return refined.union(labels.where("toxic = 0").withColumns(dict.fromkeys(seeds, F.lit(0))))
 
 

@@ -46,7 +46,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def documents(spark: SparkSession, texts: Texts) -> DataFrame:
-    """The texts as a table with clashing columns, repeated rows and ids, and a row without an id."""
+    """The texts as a table with clashing columns, repeated rows and ids, and a null id."""
     rows = list(texts.items())
     rows += rows[:3] + [(doc_id, None) for doc_id, _ in rows[:2]] + [(None, t) for _, t in rows[:1]]
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})

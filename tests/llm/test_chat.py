@@ -16,7 +16,9 @@ def brute_force(rows, max_turns):
     for conv_id, turn, role, text in rows:
         if conv_id is not None:
             speaker = role if role and role.strip() else ""
-            conversations.setdefault(conv_id, set()).add((turn is not None, turn, speaker, text or ""))
+            conversations.setdefault(conv_id, set()).add(
+                (turn is not None, turn, speaker, text or "")
+            )
     for conv_id, turns in conversations.items():
         messages = [(speaker, text) for *_, speaker, text in sorted(turns)]
         for part, first in enumerate(range(0, len(messages), max_turns)):

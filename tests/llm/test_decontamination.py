@@ -17,7 +17,8 @@ ITEMS = "item_id long, text string"
 
 
 def inside(seed, passage, words=90):
-    return f"{prose((seed, 'before'), seed % 37 + words)} {passage} {prose((seed, 'after'), seed % 50)}"
+    before, after = prose((seed, "before"), seed % 37 + words), prose((seed, "after"), seed % 50)
+    return f"{before} {passage} {after}"
 
 
 def pairs_of(leaks):
@@ -35,7 +36,9 @@ def test_copies_and_paraphrases_are_found(spark, n_items, block_bytes):
 
     odd = [(-1, None), (-2, ""), (-3, "ka lo"), (None, prose(0, 40)), (1, items[1])]
     benchmark = spark.createDataFrame([*items.items(), *odd], ITEMS)
-    found = pairs_of(find_leaks(documents(spark, texts), benchmark, LeakSearch(block_bytes=block_bytes)))
+    found = pairs_of(
+        find_leaks(documents(spark, texts), benchmark, LeakSearch(block_bytes=block_bytes))
+    )
     assert found <= planted
     assert all(100 <= doc_id < 200 for doc_id, _ in planted - found)
     assert len(found) >= 0.95 * len(planted)

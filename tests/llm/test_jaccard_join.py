@@ -31,8 +31,9 @@ def brute_force(texts, width=5, percent=75):
 
 
 def families():
-    """Near copies around the threshold, a chain, a shared passage, and short and repetitive texts."""
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "A b C", "a\tB  c\n", "a b c d", "É a", "é a", "a " * 9, "a " * 5]
+    """Near copies around the threshold, a chain, a shared passage, short and repetitive texts."""
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "A b C", "a\tB  c\n", "a b c d", "É a", "é a"]
+    texts += ["a " * 9, "a " * 5]
     for size in (12, 35, 68, 140, 400):
         base = prose(size, size)
         texts += [edited(base, (size, copy), copy % (3 + size // 40)) for copy in range(45)]
@@ -81,6 +82,8 @@ def test_components_of_a_long_path_and_a_star(spark):
     path = random.Random(1).sample(range(100), 100)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(200, 400)), (900, 900)]
     with scratch(spark, "test") as store:
-        roots = connected_components(spark.createDataFrame(links, "a long, b long"), store).collect()
+        roots = connected_components(
+            spark.createDataFrame(links, "a long, b long"), store
+        ).collect()
     expected = dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(201, 400), 500], 200)
     assert sorted(roots) == sorted(expected.items())

@@ -52,7 +52,9 @@ def test_the_whole_text_counts(spark, model):
 
 def test_unknown_languages_keep_a_guess_but_are_rejected(spark, model):
     texts = [prose(0, 50, "да не ко ри му"), prose(0, 50, "中 文 字 山"), prose(0, 50, "xy wq vv jp")]
-    assert all(lang in SYLLABLES and rejected for lang, _, rejected in predictions(spark, model, texts))
+    assert all(
+        lang in SYLLABLES and rejected for lang, _, rejected in predictions(spark, model, texts)
+    )
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):

@@ -63,7 +63,9 @@ def test_runs_are_as_long_as_all_their_copies_agree(spark):
     for doc_id, text in sorted(texts.items()):
         lines = [line for _, line in filled_lines(text)]
         for place, run in openings(lines, 2, 11):
-            groups[run].append((doc_id, place, lines[place:], lines[place - 1] if place else doc_id))
+            groups[run].append(
+                (doc_id, place, lines[place:], lines[place - 1] if place else doc_id)
+            )
     expected = set()
     for copies in (copies for copies in groups.values() if len(copies) > 1):
         n_lines = len(commonprefix([rest for _, _, rest, _ in copies]))

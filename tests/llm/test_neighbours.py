@@ -25,7 +25,9 @@ def brute_force(vectors, query_ids, k=10):
         (query, rank, other, pytest.approx(distance, rel=1e-12))
         for query in query_ids
         for rank, (distance, other) in enumerate(
-            sorted((math.dist(vectors[query], v), i) for i, v in vectors.items() if i != query)[:k], 1
+            sorted(
+                (math.dist(vectors[query], v), i) for i, v in vectors.items() if i != query
+            )[:k], 1
         )
     ]
 
@@ -35,7 +37,9 @@ def rows_of(result):
 
 
 def recall(found, exact):
-    return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) / len(exact)
+    return len(
+        {(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}
+    ) / len(exact)
 
 
 def test_a_few_partitions_hold_most_neighbours(spark):
@@ -49,7 +53,9 @@ def test_a_few_partitions_hold_most_neighbours(spark):
 
 
 def test_all_partitions_give_the_exact_answer_on_odd_rows(spark):
-    vectors = dict(enumerate(clusters(300, 2).round().tolist() + [[1.5, 2.5]] * 150 + [[1e30, 1.0]]))
+    vectors = dict(
+        enumerate(clusters(300, 2).round().tolist() + [[1.5, 2.5]] * 150 + [[1e30, 1.0]])
+    )
     vectors = {vec_id: vector for vec_id, vector in vectors.items() if any(vector)}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0]]
     rows = [*vectors.items(), *enumerate(unusable * 2, 1001), (None, [1.0, 1.0]), (301, [1.5, 2.5])]

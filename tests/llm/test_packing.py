@@ -55,7 +55,9 @@ def test_sequences_hold_every_token_once(spark, monkeypatch):
         for doc_id, length in zip(doc_ids, lengths):
             unpacked.append((doc_id, ids[:length]))
             ids = ids[length:]
-    assert sorted(unpacked) == sorted((place[0], ids) for place, ids in pieces_of(texts, 64).items())
+    assert sorted(unpacked) == sorted(
+        (place[0], ids) for place, ids in pieces_of(texts, 64).items()
+    )
 
 
 def test_the_query_on_stored_documents(spark, fleet_dir):

@@ -23,7 +23,9 @@ PLANTED = {
 
 def write_tables(spark, folder, texts):
     rows = [(i, text, "aa" if i in CLEAN else None, None, None) for i, text in texts.items()]
-    docs = spark.createDataFrame(rows + rows[:2] + [(None, *row[1:]) for row in rows[:1]], DOCUMENTS)
+    docs = spark.createDataFrame(
+        rows + rows[:2] + [(None, *row[1:]) for row in rows[:1]], DOCUMENTS
+    )
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
     benchmark = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
@@ -47,4 +49,6 @@ def test_every_stage_takes_effect(spark, tmp_path):
 @pytest.mark.parametrize("texts", [{}, {1: CLEAN[1]}])
 def test_a_run_over_no_document_or_one(spark, tmp_path, texts):
     write_tables(spark, tmp_path, texts)
-    assert [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == list(texts)
+    assert [
+        row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()
+    ] == list(texts)

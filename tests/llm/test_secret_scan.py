@@ -85,7 +85,9 @@ def test_only_the_hexadecimal_rule_scans_everything():
     assert trigrams_in(trigram_query(RULES[1].pattern)) == {"aki", "kia"}
 
 
-@pytest.mark.parametrize("pattern", ["ab", "abc|x", "(abc)?", r"\p{L}abc", "[a[b]]cd", "(?iu)secret"])
+@pytest.mark.parametrize(
+    "pattern", ["ab", "abc|x", "(abc)?", r"\p{L}abc", "[a[b]]cd", "(?iu)secret"]
+)
 def test_patterns_without_sure_trigrams_admit_every_text(pattern):
     assert trigram_query(pattern) == EVERY_TEXT
 

@@ -16,7 +16,9 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, numbered, pro
 
 def brute_force(texts, size):
     raw = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
-    counts = Counter(data[at : at + size] for data in raw.values() for at in range(len(data) - size + 1))
+    counts = Counter(
+        data[at : at + size] for data in raw.values() for at in range(len(data) - size + 1)
+    )
     result = {}
     for doc_id, data in raw.items():
         gone = bytearray(len(data))
@@ -40,7 +42,9 @@ def repeats(size):
         texts.append(f"{number}{source[start : start + dice.randrange(size, 2 * size)]}{number}")
     texts += [f"{number} {prose('hot', size // 3)} {number}" for number in range(150)]
     texts += [prose("copy", size)] * 40 + [edited(prose("near", 2 * size), n, 8) for n in range(4)]
-    texts += ["".join(dice.choices("01", k=900)), "".join("pq"[n.bit_count() % 2] for n in range(1400))]
+    texts += [
+        "".join(dice.choices("01", k=900)), "".join("pq"[n.bit_count() % 2] for n in range(1400))
+    ]
     long = prose("long", 50_000)
     halves = prose("halves", size)[: size + 2]
     texts += [long, long[(1 << 17) - size : (1 << 17) + size], halves, halves[:9], halves[9:]]

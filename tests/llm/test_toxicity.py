@@ -69,7 +69,9 @@ def test_without_labels_nothing_is_toxic(spark):
 
 def test_seed_words_sort_only_toxic_texts_into_categories(spark):
     docs = documents(spark, {1: "You Zwatt.", 2: "zwatt", 3: "zwatté smoosh", 4: None})
-    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (4, 1), (5, None)], "doc_id long, toxic int")
+    labels = spark.createDataFrame(
+        [(1, 1), (2, 0), (3, 1), (4, 1), (5, None)], "doc_id long, toxic int"
+    )
     found = by_id(with_seeded_categories(docs, labels, WORDS), *CATEGORIES)
     assert found == {1: (1, 0, 1), 2: (0, 0, 0), 3: (0, 1, 1), 4: (0, 0, 1)}
 
