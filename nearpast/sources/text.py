@@ -41,9 +41,12 @@ _KEY_HALF = rf"\A[^\S\t]*({_JSON_STRING})[^\S\t]*\t"
 _VALUE_HALF = r"(?s)\A[^\t]*\t\s*+(.*\S)"
 # How the text starts that Spark makes of a JSON value other than a string.
 _LIKE_OTHER_JSON = r'\A(?:[-0-9\[{"]|true\z|false\z)'
+# A number with more digits than a double holds, and the next number outside of strings.
+_MANY_DIGITS = r"[0-9.]{16}"
+_NEXT_NUMBER = rf'\G((?:{_JSON_STRING}|[^-0-9"])*+)([-0-9][-+.0-9eE]*+)'
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_KEY_FIELD = "(record key)"
+_END_FIELD = "(end of value)"
 _PARSED_AS = {
     T.TimestampType(): T.LongType(),
     T.IntegerType(): T.DoubleType(),
@@ -93,16 +96,17 @@ def parse_lines(lines: DataFrame, value_schema: T.StructType = READING) -> DataF
     Timestamps are epoch milliseconds, and 32-bit integers drop a fraction.
     """
     key_text, value_text = (F.regexp_extract("line", half, 1) for half in (_KEY_HALF, _VALUE_HALF))
-    parsed = computed_once(lines, _json=_parse_json(key_text, value_text, value_schema))
+    parsed = computed_once(lines, _json=_parse_value(value_text, value_schema))
 
-    value, key = F.get("_json", 0), F.get("_json", 1)[_KEY_FIELD]
+    value, end = F.get("_json", 0), F.get("_json", 1)[_END_FIELD]
+    key = F.get(F.from_json(F.concat(F.lit("["), key_text, F.lit("]")), "array<string>"), 0)
     fields = {field.name: _checked(value[field.name], field, value_text) for field in value_schema}
     typed = computed_once(parsed, **{RECORD_KEY: key}, **fields)
 
     status = (
         F.when(~F.col("line").contains("\t"), "no_tab")
-        .when(key.isNull() & (key_text == ""), "bad_key")
-        .when(key.isNull() | value.isNull(), "bad_json")
+        .when(F.isnull(RECORD_KEY), "bad_key")
+        .when(value.isNull() | ~end.eqNullSafe(F.md5("line")), "bad_json")
         .when(reduce(or_, map(F.isnull, fields)), "bad_field")
         .otherwise(OK)
     )
@@ -111,18 +115,18 @@ def parse_lines(lines: DataFrame, value_schema: T.StructType = READING) -> DataF
     return typed.withColumn("status", status).select(*lines.columns, "status", *only_if_ok)
 
 
-def _parse_json(key: Column, value: Column, schema: T.StructType) -> Column:
-    """Both halves of a line in one go, as a list of the value and an object with the key.
+def _parse_value(value: Column, schema: T.StructType) -> Column:
+    """A list of the value and an end mark, which is a digest of the line and so cannot be in it.
 
-    Spark's parser ignores whatever follows a complete value. With the key behind it, a value
-    that is cut off or followed by junk shows, because the key is then not found in second place.
+    Spark's parser ignores whatever follows a complete value. With the mark behind it, a value
+    that is cut off or followed by junk shows, because the mark is then not found in second place.
     """
-    element = T.StructType([T.StructField(_KEY_FIELD, T.StringType())])
+    element = T.StructType([T.StructField(_END_FIELD, T.StringType())])
     for field in schema:
         if field.dataType not in _PARSED_AS:
             raise TypeError(f"feeds cannot hold fields of type {field.dataType.simpleString()}")
         element.add(field.name, _PARSED_AS[field.dataType])
-    text = F.concat(F.lit("["), value, F.lit(f',{{"{_KEY_FIELD}":'), key, F.lit("}]"))
+    text = F.concat(F.lit("["), value, F.lit(f',{{"{_END_FIELD}":"'), F.md5("line"), F.lit('"}]'))
     return F.from_json(text, T.ArrayType(element), _STRICT_JSON)
 
 
@@ -135,9 +139,21 @@ def _checked(parsed: Column, field: T.StructField, value_text: Column) -> Column
         as_variant = T.StructType([T.StructField(field.name, T.VariantType())])
         json_type = F.schema_of_variant(F.from_json(value_text, as_variant)[field.name])
         return F.when(~parsed.rlike(_LIKE_OTHER_JSON) | (json_type == "STRING"), parsed)
+    if field.dataType == T.IntegerType():
+        is_doubtful = (parsed % 1 == 0) & (parsed != 0) & value_text.rlike(_MANY_DIGITS)
+        was_rounded_up = is_doubtful & ~_starts_like(value_text, field.name, parsed)
+        parsed = F.when(was_rounded_up, parsed - F.signum(parsed)).otherwise(parsed)
     return parsed.try_cast(field.dataType)
 
 
+def _starts_like(value_text: Column, name: str, whole: Column) -> Column:
+    """Whether a field, as it is written, begins with the digits of a whole number next to it."""
+    as_text = T.StructType([T.StructField(name, T.StringType())])
+    written = F.from_json(F.regexp_replace(value_text, _NEXT_NUMBER, '$1"$2"'), as_text)[name]
+    digits = F.regexp_replace(written, r"\A[-0.]+|\.|[eE].*", "")
+    return F.rpad(digits, 20, "0").startswith(F.abs(whole).try_cast("long").cast("string"))
+
+
 def format_lines(records: DataFrame, fields: Sequence[str] = tuple(READING.names)) -> DataFrame:
     """Each record's position, and its `line` in the form that `parse_lines` reads.
 

@@ -8,6 +8,7 @@ import math
 import struct
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 from tests.samples import EPOCH, arrival, millis_of
 
@@ -54,7 +55,7 @@ def parse_line(line: str) -> dict:
         type(millis) is int
         and 0 <= millis <= 253402300799999
         and type(key1) is type(key2) is str
-        and type(val) in (int, float)
+        and type(val) in (int, Decimal)
         and -(2**31) - 1 < val < 2**31
     ):
         return {"status": "bad_field", **nothing}
@@ -64,7 +65,7 @@ def parse_line(line: str) -> dict:
 
 def _json_or_none(text: str) -> object:
     try:
-        return json.loads(text, parse_constant=int)
+        return json.loads(text, parse_constant=int, parse_float=Decimal)
     except ValueError:
         return None
 

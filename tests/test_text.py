@@ -32,7 +32,15 @@ NUMBERS = ["0", "-0", "-1", "4.5", "-4.5", "1e3", "1.0", "007", "+1", "NaN", "1e
 LIMITS = ["2147483647.9", "2147483648", "-2147483648.9", "-2147483649", "253402300799999"]
 TEXTS = ['"12"', '"true"', '"{}"', '"-"', '"NaN"', r'"😀\n"', '"a\tb"', r'"\q"', "12"]
 OTHERS = ["253402300800000", "9" * 30, "null", "true", "[1]", '{"a": 1}', '["a"]', None]
+MARK_NAMES = ["(record key)", "(end of value)"]
+LONG_NUMBERS = [
+    *("2147483647.9999999", "-2147483648.99999999", "4.99999999999999999", "0." + "9" * 60),
+    *("5.00000000000000001", "-9.99999999999999999e2", "1000000000000000000e-15", "1e-400"),
+]
 VALUES = [
+    *(value(key1=r'"1 \" 2"', val=number, extra='{"val": 3}') for number in LONG_NUMBERS),
+    value(val="100", extra="0.12345678901234567890"),
+    *(value() + f',{{"{name}":"evil"}}{end}' for name in MARK_NAMES for end in ("", "]")),
     *(value(**{name: text}) for name in plain.FIELDS for text in NUMBERS + LIMITS + TEXTS + OTHERS),
     *(value() + tail for tail in [" \r", "\t", "}", " x", ",", ',"more":1', "," + value(), "]"]),
     *(value()[:length] for length in range(0, len(value()), 5)),
@@ -46,6 +54,7 @@ VALUES = [
 LINES = [
     *["", "no tab"],
     *(f"{key}\t{value()}" for key in (*KEYS, json.dumps("é😀"))),
+    f'k\t{value()},{{"(record key)":"evil"}}]',
     *(f'"k"\t{text}' for text in VALUES),
 ]
 
