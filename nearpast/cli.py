@@ -32,8 +32,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     settings = {CHECKPOINT_DIR: args.checkpoint_dir} if args.checkpoint_dir else {}
     spark = build_session(f"nearpast {args.name}", args.master, settings)
+    limits = {"maxBytesPerTrigger": args.batch_bytes} if getattr(args, "batch_bytes", None) else {}
     try:
-        rows = args.command(Topics(spark, args.root), args)
+        rows = args.command(Topics(spark, args.root, **limits), args)
     except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(2, f"{parser.prog} {args.name}: {error}\n")
     if rows is not None and args.save:
@@ -57,11 +58,12 @@ def _join_binary(job: JoinJob, topics: Topics, args: argparse.Namespace) -> Data
         raise ValueError("--all-updates is not available for binary topics")
     records, schemas = args.binary
     registry = Registry.read(topics.read(schemas))
-    join = WireJoin(job, registry, topics, schemas_in_use(topics.read(records), registry))
+    times = {job.left_topic: job.left_time, job.right_topic: job.right_time}
+    join = WireJoin(job, registry, topics, schemas_in_use(topics.read(records), registry, times))
     if args.backfill:
         join.backfill(topics.read(records))
     else:
-        join.follow(topics.stream(records), args.every)
+        join.follow(topics.source(records), args.every)
     return join.read()
 
 
@@ -99,6 +101,12 @@ def _purge(topics: Topics, args: argparse.Namespace) -> DataFrame:
     return purge_topic(topics.table(args.topic), args.age)
 
 
+def _leftovers(topics: Topics, args: argparse.Namespace) -> None:
+    """List the paths that a topic or table no longer needs, for its owner to remove."""
+    for path in topics.table(args.topic).leftovers():
+        print(path)
+
+
 def _expire(topics: Topics, args: argparse.Namespace) -> DataFrame:
     """Append to a changelog a tombstone for each key that is older than an age."""
     return expire_keys(topics.table(args.topic), args.age)
@@ -129,6 +137,8 @@ def _parser() -> argparse.ArgumentParser:
     join, statement, watch = add(_join), add(_sql, "statement"), add(_watch, "topic", "folder")
     for sub in (join, statement, watch):
         sub.add_argument("--every", type=parse_duration, help="keep running, as in PT30S")
+    for sub in (join, statement):
+        sub.add_argument("--batch-bytes", type=int, help="the most to read of a topic at a time")
 
     mode = join.add_mutually_exclusive_group()
     mode.add_argument("--backfill", action="store_true", help="recalculate from all records")
@@ -150,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_dump, "topic", "folder")
     add(_offsets).add_argument("topics", nargs="+")
     add(_purge, "topic", "age")
+    add(_leftovers, "topic")
     add(_expire, "topic", "age")
 
     query, known = add(_query), dict(sorted(queries.by_name().items()))

@@ -5,11 +5,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from nearpast.functions.times import Duration
+from nearpast.functions.times import HOUR, Duration, event_timestamp, truncate
+from nearpast.plans.lineage import persisted
+from nearpast.plans.lookups import among, lookup
+from nearpast.sources.tables import DELETED, MicroBatch
 from nearpast.sources.topics import Topics, declare_stream
+from nearpast.streaming.recent import Hours
 from nearpast.streaming.retention import Retention
-from nearpast.streaming.runner import append_stream, upsert_stream
+from nearpast.streaming.runner import append_stream, checkpoint_of, run_stream, upsert_stream
+
+HOUR_START = "hour_start"
 
 
 def select(topics: Topics, statement: str, time_fields: Mapping[str, str]) -> DataFrame:
@@ -38,6 +45,8 @@ def persist(
             of windows and of joins with a time range. Without it, state is kept for good.
     """
     for name, time_field in time_fields.items():
+        if key and topics.table(name).key:
+            raise ValueError(f"{name} is a table, whose corrections would be counted twice")
         records = topics.stream(name)
         if retention is not None:
             records = retention.watermarked(records, time_field)
@@ -48,3 +57,35 @@ def persist(
     else:
         append_stream(rows, topics.table(output), every)
     return topics.read(output)
+
+
+def persist_hourly(
+    topics: Topics,
+    statement: str,
+    table: str,
+    time_field: str,
+    output: str,
+    every: Duration | None = None,
+) -> DataFrame:
+    """Keep `output` equal to a summary of a keyed table, through corrections and deletions.
+
+    The table's changes are declared as a stream, and each UTC hour that they touch is summarized
+    again from the rows in force. Those have the extra column `hour_start`, by which the statement
+    must group. The `time_field` of a key must never change.
+    """
+    summary = topics.keyed_table(output, [HOUR_START])
+    changes = declare_stream(table, topics.stream(table), time_field)
+    time = event_timestamp(changes, time_field)
+    hour = truncate(time, HOUR).alias(HOUR_START)
+
+    def refresh(changed: DataFrame, batch: MicroBatch) -> None:
+        with persisted(changed.distinct()) as hours:
+            rows = topics.table(table).read(among=Hours.around(hours, HOUR_START).hold(time))
+            declare_stream(table, among(rows.select("*", hour), hours), time_field)
+            with persisted(topics.spark.sql(statement)) as fresh:
+                emptied = lookup(hours, fresh, [HOUR_START], "left_anti")
+                deletions = emptied.withColumn(DELETED, F.lit(True))
+                summary.upsert(fresh.unionByName(deletions, allowMissingColumns=True), batch)
+
+    run_stream(changes.select(hour), checkpoint_of(summary), refresh, every)
+    return summary.read()

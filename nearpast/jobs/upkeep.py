@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearpast.functions.arrival import INGEST_TIME
-from nearpast.functions.times import Duration, instant, parse_duration, shifted
+from nearpast.functions.times import Duration, instant, micros, parse_duration, shifted
 from nearpast.operators.changelog import expiry_tombstones
 from nearpast.operators.ordering import rekey
 from nearpast.plans.lineage import materialize
@@ -18,6 +18,7 @@ def purge_topic(topic: Table, retention: Duration) -> DataFrame:
     """Delete the records ingested more than `retention` before the topic's newest.
 
     Returns, per partition, the records deleted and kept, the first offset left and the cutoff.
+    Streams on the topic go on undisturbed. `Table.leftovers` lists the files that can now go.
     """
     newest = topic.read().agg(F.unix_micros(F.max(INGEST_TIME))).first()[0]
     cutoff = shifted(instant(newest), -parse_duration(retention))
@@ -32,8 +33,8 @@ def purge_topic(topic: Table, retention: Duration) -> DataFrame:
         )
     )
     report = materialize(per_partition.withColumn("cutoff", cutoff), "purge")
-    topic.delete(is_expired)
-    topic.vacuum()
+    if newest is not None:
+        topic.expire(newest - micros(retention))
     return report
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,44 +15,43 @@ from nearpast.operators.keyed_join import OUT_KEY, RANK
 from nearpast.plans.lineage import persisted
 from nearpast.sources.avro_schemas import spark_type
 from nearpast.sources.registry import Registry, renamed_fields
-from nearpast.sources.tables import MicroBatch
-from nearpast.sources.topics import Topics, folder_name
+from nearpast.sources.tables import MicroBatch, Table
+from nearpast.sources.topics import Source, Topics
 from nearpast.sources.wire import BYTES, decode_records, encode_records, is_undecodable, schema_id
-from nearpast.streaming.backlog import Sides
+from nearpast.streaming.increments import Sides
 from nearpast.streaming.joins import KeyedOutputJoin
 from nearpast.streaming.runner import run_stream
 
-UNDECODABLE = "undecodable.rejected"
+QUARANTINED = "quarantined"
 
-# Each topic is written by a Spark job of its own.
-MAX_TOPICS = 1000
 
+def schemas_in_use(
+    records: DataFrame, registry: Registry, time_fields: Mapping[str, str]
+) -> dict[str, Registry]:
+    """For each topic in `time_fields`, the registry narrowed to the record schemas that it names.
 
-def schemas_in_use(records: DataFrame, registry: Registry) -> dict[str, Registry]:
-    """For each `topic`, the registry narrowed to the record schemas that it names, if any."""
-    number = schema_id("value_bytes")
-    registered = F.collect_set(F.when(number.isin(registry.record_ids), number))
-    found = records.groupBy("topic").agg(registered).take(MAX_TOPICS + 1)
-    if len(found) > MAX_TOPICS:
-        raise ValueError(f"pass the records of at most {MAX_TOPICS} topics to one run")
-    return {topic: registry.with_records(ids) if ids else registry for topic, ids in found}
+    A topic that names none gets the oldest schema that has its time field.
+    """
+    named = records.select("topic", schema_id("value_bytes").alias("number"))
+    named = named.where(F.col("topic").isin(*time_fields) & named.number.isin(registry.record_ids))
+    found = dict(named.groupBy("topic").agg(F.collect_set("number")).take(len(time_fields)))
+    return {
+        topic: registry.with_records(found.get(topic) or registry.ids_with_field(time)[:1])
+        for topic, time in time_fields.items()
+    }
 
 
 def decode_topics(
-    records: DataFrame, registry: Registry, fields: T.StructType, topics: Topics
-) -> DataFrame:
-    """Store the decoded records of each `topic` under its name, and return all that is stored.
+    records: DataFrame, registry: Registry, fields: T.StructType, topics: Topics, name: str
+) -> Table:
+    """Store the decoded records in one pass, as a table with a folder per `topic`.
 
-    Records whose key or value cannot be read go to `UNDECODABLE` with their bytes.
+    Records whose key or value cannot be read keep their bytes, and lie apart as `quarantined`.
     """
-    quarantine = topics.table(UNDECODABLE)
-    tables = {name: topics.table(folder_name(name)) for name in schemas_in_use(records, registry)}
-    with persisted(decode_records(records, registry, fields)) as decoded:
-        quarantine.replace(decoded.where(is_undecodable()))
-        for name, table in tables.items():
-            table.replace(decoded.where(~is_undecodable() & (F.col("topic") == name)).drop(*BYTES))
-    stored = (table.read().drop(*BYTES) for table in (quarantine, *tables.values()))
-    return reduce(lambda a, b: a.unionByName(b), stored)
+    decoded = decode_records(records, registry, fields).withColumn(QUARANTINED, is_undecodable())
+    output = topics.table(name, partition_by=[QUARANTINED, "topic"])
+    output.replace(decoded.withColumns({n: F.when(F.col(QUARANTINED), F.col(n)) for n in BYTES}))
+    return output
 
 
 def encode_topic(
@@ -91,6 +89,7 @@ class WireJoin:
     ) -> None:
         self._job = job
         self._output = job.output_table(topics)
+        self._refused = job.refused_table(topics)
         self._rejected = topics.table(f"{job.output}.rejected")
         self._schemas = topics.table(f"{job.output}.schemas")
         self._registry = registry
@@ -108,18 +107,21 @@ class WireJoin:
             self._rejected.replace(_undecodable(left, right, records.columns))
             self._output.replace(encode(self._job.recalculate(left, right)))
 
-    def follow(self, records: DataFrame, every: Duration | None = None) -> None:
+    def follow(self, records: Source, every: Duration | None = None) -> None:
         """Upsert into the output what the records since the last run change."""
-        job = self._job
-        join = KeyedOutputJoin(self._output, job, job.limits, self._names, self._encoder())
+        job, encode = self._job, self._encoder()
+        join = KeyedOutputJoin(self._output, job, job.limits, self._names, encode, self._refused)
+
+        def stored() -> DataFrame:
+            return join.admit(*job.prepare(*self._decoded(records.stored())))
 
         def process(rows: DataFrame, batch: MicroBatch) -> None:
             left, right = self._decoded(rows)
             with persisted(left), persisted(right):
                 self._rejected.append(_undecodable(left, right, rows.columns), batch)
-                join.process(join.admit(*self._job.prepare(left, right)), batch)
+                join.process(join.admit(*job.prepare(left, right)), batch, stored)
 
-        run_stream(records, join.checkpoint, process, every)
+        run_stream(records.stream, join.checkpoint, process, every)
 
     def read(self) -> DataFrame:
         """The output as a consumer gets it: decoded from its bytes with its stored schemas."""

@@ -6,16 +6,26 @@ left side and `y_<value>` for the right.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearpast.functions.arrival import INGEST_TIME
 from nearpast.functions.latest import latest
+from nearpast.functions.times import shifted, truncate
 from nearpast.operators.interval_join import interval_join
 from nearpast.operators.latest_join import RIGHT, join_to_latest
 from nearpast.operators.match import Match
 from nearpast.operators.past_window import aggregate_past_window
-from nearpast.operators.running import MAX, SUM
+from nearpast.operators.running import EMITTED_AT, MAX, SUM, emission_slices, running
 from nearpast.operators.timeline import SLICE
+from nearpast.plans.skew import crowded_cells
+
+_BLOCKS_PER_WINDOW = 32
+_INSTANT = timedelta(microseconds=1)
 
 
 def greatest_values(left: DataFrame, right: DataFrame, match: Match, *values: str) -> DataFrame:
@@ -33,6 +43,53 @@ def greatest_values(left: DataFrame, right: DataFrame, match: Match, *values: st
     return groups.drop(SLICE)
 
 
+def greatest_value_changes(
+    left: DataFrame, right: DataFrame, match: Match, value: str, published: DataFrame | None = None
+) -> DataFrame:
+    """The history of `greatest_values`: a row when a group begins, and whenever a value rises.
+
+    Adds the ingest time of that as `emitted_at`, and its `revision` from 1. To go on from earlier
+    changes, pass them as `published`.
+
+    Pairs are not listed. Right records are reduced to the rises of each instant and of each block
+    of time. A group meets the blocks inside its window, and single instants only at the two ends.
+    """
+    group, x, y = [match.time, *match.keys], f"x_{value}", f"y_{value}"
+    slices = emission_slices(any(crowded_cells([left, right], group)))
+
+    def rises(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+        """Per group, the first instant and each later one at which a running maximum rises."""
+        instants = rows.groupBy(*group, EMITTED_AT).agg(*(F.max(v).alias(v) for v in values))
+        so_far = {f"_{name}": F.col(name) for name in values} | {"_has_begun": F.lit(True)}
+        folds = dict.fromkeys(so_far, MAX)
+        compared = running(instants.withColumns(so_far), group, [EMITTED_AT], folds, slices)
+        raised = compared.withColumns({name: F.greatest(name, f"_{name}") for name in values})
+        differs = (f"NOT ({name} <=> _{name})" for name in values)
+        return raised.where(" OR ".join(["_has_begun IS NULL", *differs])).drop(*so_far)
+
+    arrived = F.col(INGEST_TIME).alias(EMITTED_AT)
+    own = left.select(*group, arrived, F.col(value).alias(x))
+    begun = own.groupBy(*group).agg(F.min(EMITTED_AT).alias(EMITTED_AT))
+    instants = rises(match.matchable(right).select(*group, arrived, F.col(value).alias(y)), [y])
+    edge = match.window // _BLOCKS_PER_WINDOW
+    block_end = shifted(truncate(match.time, edge + _INSTANT), edge)
+    blocks = rises(instants.withColumn(match.time, block_end), [y])
+    at_both_ends = F.explode(F.array(match.time, shifted(match.time, match.window - edge)))
+    ends = instants.withColumn(match.time, at_both_ends)
+
+    events = own.withColumn("revision", F.lit(0))
+    for offers, within in ((blocks, match.window - edge), (ends, edge)):
+        met = interval_join(begun, offers, replace(match, within=within))
+        known_at = F.greatest(EMITTED_AT, f"{RIGHT}.{EMITTED_AT}").alias(EMITTED_AT)
+        events = events.unionByName(met.select(*group, known_at, f"{RIGHT}.{y}"), True)
+    if published is not None:
+        events = events.unionByName(published.select(*group, x, y, "revision"), True)
+    changes = rises(events, [x, y, "revision"]).where(F.isnotnull(EMITTED_AT))
+    counted = running(changes.withColumn("_n", F.lit(1)), group, [EMITTED_AT], {"_n": SUM}, slices)
+    revision = F.expr("CAST(revision + coalesce(_n, 0) + 1 AS int) AS revision")
+    return counted.select(*group, x, y, EMITTED_AT, revision)
+
+
 def latest_values(left: DataFrame, right: DataFrame, match: Match, *values: str) -> DataFrame:
     """The values of a group's last arrived left record and of its match, null without one."""
     joined = join_to_latest(left, right, match, how="left", fields=values, cluster_by=match.keys)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearpast.functions.fields import quoted, refuse_repeats
@@ -12,6 +12,10 @@ from nearpast.functions.times import SECOND, Duration, epoch_micros, floor_to, i
 from nearpast.operators.latest_join import RIGHT
 from nearpast.operators.match import Match, check_join_type
 from nearpast.operators.timeline import SLICE, TIME, slices_between
+from nearpast.plans.skew import LANES, crowded_cells, lanes_visited, with_lane_count
+
+_CELL = "_cell_of_row"
+_SALT = "_salt"
 
 
 def interval_join(
@@ -30,7 +34,9 @@ def interval_join(
     a left record without a partner stays once, with a null. Both sides may be streams.
 
     The join key includes a slice of time as long as the window. A busy key is thus spread
-    over many tasks, and a record is compared only with those close to it in time.
+    over many tasks, and a record is compared only with those close to it in time. Where
+    one slice of a table is still crowded, as under a stuck clock, its records are dealt into
+    lanes, and each lane gets the other side's. A left join deals only its left records.
     """
     check_join_type(how)
     refuse_repeats("column", [*left.columns, alias])
@@ -43,6 +49,7 @@ def interval_join(
     other = {name: f"_right_{position}" for position, name in enumerate(needed)}
     marks = match.matchable(right).select(
         right_time.alias(TIME),
+        _salt(right, match).alias(_SALT),
         slices_between(right_time - ahead, right_time + back, length).alias(SLICE),
         *(F.col(quoted(name)).alias(renamed) for name, renamed in other.items()),
     )
@@ -58,8 +65,30 @@ def interval_join(
         earliest = F.col(match.time) - F.expr(f"INTERVAL {interval_text(match.window)}")
         latest = F.col(match.time) + F.expr(f"INTERVAL {interval_text(after)}")
         condition &= F.col(other[match.time]).between(earliest, latest)
+        probes = left
+    else:
+        keys = (F.col(other[key]).try_cast(left.schema[key].dataType) for key in match.keys)
+        cell = F.xxhash64(floor_to(left_time, length), *match.keys)
+        probes = left.withColumns({_CELL: cell, _SALT: _salt(left, match)})
+        marks = marks.withColumn(_CELL, F.xxhash64(SLICE, *keys))
+        for side, rows in enumerate((probes, marks) if how == "inner" else (probes,)):
+            if crowded := crowded_cells([rows], [_CELL])[0]:
+                probes = _in_lanes(probes, f"_left_lane_{side}", crowded, is_dealt=side == 0)
+                marks = _in_lanes(marks, f"_right_lane_{side}", crowded, is_dealt=side == 1)
+                condition &= F.expr(f"_left_lane_{side} = _right_lane_{side}")
 
     partner = F.struct(*(F.col(other[name]).alias(name) for name in fields))
     if how == "left":
         partner = F.when(F.col(TIME).isNotNull(), partner)
-    return left.join(marks, condition, how).select(*map(quoted, left.columns), partner.alias(alias))
+    pairs = probes.join(marks, condition, how)
+    return pairs.select(*map(quoted, left.columns), partner.alias(alias))
+
+
+def _salt(rows: DataFrame, match: Match) -> Column:
+    return F.xxhash64(match.time, *(name for name in match.ties if name in rows.columns))
+
+
+def _in_lanes(rows: DataFrame, name: str, crowded: Mapping[int, int], is_dealt: bool) -> DataFrame:
+    counted = with_lane_count(rows, [_CELL], crowded)
+    listed = counted.withColumn(LANES, lanes_visited(F.lit(is_dealt), [_SALT]))
+    return listed.withColumn(name, F.explode(LANES)).drop(LANES)

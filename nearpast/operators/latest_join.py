@@ -102,7 +102,7 @@ def attach_latest(
     carried = timeline.rows.withColumns(
         {name: F.last(name, ignorenulls=True).over(so_far) for name in lookups}
     )
-    kept = [*map(quoted, left.columns), *([SLICE] if cluster_by else [])]
+    kept = [*map(quoted, left.columns), *([] if cluster_by is None else [SLICE])]
     answers = (_answer(name, lookup, match).alias(name) for name, lookup in lookups.items())
     return carried.where(IS_LEFT).select(*kept, *answers)
 

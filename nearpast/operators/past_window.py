@@ -56,7 +56,7 @@ def aggregate_past_window(
             for name, fold in folds.items()
         }
     )
-    kept = [*map(quoted, left.columns), *([SLICE] if cluster_by else [])]
+    kept = [*map(quoted, left.columns), *([] if cluster_by is None else [SLICE])]
     return folded.where(IS_LEFT).select(*kept, *aggregates)
 
 

@@ -17,26 +17,33 @@ from nearpast.functions.times import epoch_micros, floor_to, micros
 from nearpast.operators.latest_join import RIGHT, join_to_latest
 from nearpast.operators.match import Match
 from nearpast.operators.timeline import SLICE, slice_length, slices_between
-from nearpast.plans.lookups import prefilter
+from nearpast.plans.lookups import among
 
 PREVIOUS = "previous"
 
 
 def near(rows: DataFrame, changed: DataFrame, match: Match) -> DataFrame:
-    """Narrow `rows`, without shuffling them, to those that `changed` records may concern.
+    """The rows that `changed` records may concern, at any size of either table.
 
-    Every row stays that has a changed record's keys and lies within the window of it, either
-    way. Others may stay too: all of them, if the changes are too widespread to broadcast.
+    They have such a record's keys, and lie in a slice that its window reaches into, either way.
     """
-    own = [F.col(key) for key in match.keys]
-    other = [F.col(key).try_cast(rows.schema[key].dataType) for key in match.keys]
-    if match.within is not None:
+    keys = [F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in match.keys]
+    if match.within is None:
+        own_slice = slices = F.lit(0)
+    else:
         window, length = micros(match.window), slice_length(match.window)
         time = epoch_micros(changed, match.time)
-        changed = changed.withColumn(SLICE, slices_between(time - window, time + window, length))
-        own.append(floor_to(epoch_micros(rows, match.time), length))
-        other.append(F.col(SLICE))
-    return prefilter(rows, own, changed, other)
+        own_slice = floor_to(epoch_micros(rows, match.time), length)
+        slices = slices_between(time - window, time + window, length)
+    cells = changed.select(*keys, slices.alias(SLICE))
+    return among(rows.withColumn(SLICE, own_slice), cells).drop(SLICE)
+
+
+def reach(match: Match) -> timedelta | None:
+    """How far from a changed record the partners of the rows `near` it can lie."""
+    if match.within is None:
+        return None
+    return 2 * match.window + timedelta(microseconds=slice_length(match.window))
 
 
 def improved_matches(stored: DataFrame, added: DataFrame, match: Match) -> DataFrame:
@@ -59,11 +66,7 @@ def changed_matches(
 
     `changed` holds the keys and times at which right records were added or withdrawn.
     """
-    # The stored rows that stay lie up to a slice beyond the window, and look back a window more.
-    reach = match.within
-    if reach is not None:
-        reach = 2 * match.window + timedelta(microseconds=slice_length(match.window))
-    candidates = near(right, changed, replace(match, within=reach))
+    candidates = near(right, changed, replace(match, within=reach(match)))
     current = _matched_again(near(stored, changed, match), candidates, match, "left")
     return current.where(~F.col(RIGHT).eqNullSafe(F.col(PREVIOUS)))
 

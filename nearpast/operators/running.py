@@ -19,6 +19,7 @@ from nearpast.plans.skew import CELL_HASH, by_cell, crowded_cells, is_among
 
 SLICE_LENGTH = 10 * MINUTE
 OFFSETS_PER_SLICE = 1 << 14
+EMITTED_AT = "emitted_at"
 
 
 @dataclass(frozen=True)
@@ -83,6 +84,11 @@ def running_by_offset(rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
     return running(rows, ["partition_id"], ["log_offset"], folds, [_offset_slice()])
 
 
+def emission_slices(is_crowded: bool) -> list[Column]:
+    """The `slices` for running through updates by `emitted_at`, which may be null."""
+    return [F.struct(truncate(EMITTED_AT, SECOND).alias("start"))] if is_crowded else []
+
+
 def with_next_time(rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
     """Add the key's next greater `time` as `name`, to rows that are unique by key and time."""
     backwards = rows.withColumns({"_back": -F.unix_micros(time), name: F.col(time)})

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from nearpast.functions.times import MINUTE, epoch_micros, floor_to, micros
 from nearpast.operators.match import Match
 from nearpast.operators.running import Fold, seeds, totals
-from nearpast.plans.skew import LANES, by_cell, crowded_cells, is_among, with_lane_count
+from nearpast.plans.skew import (
+    LANES,
+    by_cell,
+    crowded_cells,
+    is_among,
+    lanes_visited,
+    with_lane_count,
+)
 
 TIME = "_time"
 TIE = "_tie"
@@ -132,8 +139,5 @@ def _split_into_lanes(
         is_copied = F.col(LANES).isNotNull() & ~F.col(IS_LEFT)
         per_instant = totals(rows.where(is_copied), [*cell, TIME, IS_LEFT, LANES], [TIE], folds)
         rows = rows.where(~is_copied).unionByName(per_instant, allowMissingColumns=True)
-    lanes = F.coalesce(LANES, F.lit(1))
-    # The input partition separates even exact copies, and is the same when a task is retried.
-    own_lane = F.pmod(F.xxhash64(*salt, F.spark_partition_id()), lanes)
-    visited = F.when(F.col(IS_LEFT), F.array(own_lane)).otherwise(F.sequence(F.lit(0), lanes - 1))
+    visited = lanes_visited(F.col(IS_LEFT), salt)
     return rows.withColumn(LANES, visited).withColumn(_LANE, F.explode(LANES)).drop(LANES)

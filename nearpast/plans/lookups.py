@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from nearpast.plans.skew import is_small
 
-# The most 8-byte hashes that `prefilter` broadcasts.
-MAX_BROADCAST_HASHES = 4_000_000
+# The most bytes of keys that `among` broadcasts.
+MAX_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_KEY = 16
 
 
 def lookup(
@@ -33,20 +34,14 @@ def lookup(
     return rows.join(per_key.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def prefilter(
-    rows: DataFrame,
-    key: Sequence[Column | str],
-    wanted: DataFrame,
-    wanted_key: Sequence[Column | str],
-) -> DataFrame:
-    """Drop rows whose key isn't wanted, as far as that can be done without shuffling them.
+def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Exactly the rows that equal some row of `wanted` in all its columns; null equals null.
 
-    Every row with a wanted key stays. Others may too: all of them, if they are few anyway
-    or if the keys are too many to broadcast.
+    Size decides only the plan: keys that are measured to be few spare large `rows` a shuffle.
     """
-    if is_small(rows):
-        return rows
-    hashes = wanted.select(F.xxhash64(*wanted_key).alias("_wanted")).distinct()
-    if hashes.count() > MAX_BROADCAST_HASHES:
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+    keys = wanted.distinct()
+    if not is_small(rows):
+        key_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_KEY
+        if (keys.agg(F.sum(key_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+            keys = F.broadcast(keys)
+    return lookup(rows, keys, wanted.columns, "left_semi")

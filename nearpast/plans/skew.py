@@ -33,11 +33,12 @@ _LANES_PER_FULL_CELL = 4
 
 def is_small(*parts: DataFrame) -> bool:
     """Whether the sources behind `parts` are too small for a second pass over them to pay off."""
-    sizes = set()
+    sizes = {}
     for part in parts:
         sources = part._jdf.queryExecution().analyzed().collectLeaves()
-        sizes |= {int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size())}
-    return sum(sizes) < _setting(parts[0].sparkSession, MIN_INPUT_BYTES)
+        for source in map(sources.apply, range(sources.size())):
+            sizes[source.semanticHash()] = int(source.stats().sizeInBytes())
+    return sum(sizes.values()) < _setting(parts[0].sparkSession, MIN_INPUT_BYTES)
 
 
 def crowded_cells(
@@ -89,6 +90,14 @@ def with_lane_count(rows: DataFrame, cell: Sequence[str], crowded: Mapping[int,
     return rows.join(lanes, F.expr(f"{_cell_hash(cell)} = _cell"), "left").drop("_cell")
 
 
+def lanes_visited(is_dealt: Column, salt: Sequence[Column | str]) -> Column:
+    """After `with_lane_count`, the lanes to which a row goes: one if it is dealt, or else all."""
+    lanes = F.coalesce(LANES, F.lit(1))
+    # The input partition separates even exact copies, and is the same when a task is retried.
+    own_lane = F.pmod(F.xxhash64(*salt, F.spark_partition_id()), lanes)
+    return F.when(is_dealt, F.array(own_lane)).otherwise(F.sequence(F.lit(0), lanes - 1))
+
+
 def by_cell(rows: DataFrame, cell: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Add `CELL_HASH`, and put it in front of the cell's columns.
 

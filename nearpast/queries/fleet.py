@@ -21,6 +21,8 @@ ENTRIES = "y_manual_entries"
 ARCHIVE = "x_archive_records"
 WIRE = "wire_records"
 REGISTRY = "wire_schemas"
+REPORTS = "wire_reports"
+REPORT_REGISTRY = "wire_report_schemas"
 
 SERIES = ("rowkey", "key2")
 READING_FIELDS = ("rowkey", "event_time", "key1", "key2", "val")

@@ -24,7 +24,7 @@ from nearpast.queries.fleet import (
     retained_sql,
 )
 from nearpast.sources.topics import Topics
-from nearpast.streaming.aggregates import stream_sessions
+from nearpast.streaming.aggregates import stream_sessions, stream_windows
 from nearpast.streaming.runner import upsert_stream
 
 _NEWEST_VAL_SQL = f"first(val ORDER BY {newest_sql('r')}) AS latest_val"
@@ -135,9 +135,8 @@ STREAM_UNWINDOWED_LATEST_SQL = f"""
 
 def stream_tumbling_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downsample the stream x to a count, maximum and newest value per five seconds and `key2`."""
-    records = RETENTION.watermarked(fleet(spark, data_dir).stream(X))
     table = Topics.fresh(spark, "windows").keyed_table("x", ["window_start", "key2"])
-    upsert_stream(summarize_windows(records, ["key2"], "val", "PT5S"), table)
+    stream_windows(fleet(spark, data_dir).source(X), table, ["key2"], "val", "PT5S", RETENTION)
     return table.read()
 
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearpast.functions.arrival import ARRIVAL, EVENT_TIME, POSITION
 from nearpast.functions.keys import table_key
 from nearpast.functions.times import Duration, parse_duration, shifted, truncate
-from nearpast.operators.grouped_join import greatest_values, latest_values
+from nearpast.operators.grouped_join import greatest_value_changes, greatest_values, latest_values
 from nearpast.operators.interval_join import interval_join
 from nearpast.operators.latest_join import join_to_latest
 from nearpast.operators.match import Match
@@ -32,27 +32,41 @@ from nearpast.queries.fleet import (
     shown_pair,
     window_sql,
 )
-from nearpast.sources.topics import RECORD_TIME, Topics, declare_stream
-from nearpast.streaming.joins import CorrectedJoin, FinalizedJoin, GroupedJoin, PairedJoin
+from nearpast.sources.topics import RECORD_TIME, Source, Topics, declare_stream
+from nearpast.streaming.joins import (
+    CorrectedJoin,
+    FinalizedJoin,
+    GroupedJoin,
+    LoggedJoin,
+    PairedJoin,
+)
+from nearpast.streaming.runner import append_stream
 
 _LAST_SECOND = Match(on="key2", within="PT1S")
 _GROUP = (EVENT_TIME, "key2")
 
 
-def _streams(spark: SparkSession, data_dir: str, *columns: str) -> list[DataFrame]:
-    """Declare the streams `x` and `y`, and select their time, `key2`, `val` and `columns`."""
+def _streams(spark: SparkSession, data_dir: str, *columns: str) -> list[Source]:
+    """Declare the streams `x` and `y`; select their time, `key2`, `val`, arrival and `columns`."""
     topics = fleet(spark, data_dir)
     return [
-        declare_stream(name, topics.stream(topic), EVENT_TIME).select(*_GROUP, "val", *columns)
+        topics.source(topic)
+        .declared(name, EVENT_TIME)
+        .transform(lambda records: records.select(*_GROUP, "val", *ARRIVAL, *columns))
         for name, topic in (("x", X), ("y", Y))
     ]
 
 
+def _labels() -> dict[str, Column]:
+    rowtime = F.unix_millis(EVENT_TIME)
+    return {"table_key": table_key(rowtime, "key2"), RECORD_TIME: rowtime}
+
+
 def stream_incremental_latest_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each x the latest y of its series at once, however old, and correct it if need be."""
     table = Topics.fresh(spark, "incremental").keyed_table("xy", POSITION)
     join = CorrectedJoin(table, replace(SAME_SERIES, within=None), RETENTION)
-    join.follow(*_streams(spark, data_dir, "rowkey", *ARRIVAL))
+    join.follow(*_streams(spark, data_dir, "rowkey"))
     return table.read().select(*shown_pair(*SERIES))
 
 
@@ -68,8 +82,9 @@ def stream_latest_join_finalized(spark: SparkSession, data_dir: str) -> DataFram
     topic = Topics.fresh(spark, "finalized").table("xy")
     matched = partial(join_to_latest, how="left", fields=SHOWN)
     join = FinalizedJoin(topic, SAME_SERIES, RETENTION, matched)
-    join.follow(*_streams(spark, data_dir, "rowkey", *ARRIVAL))
-    join.drain()
+    sources = _streams(spark, data_dir, "rowkey")
+    join.follow(*sources)
+    join.drain(*sources)
     return topic.read().select(*shown_pair(*SERIES))
 
 
@@ -85,7 +100,7 @@ def stream_interval_join_before_after(
     """Append every pair with equal `key2` whose y lies from `before` to `after` around its x."""
     topic = Topics.fresh(spark, "pairs").table("xy")
     join = PairedJoin(topic, Match(on="key2", within=before), RETENTION, after=after)
-    join.follow(*_streams(spark, data_dir, *ARRIVAL))
+    join.follow(*_streams(spark, data_dir))
     return topic.read().select(*shown_pair(), "key2")
 
 
@@ -100,8 +115,9 @@ def stream_interval_join_left(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = Topics.fresh(spark, "pairs").table("xy")
     paired = partial(interval_join, how="left", fields=SHOWN)
     join = FinalizedJoin(topic, _LAST_SECOND, RETENTION, paired)
-    join.follow(*_streams(spark, data_dir, *ARRIVAL))
-    join.drain()
+    sources = _streams(spark, data_dir)
+    join.follow(*sources)
+    join.drain(*sources)
     return topic.read().select(*shown_pair(), "key2")
 
 
@@ -118,9 +134,8 @@ def sql_table_left_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def greatest(left: DataFrame, right: DataFrame, match: Match) -> DataFrame:
-        rowtime = F.unix_millis(EVENT_TIME)
-        labels = table_key(rowtime, "key2").alias("table_key"), rowtime.alias("rowtime")
-        return greatest_values(left, right, match, "val").select(*_GROUP, *labels, "x_val", "y_val")
+        groups = greatest_values(left, right, match, "val").withColumns(_labels())
+        return groups.select(*_GROUP, *_labels(), "x_val", "y_val")
 
     table = Topics.fresh(spark, "greatest").keyed_table("xy", _GROUP)
     GroupedJoin(table, _LAST_SECOND, None, greatest).follow(*_streams(spark, data_dir))
@@ -136,6 +151,41 @@ SQL_TABLE_LEFT_MAX_SQL = f"""
 """
 
 
+def sql_table_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the table of `sql_table_left_max` with a lasting changelog, and stream that back."""
+
+    def changes(left: DataFrame, right: DataFrame, match: Match, published: DataFrame | None):
+        found = greatest_value_changes(left, right, match, "val", published)
+        return found.withColumns(_labels()).select(RECORD_TIME, "table_key", *found.columns)
+
+    target = Topics.fresh(spark, "changelog")
+    changelog, received = target.table("xy.changelog"), target.table("received")
+    join = LoggedJoin(target.keyed_table("xy", _GROUP), changelog, _LAST_SECOND, changes)
+    join.follow(*_streams(spark, data_dir))
+    append_stream(changelog.stream(), received)
+    return received.read()
+
+
+SQL_TABLE_CHANGELOG_SQL = f"""
+    WITH begun AS (
+        SELECT event_time, key2, min(ingest_time) AS ingest_time FROM {X} GROUP BY ALL
+    ), arrivals AS (
+        SELECT event_time, key2, ingest_time AS emitted_at, val AS x_val, NULL AS y_val FROM {X}
+        UNION ALL
+        SELECT x.event_time, x.key2, greatest(x.ingest_time, y.ingest_time), NULL, y.val
+        FROM begun x JOIN {Y} y ON x.key2 = y.key2 AND {window_sql(1)}
+    ), states AS (
+        SELECT event_time, key2, max(x_val) OVER so_far AS x_val, max(y_val) OVER so_far AS y_val,
+            emitted_at AS instant
+        FROM arrivals WHERE event_time IS NOT NULL
+        WINDOW so_far AS (PARTITION BY event_time, key2 ORDER BY emitted_at)
+    )
+    SELECT epoch_ms(event_time) AS rowtime, rowtime || '|+|' || coalesce(key2, 'null') AS table_key,
+        *, (row_number() OVER (PARTITION BY event_time, key2 ORDER BY emitted_at))::INT AS revision
+    FROM (SELECT * EXCLUDE (instant), min(instant) AS emitted_at FROM states GROUP BY ALL)
+"""
+
+
 def sql_table_x_to_latest_y(
     spark: SparkSession, data_dir: str, window: Duration = "PT3S"
 ) -> DataFrame:
@@ -148,7 +198,7 @@ def sql_table_x_to_latest_y(
         return latest_values(left, right, match, "val").select(*_GROUP, *bounds, "x_val", "y_val")
 
     table = Topics.fresh(spark, "latest").keyed_table("x_to_latest_y", _GROUP)
-    GroupedJoin(table, _LAST_SECOND, RETENTION, latest).follow(*_streams(spark, data_dir, *ARRIVAL))
+    GroupedJoin(table, _LAST_SECOND, RETENTION, latest).follow(*_streams(spark, data_dir))
     return declare_stream("x_to_latest_y", table.read(), EVENT_TIME).drop(RECORD_TIME)
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from nearpast.functions.arrival import POSITION
+from nearpast.functions.arrival import EVENT_TIME, POSITION
 from nearpast.jobs.join import JoinJob
 from nearpast.jobs.wire import WireJoin, decode_topics, encode_topic, schemas_in_use
-from nearpast.queries.fleet import REGISTRY, WIRE, X, fleet
+from nearpast.queries.fleet import REGISTRY, REPORT_REGISTRY, REPORTS, WIRE, X, fleet
 from nearpast.sources.avro_schemas import parse_schema
 from nearpast.sources.registry import Registry
 from nearpast.sources.text import READING
@@ -25,13 +25,16 @@ VALUE_SCHEMA = """{"type": "record", "name": "reading", "fields": [
     {"name": "val", "type": "int"}
 ]}"""
 
+_TIME_FIELDS = {"x": EVENT_TIME, "y": EVENT_TIME}
+
 
 def decode_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every binary record with the schema that it names, or say why that fails."""
     topics = fleet(spark, data_dir)
     registry = Registry.read(topics.read(REGISTRY))
     fields = T.StructType([*READING, T.StructField("note", T.StringType())])
-    decoded = decode_topics(topics.read(WIRE), registry, fields, Topics.fresh(spark, "decoded"))
+    target = Topics.fresh(spark, "decoded")
+    decoded = decode_topics(topics.read(WIRE), registry, fields, target, "records").read()
     return decoded.select("topic", *POSITION, "status", "schema_id", "rowkey", *fields.names)
 
 
@@ -46,8 +49,10 @@ def encode_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_join_from_wire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the continuous join from binary topics to a binary output, and decode that output."""
     topics = fleet(spark, data_dir)
-    join = WireJoin(JoinJob(), Registry.read(topics.read(REGISTRY)), Topics.fresh(spark, "wire"))
-    join.follow(topics.stream(WIRE))
+    registry = Registry.read(topics.read(REGISTRY))
+    in_use = schemas_in_use(topics.read(WIRE), registry, _TIME_FIELDS)
+    join = WireJoin(JoinJob(), registry, Topics.fresh(spark, "wire"), in_use)
+    join.follow(topics.source(WIRE))
     return join.read()
 
 
@@ -58,13 +63,32 @@ def latest_join_any_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     topics = fleet(spark, data_dir)
     records, registry = topics.read(WIRE), Registry.read(topics.read(REGISTRY))
-    in_use = schemas_in_use(records, registry)
+    in_use = schemas_in_use(records, registry, _TIME_FIELDS)
+    job = JoinJob(left_fields=_all_fields(in_use["x"], 1), right_fields=_all_fields(in_use["y"], 2))
+    join = WireJoin(job, registry, Topics.fresh(spark, "wire"), in_use)
+    join.backfill(records)
+    return join.read()
 
-    def all_fields(topic: str, suffix: str) -> str:
-        fields = in_use.get(topic, registry).record_schema()["fields"]
-        return ", ".join(f"{field['name']} as {field['name']}{suffix}" for field in fields)
 
-    job = JoinJob(left_fields=all_fields("x", "_1"), right_fields=all_fields("y", "_2"))
+def latest_join_wire_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join binary readings to probe reports, whose schemas have other names, lists and nesting."""
+    topics = fleet(spark, data_dir)
+    records = topics.read(WIRE).unionByName(topics.read(REPORTS))
+    registry = Registry.read(topics.read(REGISTRY).unionByName(topics.read(REPORT_REGISTRY)))
+    in_use = schemas_in_use(records, registry, {"x": EVENT_TIME, "r": "taken_at"})
+    job = JoinJob(
+        right_topic="r",
+        left_fields=_all_fields(in_use["x"], 1),
+        right_fields=_all_fields(in_use["r"], 2),
+        right_where="series",
+        right_time="taken_at",
+        latest_by="taken_at_2",
+    )
     join = WireJoin(job, registry, Topics.fresh(spark, "wire"), in_use)
     join.backfill(records)
     return join.read()
+
+
+def _all_fields(versions: Registry, side: int) -> str:
+    fields = versions.record_schema()["fields"]
+    return ", ".join(f"{field['name']} as {field['name']}_{side}" for field in fields)

@@ -36,9 +36,9 @@ class Folder:
         """The bytes stored under an entry."""
         return self._files.getContentSummary(self._entry(name)).getLength()
 
-    def create(self) -> None:
-        """Make the folder if it is missing."""
-        self._files.mkdirs(self._entry("."))
+    def create(self, name: str = ".") -> None:
+        """Make a folder if it is missing; by default, this one."""
+        self._files.mkdirs(self._entry(name))
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

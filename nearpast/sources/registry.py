@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,6 @@ from pyspark.sql import functions as F
 
 from nearpast.sources import avro_schemas as avro
 
-# A registry holds one row per schema version, and travels with every task.
-MAX_SCHEMAS = 10_000
-
 _WIDENING = [{"type": name} for name in ("int", "long", "float", "double")]
 
 
@@ -24,17 +22,26 @@ class Registry:
 
     @classmethod
     def read(cls, table: DataFrame) -> Registry:
-        """Load a table of `schema_id` and `schema_json`."""
-        rows = table.select("schema_id", "schema_json").take(MAX_SCHEMAS + 1)
-        if len(rows) > MAX_SCHEMAS:
-            raise ValueError(f"the registry has over {MAX_SCHEMAS} schemas; pass those in use")
-        return cls({row.schema_id: avro.parse_schema(row.schema_json) for row in rows})
+        """Load a table of `schema_id` and `schema_json`, which has one row per schema version.
+
+        A schema that has no Spark type, such as a recursive one, is left out. Records that name
+        it then count as of an unknown schema, and no others are affected.
+        """
+        schemas = {}
+        for schema_id, text in table.select("schema_id", "schema_json").toLocalIterator():
+            with suppress(ValueError):
+                schemas[schema_id] = avro.parse_schema(text)
+        return cls(schemas)
 
     @property
     def record_ids(self) -> list[int]:
         """The ids of the schemas that describe records, oldest first."""
         return sorted(n for n, schema in self.schemas.items() if schema["type"] == "record")
 
+    def ids_with_field(self, name: str) -> list[int]:
+        """The ids of the record schemas that have a field, oldest first."""
+        return [n for n in self.record_ids if name in avro.spark_type(self.schemas[n]).names]
+
     def with_records(self, schema_ids: Collection[int]) -> Registry:
         """The registry without the record schemas other than these."""
         unused = set(self.record_ids) - set(schema_ids)

@@ -4,7 +4,8 @@ Plain Parquet has no MERGE, and overwriting in place destroys the old data befor
 is safe. So each write goes into a partition folder of its own, `commit=<number>`, which
 appears by one rename once it is complete. A note in the newest folder lists the commits
 that make up the table. A failed write is never seen, a repeated micro-batch is recognized,
-and an upsert costs as much as its changes, not as much as the table.
+and an upsert costs as much as its changes, not as much as the table. Plain Parquet files in
+the table's own folder belong to it too, as commit 0.
 
 A table has one writer at a time. Like streaming checkpoints, it needs a file system that
 renames atomically.
@@ -15,20 +16,28 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nearpast.functions.arrival import INGEST_TIME
+from nearpast.functions.fields import quoted
+from nearpast.functions.times import instant
+from nearpast.plans.lineage import persisted
 from nearpast.plans.lookups import lookup
 from nearpast.session import PARQUET_SETTINGS, default_settings
 from nearpast.sources.files import Folder
 
 COMMIT = "commit"
 DELETED = "_deleted"
+SEQUENCE = "sequence"
 _NOTE = "_commit.json"
+_PLAIN_FILES = "[!_.]*.parquet"
+_FILE = "file_of_origin"
+_IS_MERGED = "_is_merged"
 
 
 class MicroBatch(NamedTuple):
@@ -45,6 +54,9 @@ class _Version:
     key: list[str] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
     commits: list[int] = field(default_factory=list)
+    merges: list[int] = field(default_factory=list)
+    # Pairs of a commit and the ingest time below which the rows of earlier commits have expired.
+    expiries: list[list[int]] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
@@ -54,28 +66,20 @@ class Table:
 
     Args:
         partition_by: columns by which each commit is split into folders.
-        max_commits: merge commits once there are this many. Leave it unset for tables
-            that are read as streams, which would take merged rows for new ones.
 
     Attributes:
         key: empty, unless the rows are written as a `KeyedTable`.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        *,
-        partition_by: Sequence[str] = (),
-        max_commits: int | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, *, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._max_commits = max_commits
-        self._written: set[int] = set()
+        self._removable: set[int] = set()
         self._version = _Version(partition_by=list(partition_by))
         if names := self._folder.names(f"{COMMIT}=*"):
             self._version = _Version(**json.loads(self._folder.read_text(f"{names[-1]}/{_NOTE}")))
+        elif self._folder.names(_PLAIN_FILES):
+            self._version.commits = [0]
         self.key = self._version.key
 
     @property
@@ -90,7 +94,7 @@ class Table:
 
     @property
     def exists(self) -> bool:
-        """Whether anything has been written, be it no rows."""
+        """Whether anything has been committed, be it no rows."""
         return self.version > 0
 
     @property
@@ -111,11 +115,9 @@ class Table:
         return self._scan([self.version]).drop(COMMIT)
 
     def stream(self, **options: object) -> DataFrame:
-        """The appended rows as a stream, from the first commit on."""
-        if self._version.partition_by or self.superseded():
-            raise ValueError(f"{self.path} has partitions or superseded commits; use read()")
-        reader = self.spark.readStream.schema(self._schema()).options(**options)
-        return reader.option("recursiveFileLookup", True).parquet(self.path)
+        """The current rows and all that are appended later, as a stream."""
+        rows = self._stream(self._schema(), options).where(self._is_unexpired())
+        return rows.where(~F.col(COMMIT).isin(self._superseded())).drop(COMMIT)
 
     def has(self, batch: MicroBatch | None) -> bool:
         """Whether a micro-batch has been written already."""
@@ -126,85 +128,112 @@ class Table:
     ) -> None:
         """Add rows, unless `batch` has been written already."""
         if not self.has(batch):
-            self._limit_commits()
-            self._commit(rows, self._version.commits, batch, notes)
+            self._commit(rows, self._version.commits, batch, notes={**self.notes, **(notes or {})})
 
-    def replace(
-        self, rows: DataFrame, batch: MicroBatch | None = None, notes: Mapping | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
         """Make `rows` the whole table; they may be computed from the table itself."""
         if not self.has(batch):
-            self._commit(rows, [], batch, notes)
+            self._commit(rows, [], batch)
 
-    def delete(self, condition: Column) -> None:
-        """Delete the rows that meet `condition`, rewriting only the commits that hold any."""
-        hit = self.log().where(condition).agg(F.collect_set(COMMIT)).first()[0]
-        if hit:
-            kept = self._scan(hit).where(~F.coalesce(condition, F.lit(False))).drop(COMMIT)
-            self._commit(kept, [number for number in self._version.commits if number not in hit])
-
-    def superseded(self) -> list[str]:
-        """The folders that are no longer part of the table, for their owner to clear away."""
-        current = {_folder_name(number) for number in self._version.commits}
-        names = self._folder.names(f"{COMMIT}=*")
-        return [self._folder.child(name) for name in names if name not in current]
+    def expire(self, before: int) -> None:
+        """Delete the rows that were ingested before a time, in microseconds since the epoch.
+
+        Files that this object wrote lose them at once, and keep their names, by which streams know
+        them. In other files they are passed over, until those are among the `leftovers`.
+        """
+        is_old = F.col(INGEST_TIME) < instant(before)
+        hit = self.log().where(is_old).agg(F.collect_set(COMMIT)).first()[0]
+        if not hit:
+            return
+        own = [] if self._version.partition_by else sorted(self._removable.intersection(hit))
+        kept = self._scan(own or hit, with_file=True).where(~is_old if own else "false")
+        expiries = [expiry for expiry in self._version.expiries if expiry[1] > before]
+        expiries.append([self.version + 1, before])
+        others = [number for number in self._version.commits if number not in own]
+        self._commit(kept.drop(COMMIT).repartition(_FILE), others, expiries=expiries)
+        self.vacuum()
+
+    def leftovers(self) -> list[str]:
+        """The files that hold no current row, for the table's owner to clear away."""
+        rows = self._scan(self._version.commits, with_file=True)
+        in_use = {name for (name,) in rows.select(_FILE).distinct().toLocalIterator()}
+        reader = self.spark.read.schema(self._schema()).option("recursiveFileLookup", True)
+        stored = reader.parquet(self.path).inputFiles()
+        return sorted(path for path in stored if path.rpartition("/")[2] not in in_use)
 
     def vacuum(self) -> None:
         """Remove the superseded commits that this object wrote; others are left alone."""
-        for number in self._written - set(self._version.commits):
+        for number in self._removable.intersection(self._superseded()):
             self._folder.remove(_folder_name(number))
-            self._written.remove(number)
+            self._removable.remove(number)
+
+    def _superseded(self) -> list[int]:
+        return sorted(set(range(self.version)) - set(self._version.commits))
 
     def _schema(self) -> T.StructType:
-        if not self.exists:
-            raise FileNotFoundError(f"{self.path} holds no commits of a table")
-        return T.StructType.fromJson(self._version.schema)
+        if self.exists:
+            return T.StructType.fromJson(self._version.schema)
+        if not self._version.commits:
+            raise FileNotFoundError(f"{self.path} is no folder of commits or of Parquet files")
+        return self.spark.read.parquet(self._folder.child(_PLAIN_FILES)).schema
 
-    def _scan(self, commits: Sequence[int]) -> DataFrame:
+    def _scan(self, commits: Sequence[int], with_file: bool = False) -> DataFrame:
         schema = self._schema().add(COMMIT, T.LongType())
-        folders = (self._folder.child(_folder_name(number)) for number in commits)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return rows.select(*schema.names) if self._version.partition_by else rows
-
-    def _merged(self, commits: Sequence[int]) -> DataFrame:
-        return self._scan(commits).drop(COMMIT)
-
-    def _limit_commits(self) -> None:
-        """Merge the newest commits, leaving alone each older one that outweighs them."""
-        commits = self._version.commits
-        if self._max_commits and len(commits) >= self._max_commits:
-            self.vacuum()
-            sizes = [self._folder.size(_folder_name(number)) for number in commits]
-            outweighed = (at for at in range(len(sizes) - 2) if sizes[at] <= sum(sizes[at + 1 :]))
-            start = next(outweighed, len(sizes) - 2)
-            self._commit(self._merged(commits[start:]), commits[:start])
+        columns = [*map(quoted, schema.names), *[f"_metadata.file_name AS {_FILE}"] * with_file]
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        folders = (self._folder.child(_folder_name(number)) for number in commits if number)
+        rows = reader.parquet(*folders).selectExpr(*columns)
+        if 0 in commits and self._folder.names(_PLAIN_FILES):
+            plain = reader.parquet(self._folder.child(_PLAIN_FILES)).selectExpr(*columns)
+            rows = rows.union(plain.withColumn(COMMIT, F.lit(0)))
+        return rows.where(self._is_unexpired())
+
+    def _stream(self, schema: T.StructType, options: Mapping) -> DataFrame:
+        if self._version.partition_by:
+            raise ValueError(f"{self.path} has partitions; use read()")
+        reader = self.spark.readStream.schema(schema).options(**options)
+        rows = reader.options(recursiveFileLookup=True, fileNameOnly=True).parquet(self.path)
+        number = F.regexp_extract("_metadata.file_path", rf"/{COMMIT}=(\d+)/[^/]+$", 1)
+        return rows.withColumn(COMMIT, F.coalesce(number.try_cast("long"), F.lit(0)))
+
+    def _is_unexpired(self) -> Column:
+        stays = F.lit(True)
+        for number, before in self._version.expiries:
+            stays &= (F.col(COMMIT) >= number) | (F.col(INGEST_TIME) >= instant(before))
+        return stays
+
+    def _holds_other_data(self) -> bool:
+        known = self._folder.names(f"{{{_PLAIN_FILES},{COMMIT}=*}}")
+        return self._folder.is_file() or self._folder.names("[!_.]*") != known
 
     def _commit(
-        self,
-        rows: DataFrame,
-        on_top_of: Sequence[int],
-        batch: MicroBatch | None = None,
-        notes: Mapping | None = None,
+        self, rows: DataFrame, on_top_of: Sequence[int], batch: MicroBatch | None = None, **changes
     ) -> None:
+        old = self._version
         if COMMIT in rows.columns:
             raise ValueError(f"the column name {COMMIT!r} is reserved")
-        old = self._version
-        schema = _widened(self._schema(), rows.schema) if on_top_of else rows.schema
-        new = _Version(
+        if not self.exists and self._holds_other_data():
+            raise ValueError(f"{self.path} holds data that a write would hide; write to a copy")
+        schema = rows.drop(_FILE).schema
+        new = replace(
+            old,
             number=old.number + 1,
-            schema=schema.jsonValue(),
+            schema=(_widened(self._schema(), schema) if on_top_of else schema).jsonValue(),
             key=self.key,
-            partition_by=old.partition_by,
             commits=[*on_top_of, old.number + 1],
             batches={**old.batches, **dict([batch] if batch else [])},
-            notes={**old.notes, **(notes or {})},
+            **changes,
         )
-        draft = f"_draft-{uuid.uuid4().hex}"
+        draft, by_file = f"_draft-{uuid.uuid4().hex}", [_FILE] * (_FILE in rows.columns)
         with default_settings(rows.sparkSession, PARQUET_SETTINGS):
-            rows.write.partitionBy(*new.partition_by).parquet(self._folder.child(draft))
+            rows.write.partitionBy(*new.partition_by, *by_file).parquet(self._folder.child(draft))
+        for folder in self._folder.names(f"{draft}/{_FILE}=*") if by_file else ():
+            (file,) = self._folder.names(f"{draft}/{folder}/{_PLAIN_FILES}")
+            self._folder.publish(f"{draft}/{folder}/{file}", f"{draft}/{folder.partition('=')[2]}")
+            self._folder.remove(f"{draft}/{folder}")
         self._folder.write_text(f"{draft}/{_NOTE}", json.dumps(asdict(new)))
         self._folder.publish(draft, _folder_name(new.number))
-        self._written.add(new.number)
+        self._removable.add(new.number)
         self._version = new
 
 
@@ -212,14 +241,16 @@ class KeyedTable(Table):
     """A table in which newly written rows replace all earlier rows with the same key.
 
     With one row per key that is an upsert; with many, a rewrite of that section. Null is
-    a key like any other. Commits are merged as they pile up, which keeps reads cheap.
+    a key like any other. Once there are `max_commits`, they are merged, which keeps reads
+    cheap. The commits as they were written stay, and are the table's changelog.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], *, max_commits: int | None = 24
+        self, spark: SparkSession, path: str, key: Sequence[str], *, max_commits: int = 24
     ) -> None:
-        super().__init__(spark, path, max_commits=max_commits)
+        super().__init__(spark, path)
         self.key = list(key)
+        self._max_commits = max_commits
 
     def read(self, among: Column | None = None) -> DataFrame:
         """The table's current rows, or those of them that meet `among`.
@@ -229,16 +260,61 @@ class KeyedTable(Table):
         """
         return self._merged(self._version.commits, among)
 
+    def stream(self, **options: object) -> DataFrame:
+        """Every change from the first on, once, with its `sequence` number and `_deleted` flag.
+
+        Changes may come in any order. Of those with one key, the greatest number is in force.
+        """
+        flags = T.StructType.fromDDL(f"{DELETED} boolean, {_IS_MERGED} boolean")
+        rows = self._stream(_widened(self._schema(), flags), options).where(F.isnull(_IS_MERGED))
+        marks = {SEQUENCE: F.col(COMMIT), DELETED: F.col(DELETED).eqNullSafe(True)}
+        return rows.withColumns(marks).drop(COMMIT, _IS_MERGED)
+
+    def append(
+        self, rows: DataFrame, batch: MicroBatch | None = None, notes: Mapping | None = None
+    ) -> None:
+        """Write rows over their keys, unless `batch` has been written already."""
+        if not self.has(batch):
+            super().append(rows, batch, notes)
+            self._limit_commits()
+
     def upsert(
         self, rows: DataFrame, batch: MicroBatch | None = None, deleted: Column | None = None
     ) -> None:
         """Write rows over their keys; a row that meets `deleted` deletes its key instead."""
         self.append(rows if deleted is None else rows.withColumn(DELETED, deleted), batch)
 
+    def replace(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
+        """Make `rows` the whole table, and record in the changelog which keys that deletes."""
+        if not self.exists:
+            super().replace(rows, batch)
+            return
+        old = self.read()
+        alike = [name for name, _ in set(old.dtypes) & set(rows.dtypes) if name[0] != "_"]
+        with persisted(rows):
+            gone = lookup(old, rows.select(*self.key), self.key, "left_anti")
+            gone = gone.select(*map(quoted, {*self.key, *alike}), F.lit(True).alias(DELETED))
+            super().replace(rows.unionByName(gone, allowMissingColumns=True), batch)
+
     def delete(self, condition: Column) -> None:
         """Delete the keys of the rows that meet `condition`."""
         self.upsert(self.read().where(condition), deleted=F.lit(True))
 
+    def expire(self, before: int) -> None:
+        """Delete the keys whose row was ingested before a time."""
+        self.delete(F.col(INGEST_TIME) < instant(before))
+
+    def leftovers(self) -> list[str]:
+        """The folders of superseded merges, for the table's owner to clear away."""
+        names = map(_folder_name, self._superseded())
+        return [self._folder.child(name) for name in names if self._folder.exists(name)]
+
+    def _superseded(self) -> list[int]:
+        return [number for number in self._version.merges if number not in self._version.commits]
+
+    def _scan(self, commits: Sequence[int], with_file: bool = False) -> DataFrame:
+        return super()._scan(commits, with_file).drop(_IS_MERGED)
+
     def _merged(self, commits: Sequence[int], among: Column | None = None) -> DataFrame:
         among = F.lit(True) if among is None else among
         rows = self._scan(commits).where(among)
@@ -252,6 +328,17 @@ class KeyedTable(Table):
             rows = rows.where(~F.coalesce(DELETED, F.lit(False))).drop(DELETED)
         return rows.drop(COMMIT)
 
+    def _limit_commits(self) -> None:
+        """Merge the newest commits, leaving alone each older one that outweighs them."""
+        commits = self._version.commits
+        if len(commits) > self._max_commits:
+            self.vacuum()
+            sizes = [self._folder.size(_folder_name(n) if n else ".") for n in commits]
+            outweighed = (at for at in range(len(sizes) - 2) if sizes[at] <= sum(sizes[at + 1 :]))
+            start = next(outweighed, len(sizes) - 2)
+            merged = self._merged(commits[start:]).withColumn(_IS_MERGED, F.lit(True))
+            self._commit(merged, commits[:start], merges=[*self._version.merges, self.version + 1])
+
 
 def _folder_name(number: int) -> str:
     return f"{COMMIT}={number:09d}"

@@ -7,9 +7,9 @@ of the record's value.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +25,34 @@ from nearpast.sources.tables import KeyedTable, Table
 RECORD_TIME = "rowtime"
 
 
+class Source(NamedTuple):
+    """A topic as the input of a continuous job.
+
+    Attributes:
+        stream: its records as they arrive.
+        stored: gives all records that it holds at the moment. Jobs turn to them when a record
+            concerns a time whose state has been released.
+    """
+
+    stream: DataFrame
+    stored: Callable[[], DataFrame]
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Source:
+        """The source with a projection or filter applied to both its forms."""
+        return Source(step(self.stream), lambda: step(self.stored()))
+
+    def declared(self, name: str, time_field: str) -> Source:
+        """The source after `declare_stream`."""
+        stream = declare_stream(name, self.stream, time_field)
+        return Source(stream, lambda: _timed(self.stored(), time_field))
+
+
 class Topics:
     """The topics and tables under one folder, by name. A full path may stand in for a name.
 
     Args:
         schemas: declared schemas by topic name; other topics use their stored schema.
-        stream_options: options of the file source, such as `maxBytesPerTrigger`. Limit
-            the size of micro-batches only for topics whose files land in arrival order.
+        stream_options: options of the file source, such as `maxBytesPerTrigger`.
     """
 
     def __init__(
@@ -89,11 +110,9 @@ class Topics:
             return reader.parquet(f"{table.path[:-1]}[{table.path[-1]}]")
         return reader.parquet(table.path)
 
-
-def folder_name(topic: str) -> str:
-    """A topic's name as a folder name; names that could mislead a file system are encoded."""
-    is_plain = re.fullmatch(r"[A-Za-z0-9][\w.-]*", topic, re.ASCII)
-    return topic if is_plain else f"hex-{topic.encode().hex()}"
+    def source(self, name: str) -> Source:
+        """A topic as the input of a continuous job."""
+        return Source(self.stream(name), lambda: self.read(name))
 
 
 def with_record_time(records: DataFrame, time_field: str = INGEST_TIME) -> DataFrame:
@@ -110,8 +129,7 @@ def declare_stream(name: str, records: DataFrame, time_field: str = INGEST_TIME)
 
     Records whose time field is null have no place in time and are left out.
     """
-    timed = with_record_time(records, time_field).where(F.col(quoted(time_field)).isNotNull())
-    timed.createOrReplaceTempView(name)
+    _timed(records, time_field).createOrReplaceTempView(name)
     return records.sparkSession.table(name)
 
 
@@ -136,3 +154,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
 def to_kafka(records: DataFrame) -> DataFrame:
     """Binary records under the column names that Spark's Kafka sink expects."""
     return records.select(F.col("key_bytes").alias("key"), F.col("value_bytes").alias("value"))
+
+
+def _timed(records: DataFrame, time_field: str) -> DataFrame:
+    return with_record_time(records, time_field).where(F.col(quoted(time_field)).isNotNull())

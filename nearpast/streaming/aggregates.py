@@ -17,11 +17,15 @@ from nearpast.operators.sessions import (
     session_pieces,
     session_windows,
 )
+from nearpast.operators.summaries import summarize_windows
 from nearpast.plans.lineage import persisted
+from nearpast.plans.lookups import among
 from nearpast.sources.tables import DELETED, KeyedTable, MicroBatch
-from nearpast.sources.topics import stack_topics
-from nearpast.streaming.backlog import IS_NEW, since
-from nearpast.streaming.runner import checkpoint_of, run_stream, upsert_stream
+from nearpast.sources.topics import Source, stack_topics
+from nearpast.streaming.increments import IS_NEW
+from nearpast.streaming.recent import since
+from nearpast.streaming.retention import Retention
+from nearpast.streaming.runner import checkpoint_of, run_stream, update_and_recover, upsert_stream
 
 
 def hourly_lag(
@@ -49,6 +53,31 @@ def apply_changelog(log: DataFrame, output: KeyedTable, every: Duration | None =
     upsert_stream(last_changes(log), output, every, deleted=F.isnull(PAYLOAD))
 
 
+def stream_windows(
+    records: Source,
+    output: KeyedTable,
+    keys: Sequence[str],
+    value: str,
+    size: Duration,
+    retention: Retention,
+    every: Duration | None = None,
+) -> None:
+    """Keep a table, keyed by `window_start` and `keys`, equal to the tumbling `summarize_windows`.
+
+    Spark releases a window once the retention has passed. If a record for it is read after that,
+    the window is recalculated from the stored topic.
+    """
+    start = truncate(EVENT_TIME, size).alias("window_start")
+
+    def recalculated(windows: DataFrame) -> DataFrame:
+        stored = retention.admit(records.stored()).select("*", start)
+        return summarize_windows(among(stored, windows).drop("window_start"), keys, value, size)
+
+    windows = summarize_windows(retention.watermarked(records.stream), keys, value, size)
+    touched = retention.admit(records.stream).select(start, *keys)
+    update_and_recover(windows, touched, recalculated, output, every)
+
+
 def stream_sessions(
     records: DataFrame,
     output: KeyedTable,

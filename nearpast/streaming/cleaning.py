@@ -11,10 +11,10 @@ from nearpast.functions.arrival import EVENT_TIME
 from nearpast.functions.times import Duration, parse_duration, shifted
 from nearpast.operators.ordering import STREAM_TIME, with_stream_time
 from nearpast.plans.lineage import persisted
-from nearpast.plans.lookups import lookup
+from nearpast.plans.lookups import among, lookup
 from nearpast.sources.tables import MicroBatch, Table
 from nearpast.streaming.retention import Retention
-from nearpast.streaming.runner import append_stream, checkpoint_of, run_stream
+from nearpast.streaming.runner import checkpoint_of, run_stream, update_and_recover
 
 
 def drop_repeats(
@@ -28,12 +28,21 @@ def drop_repeats(
 
     `dropDuplicates` would shuffle all copies of a record to one task. An aggregation merges
     them before the shuffle, and a record is new if only the current micro-batch has seen it.
+    Records that are read after their time has been forgotten are looked up in the output.
     """
     if EVENT_TIME not in fields:
         raise ValueError(f"without {EVENT_TIME} among the fields, no record could be forgotten")
     stamped = retention.watermarked(records).withColumn("_seen", F.current_timestamp())
     seen = stamped.groupBy(*fields).agg((F.min("_seen") == F.max("_seen")).alias("_is_first"))
-    append_stream(seen.where("_is_first").select(*fields), output, every, "update")
+
+    def unwritten(overdue: DataFrame) -> DataFrame:
+        return lookup(overdue, among(output.read(), overdue), fields, "left_anti")
+
+    def first_seen(updates: DataFrame) -> DataFrame:
+        return updates.where("_is_first").select(*fields)
+
+    touched = retention.admit(records).select(*dict.fromkeys([EVENT_TIME, *fields]))
+    update_and_recover(seen, touched, unwritten, output, every, first_seen)
 
 
 def divert_stragglers(

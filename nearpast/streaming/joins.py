@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearpast.functions.arrival import INGEST_TIME
-from nearpast.functions.times import Duration, instant, micros
+from nearpast.functions.arrival import EVENT_TIME
+from nearpast.functions.latest import latest
+from nearpast.functions.times import Duration, micros
 from nearpast.operators.interval_join import interval_join
-from nearpast.operators.keyed_join import OUT_KEY, RANK, KeyedJoin
+from nearpast.operators.keyed_join import OUT_KEY, RANK, WITHDRAWN, KeyedJoin
 from nearpast.operators.latest_join import RIGHT, join_to_latest
 from nearpast.operators.match import Match
+from nearpast.operators.repair import near
 from nearpast.plans.lineage import persisted
-from nearpast.plans.lookups import lookup, prefilter
-from nearpast.sources.tables import COMMIT, KeyedTable, MicroBatch, Table
-from nearpast.streaming.backlog import IS_NEW, Increment, Sides, StreamingJoin, since
+from nearpast.plans.lookups import among, lookup
+from nearpast.sources.tables import COMMIT, DELETED, KeyedTable, Table
+from nearpast.sources.topics import Source
+from nearpast.streaming.increments import IS_NEW, Increment, Sides, StreamingJoin
+from nearpast.streaming.recent import Hours, since
 from nearpast.streaming.retention import Retention
 
 # A batch operator that takes the left records, the right records and the match.
@@ -28,11 +32,16 @@ class PairedJoin(StreamingJoin):
     """Appends each pair of an inner `interval_join` as soon as both its records have arrived."""
 
     def write(self, increment: Increment) -> None:
-        either_way = replace(self.match, within=max(self.match.window, self.after))
-        left, right = increment.affected(either_way)
-        fields = right.drop(*self.match.keys).columns
-        pairs = interval_join(left, right, self.match, after=self.after, fields=fields)
-        self.output.append(_new_pairs(pairs), increment.batch)
+        with self.affected(increment) as (left, right):
+            fields = right.drop(*self.match.keys).columns
+            pairs = interval_join(left, right, self.match, after=self.after, fields=fields)
+            pairs = _new_pairs(pairs)
+            if increment.is_overdue:
+                # A pair that was completed from the stored topics comes up again with its file.
+                ties, in_hours = self.match.ties, increment.hours.hold(F.col(EVENT_TIME))
+                pair = F.struct(*ties, F.struct(*(f"{RIGHT}.{name}" for name in ties)))
+                pairs = _unwritten(pairs, self.output, in_hours, pair)
+            self.output.append(pairs, increment.batch)
 
 
 class CorrectedJoin(StreamingJoin):
@@ -42,14 +51,21 @@ class CorrectedJoin(StreamingJoin):
     """
 
     def write(self, increment: Increment) -> None:
-        left, right = increment.affected(self.match)
-        fields = right.drop(*self.match.keys).columns
-        joined = join_to_latest(left, right, self.match, fields=fields)
-        self.output.append(_new_pairs(joined), increment.batch)
+        with self.affected(increment) as (left, right):
+            fields = right.drop(*self.match.keys).columns
+            joined = join_to_latest(left, right, self.match, fields=fields)
+            self.output.append(_new_pairs(joined), increment.batch)
 
 
 class FinalizedJoin(StreamingJoin):
-    """Appends the rows that `join` gives for a left record once nothing can change them."""
+    """Appends the rows that `join` gives for a left record once nothing can change them.
+
+    Files may be read in any order. But a file that only *lands* over the retention's `disorder`
+    after its records' ingest times may come after their partners were written. The rows that
+    those would have had then go to the table `overdue`.
+    """
+
+    in_arrival_order = True
 
     def __init__(
         self,
@@ -60,33 +76,52 @@ class FinalizedJoin(StreamingJoin):
         after: Duration = "PT0S",
     ) -> None:
         super().__init__(output, match, retention, after=after)
+        self.overdue = Table(output.spark, f"{output.path}.overdue")
         self._join = join
 
-    def follow(self, left: DataFrame, right: DataFrame, every: Duration | None = None) -> None:
-        """Run the join on two streams, after completing a `drain` that was cut short."""
-        if self.output.has(self._drain_batch):
-            self.drain()
-        super().follow(left, right, every)
-
     def write(self, increment: Increment) -> None:
-        left, right = increment.known
-        due = left.where(~since(increment.horizon))
-        in_reach = right.where(~since(increment.horizon, -micros(self.after)))
-        self.output.append(self._join(due, in_reach, self.match), increment.batch)
-
-    def drain(self) -> None:
+        notes, batch = self.output.notes, increment.batch
+        done, horizon = self._horizon(notes.get("clocks", {})), self._horizon(increment.clocks)
+        with_waiting = replace(increment, held=self.recent.read(increment.new.schema, Hours()))
+        known = self.once_each(self.known(with_waiting)) if batch.number else increment.new
+        left, right = Sides.unpacked(known.where(~since(horizon, -micros(self.after))))
+        due = self._unless_drained(left.where(since(done) & ~since(horizon)), done)
+
+        behind = increment.new.where(~since(done, -micros(self.after)))
+        if not behind.isEmpty():
+            concerned = near(left.where(~since(done)), behind, self._either_way)
+            in_hours, record = increment.hours.hold(F.col(EVENT_TIME)), F.struct(*self.match.ties)
+            missing = _unwritten(concerned, self.output, in_hours, record)
+            again = self._join(concerned.exceptAll(missing), right, self.match)
+            self.overdue.append(again.exceptAll(self.output.read().where(in_hours)), batch)
+            due = due.unionByName(missing)
+        self.output.append(self._join(due, right, self.match), batch, {"clocks": increment.clocks})
+
+    def drain(self, left: Source, right: Source) -> None:
         """Declare the input complete, and write the left records that are still waiting.
 
         The job can go on afterwards, but later right records no longer count for those.
         """
-        if held := self.held():
-            self.output.append(self._join(*held, self.match), self._drain_batch)
-            self.backlog.replace(Sides(held.left.limit(0), held.right).packed())
-            self.backlog.vacuum()
+        done = self._horizon(self.output.notes.get("clocks", {}))
+        recent = self.recent.read(self.admit(left.stream, right.stream).schema, Hours())
+        waiting, partners = Sides.unpacked(self.once_each(recent.withColumn(IS_NEW, F.lit(False))))
+        waiting = self._unless_drained(waiting.where(since(done)), done)
+        self.output.append(self._join(waiting, partners, self.match), notes={"drained": True})
+
+    def needed_from(self, clocks: Mapping[str, int]) -> int | None:
+        """As in any join, but only once both sides have delivered."""
+        return None if self._horizon(clocks) is None else super().needed_from(clocks)
 
-    @property
-    def _drain_batch(self) -> MicroBatch:
-        return MicroBatch("drain", self.backlog.version)
+    def _horizon(self, clocks: Mapping[str, int]) -> int | None:
+        """The time before which left records have met all their right records."""
+        if len(clocks) < len(Sides._fields):
+            return None
+        return min(clocks.values()) - micros(self.retention.lag + self.after)
+
+    def _unless_drained(self, left: DataFrame, done: int | None) -> DataFrame:
+        if not self.output.notes.get("drained"):
+            return left
+        return _unwritten(left, self.output, since(done), F.struct(*self.match.ties))
 
 
 class GroupedJoin(StreamingJoin):
@@ -102,14 +137,48 @@ class GroupedJoin(StreamingJoin):
         self._join = join
 
     def write(self, increment: Increment) -> None:
-        self.output.append(self._join(*increment.affected(self.match), self.match), increment.batch)
+        with self.affected(increment) as sides:
+            self.output.append(self._join(*sides, self.match), increment.batch)
+
+
+class LoggedJoin(StreamingJoin):
+    """Keeps a table of groups like `GroupedJoin`, and appends each of its changes to `changelog`.
+
+    `changes` takes the sides, the match and the changes published so far, if any. It gives the
+    further changes, numbered by `revision` within their group; see `greatest_value_changes`.
+    """
+
+    in_arrival_order = True
+
+    def __init__(
+        self, output: KeyedTable, changelog: Table, match: Match, changes: Callable[..., DataFrame]
+    ) -> None:
+        super().__init__(output, match, None)
+        self._changelog = changelog
+        self._changes = changes
+
+    def write(self, increment: Increment) -> None:
+        log, published = self._changelog, None
+        if log.exists:
+            in_hours = log.read().where(increment.hours.hold(F.col(EVENT_TIME)))
+            published = near(in_hours, increment.new, self.match)
+        with self.affected(increment) as sides:
+            log.append(self._changes(*sides, self.match, published), increment.batch)
+        groups = log.last_written().groupBy(*self.output.key)
+        rows = groups.agg(latest(F.struct("*"), "revision").alias("last")).select("last.*")
+        self.output.append(rows, increment.batch, {"clocks": increment.clocks})
 
 
 class KeyedOutputJoin(StreamingJoin):
     """Writes an output key of a `KeyedJoin` whenever a micro-batch brings it a better pair.
 
-    The inputs are those that `KeyedJoin.prepare` returns. `finish` is applied to the rows
-    before they are written, and must keep the key, the rank and the grouping time.
+    The inputs are those that `KeyedJoin.prepare` returns.
+
+    Args:
+        finish: applied to the rows before they are written; it must keep the key, the rank
+            and the grouping time.
+        refused: if given, the output takes only the pairs that their group window accepts, and
+            this table gets the key and rank of a best pair that came after its window closed.
     """
 
     def __init__(
@@ -119,30 +188,39 @@ class KeyedOutputJoin(StreamingJoin):
         retention: Retention,
         inputs: Sequence[str] = (),
         finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        refused: KeyedTable | None = None,
     ) -> None:
         super().__init__(output, join.match, retention, inputs=inputs)
         self._join = join
         self._finish = finish
+        self._refused = refused
 
     def write(self, increment: Increment) -> None:
-        offers = self._join.winners(*increment.affected(self.match))
-        if not self.output.exists:
-            self._append(offers, increment)
+        with self.affected(increment) as sides:
+            if self._refused is None:
+                offers = self._join.winners(*sides)
+            else:
+                offers = self._join.accepted_winners(*sides)
+                self._improve(self._refused, self._join.refused_winners(*sides), increment)
+            offers = offers.withColumnRenamed(WITHDRAWN, DELETED)
+            self._improve(self.output, self._finish(offers), increment)
+
+    def _improve(self, table: Table, offers: DataFrame, increment: Increment) -> None:
+        """Write the offers that outrank what the table has for their keys."""
+        if not table.exists:
+            table.append(offers, increment.batch)
             return
         with persisted(offers):
-            rivals = prefilter(self._published(increment), [OUT_KEY], offers, [OUT_KEY])
+            rivals = among(self._published(table, increment), offers.select(OUT_KEY))
             best = rivals.groupBy(OUT_KEY).agg(F.max_by(RANK, COMMIT).alias("_best"))
-            is_beaten = F.isnull("_best") | (F.col(RANK) <= F.col("_best"))
-            self._append(lookup(offers, best, [OUT_KEY], "left_anti", is_beaten), increment)
-
-    def _published(self, increment: Increment) -> DataFrame:
-        """The rows written so far, less those that are too old for the micro-batch to concern."""
-        rows = self.output.log()
-        return rows.where(self._join.can_change(rows, instant(increment.earliest)))
+            better = lookup(offers, best, [OUT_KEY], "left_anti", F.col(RANK) <= F.col("_best"))
+            table.append(better, increment.batch)
 
-    def _append(self, rows: DataFrame, increment: Increment) -> None:
-        settled = self._join.settled(rows, instant(increment.horizon))
-        self.output.append(self._finish(settled), increment.batch)
+    def _published(self, table: Table, increment: Increment) -> DataFrame:
+        """The rows written so far, less those of hours that the micro-batch doesn't concern."""
+        rows = table.log()
+        time = self._join.event_time_of(rows)
+        return rows if time is None else rows.where(increment.hours.hold(time))
 
 
 class LiveUpdatesJoin(KeyedOutputJoin):
@@ -151,13 +229,21 @@ class LiveUpdatesJoin(KeyedOutputJoin):
     `revision` counts a key's values from 1, so the greatest is the one in force.
     """
 
+    in_arrival_order = True
+
     def write(self, increment: Increment) -> None:
-        clock = F.when(F.col(IS_NEW), F.col(INGEST_TIME))
-        sides = (side.withColumn("_arrived", clock) for side in increment.affected(self.match))
-        published = self._published(increment) if self.output.exists else None
-        self._append(self._join.updates(*sides, "_arrived", published), increment)
+        published = self._published(self.output, increment) if self.output.exists else None
+        with self.affected(increment) as sides:
+            updates = self._join.updates(*sides, published)
+            self.output.append(updates, increment.batch, {"clocks": increment.clocks})
 
 
 def _new_pairs(pairs: DataFrame) -> DataFrame:
     new = pairs.where(F.col(IS_NEW) | F.col(RIGHT)[IS_NEW]).drop(IS_NEW)
     return new.withColumn(RIGHT, F.col(RIGHT).dropFields(IS_NEW))
+
+
+def _unwritten(rows: DataFrame, output: Table, within: Column, identity: Column) -> DataFrame:
+    """The rows whose `identity` is not among the output's rows that meet `within`."""
+    written = output.read().where(within).select(identity.alias("_identity"))
+    return rows.join(written, identity == F.col("_identity"), "left_anti")

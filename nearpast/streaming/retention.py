@@ -34,7 +34,8 @@ class Retention:
     Attributes:
         period: records ingested more than this after their event time are ignored.
         disorder: how far ingest times may go backwards as a topic is read, for instance
-            because one partition is read ahead of another.
+            because one partition is read ahead of another. State is kept that much longer.
+            Records that are read later still cost a look at the stored topics.
     """
 
     period: Duration = "PT1H"

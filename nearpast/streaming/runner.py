@@ -12,9 +12,11 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nearpast.functions.times import Duration, parse_duration
+from nearpast.functions.times import Duration, instant, parse_duration
+from nearpast.plans.lineage import persisted
 from nearpast.session import default_settings, is_local
 from nearpast.sources.tables import KeyedTable, MicroBatch, Table
 from nearpast.streaming.retention import OutOfOrderError
@@ -44,8 +46,12 @@ def run_stream(
     write: Callable[[DataFrame, MicroBatch], None],
     every: Duration | None = None,
     mode: str = "append",
+    recovers_dropped: bool = False,
 ) -> None:
-    """Hand each micro-batch to `write`, which sees it again if the job stops halfway."""
+    """Hand each micro-batch to `write`, which sees it again if the job stops halfway.
+
+    Raises if a watermark drops rows, unless `write` itself `recovers_dropped` ones.
+    """
     context = rows.sparkSession.sparkContext
 
     def write_batch(batch_rows: DataFrame, number: int) -> None:
@@ -60,9 +66,11 @@ def run_stream(
     with default_settings(rows.sparkSession, _stream_settings(rows.sparkSession, mode)):
         query = writer.foreachBatch(write_batch).start()
     try:
-        while not query.awaitTermination(_SECONDS_BETWEEN_CHECKS):
-            _refuse_dropped_rows(query)
-        _refuse_dropped_rows(query)
+        has_ended = False
+        while not has_ended:
+            has_ended = query.awaitTermination(_SECONDS_BETWEEN_CHECKS)
+            if not recovers_dropped:
+                _refuse_dropped_rows(query)
     finally:
         query.stop()
 
@@ -85,6 +93,40 @@ def upsert_stream(
     run_stream(rows, checkpoint_of(output), write, every, "update")
 
 
+def update_and_recover(
+    groups: DataFrame,
+    touched: DataFrame,
+    recover: Callable[[DataFrame], DataFrame],
+    output: Table,
+    every: Duration | None = None,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Write the updates of a watermarked aggregation, and those that its watermark has dropped.
+
+    Args:
+        groups: the aggregation.
+        touched: for each record, the columns that name its group, the group's time first.
+        recover: gives the output rows of the named groups without Spark's state.
+        finish: turns rows of `groups` into output rows.
+    """
+    time, is_update = F.col(touched.columns[0]), F.isnull("_is_touch")
+
+    def write(rows: DataFrame, batch: MicroBatch) -> None:
+        with persisted(rows):
+            firsts = F.min(time), F.min(F.when(is_update, time))
+            first_touched, first_updated = rows.agg(*map(F.unix_micros, firsts)).first()
+            changed = finish(rows.where(is_update).drop("_is_touch"))
+            if first_touched != first_updated:
+                # A watermark drops all groups before some time, and no others.
+                dropped = rows.where(F.coalesce(time < instant(first_updated), F.lit(True)))
+                changed = changed.unionByName(recover(dropped.select(*touched.columns).distinct()))
+            output.append(changed, batch)
+
+    touches = touched.withColumn("_is_touch", F.lit(True))
+    both = groups.unionByName(touches, allowMissingColumns=True)
+    run_stream(both, checkpoint_of(output), write, every, "update", recovers_dropped=True)
+
+
 def _stream_settings(spark: SparkSession, mode: str) -> dict[str, str]:
     settings = dict(_STATE_ON_DISK)
     if mode == "update":

@@ -33,6 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def fleet_dir() -> str:
     """The smallest copy of the fleet's tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
@@ -52,7 +54,7 @@ def topics(spark: SparkSession, tmp_path: Path) -> Topics:
 
 @pytest.fixture
 def nothing_is_small(spark: SparkSession) -> Iterator[None]:
-    """Have the operators sample and prefilter a few rows as they would a large input."""
+    """Have the operators sample and measure a few rows as they would a large input."""
     with default_settings(spark, {MIN_INPUT_BYTES: "0"}):
         yield
 

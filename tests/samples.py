@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime, timedelta
@@ -193,13 +194,21 @@ def write_awkward_fleet(folder: Path, seed: int = 0) -> None:
     land(folder / "events.parquet", events + events[:20], EVENT)
 
 
-def arrivals(folder: Path) -> Iterator[int]:
-    """Land awkward topics piece by piece, and pause after each piece."""
+def arrivals(folder: Path, order: Sequence[int] = (0, 1, 2, 3)) -> Iterator[int]:
+    """Land the four pieces of some awkward topics in an order, and pause after each piece."""
     # The pauses cut through bursts, and the last comes after state has been released.
     pauses = [1000, HOUR_MS + 1500, 4 * HOUR_MS + 1000]
-    tables = awkward_records(1, 600), awkward_records(2, 300), awkward_changes(3, 150)
-    for number, (x, y, changes) in enumerate(zip(*(_installments(t, pauses) for t in tables))):
-        land(folder / "x_records.parquet", x)
-        land(folder / "y_records.parquet", y)
-        land(folder / "table_changelog.parquet", changes, CHANGE)
-        yield number
+    tables = {
+        "x_records": (awkward_records(1, 600), RECORD),
+        "y_records": (awkward_records(2, 300), RECORD),
+        "z_records": (
+            [row | {"string_val": row["key1"]} for row in awkward_records(4, 200)], STATUS
+        ),
+        "table_changelog": (awkward_changes(3, 150), CHANGE),
+    }
+    for step, piece in enumerate(order):
+        for name, (rows, schema) in tables.items():
+            land(folder / f"{name}.parquet", _installments(rows, pauses)[piece], schema)
+            # Streams read files in the order of their times, which must therefore differ.
+            os.utime(max((folder / f"{name}.parquet").iterdir()), (0, START.timestamp() + step))
+        yield step

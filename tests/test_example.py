@@ -107,7 +107,7 @@ def test_what_late_right_records_emit(topics, tmp_path, join_type, from_the_olde
     def emitted_for(right):
         land(tmp_path / "y", right)
         output = topics.keyed_table("xy", POSITION)
-        join_type(output, FIVE_SECONDS, Retention()).follow(topics.stream("x"), topics.stream("y"))
+        join_type(output, FIVE_SECONDS, Retention()).follow(topics.source("x"), topics.source("y"))
         return values(output.last_written())
 
     land(tmp_path / "x", EXAMPLE_X)

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import UTC, datetime
 
 import pytest
 
 from nearpast import JoinJob, Match, join_to_latest
 from nearpast.functions.arrival import POSITION, later_than
+from nearpast.jobs.feeds import FeedLoader
 from nearpast.jobs.repairs import StoredJoin, StoredReadings, apply_archive, reprocess
 from nearpast.jobs.upkeep import expire_keys, purge_topic, store_rekeyed
 from nearpast.operators.changelog import last_changes, thin
 from nearpast.operators.entries import PRECEDENCE, all_readings
 from nearpast.operators.patches import SECTION, unpatched
+from nearpast.plans import lookups
 from nearpast.queries import repairs
 from nearpast.queries.fleet import (
     ARCHIVE,
@@ -24,7 +27,9 @@ from nearpast.queries.fleet import (
     Y,
     fleet,
 )
-from tests.compare import assert_same_rows, connect
+from nearpast.streaming.runner import append_stream
+from tests.compare import assert_as_stated, assert_same_rows, connect
+from tests.samples import EXAMPLE_X, frame, land, record
 
 UNPLACED = "rowkey IS NULL OR event_time IS NULL"
 
@@ -69,6 +74,16 @@ def test_replaced_entries_are_withdrawn_from_a_stored_join(topics, read):
     assert_same_rows(repaired.table.read(), rebuilt.table.read())
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+@pytest.mark.parametrize("small", [PRECEDENCE, "right"], ids=["readings small", "join small"])
+def test_a_repair_is_the_same_whichever_input_is_large(
+    spark, awkward_dir, monkeypatch, small, broadcast_bytes
+):
+    monkeypatch.setattr(lookups, "is_small", lambda rows: small in rows.columns)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    assert_as_stated(spark, "manual_entries_rejoin", awkward_dir)
+
+
 def test_replaced_entries_leave_no_trace_in_the_readings(topics, read, awkward_dir):
     table = topics.keyed_table("y", ["rowkey", "key2", "event_time"])
     stored, entries = StoredReadings(table, SAME_SERIES, ["key1", "val"]), read(ENTRIES)
@@ -101,16 +116,42 @@ def test_reprocessing_makes_the_table_equal_to_the_new_result(topics, read):
     assert_same_rows(table.read(), new)
 
 
-def test_a_purge_keeps_the_last_week_unchanged(topics, read):
+def test_a_purge_keeps_the_last_week_unchanged(topics, read, tmp_path):
     topic = topics.table("x")
     topic.append(read(X))
     report = purge_topic(topic, "P7D").collect()
-    assert all(row.n_deleted for row in report) and not topic.superseded()
+    assert all(row.n_deleted for row in report) and not list(tmp_path.glob("x/*1"))
     assert not any(row.n_deleted for row in purge_topic(topic, "P7D").collect())
     assert topic.read().count() == sum(row.n_kept for row in report)
     assert topic.read().exceptAll(read(X)).isEmpty()
 
 
+@pytest.mark.parametrize("stored_as", ["plain files", "earlier run", "same run"])
+def test_loads_and_purges_neither_hide_nor_double_records(spark, topics, tmp_path, stored_as):
+    def values(name):
+        return sorted(row.val for row in topics.read(name).collect())
+
+    fresh = record(0, 20, ingest_time=datetime.now(UTC))
+    writer = topics.table("x")
+    for rows in (EXAMPLE_X[:7], [*EXAMPLE_X[7:], fresh]):
+        if stored_as == "plain files":
+            land(tmp_path / "x", rows)
+        else:
+            writer.append(frame(spark, rows).coalesce(1))
+    append_stream(topics.stream("x"), topics.table("early"))
+
+    report = purge_topic(writer if stored_as == "same run" else topics.table("x"), "P1D")
+    assert report.first().n_deleted == 14
+    (tmp_path / "feed").write_text('"k"\t{"event_time": 0, "key1": "", "key2": "", "val": 21}')
+    FeedLoader(topics, {"x": str(tmp_path / "feed")}).load()
+    for reader in ("early", "late"):
+        append_stream(topics.stream("x"), topics.table(reader))
+    assert values("x") == values("late") == [20, 21] and values("early") == [*range(14), 20, 21]
+
+    unneeded = spark.read.schema("val int").parquet(*topics.table("x").leftovers())
+    assert unneeded.count() == (0 if stored_as == "same run" else 7)
+
+
 def test_tombstones_are_issued_once_at_free_offsets(topics, read):
     log = topics.table("log")
     log.append(read(CHANGELOG).distinct())

@@ -18,6 +18,11 @@ from tests.compare import assert_as_stated, assert_same_rows
 from tests.samples import EPOCH, arrival, awkward_records, dicts, frame, millis_of
 
 LEFT, RIGHT = awkward_records(11, 300), awkward_records(12, 200)
+SPLIT_EARLY = {
+    skew.MIN_INPUT_BYTES: "0",
+    skew.MIN_CELL_ROWS: "2000",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def candidates(x, max_age, strict=False):
@@ -26,6 +31,11 @@ def candidates(x, max_age, strict=False):
     return [y for y in same if strict <= millis_of(x["event_time"], y["event_time"]) <= max_age]
 
 
+def task_sizes(rows):
+    placed = rows.selectExpr("spark_partition_id() AS task", "hash(*) AS sum")
+    return [row[1] for row in placed.groupBy("task").agg(F.count("*"), F.max("sum")).collect()]
+
+
 def plan_of(rows, capsys):
     rows.explain()
     return capsys.readouterr().out
@@ -87,12 +97,45 @@ def test_faulty_arguments_are_refused(spark):
         join_to_latest(rows, rows, Match(time="key1"))
 
 
-@pytest.mark.usefixtures("nothing_is_small")
-def test_changes_too_widespread_to_broadcast_narrow_nothing(spark, monkeypatch):
+def test_nearby_rows_are_the_same_at_every_size(spark, monkeypatch):
     rows, changed = frame(spark, LEFT), frame(spark, RIGHT[:5])
-    assert 0 < repair.near(rows, changed, SAME_SERIES).count() < len(LEFT)
-    monkeypatch.setattr(lookups, "MAX_BROADCAST_HASHES", 0)
-    assert_same_rows(repair.near(rows, changed, SAME_SERIES), rows)
+    nearby = repair.near(rows, changed, SAME_SERIES)
+    assert 0 < nearby.count() < len(LEFT)
+    with default_settings(spark, {skew.MIN_INPUT_BYTES: "0"}):
+        assert_same_rows(repair.near(rows, changed, SAME_SERIES), nearby)
+        monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+        assert_same_rows(repair.near(rows, changed, SAME_SERIES), nearby)
+
+
+def test_inputs_of_equal_size_both_count(spark):
+    with default_settings(spark, {skew.MIN_INPUT_BYTES: "1000"}):
+        assert skew.is_small(spark.range(100), spark.range(100))
+        assert not skew.is_small(spark.range(100), spark.range(100, 200))
+
+
+def in_one_window(spark, event_micros, ingest_micros, size=50_000):
+    return spark.range(size).selectExpr(
+        *("'k' AS rowkey", "'k' AS key1", "'k' AS key2", "id AS val"),
+        f"timestamp_micros({event_micros}) AS event_time",
+        f"timestamp_micros({ingest_micros}) AS ingest_time",
+        *("0L AS partition_id", "id AS log_offset"),
+    )
+
+
+def test_revisions_cost_no_more_than_their_number(spark):
+    left = in_one_window(spark, "4000000 + id", "5000000")
+    newest_first = in_one_window(spark, "id", "9000000 - id")
+    revisions = match_revisions(left, newest_first, SAME_SERIES, ["val"])
+    assert revisions.groupBy("right.val", "revision").count().collect() == [(49_999, 1, 50_000)]
+    assert KeyedJoin().updates(*KeyedJoin().prepare(left, newest_first)).count() == 50
+
+
+@pytest.mark.parametrize("stuck", ["left", "right"])
+def test_the_pairs_of_a_stuck_clock_are_spread_over_tasks(spark, stuck):
+    sides = in_one_window(spark, "0", "id"), in_one_window(spark, "0", "id", size=2)
+    with default_settings(spark, SPLIT_EARLY | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sizes = task_sizes(interval_join(*sides[:: 1 if stuck == "left" else -1], SAME_SERIES))
+    assert sum(sizes) == 100_000 and max(sizes) < 25_000
 
 
 @pytest.mark.parametrize(
@@ -141,14 +184,8 @@ def test_a_key_with_half_the_rows_is_spread_over_tasks(spark, operator, time):
         "0L AS partition_id",
         "id * 9 AS log_offset",
     )
-    settings = {
-        skew.MIN_INPUT_BYTES: "0",
-        skew.MIN_CELL_ROWS: "2000",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with default_settings(spark, settings):
-        placed = operator(rows).selectExpr("spark_partition_id() AS task", "hash(*) AS sum")
-        sizes = [row[1] for row in placed.groupBy("task").agg(F.count("*"), F.max("sum")).collect()]
+    with default_settings(spark, SPLIT_EARLY):
+        sizes = task_sizes(operator(rows))
     assert sum(sizes) == 100_000 and max(sizes) < 25_000
 
 

@@ -11,11 +11,14 @@ from pyspark.errors import StreamingQueryException
 
 from nearpast import JoinJob, Match, Retention, interval_join, join_to_latest
 from nearpast.functions.arrival import POSITION
-from nearpast.operators.summaries import summarize_windows
+from nearpast.jobs.sql import persist
+from nearpast.operators.grouped_join import greatest_values
+from nearpast.sources.topics import Source
+from nearpast.streaming.aggregates import stream_windows
 from nearpast.streaming.cleaning import divert_stragglers, drop_repeats
-from nearpast.streaming.joins import CorrectedJoin, FinalizedJoin, PairedJoin
+from nearpast.streaming.joins import CorrectedJoin, FinalizedJoin, GroupedJoin, PairedJoin
 from nearpast.streaming.retention import OutOfOrderError
-from nearpast.streaming.runner import append_stream, checkpoint_of, upsert_stream
+from nearpast.streaming.runner import append_stream, checkpoint_of
 from tests.compare import assert_same_rows
 from tests.samples import DAY_MS, EXAMPLE_X, EXAMPLE_Y, HOUR_MS, arrivals, land, record
 
@@ -23,7 +26,7 @@ RETENTION = Retention()
 
 
 def streams(topics):
-    return topics.stream("x_records"), topics.stream("y_records")
+    return topics.source("x_records"), topics.source("y_records")
 
 
 def admitted(topics):
@@ -41,27 +44,38 @@ def test_finalized_rows_are_written_once_and_never_change(topics, tmp_path, oper
         join = FinalizedJoin(topics.table("xy"), match, RETENTION, left_join, after=after)
         join.follow(*streams(topics))
         sizes.append(topics.read("xy").count())
-    join.drain()
-    join.drain()
+    join.drain(*streams(topics))
+    join.drain(*streams(topics))
     assert sizes[0] == 0 < sizes[2] < sizes[3] < topics.read("xy").count()
     assert_same_rows(topics.read("xy"), left_join(*admitted(topics), match))
 
 
-def test_a_drain_that_was_cut_short_doubles_nothing(topics, tmp_path, monkeypatch):
-    def follow():
-        join = FinalizedJoin(topics.table("xy"), Match(within="PT5S"), RETENTION, join_to_latest)
-        join.follow(topics.stream("x"), topics.stream("x"))
-        return join
+def finalize(topics):
+    left_join = partial(join_to_latest, how="left")
+    join = FinalizedJoin(topics.table("xy"), Match(within="PT5S"), RETENTION, left_join)
+    join.follow(topics.source("x"), topics.source("y"))
+    return join
 
-    land(tmp_path / "x", EXAMPLE_X)
-    interrupted = follow()
-    monkeypatch.setattr(interrupted.backlog, "replace", lambda rows: None)
-    interrupted.drain()
-    land(tmp_path / "x", [record(2 * HOUR_MS, 99)])
-    follow().drain()
+
+def test_going_on_after_a_drain_doubles_nothing(topics, tmp_path):
+    for rows in (EXAMPLE_X, [record(3 * HOUR_MS, 99)]):
+        land(tmp_path / "x", rows)
+        land(tmp_path / "y", rows)
+        finalize(topics).drain(topics.source("x"), topics.source("y"))
     assert sorted(row.val for row in topics.read("xy").collect()) == [*range(14), 99]
 
 
+def test_a_file_that_lands_after_rows_are_final_is_not_lost(topics, tmp_path):
+    land(tmp_path / "x", [EXAMPLE_X[6], record(9 * HOUR_MS, 99)])
+    land(tmp_path / "y", [EXAMPLE_Y[0], record(9 * HOUR_MS, 99)])
+    finalize(topics)
+    land(tmp_path / "x", [EXAMPLE_X[1]])
+    land(tmp_path / "y", [EXAMPLE_Y[1]])
+    join = finalize(topics)
+    assert dict(join.output.read().select("val", "right.val").collect()) == {1: 10, 6: None}
+    assert join.overdue.read().select("val", "right.val").collect() == [(6, 50)]
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_each_pair_is_written_once_whichever_side_comes_first(topics, tmp_path):
     match = Match(on="key2", within="PT1S")
@@ -75,7 +89,9 @@ def test_each_pair_is_written_once_whichever_side_comes_first(topics, tmp_path):
 def test_interval_join_takes_watermarked_streams(topics, tmp_path):
     match = Match(on="rowkey", where="key2", within="PT2S")
     for _ in arrivals(tmp_path):
-        pairs = interval_join(*map(RETENTION.watermarked, streams(topics)), match)
+        pairs = interval_join(
+            *(RETENTION.watermarked(side.stream) for side in streams(topics)), match
+        )
         append_stream(pairs, topics.table("xy"))
     assert_same_rows(topics.read("xy"), interval_join(*admitted(topics), match))
 
@@ -104,24 +120,67 @@ def test_the_job_follows_any_grouping(topics, tmp_path):
     assert_same_rows(output, job.apply(*admitted(topics)))
 
 
-@pytest.mark.parametrize(("within", "right_values"), [("PT5S", {2}), (None, {50, 2})])
-def test_the_backlog_is_released_once_the_retention_has_passed(
-    topics, tmp_path, within, right_values
-):
+def test_recent_records_are_released_once_the_retention_has_passed(topics, tmp_path):
+    join = CorrectedJoin(topics.keyed_table("xy", POSITION), Match("key2"), RETENTION)
     a_year_ahead = record(365 * DAY_MS, 99, arrives=0)
-    land(tmp_path / "x", [*EXAMPLE_X, a_year_ahead, record(2 * HOUR_MS, 1)])
-    land(tmp_path / "y", [*EXAMPLE_Y, record(2 * HOUR_MS, 2)])
-    join = CorrectedJoin(topics.keyed_table("xy", POSITION), Match("key2", (), within), RETENTION)
-    join.follow(topics.stream("x"), topics.stream("y"))
-    stored = join.backlog.read().collect()
-    assert {row.left.val for row in stored if row.left} == {99, 1}
-    assert {row.right.val for row in stored if row.right} == right_values
+    for left, right in (
+        ([*EXAMPLE_X, a_year_ahead], EXAMPLE_Y),
+        ([record(3 * HOUR_MS, 20)], [record(3 * HOUR_MS, 21, key2="other")]),
+        ([record(3 * HOUR_MS, 22)], []),
+    ):
+        land(tmp_path / "x", left)
+        land(tmp_path / "y", right)
+        join.follow(topics.source("x"), topics.source("y"))
+    stored = topics.spark.read.parquet(f"{join.checkpoint}/recent").collect()
+    assert {(row.left or row.right).val for row in stored} == {99, 20, 21, 22}
+    assert join.output.last_written().select("val", "right.val").collect() == [(22, 50)]
+
+
+@pytest.mark.parametrize("retention", [RETENTION, None])
+def test_a_small_batch_reads_and_writes_the_same_after_any_history(topics, tmp_path, retention):
+    scanned = {}
+
+    class WatchedJoin(GroupedJoin):
+        def write(self, increment):
+            scanned[self.output.path] = increment.held.inputFiles()
+            super().write(increment)
+
+    def rows_read_and_written(days):
+        name, output = f"x{days}", topics.keyed_table(f"xy{days}", ["event_time"])
+        join = WatchedJoin(output, Match(within="PT1S"), retention, greatest_values)
+        history = [record(30_000 - n * HOUR_MS // 6, n) for n in range(6 * 24 * days)]
+        for rows in (history, [record(31_000, 1)]):
+            land(tmp_path / name, rows)
+            join.follow(*[Source(topics.stream(name), stored=None)] * 2)
+        read = topics.spark.read.parquet(*scanned[output.path])
+        return read.count(), output.last_written().count()
+
+    read, written = rows_read_and_written(days=2)
+    assert written == 2 and rows_read_and_written(days=20) == (read, written)
+
+
+def test_a_correction_that_loses_its_key_withdraws_the_chained_row(topics, tmp_path):
+    second = JoinJob(
+        left_topic="xy",
+        right_topic="z",
+        output="xyz",
+        left_fields="event_time_1 as event_time_1, key2_1 as key2_1",
+        left_key="key2_1",
+        right_key="key2",
+        left_where="key2_1",
+        left_time="event_time_1",
+    )
+    land(tmp_path / "z", [record(0, 7, key2="null")])
+    for moment, key2, n_rows in ((1000, "null", 1), (2000, None, 0), (3000, "null", 1)):
+        land(tmp_path / "x", [record(4000, 1, arrives=4000 + moment, key2=key2)])
+        land(tmp_path / "y", [record(moment, 2, arrives=4000 + moment, key2=key2)])
+        JoinJob().publish_updates(topics)
+        assert second.follow(topics).count() == n_rows
 
 
 def tumble(topics):
     output = topics.keyed_table("out", ["window_start"])
-    windows = summarize_windows(RETENTION.watermarked(topics.stream("x")), [], "val", "PT5S")
-    upsert_stream(windows, output)
+    stream_windows(topics.source("x"), output, [], "val", "PT5S", RETENTION)
 
 
 def deduplicate(topics):
@@ -137,14 +196,17 @@ def test_aggregation_state_is_released_once_the_retention_has_passed(topics, tmp
     assert state.count() == 1
 
 
-@pytest.mark.parametrize("job", [tumble, JoinJob(right_topic="x").follow])
-def test_records_read_far_out_of_order_are_not_lost_silently(topics, tmp_path, job):
+def test_free_sql_does_not_lose_records_silently(topics, tmp_path):
+    def count():
+        statement = "SELECT window(event_time, '5 seconds') AS w, count(*) AS n FROM x GROUP BY w"
+        persist(topics, statement, {"x": "event_time"}, "out", key=["w"], retention=RETENTION)
+
     for _ in range(2):
         land(tmp_path / "x", [record(9 * HOUR_MS, 1)])
-        job(topics)
+        count()
     land(tmp_path / "x", EXAMPLE_X)
-    with pytest.raises((OutOfOrderError, StreamingQueryException), match="disorder"):
-        job(topics)
+    with pytest.raises(OutOfOrderError, match="disorder"):
+        count()
 
 
 def test_stragglers_are_judged_by_their_own_partition(topics, tmp_path):

@@ -9,9 +9,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from nearpast.jobs.sql import persist_hourly
 from nearpast.session import CHECKPOINT_DIR, new_workspace
 from nearpast.sources.tables import KeyedTable, MicroBatch
-from nearpast.sources.topics import folder_name
 from nearpast.streaming.runner import append_stream
 
 
@@ -49,12 +49,21 @@ def test_columns_can_be_added_but_not_retyped(spark, topics):
         table.append(spark.sql("SELECT 'text' AS id"))
 
 
-def test_a_delete_rewrites_only_the_commits_that_it_hits(spark, topics):
+def test_an_expiry_rewrites_only_the_commits_that_it_hits(spark, topics):
     table = topics.table("t")
-    table.append(spark.range(3))
-    table.append(spark.range(3, 6))
-    table.delete(F.col("id") < 2)
-    assert dict(table.log().collect()) == {2: 3, 3: 2, 4: 2, 5: 2}
+    for rows in (spark.range(3), spark.range(3, 6)):
+        table.append(rows.withColumn("ingest_time", F.timestamp_micros("id")))
+    table.expire(before=2)
+    assert dict(table.log().select("id", "commit").collect()) == {2: 3, 3: 2, 4: 2, 5: 2}
+
+
+def test_data_that_a_write_would_hide_is_refused(spark, topics, tmp_path):
+    spark.range(2).withColumn("part", F.col("id")).write.parquet(
+        f"{tmp_path}/t", partitionBy="part"
+    )
+    for path in (tmp_path / "t", next(tmp_path.glob("t/*/*.parquet"))):
+        with pytest.raises(ValueError, match="would hide"):
+            topics.table(str(path)).append(spark.range(1))
 
 
 def test_vacuum_removes_only_what_the_same_run_wrote(spark, topics, tmp_path):
@@ -64,7 +73,7 @@ def test_vacuum_removes_only_what_the_same_run_wrote(spark, topics, tmp_path):
     table.replace(table.read().where("id = 1"))
     table.vacuum()
     assert sorted(path.name[-1] for path in (tmp_path / "t").iterdir()) == ["1", "3"]
-    assert [path[-1] for path in table.superseded()] == ["1"]
+    assert any("commit=000000001/" in path for path in table.leftovers())
     assert ids(table) == [1]
 
 
@@ -88,14 +97,43 @@ def test_a_keyed_table_is_read_as_rows_and_streamed_as_changes(spark, topics):
         topics.keyed_table("t", ["id"]).upsert(spark.range(1).withColumn("value", F.lit(value)))
     assert topics.read("t").collect() == [(0, 2)]
     append_stream(topics.stream("t"), topics.table("changes"))
-    assert sorted(topics.read("changes").collect()) == [(0, 1), (0, 2)]
+    assert sorted(topics.read("changes").collect()) == [(0, 1, False, 1), (0, 2, False, 2)]
     topics.table("t").delete(F.col("value") == 2)
     assert topics.read("t").isEmpty()
 
 
-def test_topic_names_cannot_leave_their_folder():
-    assert folder_name("site.readings-2") == "site.readings-2"
-    assert all(folder_name(name).startswith("hex-") for name in ("../x", "a/b", "", "_x", "*"))
+def test_the_changelog_outlasts_merges_and_replacements(spark, topics, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/t", ["id"], max_commits=2)
+    for value in range(6):
+        table.upsert(spark.range(1).withColumn("value", F.lit(value)))
+        if value % 2:
+            append_stream(table.stream(), topics.table("early"))
+    table.replace(spark.range(1, 2).withColumn("value", F.lit(9)))
+    expected = [*((0, value, False) for value in range(6)), (0, 5, True), (1, 9, False)]
+    for reader in ("early", "late"):
+        append_stream(topics.stream("t"), topics.table(reader))
+        assert topics.read(reader).orderBy("sequence", "id").drop("sequence").collect() == expected
+
+
+def test_an_hourly_summary_follows_corrections_deletions_and_merges(spark, topics, tmp_path):
+    def rows(*triples):
+        listed = spark.createDataFrame(triples, "id int, hour int, value int")
+        return listed.selectExpr("id", "timestamp_seconds(3600 * hour) AS time", "value")
+
+    def summary():
+        statement = "SELECT hour_start, count(*) AS n, max(value) AS top FROM t GROUP BY ALL"
+        return sorted(
+            row[1:] for row in persist_hourly(topics, statement, "t", "time", "s").collect()
+        )
+
+    table = KeyedTable(spark, f"{tmp_path}/t", ["id"], max_commits=2)
+    table.upsert(rows((1, 0, 9), (2, 0, 5), (3, 1, 7)))
+    assert summary() == [(1, 7), (2, 9)]
+    for value in (3, 2, 1):
+        table.upsert(rows((1, 0, value)))
+    assert summary() == [(1, 7), (2, 5)]
+    table.replace(rows((1, 0, 4)))
+    assert summary() == [(1, 4)]
 
 
 def test_workspaces_lie_in_the_shared_folder(spark):

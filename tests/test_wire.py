@@ -9,14 +9,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearpast import JoinJob
-from nearpast.jobs.wire import UNDECODABLE, WireJoin, decode_topics, encode_topic, schemas_in_use
+from nearpast.functions.times import event_timestamp
+from nearpast.jobs.wire import QUARANTINED, WireJoin, decode_topics, encode_topic, schemas_in_use
 from nearpast.queries import wire as queries
 from nearpast.sources.avro_schemas import parse_schema, schema_text, spark_type
 from nearpast.sources.registry import Registry
 from nearpast.sources.topics import from_kafka, to_kafka
 from nearpast.sources.wire import decode_records, encode_records
 from tests import plain
-from tests.samples import EXAMPLE_X, EXAMPLE_Y, WIRE, awkward_records, dicts, frame, land, record
+from tests.compare import assert_same_rows
+from tests.samples import (
+    EXAMPLE_X,
+    EXAMPLE_Y,
+    HOUR_MS,
+    WIRE,
+    awkward_records,
+    dicts,
+    frame,
+    land,
+    record,
+)
 
 MILLIS = {"type": "long", "logicalType": "timestamp-millis"}
 
@@ -118,10 +130,38 @@ def test_damaged_records_are_quarantined_with_their_bytes(spark, topics):
 
     registry = registry_of(SCHEMAS)
     fields = spark_type(registry.record_schema())
-    decoded = decode_topics(frame(spark, records, WIRE), registry, fields, topics)
+    decoded = decode_topics(frame(spark, records, WIRE), registry, fields, topics, "all").read()
     assert_decoded_plainly(decoded, records, SCHEMAS)
-    assert topics.read("y").count() == len(sound)
-    assert value[:-1] in [row["value_bytes"] for row in dicts(topics.read(UNDECODABLE))]
+    assert spark.read.parquet(topics.path("all") + "/*/*=false/topic=y").count() == len(sound)
+    assert value[:-1] in [row["value_bytes"] for row in dicts(decoded.where(QUARANTINED))]
+
+
+def test_unused_schemas_change_nothing(spark, fleet_dir, tmp_path):
+    (tmp_path / "wire_records.parquet").symlink_to(f"{fleet_dir}/wire_records.parquet")
+    unused = [record_of("node", next=["null", "node"]), record_of("other", val="string")]
+    registry = spark.read.parquet(f"{fleet_dir}/wire_schemas.parquet")
+    added = spark.createDataFrame(list(enumerate(map(json.dumps, unused), 70_001)), registry.schema)
+    registry.union(added).write.parquet(f"{tmp_path}/wire_schemas.parquet")
+    for query in (queries.decode_wire_records, queries.latest_join_from_wire):
+        assert_same_rows(query(spark, str(tmp_path)), query(spark, fleet_dir))
+
+
+def test_joining_readings_to_reports_of_another_schema(spark, fleet_dir, fleet_wire):
+    records, schemas = fleet_wire
+    readings = [row | plain.decode_record(row, schemas) for row in records if row["topic"] == "x"]
+    registry = Registry.read(spark.read.parquet(f"{fleet_dir}/wire_report_schemas.parquet"))
+    binary = spark.read.parquet(f"{fleet_dir}/wire_reports.parquet")
+    fields = spark_type(schemas_in_use(binary, registry, {"r": "taken_at"})["r"].record_schema())
+    reports = decode_records(binary, registry, fields)
+    as_readings = reports.withColumn("event_time", event_timestamp(reports, "taken_at"))
+    renamed = {"series": "key2", "position": "key1", "samples": "val"}
+    expected = plain.keyed_output(readings, dicts(as_readings.withColumnsRenamed(renamed)))
+
+    found = dicts(queries.latest_join_wire_reports(spark, fleet_dir))
+    assert found
+    assert {r["out_key"]: (r["val_1"], r["position_2"], r["samples_2"]) for r in found} == {
+        key: (row["val_1"], row["key1_2"], row["val_2"]) for key, row in expected.items()
+    }
 
 
 def test_every_type_makes_the_round_trip(spark):
@@ -205,8 +245,8 @@ def test_the_output_schema_keeps_types_docs_and_defaults(spark, topics):
         right_time="at",
         latest_by="since",
     )
-    registry = registry_of(schemas)
-    join = WireJoin(job, registry, topics, schemas_in_use(records, registry))
+    registry, times = registry_of(schemas), {"x": "event_time", "y": "at"}
+    join = WireJoin(job, registry, topics, schemas_in_use(records, registry, times))
     join.backfill(records)
 
     assert sorted(join.read().select("val_1", "state").collect()) == [(12, "busy"), (13, "busy")]
@@ -219,10 +259,11 @@ def test_the_binary_join_resumes(topics, tmp_path):
     # Made up for the test: a record whose value is not Avro.
     broken = on_wire(record(0, 0)) | {"value_bytes": b"oops"}
     first = [*map(on_wire, EXAMPLE_X), on_wire(EXAMPLE_Y[0], "y", 300), broken]
-    for rows in (first, [on_wire(EXAMPLE_Y[1], "y")]):
+    hours_later = [on_wire(record(9 * HOUR_MS, 0, rowkey=topic), topic) for topic in "xy"]
+    for rows in (first, hours_later, [on_wire(EXAMPLE_Y[1], "y")]):
         land(tmp_path / "wire", rows, WIRE)
         join = WireJoin(JoinJob(), registry_of(SCHEMAS), topics)
-        join.follow(topics.stream("wire"))
+        join.follow(topics.source("wire"))
     expected = plain.keyed_output(EXAMPLE_X, EXAMPLE_Y)
     assert dicts(join.read().orderBy("out_key")) == [row for _, row in sorted(expected.items())]
     assert [row.status for row in topics.read("xy.rejected").collect()] == ["bad_frame"]
