@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nearpast.functions.arrival import INGEST_TIME
 from nearpast.functions.latest import latest
 from nearpast.operators.match import Match
-from nearpast.plans.lineage import materialize
+from nearpast.plans.lineage import materialize, scratch
 from nearpast.plans.lookups import lookup
 
 PRECEDENCE = "precedence"
@@ -98,15 +98,16 @@ def _roots(links: DataFrame) -> DataFrame:
     logarithm of the longest chain. A path shorter than `reach` has arrived at its root.
     """
     first_steps = links.selectExpr("entry_id", "replaces_id AS root_id", "1 AS depth")
-    paths, reach = materialize(first_steps, "paths"), 1
-    while not (unfinished := paths.where(F.col("depth") == reach)).isEmpty():
-        onwards = paths.selectExpr("entry_id AS root_id", "root_id AS _next", "depth AS _steps")
-        for _ in range(_HOPS_PER_PASS):
-            unfinished = unfinished.join(onwards, "root_id", "left").selectExpr(
-                "entry_id",
-                "coalesce(_next, root_id) AS root_id",
-                "depth + coalesce(_steps, 0) AS depth",
-            )
-        paths = materialize(paths.where(F.col("depth") < reach).union(unfinished), "paths")
-        reach *= _HOPS_PER_PASS + 1
-    return paths
+    with scratch(links.sparkSession, "paths") as store:
+        paths, reach = store(first_steps), 1
+        while not (unfinished := paths.where(F.col("depth") == reach)).isEmpty():
+            onwards = paths.selectExpr("entry_id AS root_id", "root_id AS _next", "depth AS _steps")
+            for _ in range(_HOPS_PER_PASS):
+                unfinished = lookup(unfinished, onwards, ["root_id"]).selectExpr(
+                    "entry_id",
+                    "coalesce(_next, root_id) AS root_id",
+                    "depth + coalesce(_steps, 0) AS depth",
+                )
+            paths = store(paths.where(F.col("depth") < reach).union(unfinished))
+            reach *= _HOPS_PER_PASS + 1
+        return materialize(paths, "roots")

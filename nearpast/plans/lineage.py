@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearpast.session import PARQUET_SETTINGS, default_settings, new_workspace
+from nearpast.sources.files import Folder
+
+Store = Callable[[DataFrame], DataFrame]
+
+_STORE_SETTINGS = {
+    **PARQUET_SETTINGS,
+    "spark.sql.parquet.compression.codec": "zstd",
+    # Once a step is stored, nothing reads its shuffles again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -16,10 +27,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike `checkpoint()`, the copy is columnar, so later steps still prune and push down.
     """
-    path = new_workspace(rows.sparkSession, purpose)
-    with default_settings(rows.sparkSession, PARQUET_SETTINGS):
-        rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, new_workspace(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Offer a function like `materialize`, whose copies are removed at the end of the block."""
+    folder, numbers = Folder(spark, new_workspace(spark, purpose)), itertools.count()
+    folder.create()
+    try:
+        yield lambda rows: _stored(rows, folder.child(f"step-{next(numbers)}"))
+    finally:
+        folder.remove(".")
 
 
 @contextmanager
@@ -36,3 +55,9 @@ def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns in a way that keeps later filters from computing them a second time."""
     named = (column.alias(name) for name, column in columns.items())
     return rows.select("*", F.inline(F.array(F.struct(*named))))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    with default_settings(rows.sparkSession, _STORE_SETTINGS):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
