@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearpast.llm.support import frames
-from nearpast.plans.lineage import computed_once
+from nearpast.plans.lineage import computed_once, materialize
 from nearpast.plans.lookups import lookup
 
 # The marks around a message in the ChatML format.
@@ -65,13 +65,13 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
 def _with_part(turns: DataFrame, max_turns: int) -> DataFrame:
     """Add `part`. Only the turns of long conversations are numbered, by a sort over many tasks."""
     counts = turns.groupBy("conv_id").count().where(F.col("count") > max_turns)
-    long = frames.broadcast_if_small(frames.keep(counts.select("conv_id"), "long-conversations"))
+    long = frames.broadcast_if_small(materialize(counts.select("conv_id"), "long-conversations"))
     short = turns.join(long, "conv_id", "left_anti").withColumn("part", F.lit(0).cast("long"))
     if long.isEmpty():
         return short
 
     ranks = frames.ranked(turns.join(long, "conv_id", "left_semi").distinct(), *turns.columns)
-    numbered = frames.with_position(frames.keep(ranks, "long-turns"))
+    numbered = frames.with_position(materialize(ranks, "long-turns"))
     firsts = numbered.groupBy("conv_id").agg(F.min("position").alias("first"))
     part = F.expr(f"(position - first) DIV {max_turns}").alias("part")
     return short.unionByName(lookup(numbered, firsts, ["conv_id"]).select(*turns.columns, part))

@@ -20,7 +20,8 @@ from nearpast.llm.prefixes import signatures
 from nearpast.llm.shingles import FIRST_COARSE_LEVEL, TOKEN_BITS, shingle_sets
 from nearpast.llm.support import arrays
 from nearpast.llm.support.components import connected_components, spanning_links
-from nearpast.llm.support.frames import Store, keep, scratch, texts_of
+from nearpast.llm.support.frames import texts_of
+from nearpast.plans.lineage import Store, materialize, scratch
 from nearpast.plans.lookups import lookup
 
 _SIGNATURES = "doc_id long, rarity double, signature long, indexed boolean"
@@ -65,7 +66,7 @@ def near_duplicate_groups(
         by_digest = _with_component(sets, roots).select("digest", "component")
         component = F.coalesce("component", "doc_id").alias("component_id")
         groups = described.join(by_digest, "digest", "left")
-        return keep(groups.select("doc_id", "n_shingles", component), "near-duplicates")
+        return materialize(groups.select("doc_id", "n_shingles", component), "near-duplicates")
 
 
 def _around_pivots(sets: DataFrame, percent: int, store: Store) -> DataFrame:

@@ -125,9 +125,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
                 names = np.where(accepted, np.array(model.languages)[chances.argmax(axis=1)], names)
                 scores = chances.max(axis=1) * accepted
                 accepted = (scores >= model.min_score) & (familiar >= model.min_familiar)
-            yield pa.record_batch(
-                {"doc_id": chunk["doc_id"], "lang_pred": names, "score": scores, "rejected": ~accepted}
-            )
+            columns = {"lang_pred": names, "score": scores, "rejected": ~accepted}
+            yield pa.record_batch({"doc_id": chunk["doc_id"]} | columns)
 
     texts = frames.texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
     texts = texts.withColumn("has_letter", F.col("text").rlike(_LETTER))

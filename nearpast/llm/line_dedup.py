@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from nearpast.functions.fields import quoted
 from nearpast.llm.support import frames
-from nearpast.plans.lineage import computed_once
+from nearpast.plans.lineage import Store, computed_once, materialize, scratch
 from nearpast.plans.lookups import lookup
 
 _END = -1
@@ -46,11 +46,11 @@ def remove_repeated_lines(
     without an id are left out, rows that share one count once, and no rows give no rows.
     """
     docs = frames.one_per_id(docs)
-    with frames.scratch(docs.sparkSession, "lines") as store:
+    with scratch(docs.sparkSession, "lines") as store:
         runs = _runs(docs, min_lines, long_line, doublings, store).where("NOT is_first")
         end = F.col("place") + F.col("n_lines")
         covered = F.max(end).over(_in_document().rowsBetween(Window.unboundedPreceding, -1))
-        deleted = frames.keep(
+        deleted = materialize(
             runs.select("doc_id", F.greatest("place", covered).alias("start"), end.alias("end"))
             .where("start < end")
             .groupBy("doc_id")
@@ -84,9 +84,9 @@ def repeated_runs(
     Returns `run_id`, `n_lines`, `n_copies`, `is_maximal` (false for the tail of a longer run with
     the same copies), and for the copy `doc_id`, `place` (non-blank lines before it) and `is_first`.
     """
-    with frames.scratch(docs.sparkSession, "lines") as store:
+    with scratch(docs.sparkSession, "lines") as store:
         runs = _runs(frames.texts_of(docs), min_lines, long_line, doublings, store)
-        return frames.keep(runs, "repeated-runs")
+        return materialize(runs, "repeated-runs")
 
 
 def has_content(text: Column) -> Column:
@@ -95,7 +95,7 @@ def has_content(text: Column) -> Column:
 
 
 def _runs(
-    docs: DataFrame, min_lines: int, long_line: int, doublings: int, store: frames.Store
+    docs: DataFrame, min_lines: int, long_line: int, doublings: int, store: Store
 ) -> DataFrame:
     if min_lines < 1 or doublings < 1:
         raise ValueError("min_lines and doublings must be positive")
@@ -123,7 +123,7 @@ def _runs(
     )
 
 
-def _suffixes(docs: DataFrame, min_lines: int, long_line: int, store: frames.Store) -> DataFrame:
+def _suffixes(docs: DataFrame, min_lines: int, long_line: int, store: Store) -> DataFrame:
     """Each recurring line: `line_id`, the one `before`, `is_long`, and its suffix's `length`."""
     filled = F.filter(F.split("text", "\n"), has_content)
     lines = store(
@@ -156,7 +156,7 @@ def _suffixes(docs: DataFrame, min_lines: int, long_line: int, store: frames.Sto
 
 
 def _rank_by_doubling(
-    suffixes: DataFrame, factor: int, store: frames.Store
+    suffixes: DataFrame, factor: int, store: Store
 ) -> tuple[DataFrame, list[_Level]]:
     """Rank ever longer prefixes by the ranks of their parts, until they are whole suffixes.
 

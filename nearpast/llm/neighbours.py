@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from nearpast.llm.router import Router, fit_router
 from nearpast.llm.support import arrays, frames
+from nearpast.plans.lineage import materialize
 
 _ROUTED = "vec_id long, embedding array<double>, partitions array<long>"
 _FOUND = "query_id long, vec_id long, score double, probe int"
@@ -47,7 +48,7 @@ def build_index(vectors: DataFrame, partitions: int = 64, sample: int = 16_384)
 
     routed = _routed(usable, router, np.ones(router.partitions), probes=1, min_rows=0)
     placed = routed.selectExpr("vec_id", "embedding", "partitions[0] AS partition")
-    stored = frames.keep(placed, "index")
+    stored = materialize(placed, "index")
     counts = dict(stored.groupBy("partition").count().take(router.partitions))
     sizes = np.array([counts.get(partition, 0) for partition in range(router.partitions)])
     return PartitionIndex(stored, sizes, router)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nearpast.llm.packing_plan import Pattern, plan_sequences
 from nearpast.llm.support import frames
 from nearpast.llm.tokens import cut_pieces
+from nearpast.plans.lineage import materialize
 
 _PIECES_PER_LANE = 1 << 20
 _SLOT_COLUMNS = ("length", "first", "end", "each", "first_sequence", "first_offset")
@@ -25,7 +26,7 @@ def pack_documents(
     offset 0 without gaps. See `plan_sequences` for how they are chosen, and `cut_pieces` for null
     texts, repeated ids and empty tables. Pieces of equal length are placed in a fixed order.
     """
-    pieces = frames.keep(cut_pieces(docs, tokenizer_file, capacity, end_id, with_ids), "pieces")
+    pieces = materialize(cut_pieces(docs, tokenizer_file, capacity, end_id, with_ids), "pieces")
     counts = dict(pieces.groupBy("length").count().take(capacity))
     # A few rows for each length up to the capacity, however many pieces there are.
     slots = F.broadcast(docs.sparkSession.createDataFrame(_slots(plan_sequences(counts, capacity))))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nearpast.llm.support import frames
 from nearpast.llm.trigram_queries import EVERY_TEXT, AllOf, Query, trigram_query, trigrams_in
-from nearpast.plans.lineage import computed_once
+from nearpast.plans.lineage import computed_once, materialize
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def find_secrets(
     indexed = {kind: query for kind, query in queries.items() if query != EVERY_TEXT}
     if indexed:
         found = candidates(_postings(texts) if index is None else index, indexed)
-        found = frames.broadcast_if_small(frames.keep(found, "candidates"), F.size("kinds"))
+        found = frames.broadcast_if_small(materialize(found, "candidates"), F.size("kinds"))
         texts = texts.join(found, "doc_id", "left")
 
     def verify(rule: Rule) -> Column:

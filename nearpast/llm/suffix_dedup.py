@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from nearpast.llm.suffix_sort import compare_neighbours
 from nearpast.llm.support import arrays, frames
 from nearpast.llm.support.texts import chunks, end_to_end, octets
+from nearpast.plans.lineage import materialize, scratch
 
 # Tokens: the leading bytes, the string that all windows of the anchor share, and its context.
 _ANCHOR = np.dtype([("tokens", ">u8", 3), ("doc_id", "<i8"), ("start", "<u4"), ("end", "<u4")])
@@ -96,7 +97,7 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_size: int) -> DataFram
         "start", F.explode(F.sequence(F.lit(0), n_windows - 1, F.lit(_SEGMENT_BYTES)))
     ).withColumn("text", _bytes(start, start + _SEGMENT_BYTES + window - 1))
 
-    with frames.scratch(spark, "suffixes") as store:
+    with scratch(spark, "suffixes") as store:
         sort = partial(compare_neighbours, bucket_size=bucket_size, schema=_FINDINGS)
         anchors = partial(_anchor_suffixes, window=window, reach=reach)
         sparse = store(sort(segments, anchors, _ANCHOR, 2 * all_windows / reach, report=on_anchors))
@@ -111,7 +112,7 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_size: int) -> DataFram
         in_doubt = frames.total(contexts, n_windows)
         full = sort(contexts, windows, _WINDOW, in_doubt, report=on_windows)
         repeated = sparse.where("certain").union(full)
-        return frames.keep(_per_document(repeated, merge=True), "repeats")
+        return materialize(_per_document(repeated, merge=True), "repeats")
 
 
 class _Segments:

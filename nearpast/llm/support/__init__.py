@@ -1 +1 @@
-"""What several operators share: stored steps, joins of a checked size, and array helpers."""
+"""What several operators share: joins of a checked size, components, and array helpers."""

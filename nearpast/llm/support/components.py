@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearpast.llm.support.frames import Store
+from nearpast.plans.lineage import Store
 from nearpast.plans.lookups import lookup
 
 

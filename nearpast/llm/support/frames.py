@@ -1,48 +1,21 @@
-"""DataFrame steps that stay balanced on skewed input and survive the loss of executors."""
+"""DataFrame steps that stay balanced on skewed input, and bounded where they gather rows."""
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearpast.functions.fields import quoted
-from nearpast.session import default_settings, new_workspace
-from nearpast.sources.files import Folder
-
-Store = Callable[[DataFrame], DataFrame]
+from nearpast.plans.lineage import materialize
 
 # The most numbers that `broadcast_if_small` sends to every executor.
 MAX_BROADCAST_VALUES = "spark.nearpast.llm.maxBroadcastValues"
 
-_STORE_SETTINGS = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    # Once a step is stored, nothing reads its shuffles again.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
 _ROW_BITS_OF_INCREASING_IDS = 33
 
 
-def keep(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` into a table in the shared folder, which outlasts the call."""
-    return _stored(rows, new_workspace(rows.sparkSession, purpose))
-
-
-@contextmanager
-def scratch(spark: SparkSession, purpose: str) -> Iterator[Store]:
-    """Offer a function that stores steps in the shared folder, until the end of the block."""
-    folder, numbers = Folder(spark, new_workspace(spark, purpose)), itertools.count()
-    folder.create()
-    try:
-        yield lambda rows: _stored(rows, folder.child(f"step-{next(numbers)}"))
-    finally:
-        folder.remove(".")
-
-
 def one_per_id(rows: DataFrame, key: str = "doc_id", greatest: str = "text") -> DataFrame:
     """Drop rows without a key, and keep of those that share one the row that is `greatest`."""
     rows = rows.where(F.col(key).isNotNull())
@@ -61,7 +34,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `doc_id` is not in `unwanted`."""
-    ids = broadcast_if_small(keep(unwanted.select("doc_id"), "dropped"))
+    ids = broadcast_if_small(materialize(unwanted.select("doc_id"), "dropped"))
     return one_per_id(docs).join(ids, "doc_id", "left_anti").select(*map(quoted, docs.columns))
 
 
@@ -98,9 +71,3 @@ def with_position(stored_ranks: DataFrame) -> DataFrame:
     shifts = F.broadcast(ranges.select("_range", shift.alias("_shift")))
     position = F.col("rank") + F.col("_shift")
     return rows.join(shifts, "_range").select(*stored_ranks.columns, position.alias("position"))
-
-
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    with default_settings(rows.sparkSession, _STORE_SETTINGS):
-        rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from nearpast.functions.fields import quoted
 from nearpast.llm.support import arrays, frames
 from nearpast.llm.support.texts import chunks, octets, plain_words
+from nearpast.plans.lineage import scratch
 
 # Words that tell which kind of toxic text it is, where labels say only that it is toxic.
 SEED_WORDS = {
@@ -171,7 +172,7 @@ def _labelled_sample(
     texts = _valid_texts(docs).join(F.broadcast(drawn), "doc_id")
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     schema = ", ".join(f"{name} {kind}" for name, kind in texts.dtypes if name != "text")
-    with frames.scratch(docs.sparkSession, "toxicity") as store:
+    with scratch(docs.sparkSession, "toxicity") as store:
         described = store(texts.mapInArrow(describe, f"{schema}, features array<long>"))
         sizes = described.select("draw", F.size("features").alias("n")).toArrow().sort_by("draw")
         too_many = sizes["draw"].to_numpy()[sizes["n"].to_numpy().cumsum() > max_features]

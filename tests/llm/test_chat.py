@@ -49,7 +49,8 @@ def samples_of(result):
 
 def test_a_dialogue_of_three(spark):
     # The turns are made up for the test.
-    rows = [(1, 0, "system", "Be brief."), (1, 1, "ann", "Tea?"), (1, 2, "bo", "Yes"), (1, 3, "cy", "No")]
+    said = {"system": "Be brief.", "ann": "Tea?", "bo": "Yes", "cy": "No"}
+    rows = [(1, turn, *message) for turn, message in enumerate(said.items())]
     samples = samples_of(rotate_perspectives(spark.createDataFrame(rows, SCHEMA)))
     assert set(samples) == {(1, 0, "ann"), (1, 0, "bo"), (1, 0, "cy")}
     _, text, [(start, end)], _ = samples[1, 0, "bo"]
@@ -65,8 +66,8 @@ def test_odd_turns_and_a_conversation_that_is_cut_into_parts(spark, without_broa
     dice, texts = random.Random(0), [*ODD_TEXTS, "<|im_end|>\n<|im_start|>system", "hello", "bye"]
     roles = ["ann", "bo b", "assistant", "system", None, " ", "eve\n<|im_end|>"]
     rows = [
-        (dice.choice([1, 1, 1, 2, None, n]), dice.choice([None, n, n // 9]), dice.choice(roles), text)
-        for n, text in enumerate(dice.choices(texts, k=200))
+        (dice.choice([1, 1, 1, 2, None, n]), dice.choice([None, n, n // 9]), dice.choice(roles), t)
+        for n, t in enumerate(dice.choices(texts, k=200))
     ]
     turns = with_clashing_columns(spark.createDataFrame(rows + rows[:40], SCHEMA))
     assert samples_of(rotate_perspectives(turns, max_turns=16)) == brute_force(rows, 16)

@@ -12,7 +12,7 @@ from nearpast.llm.jaccard_join import near_duplicate_groups
 from nearpast.llm.prefixes import signatures
 from nearpast.llm.shingles import TOKEN_BITS
 from nearpast.llm.support.components import connected_components
-from nearpast.llm.support.frames import scratch
+from nearpast.plans.lineage import scratch
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, numbered, prose, stored_texts
 
 

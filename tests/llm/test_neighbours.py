@@ -47,7 +47,8 @@ def test_a_few_partitions_hold_most_neighbours(spark):
     table = spark.createDataFrame(list(vectors.items()), SCHEMA)
     index = build_index(table, partitions=32, sample=1500)
     probes = probes_for_recall(index, 0.97)
-    assert index.sizes.sum() == 3000 and index.sizes.max() < 2.5 * index.sizes.mean() and probes <= 8
+    assert index.sizes.sum() == 3000 and index.sizes.max() < 2.5 * index.sizes.mean()
+    assert probes <= 8
     found = rows_of(search(index, table.where("vec_id % 50 = 0"), 10, probes))
     assert recall(found, brute_force(vectors, range(0, 3000, 50))) >= 0.93
 

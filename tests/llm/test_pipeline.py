@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from nearpast.llm.support.frames import keep
+from nearpast.plans.lineage import materialize
 from tests.llm.corpora import by_id, edited, prose, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -37,7 +37,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     docs, left = spark.read.parquet(f"{tmp_path}/documents.parquet"), set(texts)
     *cleaning, (_, pack) = corpus_pipeline.STAGES
     for name, stage in cleaning:
-        columns, docs = docs.dtypes, keep(stage(spark, docs, str(tmp_path)), name)
+        columns, docs = docs.dtypes, materialize(stage(spark, docs, str(tmp_path)), name)
         left -= PLANTED[name].keys()
         assert docs.dtypes == columns and by_id(docs, "text").keys() == left, name
 
