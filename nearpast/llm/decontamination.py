@@ -30,12 +30,16 @@ _MIN_ANSWER_WORDS = 5
 class LeakSearch:
     """The settings of a search.
 
-    A passage is a candidate from `min_cosine` on, in a space of `rank` dimensions that is fitted on
-    about `fit_passages` corpus passages. It holds the item if their longest common subsequence has
-    `min_lcs` of the item's words. With `min_paraphrase_lcs` it does too, provided that these are
-    `min_paraphrase_words` and it has `min_answer` of the answer's words, weighted by rarity, in any
-    order. Items of under `min_words` words occur by chance, and are not sought. Tasks get about
-    `block_bytes` of items at a time.
+    Attributes:
+        rank, fit_passages: the latent dimensions, and about how many corpus passages fit them.
+        min_cosine: from this on, a passage is a candidate for an item.
+        min_lcs: a candidate holds the item if their longest common subsequence has this share of
+            the item's words.
+        min_paraphrase_lcs, min_paraphrase_words, min_answer: with this smaller share and as many
+            words it does too, if it has so much of the answer, weighted by rarity, in any order.
+        min_quoted_words: and so it does if that many of the common words follow each other.
+        min_words: shorter items occur by chance, and are not sought.
+        block_bytes: about how much of the benchmark the tasks get at a time.
     """
 
     rank: int = 128
@@ -45,6 +49,7 @@ class LeakSearch:
     min_paraphrase_lcs: float = 0.5
     min_paraphrase_words: int = 12
     min_answer: float = 0.6
+    min_quoted_words: int = 13
     min_words: int = 8
     block_bytes: int = 4 << 20
 
@@ -99,8 +104,11 @@ def lcs_length(masks: dict, length: int, other: list) -> int:
 class _Item:
     """A benchmark item, ready to be compared with the words of documents."""
 
-    def __init__(self, words: np.ndarray, answer: np.ndarray, space: LatentSpace) -> None:
-        self._masks, self._length = word_masks(words.tolist()), len(words)
+    def __init__(
+        self, words: np.ndarray, answer: np.ndarray, space: LatentSpace, how: LeakSearch
+    ) -> None:
+        self._how, self._masks, self._length = how, word_masks(words.tolist()), len(words)
+        self._quotes = set(_runs(words.tolist(), how.min_quoted_words))
         self._slack = STRIP + len(words) // 4
         self._reach = len(words) + len(answer) + self._slack
         answer = answer if len(answer) else words[-max(_MIN_ANSWER_WORDS, len(words) // 4) :]
@@ -108,12 +116,27 @@ class _Item:
         rarity = np.where(terms > 0, space.idf[terms], space.idf.max())
         self._answer = dict(zip(answer.tolist(), rarity.tolist()))
 
-    def compare(self, words: np.ndarray, start: int) -> tuple[float, float]:
-        """The shares of the item and of its answer in `words`, if it begins at about `start`."""
+    def verify(self, words: np.ndarray, start: int) -> tuple[float, bool] | None:
+        """The item's share in `words` from about `start` on, and whether its answer is there too.
+
+        None if that is too little to count as a leak.
+        """
+        how = self._how
         region = words[max(start - self._slack, 0) : max(start + STRIP + self._reach, 0)].tolist()
-        answered = sum(self._answer[word] for word in self._answer.keys() & region)
         common = lcs_length(self._masks, self._length, region)
-        return common / self._length, answered / sum(self._answer.values())
+        is_close = common >= how.min_lcs * self._length
+        if not is_close and common < min(how.min_paraphrase_words, how.min_quoted_words):
+            return None
+        answered = sum(self._answer[word] for word in self._answer.keys() & region)
+        has_answer = answered >= how.min_answer * sum(self._answer.values())
+        is_loose = common >= max(how.min_paraphrase_lcs * self._length, how.min_paraphrase_words)
+        is_quoted = not self._quotes.isdisjoint(_runs(region, how.min_quoted_words))
+        is_leak = is_close or is_quoted or (is_loose and has_answer)
+        return (common / self._length, has_answer) if is_leak else None
+
+
+def _runs(words: list, length: int) -> Iterator[tuple]:
+    return zip(*(words[skipped:] for skipped in range(length)))
 
 
 def _search(texts: DataFrame, items: pa.RecordBatch, how: LeakSearch) -> DataFrame:
@@ -129,7 +152,7 @@ def _search(texts: DataFrame, items: pa.RecordBatch, how: LeakSearch) -> DataFra
     needed = needed[wanted.text].astype(np.float32)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prepared = cache(lambda item: _Item(sought.of(item), answers.of(item), space))
+        prepared = cache(lambda item: _Item(sought.of(item), answers.of(item), space, how))
         for chunk in chunks(batches, 1 << 18):
             words, doc_ids = plain_words(chunk["text"]), chunk["doc_id"].to_pylist()
             passages = passages_of(words, space.slots)
@@ -145,11 +168,8 @@ def _search(texts: DataFrame, items: pa.RecordBatch, how: LeakSearch) -> DataFra
                 if (doc, item, spot) in tried:
                     continue
                 tried.add((doc, item, spot))
-                share, answered = prepared(item).compare(words.of(doc), start)
-                has_answer = answered >= how.min_answer
-                loose = max(how.min_paraphrase_lcs, how.min_paraphrase_words / lengths[item])
-                if share >= how.min_lcs or has_answer and share >= loose:
-                    leaks.append((doc_ids[doc], item_ids[item], cosine, share, has_answer))
+                if verdict := prepared(item).verify(words.of(doc), start):
+                    leaks.append((doc_ids[doc], item_ids[item], cosine, *verdict))
             if leaks:
                 names = ["doc_id", "item_id", "cosine", "lcs_share", "answer_found"]
                 yield pa.record_batch(list(map(pa.array, zip(*leaks))), names)

@@ -44,13 +44,14 @@ def test_copies_and_paraphrases_are_found(spark, n_items, block_bytes):
     assert len(found) >= 0.95 * len(planted)
 
 
-def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
+def test_a_part_of_an_item_counts_with_the_answer_or_if_it_is_quoted(spark):
     question = prose("question", 40)
-    loose = " ".join(question.split()[:25])
+    loose = " ".join(word for place, word in enumerate(question.split()) if place % 3)
     texts = {1: inside(1, f"{loose} so it is forty two"), 2: inside(2, loose), 3: "forty two"}
+    texts[4] = inside(4, " ".join(question.split()[9:23]))
     texts |= {n: prose(n, 200) for n in range(10, 60)}
     benchmark = spark.createDataFrame([(7, question, "Forty-two")], f"{ITEMS}, answer string")
-    assert pairs_of(find_leaks(documents(spark, texts), benchmark)) == {(1, 7)}
+    assert pairs_of(find_leaks(documents(spark, texts), benchmark)) == {(1, 7), (4, 7)}
 
 
 @pytest.mark.parametrize(("texts", "items"), [([], ["a b " * 9]), (["a b"], []), (["a b"], ["?"])])
