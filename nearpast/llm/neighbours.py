@@ -43,7 +43,7 @@ def build_index(vectors: DataFrame, partitions: int = 64, sample: int = 16_384)
     usable = _usable(vectors)
     length = usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
     usable = usable.where(F.size("embedding") == length)
-    drawn = usable.orderBy(F.xxhash64("vec_id")).limit(sample).toArrow()
+    drawn = frames.sample_by_id(usable, "vec_id", sample).toArrow()
     router = fit_router(_matrix(drawn) if len(drawn) else np.zeros((1, length)), partitions)
 
     routed = _routed(usable, router, np.ones(router.partitions), probes=1, min_rows=0)
@@ -59,7 +59,8 @@ def probes_for_recall(index: PartitionIndex, recall: float, k: int = 10, trials:
 
     This is measured by searching all partitions for `trials` random vectors of the index.
     """
-    queries = index.vectors.orderBy(F.xxhash64("vec_id").desc()).limit(trials)
+    # Another key than the router's, or the trials would all be vectors that it was fitted on.
+    queries = frames.sample_by_id(index.vectors.withColumn("key", F.expr("~vec_id")), "key", trials)
     exact = search(index, queries, k, probes=index.router.partitions)
     needed = exact.select("probe").toArrow()["probe"].to_numpy()
     return int(np.quantile(needed, recall, method="higher")) if len(needed) else 1

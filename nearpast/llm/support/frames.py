@@ -43,6 +43,17 @@ def total(rows: DataFrame, amount: Column | str) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
+def uniform_hash(column: str) -> Column:
+    """A number from 0 to 1 that looks random, but is the same when a task is run again."""
+    return F.pmod(F.xxhash64(column), F.lit(1 << 52)) / (1 << 52)
+
+
+def sample_by_id(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """A fixed random sample of at most `size` rows, of which hardly more ever meet in one task."""
+    share = (size + 6 * math.sqrt(size) + 10) / max(rows.count(), 1)
+    return rows.where(uniform_hash(key) < share).orderBy(uniform_hash(key)).limit(size)
+
+
 def broadcast_if_small(stored: DataFrame, list_values: Column | int = 0) -> DataFrame:
     """Mark a table for broadcast if its columns, and the values in its lists, are few enough."""
     limit = int(stored.sparkSession.conf.get(MAX_BROADCAST_VALUES, "2000000"))

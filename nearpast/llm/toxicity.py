@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from nearpast.functions.fields import quoted
 from nearpast.llm.support import arrays, frames
 from nearpast.llm.support.texts import chunks, octets, plain_words
-from nearpast.plans.lineage import scratch
+from nearpast.plans.lineage import materialize, scratch
 
 # Words that tell which kind of toxic text it is, where labels say only that it is toxic.
 SEED_WORDS = {
@@ -68,7 +68,8 @@ def with_seeded_categories(
     patterns = {name: "|".join(map(re.escape, words)) for name, words in seeds.items()}
     uses = {name: F.col("text").rlike(rf"(?iU)\b({words})\b") for name, words in patterns.items()}
     refined = frames.texts_of(docs).join(toxic, "doc_id").withColumns(uses)
-    refined = refined.select("doc_id", "toxic", *(F.col(quoted(n)).cast("int") for n in seeds))
+    flags = (F.col(quoted(name)).cast("int") for name in seeds)
+    refined = materialize(refined.select("doc_id", "toxic", *flags), "categories")
     return refined.union(labels.where("toxic = 0").withColumns(dict.fromkeys(seeds, F.lit(0))))
 
 
@@ -167,10 +168,10 @@ def _labelled_sample(
         for number, name in enumerate(categories)
     )
     labelled = labels.groupBy("doc_id").agg(*targets).join(docs.select("doc_id"), "doc_id", "semi")
-    drawn = labelled.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_docs)
+    drawn = frames.sample_by_id(labelled, "doc_id", max_docs)
     # Folds go by text, so that no model sees a copy of a row that it is asked about.
     texts = _valid_texts(docs).join(F.broadcast(drawn), "doc_id")
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    texts = texts.withColumns({"draw": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")})
     schema = ", ".join(f"{name} {kind}" for name, kind in texts.dtypes if name != "text")
     with scratch(docs.sparkSession, "toxicity") as store:
         described = store(texts.mapInArrow(describe, f"{schema}, features array<long>"))
