@@ -28,12 +28,14 @@ def pack_documents(
     """
     pieces = materialize(cut_pieces(docs, tokenizer_file, capacity, end_id, with_ids), "pieces")
     counts = dict(pieces.groupBy("length").count().take(capacity))
-    # A few rows for each length up to the capacity, however many pieces there are.
-    slots = F.broadcast(docs.sparkSession.createDataFrame(_slots(plan_sequences(counts, capacity))))
+    slots = _slots(docs.sparkSession, plan_sequences(counts, capacity))
     lanes = frames.group_count(docs.sparkSession, max(counts.values(), default=0), _PIECES_PER_LANE)
+    # Both broadcasts have a few rows for each length up to the capacity, however many the pieces.
     return (
         _numbered_by_length(pieces, lanes)
-        .join(slots, "length")
+        .join(F.broadcast(slots.select("length", "step").distinct()), "length")
+        .withColumn("block", F.expr("number DIV step"))
+        .join(F.broadcast(slots), ["length", "block"])
         .where("number >= first AND number < end")
         .selectExpr(
             *pieces.columns,
@@ -69,8 +71,11 @@ def _numbered_by_length(pieces: DataFrame, lanes: int) -> DataFrame:
     return pieces.join(starts, ["length", "lane"]).withColumn("number", number)
 
 
-def _slots(patterns: list[Pattern]) -> pa.Table:
-    """Where the pieces of a `length` numbered `first` to `end` go, `each` to a sequence."""
+def _slots(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
+    """Where the pieces of a `length` numbered `first` to `end` go, `each` to a sequence.
+
+    A slot is listed for each `block` of `step` numbers that it reaches into, so a piece meets few.
+    """
     rows, placed, sequence = [], Counter(), 0
     for lengths, repeats in patterns:
         offset = 0
@@ -81,4 +86,7 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
             offset += each * length
         sequence += repeats
     schema = pa.schema((name, pa.int64()) for name in _SLOT_COLUMNS)
-    return pa.Table.from_pylist([dict(zip(_SLOT_COLUMNS, row)) for row in rows], schema)
+    table = pa.Table.from_pylist([dict(zip(_SLOT_COLUMNS, row)) for row in rows], schema)
+    step = F.ceil(F.avg(F.expr("end - first")).over(Window.partitionBy("length")))
+    blocks = F.explode(F.expr("sequence(first DIV step, (end - 1) DIV step)"))
+    return spark.createDataFrame(table).withColumn("step", step).withColumn("block", blocks)
