@@ -27,6 +27,7 @@ _LETTER = r"\p{L}"
 _LETTERS_ONLY = SPLIT_AT_PUNCTUATION.translate(bytes.maketrans(b"0123456789", b" " * 10))
 _SUBWORD_BYTES = (2, 3, 5)
 _BUCKET_BITS = 17
+_BYTES_AT_ONCE = 1 << 16
 _EXCERPT_CHARACTERS = (16, 48, 128, 256)
 _BATCH, _MIN_STEPS, _EMBEDDING_RATE, _WEIGHT_RATE = 32, 400, 8.0, 0.02
 _PREDICTIONS = "doc_id long, lang_pred string, score double, rejected boolean"
@@ -52,14 +53,15 @@ class LanguageModel:
 
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per text: the raw logits, the share of familiar subwords, and the bytes that counted."""
-        buckets, bounds = _subwords(texts)
         table, to_logits = self._lookup
-        per_place = sum(table.take(of_one_length, axis=0) for of_one_length in buckets)
-        sizes = np.diff(bounds)
-        counts = np.maximum(sizes * len(buckets), 1)
-        familiar = arrays.sums(self.seen.take(buckets).sum(axis=0, dtype=np.int32), bounds)
-        logits = arrays.sums(per_place, bounds) / counts[:, None] @ to_logits
-        return logits, familiar / counts, sizes
+        totals = familiar = sizes = 0
+        for buckets, bounds in _subwords(texts, _BYTES_AT_ONCE):
+            per_place = sum(table.take(of_one_length, axis=0) for of_one_length in buckets)
+            totals += arrays.sums(per_place, bounds).astype(np.float64)
+            familiar += arrays.sums(self.seen.take(buckets).sum(axis=0, dtype=np.int32), bounds)
+            sizes += np.diff(bounds)
+        counts = np.maximum(sizes * len(_SUBWORD_BYTES), 1)
+        return totals / counts[:, None] @ to_logits, familiar / counts, sizes
 
     def probabilities(self, logits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Calibrated probabilities of the languages."""
@@ -116,7 +118,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, 1 << 16):
+        for chunk in chunks(batches):
             accepted = chunk["has_letter"].to_numpy(zero_copy_only=False)
             names, scores = np.full(len(chunk), UNDETERMINED), np.zeros(len(chunk))
             if model:
@@ -155,17 +157,23 @@ def _excerpts(labelled: DataFrame, max_docs: int) -> pa.Table | None:
     )
 
 
-def _subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Per subword length, the bucket at each byte in or before a word; and the texts' bounds."""
+def _subwords(texts: pa.Array, step: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per subword length, the bucket at each byte in or before a word; and the texts' bounds.
+
+    These come for `step` bytes at a time, however long a text is, or else all at once.
+    """
     data, bounds = end_to_end(pc.utf8_lower(texts), b" ", b" " * max(_SUBWORD_BYTES))
-    following = octets(data.translate(_LETTERS_ONLY) + b" ")[:-1].copy()
-    places = np.flatnonzero(following.astype(np.uint16) != BLANK << 8 | BLANK)
-    following = following.take(places)
-    buckets = np.empty((len(_SUBWORD_BYTES), len(places)), np.uint64)
+    everywhere, step = octets(data.translate(_LETTERS_ONLY) + b" ")[:-1], step or len(data)
     factors = arrays.scrambled(np.array(_SUBWORD_BYTES, np.uint64)) | 1
-    for row, length, factor in zip(buckets, _SUBWORD_BYTES, factors):
-        np.right_shift((following & ((1 << 8 * length) - 1)) * factor, 64 - _BUCKET_BITS, out=row)
-    return buckets.view(np.int64), np.searchsorted(places, bounds)
+    for first in range(0, len(data), step):
+        following = everywhere[first : first + step].copy()
+        places = np.flatnonzero(following.astype(np.uint16) != BLANK << 8 | BLANK)
+        following = following.take(places)
+        buckets = np.empty((len(_SUBWORD_BYTES), len(places)), np.uint64)
+        for row, length, factor in zip(buckets, _SUBWORD_BYTES, factors):
+            subwords = following & ((1 << 8 * length) - 1)
+            np.right_shift(subwords * factor, 64 - _BUCKET_BITS, out=row)
+        yield buckets.view(np.int64), np.searchsorted(places, bounds - first)
 
 
 def _descend(
@@ -179,7 +187,7 @@ def _descend(
     steps = max(_MIN_STEPS, epochs * len(labels) // _BATCH)
     for step in range(steps):
         batch = random.integers(len(labels), size=_BATCH)
-        buckets, bounds = _subwords(texts.take(batch))
+        buckets, bounds = next(_subwords(texts.take(batch)))
         seen[buckets] = True
         sizes = np.diff(bounds)
         counts = np.maximum(sizes * len(buckets), 1).astype(np.float32)[:, None]
