@@ -33,7 +33,7 @@ class PartitionIndex:
     router: Router
 
 
-def build_index(vectors: DataFrame, partitions: int = 64, sample: int = 16_384) -> PartitionIndex:
+def build_index(vectors: DataFrame, partitions: int = 256, sample: int = 16_384) -> PartitionIndex:
     """Index all rows of `vec_id` and `embedding`, with a router fitted on at most `sample` of them.
 
     A vector takes no part if it is null, empty or zero, has a null or non-finite component, or is

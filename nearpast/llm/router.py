@@ -15,7 +15,7 @@ from nearpast.llm.support.arrays import softmax
 _GRAPH_DEGREE = 10
 _ROWS_AT_ONCE = 512
 _SMOOTHING_STEPS, _SWAP_ROUNDS = 60, 12
-_HIDDEN, _BATCH, _EPOCHS, _MIN_STEPS, _RATE = 128, 256, 20, 200, 0.01
+_HIDDEN, _BATCH, _EPOCHS, _MIN_STEPS, _RATE = 128, 256, 10, 200, 0.01
 
 
 @dataclass(frozen=True)
