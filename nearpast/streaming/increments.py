@@ -149,7 +149,7 @@ class StreamingJoin(ABC):
         if not self.output.has(batch):
             self.write(Increment(batch, new, held, stored, clocks, hours, is_overdue))
         if self.match.within is None and needed_from is not None:
-            self._remember_last(new, batch, max(needed_from, start or needed_from))
+            self._remember_last(new, batch, self.recent.start_after(needed_from))
         self.recent.release(needed_from)
 
     def needed_from(self, clocks: Mapping[str, int]) -> int | None:

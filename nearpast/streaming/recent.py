@@ -88,7 +88,7 @@ class RecentRecords:
         """
         time = F.unix_micros(EVENT_TIME)
         step = F.when(F.abs(time - now) < 3 * _HOUR, _HOUR).otherwise(_DAY)
-        kept = records.where(since(self._start_after(needed_from)))
+        kept = records.where(since(self.start_after(needed_from)))
         kept = kept.withColumn("until", floor_to(time, step) + step).hint("rebalance", "until")
         before = set(self._folder.names("until=*"))
         with default_settings(records.sparkSession, PARQUET_SETTINGS):
@@ -97,7 +97,7 @@ class RecentRecords:
 
     def release(self, needed_from: int | None) -> None:
         """Give up the whole hours before a time, and remove those that this object made."""
-        start = self._start_after(needed_from)
+        start = self.start_after(needed_from)
         if start != self.start:
             self._folder.create(marker := f"_start_{start}")
             self.start = start
@@ -106,7 +106,8 @@ class RecentRecords:
                 self._folder.remove(name)
             self._made = self._made - outdated | {marker}
 
-    def _start_after(self, needed_from: int | None) -> int | None:
+    def start_after(self, needed_from: int | None) -> int | None:
+        """What `start` will be after `release(needed_from)`."""
         if needed_from is None or (self.start is not None and needed_from < self.start):
             return self.start
         return needed_from - needed_from % _HOUR

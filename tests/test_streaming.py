@@ -136,6 +136,15 @@ def test_recent_records_are_released_once_the_retention_has_passed(topics, tmp_p
     assert join.output.last_written().select("val", "right.val").collect() == [(22, 50)]
 
 
+def test_a_released_match_is_found_at_the_very_start_of_the_recent_records(topics, tmp_path):
+    join = CorrectedJoin(topics.keyed_table("xy", POSITION), Match("key2"), RETENTION)
+    land(tmp_path / "y", [record(0, 10), record(HOUR_MS + 1, 11), record(3 * HOUR_MS, 12)])
+    for left in (record(3 * HOUR_MS, 2), record(HOUR_MS, 1)):
+        land(tmp_path / "x", [left])
+        join.follow(topics.source("x"), topics.source("y"))
+    assert dict(join.output.read().select("val", "right.val").collect()) == {1: 10, 2: 12}
+
+
 @pytest.mark.parametrize("retention", [RETENTION, None])
 def test_a_small_batch_reads_and_writes_the_same_after_any_history(topics, tmp_path, retention):
     scanned = {}
