@@ -136,7 +136,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
 
 def _excerpts(labelled: DataFrame, max_docs: int) -> pa.Table | None:
-    """For a sample of the rows, `lang` and a few `excerpts` from random places of the text."""
+    """For a sample of distinct rows, `lang` and a few `excerpts` from random places of the text."""
     counts = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has over {MAX_LANGUAGES} values")
@@ -148,9 +148,10 @@ def _excerpts(labelled: DataFrame, max_docs: int) -> pa.Table | None:
         for n in _EXCERPT_CHARACTERS
     )
     return (
-        labelled.where(F.col("text").rlike(_LETTER))
-        .withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 52)).cast("double") * n_alike)
+        labelled.withColumn("draw", frames.uniform_hash("text") * n_alike)
+        .where((F.col("draw") < 2 * max_docs / len(counts)) & F.col("text").rlike(_LETTER))
         .select("draw", "lang", F.array(*map(F.expr, excerpts)).alias("excerpts"))
+        .distinct()
         .orderBy("draw", "lang")
         .limit(max_docs)
         .toArrow()
