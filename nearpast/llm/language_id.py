@@ -25,6 +25,8 @@ MAX_LANGUAGES = 4096
 
 _LETTER = r"\p{L}"
 _LETTERS_ONLY = SPLIT_AT_PUNCTUATION.translate(bytes.maketrans(b"0123456789", b" " * 10))
+# A byte that UTF-8 never uses.
+_GAP = 0xFF
 _SUBWORD_BYTES = (2, 3, 5)
 _BUCKET_BITS = 17
 _BYTES_AT_ONCE = 1 << 16
@@ -158,17 +160,27 @@ def _excerpts(labelled: DataFrame, max_docs: int) -> pa.Table | None:
     )
 
 
+def _letters_and_single_blanks(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The words of the texts between blanks, with a gap after each text that no subword spans."""
+    gap = bytes([_GAP]) * max(_SUBWORD_BYTES)
+    data, bounds = end_to_end(pc.utf8_lower(texts), b" ", b" " + gap)
+    letters = np.frombuffer(data.translate(_LETTERS_ONLY), np.uint8)
+    is_blank = letters == BLANK
+    surplus = np.flatnonzero(is_blank[1:] & is_blank[:-1])
+    return np.delete(letters, surplus).tobytes(), bounds - np.searchsorted(surplus, bounds)
+
+
 def _subwords(texts: pa.Array, step: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per subword length, the bucket at each byte in or before a word; and the texts' bounds.
 
     These come for `step` bytes at a time, however long a text is, or else all at once.
     """
-    data, bounds = end_to_end(pc.utf8_lower(texts), b" ", b" " * max(_SUBWORD_BYTES))
-    everywhere, step = octets(data.translate(_LETTERS_ONLY) + b" ")[:-1], step or len(data)
+    data, bounds = _letters_and_single_blanks(texts)
+    everywhere, step = octets(data), step or len(data)
     factors = arrays.scrambled(np.array(_SUBWORD_BYTES, np.uint64)) | 1
     for first in range(0, len(data), step):
         following = everywhere[first : first + step].copy()
-        places = np.flatnonzero(following.astype(np.uint16) != BLANK << 8 | BLANK)
+        places = np.flatnonzero((following & 0xFF != _GAP) & (following >> 8 & 0xFF != _GAP))
         following = following.take(places)
         buckets = np.empty((len(_SUBWORD_BYTES), len(places)), np.uint64)
         for row, length, factor in zip(buckets, _SUBWORD_BYTES, factors):
