@@ -29,11 +29,11 @@ SEED_WORDS = {
     "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "worthless"),
 }
 
-_STEM_BYTES = 5
+_STEM_BYTES = 4
 _SCREEN_BITS = 20
 # A model keeps the features that are at least this significant by a G-test, within these counts.
-_MIN_G, _MIN_FEATURES, _MAX_FEATURES = 20.0, 8, 4096
-_PENALTY, _STEPS = 0.5, 300
+_MIN_G, _MIN_FEATURES, _MAX_FEATURES = 20.0, 16, 4096
+_PENALTY, _STEPS = 0.2, 300
 
 
 class Link(NamedTuple):
