@@ -1,4 +1,4 @@
-"""An exact Jaccard join of word shingles, reported as groups of near duplicates.
+"""An exact Jaccard join of word shingles, reported as groups of near duplicates or as pairs.
 
 Documents with equal sets are represented by one. Sets that share a signature (see `prefixes`)
 are gathered around a *pivot*, the most typical set that has it indexed. Each set is first
@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from nearpast.llm.prefixes import signatures
@@ -44,23 +44,12 @@ def near_duplicate_groups(
     A null, empty or blank text has no shingles and links to nothing. Rows without an id are left
     out, rows that share one count once, other columns are ignored, and no rows give no rows.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, and percent from 1 to 100")
     with scratch(docs.sparkSession, "jaccard") as store:
-        described = store(shingle_sets(texts_of(docs), width, percent))
-        sets = store(
-            described.where(F.size("shared") > 0)
-            .groupBy("digest", "n_shingles")
-            .agg(
-                F.min("doc_id").alias("doc_id"),
-                F.count("*").alias("copies"),
-                F.first("shared").alias("shared"),
-            )
-        )
+        described, sets = _distinct_sets(docs, width, percent, store)
         members = store(_around_pivots(sets, percent, store))
         roots = connected_components(_likeliest_links(members, sets, percent), store)
-        members = store(_with_component(members, roots))
-        further = _remaining_links(members, sets, percent, lane_tokens)
+        cells = _unsettled_cells(store(_with_component(members, roots)), sets, lane_tokens)
+        further = cells.applyInArrow(lambda cell: _connect(cell, percent), "a long, b long")
         roots = connected_components(roots.toDF("a", "b").union(further), store)
 
         by_digest = _with_component(sets, roots).select("digest", "component")
@@ -69,6 +58,38 @@ def near_duplicate_groups(
         return materialize(groups.select("doc_id", "n_shingles", component), "near-duplicates")
 
 
+def similar_pairs(
+    docs: DataFrame, width: int = 5, percent: int = 75, lane_tokens: int = 1 << 18
+) -> DataFrame:
+    """The links behind `near_duplicate_groups`: the ids `a` and greater `b`, and their `jaccard`.
+
+    Of documents with equal sets, the least id stands for all: it is paired with each of the others,
+    and with every similar set. Unlike the groups, these pairs can grow with the square of the
+    input.
+    """
+    with scratch(docs.sparkSession, "jaccard") as store:
+        described, sets = _distinct_sets(docs, width, percent, store)
+        apart = store(_around_pivots(sets, percent, store).withColumn("component", F.col("doc_id")))
+        links = _unsettled_cells(apart, sets, lane_tokens).applyInArrow(
+            lambda cell: _verify(cell, percent), "a long, b long, jaccard double"
+        )
+        copies = described.join(sets.selectExpr("digest", "doc_id AS a"), "digest")
+        copies = copies.where("a < doc_id").select("a", "doc_id", F.lit(1.0))
+        return materialize(links.distinct().union(copies), "similar-pairs")
+
+
+def _distinct_sets(
+    docs: DataFrame, width: int, percent: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The sets of all documents, and once each, with its `copies`, those that may have a link."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be positive, and percent from 1 to 100")
+    described = store(shingle_sets(texts_of(docs), width, percent))
+    alike = described.where(F.size("shared") > 0).groupBy("digest", "n_shingles")
+    first, copies = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    return described, store(alike.agg(first, copies, F.first("shared").alias("shared")))
+
+
 def _around_pivots(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     """The members of each pivot's group, with the `count` of signatures that brought them there."""
     signed = store(sets.drop("digest").mapInArrow(partial(_sign, percent=percent), _SIGNATURES))
@@ -116,8 +137,8 @@ def _likeliest_links(members: DataFrame, sets: DataFrame, percent: int) -> DataF
     return pairs.where(_similar(common, F.col("n_a") + F.col("n_b"), percent)).select("a", "b")
 
 
-def _remaining_links(members: DataFrame, sets: DataFrame, percent: int, lane: int) -> DataFrame:
-    """Verify the strays of each group against all its members, one pair of lanes at a time."""
+def _unsettled_cells(members: DataFrame, sets: DataFrame, lane: int) -> GroupedData:
+    """Bring each lane of a group's strays together with each lane of all its members."""
     weights = sets.select("doc_id", (F.col("n_shingles") + _TOKENS_PER_SET).alias("weight"))
     unsettled = (
         members.join(weights, "doc_id")
@@ -150,12 +171,17 @@ def _remaining_links(members: DataFrame, sets: DataFrame, percent: int, lane: in
         .join(sets, "doc_id")
         .select("pivot", F.inline(roles), "component", "n_shingles", "shared")
         .groupBy("pivot", "stray_lane", "lane")
-        .applyInArrow(lambda cell: _verify(cell, percent), "a long, b long")
     )
 
 
+def _connect(cell: pa.Table, percent: int) -> pa.Table:
+    """A few links that connect the components of a cell as all its similar pairs would."""
+    pairs = _verify(cell, percent)
+    return pa.table(list(spanning_links(pairs["a"].to_numpy(), pairs["b"].to_numpy())), ["a", "b"])
+
+
 def _verify(cell: pa.Table, percent: int) -> pa.Table:
-    """Links that connect the components of a cell as all its similar pairs would."""
+    """The similar pairs of a stray and a member of another component, by their components."""
     is_stray, sizes, components = (
         cell[name].to_numpy() for name in ("is_stray", "n_shingles", "component")
     )
@@ -169,9 +195,12 @@ def _verify(cell: pa.Table, percent: int) -> pa.Table:
         holds = np.zeros((len(cell), len(part) - 1), np.float32)
         holds[holders[part[0] : part[-1]], arrays.owners(np.diff(part))] = 1
         common += holds[is_stray] @ holds[~is_stray].T
-    strays, others = np.nonzero(_similar(common, sizes[is_stray, None] + sizes[~is_stray], percent))
-    a, b = spanning_links(components[is_stray][strays], components[~is_stray][others])
-    return pa.table({"a": a, "b": b})
+    both_sizes = sizes[is_stray, None] + sizes[~is_stray]
+    ours, theirs = np.broadcast_arrays(components[is_stray, None], components[~is_stray])
+    linked = _similar(common, both_sizes, percent) & (ours != theirs)
+    ends = np.stack([ours[linked], theirs[linked]])
+    jaccard = common[linked] / (both_sizes - common)[linked]
+    return pa.table({"a": ends.min(axis=0), "b": ends.max(axis=0), "jaccard": jaccard})
 
 
 def _similar(common: Column | np.ndarray, both_sizes: Column | np.ndarray, percent: int):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from nearpast.llm import queries
-from nearpast.llm.jaccard_join import near_duplicate_groups
+from nearpast.llm.jaccard_join import near_duplicate_groups, similar_pairs
 from nearpast.llm.prefixes import signatures
 from nearpast.llm.shingles import TOKEN_BITS
 from nearpast.llm.support.components import connected_components
@@ -16,13 +16,17 @@ from nearpast.plans.lineage import scratch
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, numbered, prose, stored_texts
 
 
-def brute_force(texts, width=5, percent=75):
+def sets_of(texts, width=5):
     sets = {}
     for doc_id, text in texts.items():
         words = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
         starts = range(max(len(words) - width + 1, bool(words)))
         sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
-    component = {doc_id: doc_id for doc_id in texts}
+    return sets
+
+
+def brute_force(texts, width=5, percent=75):
+    sets, component = sets_of(texts, width), {doc_id: doc_id for doc_id in texts}
     for (a, ours), (b, theirs) in combinations(sets.items(), 2):
         low, high = sorted((component[a], component[b]))
         if low != high and ours and 100 * len(ours & theirs) >= percent * len(ours | theirs):
@@ -53,6 +57,18 @@ def test_groups_equal_those_of_all_pairs(spark, without_broadcasts, width, perce
     assert by_id(found, "n_shingles", "component_id") == brute_force(texts, width, percent)
 
 
+def test_no_pair_of_different_sets_is_lost(spark):
+    texts, firsts, expected = families(), {}, []
+    for doc_id, shingles in sorted(sets_of(texts).items()):
+        if shingles and (first := firsts.setdefault(frozenset(shingles), doc_id)) != doc_id:
+            expected.append((first, doc_id, 1.0))
+    for (ours, a), (theirs, b) in combinations(firsts.items(), 2):
+        if 4 * (common := len(ours & theirs)) >= 3 * (either := len(ours) + len(theirs) - common):
+            expected.append((a, b, common / either))
+    found = similar_pairs(documents(spark, texts), lane_tokens=8000)
+    assert sorted(found.collect()) == sorted(expected)
+
+
 def test_the_query_on_stored_documents(spark, fleet_dir):
     found = by_id(queries.jaccard_join(spark, fleet_dir), "n_shingles", "component_id")
     assert found == brute_force(stored_texts(fleet_dir))
