@@ -44,6 +44,17 @@ def test_copies_and_paraphrases_are_found(spark, n_items, block_bytes):
     assert len(found) >= 0.95 * len(planted)
 
 
+def test_the_cosine_search_finds_what_verifying_every_passage_finds(spark):
+    items = {item_id: prose(("item", item_id), 15 + item_id % 40) for item_id in range(300)}
+    texts = {
+        n: inside(n, edited(items[n], n, (15 + n % 40) * (n % 5) // 12), 0) for n in range(150)
+    }
+    docs, benchmark = documents(spark, texts), spark.createDataFrame(list(items.items()), ITEMS)
+    found = pairs_of(find_leaks(docs, benchmark))
+    exhaustive = pairs_of(find_leaks(docs, benchmark, LeakSearch(min_cosine=-2)))
+    assert len(exhaustive) > 120 and len(found & exhaustive) >= 0.95 * len(exhaustive)
+
+
 def test_a_part_of_an_item_counts_with_the_answer_or_if_it_is_quoted(spark):
     question = prose("question", 40)
     loose = " ".join(word for place, word in enumerate(question.split()) if place % 3)
