@@ -97,9 +97,8 @@ def test_similar_sets_share_a_signature_in_every_token_class(percent):
 def test_components_of_a_long_path_and_a_star(spark):
     path = random.Random(1).sample(range(100), 100)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(200, 400)), (900, 900)]
+    table = spark.createDataFrame(links, "a long, b long")
     with scratch(spark, "test") as store:
-        roots = connected_components(
-            spark.createDataFrame(links, "a long, b long"), store
-        ).collect()
+        roots = connected_components(table, store).collect()
     expected = dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(201, 400), 500], 200)
     assert sorted(roots) == sorted(expected.items())

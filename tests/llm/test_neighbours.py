@@ -21,14 +21,13 @@ def clusters(count, dimensions=8):
 
 
 def brute_force(vectors, query_ids, k=10):
+    def nearest(query):
+        return sorted((math.dist(vectors[query], v), i) for i, v in vectors.items() if i != query)
+
     return [
         (query, rank, other, pytest.approx(distance, rel=1e-12))
         for query in query_ids
-        for rank, (distance, other) in enumerate(
-            sorted(
-                (math.dist(vectors[query], v), i) for i, v in vectors.items() if i != query
-            )[:k], 1
-        )
+        for rank, (distance, other) in enumerate(nearest(query)[:k], 1)
     ]
 
 
@@ -37,9 +36,8 @@ def rows_of(result):
 
 
 def recall(found, exact):
-    return len(
-        {(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}
-    ) / len(exact)
+    ours, theirs = ({(query, other) for query, _, other, _ in rows} for rows in (found, exact))
+    return len(ours & theirs) / len(theirs)
 
 
 def test_a_few_partitions_hold_most_neighbours(spark):

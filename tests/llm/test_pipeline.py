@@ -49,6 +49,5 @@ def test_every_stage_takes_effect(spark, tmp_path):
 @pytest.mark.parametrize("texts", [{}, {1: CLEAN[1]}])
 def test_a_run_over_no_document_or_one(spark, tmp_path, texts):
     write_tables(spark, tmp_path, texts)
-    assert [
-        row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()
-    ] == list(texts)
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert [row.doc_id for row in pieces] == list(texts)

@@ -42,9 +42,8 @@ def repeats(size):
         texts.append(f"{number}{source[start : start + dice.randrange(size, 2 * size)]}{number}")
     texts += [f"{number} {prose('hot', size // 3)} {number}" for number in range(150)]
     texts += [prose("copy", size)] * 40 + [edited(prose("near", 2 * size), n, 8) for n in range(4)]
-    texts += [
-        "".join(dice.choices("01", k=900)), "".join("pq"[n.bit_count() % 2] for n in range(1400))
-    ]
+    texts.append("".join(dice.choices("01", k=900)))
+    texts.append("".join("pq"[n.bit_count() % 2] for n in range(1400)))
     long = prose("long", 50_000)
     halves = prose("halves", size)[: size + 2]
     texts += [long, long[(1 << 17) - size : (1 << 17) + size], halves, halves[:9], halves[9:]]
