@@ -98,6 +98,8 @@ class StreamingJoin(ABC):
     ) -> None:
         if match.time != EVENT_TIME:
             raise ValueError(f"streams are joined by {EVENT_TIME}; rename {match.time} to that")
+        if not match.ties:
+            raise ValueError("streams need ties that identify a record, such as its arrival")
         self.output = output
         self.match = match
         self.retention = retention

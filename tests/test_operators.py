@@ -9,7 +9,7 @@ from nearpast import KeyedJoin, Match, interval_join, join_to_latest
 from nearpast.operators import repair
 from nearpast.operators.grouped_join import greatest_values
 from nearpast.operators.ordering import flag_lateness
-from nearpast.operators.replay import match_revisions
+from nearpast.operators.replay import known_at_arrival, match_revisions
 from nearpast.plans import lookups, skew
 from nearpast.queries import joins
 from nearpast.queries.fleet import SAME_SERIES, read_sides
@@ -107,6 +107,13 @@ def test_nearby_rows_are_the_same_at_every_size(spark, monkeypatch):
         assert_same_rows(repair.near(rows, changed, SAME_SERIES), nearby)
 
 
+def test_crowded_input_changes_no_column_of_the_known_matches(spark):
+    sides = frame(spark, LEFT), frame(spark, RIGHT)
+    expected = known_at_arrival(*sides, SAME_SERIES, ["val"])
+    with default_settings(spark, SPLIT_EARLY | {skew.MIN_CELL_ROWS: "5", skew.MAX_CELL_ROWS: "5"}):
+        assert_same_rows(known_at_arrival(*sides, SAME_SERIES, ["val"]), expected)
+
+
 def test_inputs_of_equal_size_both_count(spark):
     with default_settings(spark, {skew.MIN_INPUT_BYTES: "1000"}):
         assert skew.is_small(spark.range(100), spark.range(100))
