@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearpast.llm.packing_plan import Pattern, plan_sequences
-from nearpast.llm.support import frames
 from nearpast.llm.tokens import cut_pieces
 from nearpast.plans.lineage import materialize
 
+_MIN_LANES = 32
 _PIECES_PER_LANE = 1 << 20
 _SLOT_COLUMNS = ("length", "first", "end", "each", "first_sequence", "first_offset")
 
@@ -29,7 +29,7 @@ def pack_documents(
     pieces = materialize(cut_pieces(docs, tokenizer_file, capacity, end_id, with_ids), "pieces")
     counts = dict(pieces.groupBy("length").count().take(capacity))
     slots = _slots(docs.sparkSession, plan_sequences(counts, capacity))
-    lanes = frames.group_count(docs.sparkSession, max(counts.values(), default=0), _PIECES_PER_LANE)
+    lanes = _MIN_LANES + max(counts.values(), default=0) // _PIECES_PER_LANE
     # Both broadcasts have a few rows for each length up to the capacity, however many the pieces.
     return (
         _numbered_by_length(pieces, lanes)
