@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from nearpast.llm.latent import STRIP, LatentSpace, fit_space, passages_of, terms_of
 from nearpast.llm.support import frames
 from nearpast.llm.support.texts import chunks, plain_words
+from nearpast.plans.lineage import materialize
 
 _LEAKS = "doc_id long, item_id long, cosine double, lcs_share double, answer_found boolean"
 _PASSAGES_AT_ONCE = 2048
@@ -79,7 +80,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, how: LeakSearch = LeakSear
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct()
         table = some.toArrow().sort_by([(name, "ascending") for name in items.columns])
         if len(table):
-            found.append(_search(texts, table.combine_chunks().to_batches()[0], how))
+            # Stored at once, so that the items and vectors of only one block are ever in memory.
+            leaks = _search(texts, table.combine_chunks().to_batches()[0], how)
+            found.append(materialize(leaks, "leaks"))
     best = (F.max(name).alias(name) for name in ("cosine", "lcs_share", "answer_found"))
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(*best)
 
