@@ -31,10 +31,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_for_training(
+    docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False
+) -> DataFrame:
     """Pack with the standard tokenizer, whose folder is by default that in `TOKENIZER_DIR`."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return pack_documents(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_documents(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT, with_ids)
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """Each stage removes what is planted for it, and clean documents reach the packing."""
 
+import os
+
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from nearpast.llm.queries import END_OF_DOCUMENT, TOKENIZER
 from nearpast.plans.lineage import materialize
 from tests.llm.corpora import by_id, edited, prose, with_clashing_columns
 
@@ -51,3 +55,30 @@ def test_a_run_over_no_document_or_one(spark, tmp_path, texts):
     write_tables(spark, tmp_path, texts)
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert [row.doc_id for row in pieces] == list(texts)
+
+
+def test_a_stopped_job_resumes_and_writes_the_ids_of_the_cleaned_texts(
+    spark, tmp_path, monkeypatch
+):
+    def crash(*_):
+        raise OSError("a crash made up for the test")
+
+    def run_without(*broken):
+        usable = [(name, crash if name in broken else stage) for name, stage in stages]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", usable)
+        corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out"])
+
+    stages = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    write_tables(spark, tmp_path, {60: CLEAN[60], 100: None} | SHORTENED)
+    with pytest.raises(OSError, match="made up"):
+        run_without("jaccard_join")
+    run_without("language_id", "line_dedup")
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    (sequence,) = spark.read.parquet(f"{tmp_path}/out/sequences").collect()
+    cleaned, expected = {60: CLEAN[60], 70: prose(70, 150)}, []
+    for doc_id in sequence.doc_ids:
+        expected += tokenizer.encode(cleaned.pop(doc_id), add_special_tokens=False).ids
+        expected.append(END_OF_DOCUMENT)
+    assert sequence.ids == expected and not cleaned
