@@ -94,7 +94,7 @@ LATEST_JOIN_CHANGELOG_SQL = f"""
 def stream_late_discard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert, and return, the x that lie over an hour behind their partition's stream time."""
     target = Topics.fresh(spark, "stragglers")
-    kept, discarded = target.table("x"), target.table("x.discarded")
+    kept, discarded = target.table("x"), target.keyed_table("x.discarded", POSITION)
     divert_stragglers(fleet(spark, data_dir).stream(X), kept, discarded, RETENTION.period)
     return discarded.read().select(*POSITION, "rowkey", EVENT_TIME, STREAM_TIME)
 

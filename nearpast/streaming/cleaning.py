@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearpast.functions.arrival import EVENT_TIME
+from nearpast.functions.arrival import EVENT_TIME, POSITION
 from nearpast.functions.times import Duration, parse_duration, shifted
 from nearpast.operators.ordering import STREAM_TIME, with_stream_time
 from nearpast.plans.lineage import persisted
 from nearpast.plans.lookups import among, lookup
-from nearpast.sources.tables import MicroBatch, Table
+from nearpast.sources.tables import KeyedTable, MicroBatch, Table
 from nearpast.streaming.retention import Retention
 from nearpast.streaming.runner import checkpoint_of, run_stream, update_and_recover
 
+_IS_NEW = "_is_new"
+
 
 def drop_repeats(
     records: DataFrame,
@@ -48,30 +50,42 @@ def drop_repeats(
 def divert_stragglers(
     records: DataFrame,
     kept: Table,
-    discarded: Table,
+    discarded: KeyedTable,
     limit: Duration,
     every: Duration | None = None,
 ) -> None:
     """Split a stream by whether a record lies over `limit` behind its partition's stream time.
 
     The stream time is the greatest event time at any smaller offset. Discarded records are
-    stored with it as `stream_time`. Micro-batches must follow each partition's offsets.
+    stored with it as `stream_time`, under their position in the log as the key.
+
+    If a micro-batch steps back in the offsets, its partitions are judged again from both outputs,
+    so `discarded` is right in any order of reading. What has been passed on can't be called back:
+    a record that only then proves to be a straggler stays in `kept` as well.
     """
     checkpoint = checkpoint_of(kept)
     clocks = Table(kept.spark, f"{checkpoint}/stream_times")
     is_behind = shifted(EVENT_TIME, parse_duration(limit)) < F.col(STREAM_TIME)
+    is_kept = F.col(_IS_NEW) & ~is_behind.eqNullSafe(True)
+
+    def judged(rows: DataFrame) -> DataFrame:
+        new = rows.withColumn(_IS_NEW, F.lit(True))
+        if not clocks.exists:
+            return with_stream_time(new)
+        steps_back = F.col("log_offset") < F.col("_offset")
+        if lookup(rows, clocks.read(), ["partition_id"], "left_semi", steps_back).isEmpty():
+            return _continued(with_stream_time(new), clocks.read())
+        return _judged_again(new, kept.read(), discarded.read())
 
     def split(rows: DataFrame, batch: MicroBatch) -> None:
         if clocks.has(batch):
             return
-        timed = with_stream_time(rows)
+        with persisted(judged(rows)) as timed:
+            kept.append(timed.where(is_kept).drop(STREAM_TIME, _IS_NEW), batch)
+            discarded.upsert(timed.where(is_behind).drop(_IS_NEW), batch)
         reached = rows.selectExpr("partition_id", f"{EVENT_TIME} AS _time", "log_offset AS _offset")
         if clocks.exists:
-            timed = _continued(timed, clocks.read())
             reached = reached.unionByName(clocks.read())
-        with persisted(timed):
-            kept.append(timed.where(~is_behind.eqNullSafe(True)).drop(STREAM_TIME), batch)
-            discarded.append(timed.where(is_behind), batch)
         furthest = (F.max(name).alias(name) for name in ("_time", "_offset"))
         clocks.replace(reached.groupBy("partition_id").agg(*furthest), batch)
         clocks.vacuum()
@@ -81,9 +95,16 @@ def divert_stragglers(
 
 def _continued(timed: DataFrame, reached: DataFrame) -> DataFrame:
     """Raise the stream times to those that earlier micro-batches `reached`."""
-    stepped_back = F.raise_error("a partition was read out of the order of its offsets")
-    stream_time = F.when(F.col("log_offset") < F.col("_offset"), stepped_back).otherwise(
-        F.greatest(STREAM_TIME, "_time")
+    resumed = lookup(timed, reached.drop("_offset"), ["partition_id"])
+    return resumed.withColumn(STREAM_TIME, F.greatest(STREAM_TIME, "_time")).drop("_time")
+
+
+def _judged_again(new: DataFrame, kept: DataFrame, discarded: DataFrame) -> DataFrame:
+    """All records of the new ones' partitions with their stream time, unless stored with it."""
+    earlier = lookup(kept, discarded, POSITION, "left_anti").unionByName(
+        discarded.withColumnRenamed(STREAM_TIME, "_stored"), allowMissingColumns=True
     )
-    resumed = lookup(timed, reached, ["partition_id"])
-    return resumed.withColumn(STREAM_TIME, stream_time).drop("_time", "_offset")
+    # After a crash, the outputs may hold the new records already.
+    earlier = lookup(among(earlier, new.select("partition_id")), new, POSITION, "left_anti")
+    timed = with_stream_time(new.unionByName(earlier, allowMissingColumns=True))
+    return timed.where(f"_stored IS NULL OR _stored < {STREAM_TIME}").drop("_stored")

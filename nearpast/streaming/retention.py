@@ -23,7 +23,7 @@ class OutOfOrderError(RuntimeError):
     def __init__(self) -> None:
         super().__init__(
             "records were read further out of arrival order than the retention's 'disorder' "
-            "allows; recalculate the output with a greater value"
+            "allows; recalculate into a new output with a greater value"
         )
 
 

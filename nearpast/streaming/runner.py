@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from nearpast.functions.times import Duration, instant, parse_duration
 from nearpast.plans.lineage import persisted
 from nearpast.session import default_settings, is_local
+from nearpast.sources.files import Folder
 from nearpast.sources.tables import KeyedTable, MicroBatch, Table
 from nearpast.streaming.retention import OutOfOrderError
 
@@ -29,6 +30,7 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _SECONDS_BETWEEN_CHECKS = 10
+_LACKS_RECORDS = "_lacks_records"
 
 
 def checkpoint_of(output: Table, *inputs: str) -> str:
@@ -50,9 +52,12 @@ def run_stream(
 ) -> None:
     """Hand each micro-batch to `write`, which sees it again if the job stops halfway.
 
-    Raises if a watermark drops rows, unless `write` itself `recovers_dropped` ones.
+    Raises if a watermark drops rows, unless `write` itself `recovers_dropped` ones. So does every
+    restart, as the output still lacks them.
     """
-    context = rows.sparkSession.sparkContext
+    context, progress = rows.sparkSession.sparkContext, Folder(rows.sparkSession, checkpoint)
+    if progress.exists(_LACKS_RECORDS):
+        raise OutOfOrderError
 
     def write_batch(batch_rows: DataFrame, number: int) -> None:
         write(batch_rows, MicroBatch(context.getLocalProperty("sql.streaming.queryId"), number))
@@ -69,8 +74,9 @@ def run_stream(
         has_ended = False
         while not has_ended:
             has_ended = query.awaitTermination(_SECONDS_BETWEEN_CHECKS)
-            if not recovers_dropped:
-                _refuse_dropped_rows(query)
+            if not recovers_dropped and _has_dropped_rows(query):
+                progress.create(_LACKS_RECORDS)
+                raise OutOfOrderError
     finally:
         query.stop()
 
@@ -150,7 +156,6 @@ def _once(
     return write_unless_written
 
 
-def _refuse_dropped_rows(query: StreamingQuery) -> None:
+def _has_dropped_rows(query: StreamingQuery) -> bool:
     states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in states):
-        raise OutOfOrderError
+    return any(state.numRowsDroppedByWatermark for state in states)

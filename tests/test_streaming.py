@@ -7,7 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from nearpast import JoinJob, Match, Retention, interval_join, join_to_latest
 from nearpast.functions.arrival import POSITION
@@ -214,21 +213,23 @@ def test_free_sql_does_not_lose_records_silently(topics, tmp_path):
         land(tmp_path / "x", [record(9 * HOUR_MS, 1)])
         count()
     land(tmp_path / "x", EXAMPLE_X)
-    with pytest.raises(OutOfOrderError, match="disorder"):
-        count()
+    for _ in range(2):
+        with pytest.raises(OutOfOrderError, match="disorder"):
+            count()
 
 
 def test_stragglers_are_judged_by_their_own_partition(topics, tmp_path):
     def divert(*rows):
         land(tmp_path / "x", rows)
-        divert_stragglers(topics.stream("x"), topics.table("kept"), topics.table("late"), "PT1H")
+        late = topics.keyed_table("late", POSITION)
+        divert_stragglers(topics.stream("x"), topics.table("kept"), late, "PT1H")
+        return [sorted(row.val for row in topics.read(name).collect()) for name in ("kept", "late")]
 
     divert(record(2 * HOUR_MS, 1), record(0, 2, event_time=None))
-    divert(record(HOUR_MS, 3), record(HOUR_MS - 1, 4), record(0, 5, partition_id=1))
-    with pytest.raises(StreamingQueryException, match="order of its offsets"):
-        divert(record(0, 6, log_offset=-1))
-    assert sorted(row.val for row in topics.read("kept").collect()) == [1, 2, 3, 5]
-    assert [row.val for row in topics.read("late").collect()] == [4]
+    in_order = record(HOUR_MS, 3), record(HOUR_MS - 1, 4), record(0, 5, partition_id=1)
+    assert divert(*in_order) == [[1, 2, 3, 5], [4]]
+    assert divert(record(0, 6, log_offset=-2)) == [[1, 2, 3, 5, 6], [4]]
+    assert divert(record(2 * HOUR_MS + 1, 7, log_offset=-1)) == [[1, 2, 3, 5, 6, 7], [3, 4]]
 
 
 def test_a_running_job_picks_up_new_records(spark, topics, tmp_path):
