@@ -49,9 +49,7 @@ def build_index(vectors: DataFrame, partitions: int = 256, sample: int = 16_384)
     routed = _routed(usable, router, np.ones(router.partitions), probes=1, min_rows=0)
     placed = routed.selectExpr("vec_id", "embedding", "partitions[0] AS partition")
     stored = materialize(placed, "index")
-    counts = dict(stored.groupBy("partition").count().take(router.partitions))
-    sizes = np.array([counts.get(partition, 0) for partition in range(router.partitions)])
-    return PartitionIndex(stored, sizes, router)
+    return PartitionIndex(stored, _rows_per_partition(stored, router), router)
 
 
 def probes_for_recall(index: PartitionIndex, recall: float, k: int = 10, trials: int = 256) -> int:
@@ -75,13 +73,17 @@ def search(
     found it, from 1. Ties go to the smaller id. Beyond its `probes` partitions a query tries more
     until it has `k` candidates, or all. Queries are screened like the vectors of `build_index`.
     A task compares about `lane_rows` vectors with as many queries at most, however large a
-    partition.
+    partition. A vector is shuffled once for each `lane_rows` queries that probe its own partition.
     """
     if k < 1 or probes < 1:
         raise ValueError("k and probes must be positive")
     queries = _usable(queries).where(F.size("embedding") == len(index.router.centre))
-    query_lanes = F.lit(max(1, math.ceil(queries.count() / lane_rows)))
-    lanes = F.lit((index.sizes // lane_rows + 1).tolist())[F.col("partition")]
+    routed = materialize(_routed(queries, index.router, index.sizes, probes, k + 1), "queries")
+    probing = routed.selectExpr("vec_id", "embedding", "posexplode(partitions) (probe, partition)")
+    lanes, query_lanes = (
+        F.lit((-(-rows // lane_rows)).tolist())[F.col("partition")]
+        for rows in (index.sizes, _rows_per_partition(probing, index.router))
+    )
 
     def own(count: Column) -> Column:
         return F.pmod(F.hash("vec_id"), count)
@@ -89,12 +91,9 @@ def search(
     def every(count: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), count - 1))
 
-    asked = (
-        _routed(queries, index.router, index.sizes, probes, min_rows=k + 1)
-        .select("vec_id", "embedding", F.posexplode("partitions").alias("probe", "partition"))
-        .withColumns({"lane": every(lanes), "query_lane": own(query_lanes)})
-    )
-    offered = index.vectors.withColumns({"lane": own(lanes), "query_lane": every(query_lanes)})
+    asked, offered = probing.where(lanes > 0), index.vectors.where(query_lanes > 0)
+    asked = asked.withColumns({"lane": every(lanes), "query_lane": own(query_lanes)})
+    offered = offered.withColumns({"lane": own(lanes), "query_lane": every(query_lanes)})
     cell = ["partition", "lane", "query_lane"]
     found = (
         asked.groupBy(cell)
@@ -113,6 +112,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return frames.one_per_id(rows, "vec_id", "embedding").where(is_usable)
 
 
+def _rows_per_partition(rows: DataFrame, router: Router) -> np.ndarray:
+    counts = dict(rows.groupBy("partition").count().take(router.partitions))
+    return np.array([counts.get(partition, 0) for partition in range(router.partitions)])
+
+
 def _routed(
     vectors: DataFrame, router: Router, sizes: np.ndarray, probes: int, min_rows: int
 ) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from nearpast.llm import queries
+from nearpast.llm import neighbours, queries
 from nearpast.llm.neighbours import build_index, probes_for_recall, search
 from nearpast.llm.router import balanced_parts, neighbour_graph
 from tests.llm.corpora import with_clashing_columns
@@ -68,6 +68,25 @@ def test_a_query_probes_on_until_it_has_enough_candidates(spark):
     assert search(build_index(table), table.where("vec_id = 0"), k=500, probes=1).count() == 99
 
 
+def test_vectors_travel_only_as_often_as_their_own_partition_is_probed(spark, monkeypatch):
+    table = spark.createDataFrame(list(enumerate(clusters(3000).tolist())), SCHEMA)
+    index, rerank = build_index(table, partitions=32), neighbours._rerank
+
+    def vectors_shuffled(asked):
+        shuffled = spark.sparkContext.accumulator(0)
+
+        def counting(some, vectors, k):
+            shuffled.add(len(vectors))
+            return rerank(some, vectors, k)
+
+        monkeypatch.setattr(neighbours, "_rerank", counting)
+        assert search(index, asked, k=10, probes=1, lane_rows=200).count() == 10 * asked.count()
+        return shuffled.value
+
+    assert 10 < vectors_shuffled(table.where("vec_id = 0")) <= index.sizes.max()
+    assert 3000 <= vectors_shuffled(table) < 2 * 3000
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]])
 def test_nothing_to_find(spark, rows):
     table = spark.createDataFrame(rows, SCHEMA)
