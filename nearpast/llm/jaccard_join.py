@@ -47,7 +47,7 @@ def near_duplicate_groups(
     with scratch(docs.sparkSession, "jaccard") as store:
         described, sets = _distinct_sets(docs, width, percent, store)
         members = store(_around_pivots(sets, percent, store))
-        roots = connected_components(_likeliest_links(members, sets, percent), store)
+        roots = connected_components(_likeliest_links(members, sets, percent, lane_tokens), store)
         cells = _unsettled_cells(store(_with_component(members, roots)), sets, lane_tokens)
         further = cells.applyInArrow(lambda cell: _connect(cell, percent), "a long, b long")
         roots = connected_components(roots.toDF("a", "b").union(further), store)
@@ -120,19 +120,30 @@ def _sign(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
             yield pa.record_batch(list(map(np.concatenate, signed)), names)
 
 
-def _likeliest_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Verify each set against the pivot it shares most with, and another that chose it too."""
+def _likeliest_links(members: DataFrame, sets: DataFrame, percent: int, lane: int) -> DataFrame:
+    """Verify each set against the pivot it shares most with, and another that chose it too.
+
+    The sets that chose one pivot are dealt into lanes, and each lane gets a copy of both partners.
+    """
+
+    def with_set(rows: DataFrame, end: str) -> DataFrame:
+        own = sets.selectExpr(f"doc_id AS {end}", f"n_shingles AS n_{end}", f"shared AS set_{end}")
+        return rows.join(own, end)
+
     chosen = (
         members.where("pivot != doc_id")
-        .groupBy("doc_id")
+        .groupBy(F.col("doc_id").alias("a"))
         .agg(F.max(F.struct("count", "pivot"))["pivot"].alias("pivot"))
     )
-    peers = chosen.groupBy("pivot").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("peer"))
-    pairs = lookup(chosen, peers, ["pivot"], "inner")
-    pairs = pairs.selectExpr("doc_id AS a", "explode(array(pivot, peer)) AS b").where("a != b")
-    for end in "ba":
-        own = sets.selectExpr(f"doc_id AS {end}", f"n_shingles AS n_{end}", f"shared AS set_{end}")
-        pairs = pairs.join(own, end)
+    groups = chosen.groupBy("pivot").agg(
+        F.min_by("a", F.xxhash64("a")).alias("peer"),
+        F.ceil(F.count("*") * _TOKENS_PER_SET / max(lane, _TOKENS_PER_SET)).alias("lanes"),
+    )
+    dealt = lookup(chosen, groups, ["pivot"], "inner")
+    dealt = dealt.selectExpr("a", "pivot", "pmod(xxhash64(a), lanes) AS lane")
+    partners = groups.selectExpr("pivot", "lanes", "explode(array(pivot, peer)) AS b")
+    copies = with_set(partners, "b").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+    pairs = with_set(dealt, "a").join(copies, ["pivot", "lane"]).where("a != b")
     common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
     return pairs.where(_similar(common, F.col("n_a") + F.col("n_b"), percent)).select("a", "b")
 

@@ -6,13 +6,15 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from nearpast.llm import queries
+from nearpast.llm import jaccard_join, queries
 from nearpast.llm.jaccard_join import near_duplicate_groups, similar_pairs
 from nearpast.llm.prefixes import signatures
 from nearpast.llm.shingles import TOKEN_BITS
 from nearpast.llm.support.components import connected_components
 from nearpast.plans.lineage import scratch
+from nearpast.session import default_settings
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, numbered, prose, stored_texts
 
 
@@ -102,3 +104,12 @@ def test_components_of_a_long_path_and_a_star(spark):
         roots = connected_components(table, store).collect()
     expected = dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(201, 400), 500], 200)
     assert sorted(roots) == sorted(expected.items())
+
+
+def test_the_near_copies_around_one_pivot_are_verified_in_many_tasks(spark, without_broadcasts):
+    sets = spark.range(8000).selectExpr("id AS doc_id", "9 AS n_shingles", "sequence(1, 8) shared")
+    members = sets.selectExpr("doc_id DIV 8000 AS pivot", "doc_id", "1 AS count")
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        links = jaccard_join._likeliest_links(members, sets, percent=75, lane=1 << 15)
+        sizes = [size for _, size in links.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2 * 7999 - 1 and max(sizes) < sum(sizes) / 4
