@@ -32,7 +32,7 @@ class _Level(NamedTuple):
 
 def remove_repeated_lines(
     docs: DataFrame,
-    min_lines: int = 2,
+    min_lines: int = 1,
     long_line: int = 200,
     doublings: int = 2,
     count_column: str | None = None,
@@ -40,7 +40,8 @@ def remove_repeated_lines(
     """The documents with all their columns, less the lines of runs that also start earlier.
 
     See `repeated_runs` for the settings. The first copy by `doc_id` and place stays, and so do
-    blank lines. If `count_column` is named, it is set to the number of lines deleted.
+    blank lines. By default a single line is a run, so every later copy of a line goes, however
+    short. If `count_column` is named, it is set to the number of lines deleted.
 
     A null or empty text stays as it is, and one that loses all its lines becomes empty. Rows
     without an id are left out, rows that share one count once, and no rows give no rows.
@@ -73,7 +74,7 @@ def remove_repeated_lines(
 
 
 def repeated_runs(
-    docs: DataFrame, min_lines: int = 2, long_line: int = 200, doublings: int = 2
+    docs: DataFrame, min_lines: int = 1, long_line: int = 200, doublings: int = 2
 ) -> DataFrame:
     """List every copy of every repeated run of lines.
 

@@ -22,7 +22,7 @@ def openings(lines, min_lines, long_line):
                 yield place, tuple(lines[place : place + needed])
 
 
-def brute_force(texts, min_lines=2, long_line=200):
+def brute_force(texts, min_lines=1, long_line=200):
     copies, gone = defaultdict(list), defaultdict(set)
     for doc_id, text in sorted(texts.items()):
         filled = filled_lines(text)
@@ -76,6 +76,14 @@ def test_runs_are_as_long_as_all_their_copies_agree(spark):
     assert sorted(found.collect()) == sorted(expected)
 
 
+def test_a_short_line_that_repeats_on_its_own_goes(spark):
+    own = {number: f"own {number}" for number in range(30)}
+    texts = own | {number: f"{own[number]}\nShare this" for number in range(0, 30, 3)}
+    texts |= {1: f"twice\n{own[1]}", 2: f"twice\n{own[2]}"}
+    found = by_id(remove_repeated_lines(documents(spark, texts)), "text")
+    assert found == own | {0: texts[0], 1: texts[1]}
+
+
 def test_the_query_on_stored_documents(spark, fleet_dir):
     found = by_id(queries.line_dedup(spark, fleet_dir), "text", "n_lines_removed")
     assert found == brute_force(stored_texts(fleet_dir))
