@@ -2,7 +2,8 @@
 
 Every passage of every document is compared with the passages of the items by cosine, in a latent
 space (see `latent`). Each near passage is then verified, with the words around it, against its
-item.
+item. As the text around a leak can dilute its cosine, so is every region that shares enough words
+with an item to be a leak (see `overlap`).
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearpast.llm.latent import STRIP, LatentSpace, fit_space, passages_of, terms_of
-from nearpast.llm.support import frames
-from nearpast.llm.support.texts import chunks, plain_words
+from nearpast.llm.overlap import OverlapIndex
+from nearpast.llm.support import arrays, frames
+from nearpast.llm.support.texts import Words, chunks, plain_words
 from nearpast.plans.lineage import materialize
 
 _LEAKS = "doc_id long, item_id long, cosine double, lcs_share double, answer_found boolean"
@@ -33,7 +35,7 @@ class LeakSearch:
 
     Attributes:
         rank, fit_passages: the latent dimensions, and about how many corpus passages fit them.
-        min_cosine: from this on, a passage is a candidate for an item.
+        min_cosine: from this on, a passage is a candidate for an item, whatever words they share.
         min_lcs: a candidate holds the item if their longest common subsequence has this share of
             the item's words.
         min_paraphrase_lcs, min_paraphrase_words, min_answer: with this smaller share and as many
@@ -112,20 +114,23 @@ class _Item:
     ) -> None:
         self._how, self._masks, self._length = how, word_masks(words.tolist()), len(words)
         self._quotes = set(_runs(words.tolist(), how.min_quoted_words))
-        self._slack = STRIP + len(words) // 4
-        self._reach = len(words) + len(answer) + self._slack
+        self._before, self._after = _extent(len(words), len(answer))
         answer = answer if len(answer) else words[-max(_MIN_ANSWER_WORDS, len(words) // 4) :]
         terms = terms_of(answer, space.slots)
         rarity = np.where(terms > 0, space.idf[terms], space.idf.max())
         self._answer = dict(zip(answer.tolist(), rarity.tolist()))
 
+    def region(self, start: int) -> slice:
+        """The words of a document that count if the item begins at about `start`."""
+        return slice(max(start - self._before, 0), max(start + self._after, 0))
+
     def verify(self, words: np.ndarray, start: int) -> tuple[float, bool] | None:
         """The item's share in `words` from about `start` on, and whether its answer is there too.
 
         None if that is too little to count as a leak.
         """
         how = self._how
-        region = words[max(start - self._slack, 0) : max(start + STRIP + self._reach, 0)].tolist()
+        region = words[self.region(start)].tolist()
         common = lcs_length(self._masks, self._length, region)
         is_close = common >= how.min_lcs * self._length
         if not is_close and common < min(how.min_paraphrase_words, how.min_quoted_words):
@@ -142,6 +147,25 @@ def _runs(words: list, length: int) -> Iterator[tuple]:
     return zip(*(words[skipped:] for skipped in range(length)))
 
 
+def _extent(n_words: int | np.ndarray, n_answer: int | np.ndarray) -> tuple:
+    """How many words before and from its supposed start are compared with an item."""
+    slack = STRIP + n_words // 4
+    return slack, STRIP + n_words + n_answer + slack
+
+
+def _overlap_index(
+    sought: Words, answers: Words, space: LatentSpace, how: LeakSearch
+) -> OverlapIndex:
+    """An index that proposes every region which `_Item.verify` accepts."""
+    lengths, n_answer = np.diff(sought.bounds), np.diff(answers.bounds)
+    loose = np.maximum(how.min_paraphrase_lcs * lengths, how.min_paraphrase_words)
+    shared = np.ceil(np.minimum(how.min_lcs * lengths, loose)).clip(1, lengths).astype(np.int64)
+    shared[lengths < how.min_words] = 0
+    frequency = np.exp(-space.idf[terms_of(sought.hashes, space.slots)]) / (2 * STRIP)
+    before, after = _extent(lengths, n_answer)
+    return OverlapIndex(sought, frequency, shared, how.min_quoted_words, before, after)
+
+
 def _search(texts: DataFrame, items: pa.RecordBatch, how: LeakSearch) -> DataFrame:
     item_ids = items["item_id"].to_pylist()
     sought, answers = plain_words(items["text"]), plain_words(items["answer"])
@@ -153,13 +177,16 @@ def _search(texts: DataFrame, items: pa.RecordBatch, how: LeakSearch) -> DataFra
     needed = how.min_cosine * np.sqrt(np.minimum(lengths / STRIP, 1))
     needed = np.where(lengths < max(how.min_words, 1), np.inf, needed)
     needed = needed[wanted.text].astype(np.float32)
+    index = _overlap_index(sought, answers, space, how)
+    target_bounds = arrays.run_bounds(wanted.text)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prepared = cache(lambda item: _Item(sought.of(item), answers.of(item), space, how))
         for chunk in chunks(batches, 1 << 18):
             words, doc_ids = plain_words(chunk["text"]), chunk["doc_id"].to_pylist()
             passages = passages_of(words, space.slots)
-            near, target, cosines = _near_pairs(space.embed(passages), targets, needed)
+            vectors, doc_bounds = space.embed(passages), arrays.run_bounds(passages.text)
+            near, target, cosines = _near_pairs(vectors, targets, needed)
             docs, items = passages.text[near], wanted.text[target]
             starts = passages.start[near] - wanted.start[target]
             spots = starts // np.maximum(lengths[items] // 4, STRIP)
@@ -173,6 +200,14 @@ def _search(texts: DataFrame, items: pa.RecordBatch, how: LeakSearch) -> DataFra
                 tried.add((doc, item, spot))
                 if verdict := prepared(item).verify(words.of(doc), start):
                     leaks.append((doc_ids[doc], item_ids[item], cosine, *verdict))
+            for doc, item, start in index.regions(words):
+                if verdict := prepared(item).verify(words.of(doc), start):
+                    cosine = _best_cosine(
+                        vectors[doc_bounds[doc] : doc_bounds[doc + 1]],
+                        prepared(item).region(start),
+                        targets[target_bounds[item] : target_bounds[item + 1]],
+                    )
+                    leaks.append((doc_ids[doc], item_ids[item], cosine, *verdict))
             if leaks:
                 names = ["doc_id", "item_id", "cosine", "lcs_share", "answer_found"]
                 yield pa.record_batch(list(map(pa.array, zip(*leaks))), names)
@@ -180,6 +215,12 @@ def _search(texts: DataFrame, items: pa.RecordBatch, how: LeakSearch) -> DataFra
     return texts.mapInArrow(search, _LEAKS)
 
 
+def _best_cosine(vectors: np.ndarray, region: slice, targets: np.ndarray) -> float:
+    """The greatest cosine of a target with one of a document's passages that touch `region`."""
+    touching = vectors[max(region.start // STRIP - 1, 0) : -(-region.stop // STRIP)]
+    return float((touching @ targets.T).max())
+
+
 def _near_pairs(vectors: np.ndarray, targets: np.ndarray, needed: np.ndarray) -> list[np.ndarray]:
     """The vector, target and cosine of all pairs that reach the target's limit, nearest first."""
     found = []

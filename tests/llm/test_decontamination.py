@@ -44,6 +44,15 @@ def test_copies_and_paraphrases_are_found(spark, n_items, block_bytes):
     assert len(found) >= 0.95 * len(planted)
 
 
+def test_no_leak_is_lost_with_a_large_benchmark(spark):
+    items = {item_id: prose(("item", item_id), 15 + item_id % 45) for item_id in range(10_000)}
+    texts = {n: inside(n, items[n], 0) for n in range(100)}
+    texts |= {n: inside(n, " ".join(items[n].split()[1:14]), 0) for n in range(100, 300)}
+    texts |= {n: inside(n, edited(items[n], n, (15 + n % 45) // 4), 0) for n in range(300, 400)}
+    benchmark = spark.createDataFrame(list(items.items()), ITEMS)
+    assert pairs_of(find_leaks(documents(spark, texts), benchmark)) == {(n, n) for n in texts}
+
+
 def test_the_cosine_search_finds_what_verifying_every_passage_finds(spark):
     items = {item_id: prose(("item", item_id), 15 + item_id % 40) for item_id in range(300)}
     texts = {
