@@ -9,6 +9,7 @@ with an item to be a leak (see `overlap`).
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, reduce
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from nearpast.llm.latent import STRIP, LatentSpace, fit_space, passages_of, terms_of
 from nearpast.llm.overlap import OverlapIndex
 from nearpast.llm.support import arrays, frames
-from nearpast.llm.support.texts import Words, chunks, plain_words
+from nearpast.llm.support.texts import Words, chunks, segmented_words
 from nearpast.plans.lineage import materialize
 
 _LEAKS = "doc_id long, item_id long, cosine double, lcs_share double, answer_found boolean"
@@ -41,7 +42,8 @@ class LeakSearch:
         min_paraphrase_lcs, min_paraphrase_words, min_answer: with this smaller share and as many
             words it does too, if it has so much of the answer, weighted by rarity, in any order.
         min_quoted_words: and so it does if that many of the common words follow each other.
-        min_words: shorter items occur by chance, and are not sought.
+        min_words: a shorter text counts only word for word, with its answer word for word nearby.
+            If both together are shorter, they occur by chance; see `too_short_items`.
         block_bytes: about how much of the benchmark the tasks get at a time.
     """
 
@@ -61,19 +63,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, how: LeakSearch = LeakSear
     """One row per document and item in it: both ids, `cosine`, `lcs_share` and `answer_found`.
 
     `benchmark` has `item_id`, `text` and perhaps an `answer`. Without one, the closing quarter of
-    the text serves as the answer. Case and ASCII punctuation don't matter.
+    the text serves as the answer. Case and ASCII, Chinese and Japanese punctuation don't matter.
+    A warning tells if there are `too_short_items`.
 
     Null and empty texts match nothing, and long ones are read whole. Documents and items without an
     id are left out. Documents that share an id count once; items that share one are all sought.
     Other columns are ignored. If either table is empty, so is the result.
     """
     texts = frames.texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-    answer = "answer" if "answer" in benchmark.columns else "NULL"
-    items = benchmark.selectExpr(
-        "CAST(item_id AS long)",
-        "make_valid_utf8(text) AS text",
-        f"make_valid_utf8(coalesce(CAST({answer} AS string), '')) AS answer",
-    ).dropna()
+    items = _items_of(benchmark)
     size = frames.total(items, F.octet_length("text") + F.octet_length("answer"))
     blocks = math.ceil(size / how.block_bytes)
 
@@ -89,6 +87,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, how: LeakSearch = LeakSear
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(*best)
 
 
+def too_short_items(benchmark: DataFrame, how: LeakSearch = LeakSearch()) -> DataFrame:
+    """The `item_id` of each item with no word in its text, or under `min_words` with its answer."""
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            sought, answers = segmented_words(chunk["text"]), segmented_words(chunk["answer"])
+            yield chunk.select(["item_id"]).filter(_is_too_short(sought, answers, how))
+
+    return _items_of(benchmark).mapInArrow(select, "item_id long").distinct()
+
+
 def word_masks(words: list) -> dict:
     """For each distinct word, a bit for every place where it stands."""
     masks: dict = {}
@@ -114,6 +123,7 @@ class _Item:
     ) -> None:
         self._how, self._masks, self._length = how, word_masks(words.tolist()), len(words)
         self._quotes = set(_runs(words.tolist(), how.min_quoted_words))
+        self._verbatim = [tuple(part.tolist()) for part in (words, answer)]
         self._before, self._after = _extent(len(words), len(answer))
         answer = answer if len(answer) else words[-max(_MIN_ANSWER_WORDS, len(words) // 4) :]
         terms = terms_of(answer, space.slots)
@@ -131,6 +141,9 @@ class _Item:
         """
         how = self._how
         region = words[self.region(start)].tolist()
+        if self._length < how.min_words:
+            is_whole = all(part in _runs(region, len(part)) for part in self._verbatim)
+            return (1.0, True) if is_whole else None
         common = lcs_length(self._masks, self._length, region)
         is_close = common >= how.min_lcs * self._length
         if not is_close and common < min(how.min_paraphrase_words, how.min_quoted_words):
@@ -143,6 +156,20 @@ class _Item:
         return (common / self._length, has_answer) if is_leak else None
 
 
+def _items_of(benchmark: DataFrame) -> DataFrame:
+    answer = "answer" if "answer" in benchmark.columns else "NULL"
+    return benchmark.selectExpr(
+        "CAST(item_id AS long)",
+        "make_valid_utf8(coalesce(text, '')) AS text",
+        f"make_valid_utf8(coalesce(CAST({answer} AS string), '')) AS answer",
+    ).dropna()
+
+
+def _is_too_short(sought: Words, answers: Words, how: LeakSearch) -> np.ndarray:
+    lengths = np.diff(sought.bounds)
+    return (lengths == 0) | (lengths + np.diff(answers.bounds) < how.min_words)
+
+
 def _runs(words: list, length: int) -> Iterator[tuple]:
     return zip(*(words[skipped:] for skipped in range(length)))
 
@@ -160,7 +187,8 @@ def _overlap_index(
     lengths, n_answer = np.diff(sought.bounds), np.diff(answers.bounds)
     loose = np.maximum(how.min_paraphrase_lcs * lengths, how.min_paraphrase_words)
     shared = np.ceil(np.minimum(how.min_lcs * lengths, loose)).clip(1, lengths).astype(np.int64)
-    shared[lengths < how.min_words] = 0
+    shared = np.where(lengths < how.min_words, lengths, shared)
+    shared[_is_too_short(sought, answers, how)] = 0
     frequency = np.exp(-space.idf[terms_of(sought.hashes, space.slots)]) / (2 * STRIP)
     before, after = _extent(lengths, n_answer)
     return OverlapIndex(sought, frequency, shared, how.min_quoted_words, before, after)
@@ -168,14 +196,17 @@ def _overlap_index(
 
 def _search(texts: DataFrame, items: pa.RecordBatch, how: LeakSearch) -> DataFrame:
     item_ids = items["item_id"].to_pylist()
-    sought, answers = plain_words(items["text"]), plain_words(items["answer"])
+    sought, answers = segmented_words(items["text"]), segmented_words(items["answer"])
     lengths = np.diff(sought.bounds)
+    too_short = _is_too_short(sought, answers, how)
+    if too_short.any():
+        warnings.warn(f"items too short to judge: {too_short.sum()}; too_short_items lists them")
     space = fit_space(texts, sought, how.rank, how.fit_passages)
     wanted = passages_of(sought, space.slots)
     targets = space.embed(wanted)
     # An item that is shorter than a strip can fill only a small part of any passage.
     needed = how.min_cosine * np.sqrt(np.minimum(lengths / STRIP, 1))
-    needed = np.where(lengths < max(how.min_words, 1), np.inf, needed)
+    needed = np.where(too_short, np.inf, needed)
     needed = needed[wanted.text].astype(np.float32)
     index = _overlap_index(sought, answers, space, how)
     target_bounds = arrays.run_bounds(wanted.text)
@@ -183,7 +214,7 @@ def _search(texts: DataFrame, items: pa.RecordBatch, how: LeakSearch) -> DataFra
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prepared = cache(lambda item: _Item(sought.of(item), answers.of(item), space, how))
         for chunk in chunks(batches, 1 << 18):
-            words, doc_ids = plain_words(chunk["text"]), chunk["doc_id"].to_pylist()
+            words, doc_ids = segmented_words(chunk["text"]), chunk["doc_id"].to_pylist()
             passages = passages_of(words, space.slots)
             vectors, doc_bounds = space.embed(passages), arrays.run_bounds(passages.text)
             near, target, cosines = _near_pairs(vectors, targets, needed)

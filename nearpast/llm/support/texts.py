@@ -22,6 +22,9 @@ SPLIT_AT_PUNCTUATION = SPLIT_AT_SPACE.translate(
     bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 )
 
+_UNSPACED_WORD = r"\p{Han}|\p{Hiragana}+|[\p{Katakana}ー]+"
+_WIDE_PUNCTUATION = r"[\x{3000}-〃〈-】〔-〟・！-／：-＠［-｀｛-･]"
+
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -83,3 +86,14 @@ def split_words(texts: pa.Array, table: bytes) -> Words:
 def plain_words(texts: pa.Array) -> Words:
     """The words of valid UTF-8 texts, without regard to case and ASCII punctuation."""
     return split_words(pc.utf8_lower(texts), SPLIT_AT_PUNCTUATION)
+
+
+def segmented_words(texts: pa.Array) -> Words:
+    """Like `plain_words`, but each Chinese character and each run of kana is a word too."""
+    data = np.frombuffer(end_to_end(texts)[0], np.uint8)
+    leads = np.flatnonzero(data >= 0xE2)
+    # These scripts lie above U+2E7F, so most texts can be spared the patterns.
+    if ((data[leads] > 0xE2) | (data[leads + 1] >= 0xBA)).any():
+        texts = pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
+        texts = pc.replace_substring_regex(texts, _UNSPACED_WORD, r" \0 ")
+    return plain_words(texts)

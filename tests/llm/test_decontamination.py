@@ -7,7 +7,13 @@ import pyarrow as pa
 import pytest
 
 from nearpast.llm import queries
-from nearpast.llm.decontamination import LeakSearch, find_leaks, lcs_length, word_masks
+from nearpast.llm.decontamination import (
+    LeakSearch,
+    find_leaks,
+    lcs_length,
+    too_short_items,
+    word_masks,
+)
 from nearpast.llm.latent import fit_space, passages_of
 from nearpast.llm.support.frames import texts_of
 from nearpast.llm.support.texts import plain_words
@@ -74,6 +80,29 @@ def test_a_part_of_an_item_counts_with_the_answer_or_if_it_is_quoted(spark):
     assert pairs_of(find_leaks(documents(spark, texts), benchmark)) == {(1, 7), (4, 7)}
 
 
+def test_short_and_unspaced_items_are_sought_or_reported(spark):
+    # The questions and answers are made up for the test.
+    items = [
+        (1, "Who built the Kalo bridge?", "Mine Suta of Ripo"),
+        (2, "小明有三个苹果，又买了五个，现在一共有几个？", None),
+        (3, "たろうは赤いリンゴを三つ買いました。残りはいくつですか。", None),
+        (4, "Is it?", "Yes"),
+        (5, None, None),
+    ]
+    texts = {
+        1: inside(1, "WHO built the Kalo bridge? Answer: Mine Suta, of Ripo."),
+        2: f"今天的练习是{items[1][1].replace('，', ', ')}请写出过程",
+        3: f"今日の問題{items[2][1]}答えを書きなさい",
+        4: inside(4, "Is it? Yes"),
+        5: inside(5, "Who built the Kalo bridge? Nobody of Ripo knows."),
+        6: "小明今天没有买苹果，他在家里看书。",
+    }
+    benchmark = spark.createDataFrame(items, f"{ITEMS}, answer string")
+    with pytest.warns(UserWarning, match="too short to judge: 2"):
+        assert pairs_of(find_leaks(documents(spark, texts), benchmark)) == {(1, 1), (2, 2), (3, 3)}
+    assert sorted(too_short_items(benchmark).collect()) == [(4,), (5,)]
+
+
 @pytest.mark.parametrize(("texts", "items"), [([], ["a b " * 9]), (["a b"], []), (["a b"], ["?"])])
 def test_nothing_to_search_or_to_seek(spark, texts, items):
     benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
