@@ -17,7 +17,9 @@ SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 
 
-def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int = 512) -> DataFrame:
+def rotate_perspectives(
+    turns: DataFrame, speaker: str = "role", max_turns: int = 512, context_turns: int = 32
+) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, a `speaker` column and `text` into training samples.
 
     In the sample of a `perspective`, that speaker's messages are the assistant's, and the others
@@ -26,16 +28,18 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
     `text`. Also returns `conv_id`, `part`, `n_turns` and `n_trained`, the code points in the mask.
 
     A conversation of over `max_turns` turns is cut into parts of as many, numbered from 0, each
-    rendered for those who speak in it. No turn is lost, and no task holds a whole long
-    conversation.
+    rendered for those who speak in it. Each later part is headed by the system messages that open
+    the first part, and by the last `context_turns` turns of the part before. These count in
+    `n_turns` but are not in the mask, so every message is trained on once. No turn is lost, and no
+    task holds a whole long conversation.
 
     Turns are ordered by `turn` (null first), then speaker and text. Equal rows count once, a null
     text is empty, and rows without `conv_id` are left out. A null or blank speaker is shown as the
     user `unknown` and gets no perspective. White space in a shown name becomes `_`, and `<|`
     becomes `< |` anywhere, so no content can open or end a message. Other columns are ignored.
     """
-    if max_turns < 1:
-        raise ValueError("max_turns must be positive")
+    if max_turns < 1 or context_turns < 1:
+        raise ValueError("max_turns and context_turns must be positive")
     name = F.col(speaker).cast("string")
     turns = turns.select(
         "conv_id",
@@ -44,9 +48,11 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
         F.coalesce("text", F.lit("")).alias("text"),
     ).where(F.isnotnull("conv_id"))
 
-    messages = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text")))
-    dialogues = _with_part(turns, max_turns).groupBy("conv_id", "part").agg(messages.alias("turns"))
-    participants = F.array_except(F.array_compact("turns.speaker"), F.array(F.lit(SYSTEM)))
+    messages = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text", "is_context")))
+    parts = _in_parts(turns, max_turns, context_turns)
+    dialogues = parts.groupBy("conv_id", "part").agg(messages.alias("turns"))
+    speakers = F.filter("turns", lambda turn: ~turn["is_context"])["speaker"]
+    participants = F.array_except(F.array_compact(speakers), F.array(F.lit(SYSTEM)))
     samples = dialogues.withColumn("perspective", F.explode(participants))
     samples = computed_once(samples, messages=F.transform("turns", _rendered))
     samples = computed_once(samples, mask=_mask(F.col("messages")))
@@ -62,19 +68,33 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
     )
 
 
-def _with_part(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add `part`. Only the turns of long conversations are numbered, by a sort over many tasks."""
+def _in_parts(turns: DataFrame, max_turns: int, context_turns: int) -> DataFrame:
+    """Each turn once for every `part` that shows it; `is_context` in all but its own.
+
+    Only the turns of long conversations are numbered, by a sort over many tasks.
+    """
     counts = turns.groupBy("conv_id").count().where(F.col("count") > max_turns)
     long = frames.broadcast_if_small(materialize(counts.select("conv_id"), "long-conversations"))
-    short = turns.join(long, "conv_id", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    short = turns.join(long, "conv_id", "left_anti")
+    short = short.withColumns({"part": F.lit(0).cast("long"), "is_context": F.lit(False)})
     if long.isEmpty():
         return short
 
     ranks = frames.ranked(turns.join(long, "conv_id", "left_semi").distinct(), *turns.columns)
     numbered = frames.with_position(materialize(ranks, "long-turns"))
-    firsts = numbered.groupBy("conv_id").agg(F.min("position").alias("first"))
-    part = F.expr(f"(position - first) DIV {max_turns}").alias("part")
-    return short.unionByName(lookup(numbered, firsts, ["conv_id"]).select(*turns.columns, part))
+    bounds = numbered.groupBy("conv_id").agg(
+        F.min("position").alias("first"),
+        F.min(F.when(~F.col("speaker").eqNullSafe(SYSTEM), F.col("position"))).alias("opened"),
+        F.max("position").alias("last"),
+    )
+    own, final = (F.expr(f"({name} - first) DIV {max_turns}") for name in ("position", "last"))
+    is_opening = (own == 0) & (F.col("position") < F.col("opened"))
+    is_closing = (F.col("position") - F.col("first")) % max_turns >= max_turns - context_turns
+    until = F.when(is_opening, final).when(is_closing, F.least(own + 1, final)).otherwise(own)
+    shown = lookup(numbered, bounds, ["conv_id"])
+    shown = shown.withColumn("part", F.explode(F.sequence(own, until)))
+    is_context = (F.col("part") > own).alias("is_context")
+    return short.unionByName(shown.select(*turns.columns, "part", is_context))
 
 
 def _rendered(turn: Column) -> Column:
@@ -89,7 +109,7 @@ def _rendered(turn: Column) -> Column:
     return F.struct(
         F.concat(F.lit(MESSAGE_START), role, F.lit("\n")).alias("head"),
         F.concat(_without_marks(turn["text"]), F.lit(MESSAGE_END)).alias("body"),
-        is_own.alias("is_own"),
+        (is_own & ~turn["is_context"]).alias("is_trained"),
     )
 
 
@@ -98,7 +118,7 @@ def _mask(messages: Column) -> Column:
         start = done["length"] + F.length(message["head"])
         end = start + F.length(message["body"])
         more = F.array_append(done["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(message["is_own"], more).otherwise(done["spans"])
+        spans = F.when(message["is_trained"], more).otherwise(done["spans"])
         return F.struct((end + 1).alias("length"), spans.alias("spans"))
 
     no_spans = F.array().cast("array<struct<start: int, end: int>>")

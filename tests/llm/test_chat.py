@@ -11,7 +11,7 @@ from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
 SCHEMA = "conv_id long, turn long, role string, text string"
 
 
-def brute_force(rows, max_turns):
+def brute_force(rows, max_turns, context_turns=32):
     conversations, samples = {}, {}
     for conv_id, turn, role, text in rows:
         if conv_id is not None:
@@ -23,19 +23,25 @@ def brute_force(rows, max_turns):
         messages = [(speaker, text) for *_, speaker, text in sorted(turns)]
         for part, first in enumerate(range(0, len(messages), max_turns)):
             some = messages[first : first + max_turns]
+            context = [
+                message
+                for at, message in enumerate(messages[:first])
+                if at >= first - min(context_turns, max_turns)
+                or (at < max_turns and all(who == "system" for who, _ in messages[: at + 1]))
+            ]
             for perspective in {speaker for speaker, _ in some} - {"", "system"}:
-                samples[conv_id, part, perspective] = render(some, perspective)
+                samples[conv_id, part, perspective] = render(context, some, perspective)
     return samples
 
 
-def render(messages, perspective):
-    whole, mask = "", []
-    for speaker, text in messages:
+def render(context, own, perspective):
+    messages, whole, mask = context + own, "", []
+    for at, (speaker, text) in enumerate(messages):
         name = (speaker or "unknown").replace(" ", "_").replace("\n", "_").replace("<|", "< |")
         role = {perspective: "assistant", "system": "system"}.get(speaker, f"user name={name}")
         whole += f"<|im_start|>{role}\n"
         body = text.replace("<|", "< |") + "<|im_end|>"
-        if speaker == perspective:
+        if speaker == perspective and at >= len(context):
             mask.append((len(whole), len(whole) + len(body)))
         whole += body + "\n"
     return len(messages), whole, mask, sum(end - start for start, end in mask)
@@ -73,6 +79,17 @@ def test_odd_turns_and_a_conversation_that_is_cut_into_parts(spark, without_broa
     assert samples_of(rotate_perspectives(turns, max_turns=16)) == brute_force(rows, 16)
 
 
+def test_later_parts_repeat_the_system_message_and_the_last_turns_unmasked(spark):
+    # The turns are made up for the test.
+    said = [("system", "Be brief."), *((("ann", "bo")[n % 2], f"say {n}") for n in range(1, 1100))]
+    said[511] = ("cy", "Tea?")
+    rows = [(1, turn, *message) for turn, message in enumerate(said)]
+    samples = samples_of(rotate_perspectives(spark.createDataFrame(rows, SCHEMA)))
+    assert samples[1, 2, "ann"] == render([said[0], *said[992:1024]], said[1024:], "ann")
+    assert sum(len(mask) for _, _, mask, _ in samples.values()) == len(said) - 1
+    assert samples == brute_force(rows, 512)
+
+
 def test_the_query_on_stored_conversations(spark, fleet_dir):
     rows = [row.values() for row in pq.read_table(f"{fleet_dir}/conversations.parquet").to_pylist()]
     assert samples_of(queries.chat_perspectives(spark, fleet_dir)) == brute_force(rows, 512)
