@@ -70,6 +70,15 @@ def test_the_cosine_search_finds_what_verifying_every_passage_finds(spark):
     assert len(exhaustive) > 120 and len(found & exhaustive) >= 0.95 * len(exhaustive)
 
 
+def test_a_space_fitted_on_a_small_sample_loses_no_paraphrase_or_quote(spark):
+    items = {item_id: prose(("item", item_id), 16 + item_id % 8) for item_id in range(3000)}
+    texts = {n: inside(n, edited(items[n], n, (16 + n % 8) // 4), 0) for n in range(300)}
+    texts |= {n: inside(n, " ".join(items[n].split()[1:14]), 0) for n in range(300, 600)}
+    benchmark = spark.createDataFrame(list(items.items()), ITEMS)
+    found = find_leaks(documents(spark, texts), benchmark, LeakSearch(fit_passages=20))
+    assert pairs_of(found) == {(n, n) for n in texts}
+
+
 def test_a_part_of_an_item_counts_with_the_answer_or_if_it_is_quoted(spark):
     question = prose("question", 40)
     loose = " ".join(word for place, word in enumerate(question.split()) if place % 3)
