@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from nearpast.llm.support.frames import MAX_BROADCAST_VALUES
+from nearpast.plans import lineage
 from nearpast.session import default_settings
 
 
@@ -17,3 +19,17 @@ def without_broadcasts(spark: SparkSession) -> Iterator[None]:
     settings = {MAX_BROADCAST_VALUES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with default_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def broadcast_keys(monkeypatch: pytest.MonkeyPatch, capsys: pytest.CaptureFixture) -> set[str]:
+    """The first key of each broadcast join in the steps that have been stored so far."""
+    keys, stored = set(), lineage._stored
+
+    def explained(rows: DataFrame, path: str) -> DataFrame:
+        rows.explain()
+        keys.update(re.findall(r"BroadcastHashJoin \[.*?(\w+)#", capsys.readouterr().out))
+        return stored(rows, path)
+
+    monkeypatch.setattr(lineage, "_stored", explained)
+    return keys

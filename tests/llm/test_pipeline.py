@@ -82,3 +82,11 @@ def test_a_stopped_job_resumes_and_writes_the_ids_of_the_cleaned_texts(
         expected += tokenizer.encode(cleaned.pop(doc_id), add_special_tokens=False).ids
         expected.append(END_OF_DOCUMENT)
     assert sequence.ids == expected and not cleaned
+
+
+def test_dropping_repeated_lines_broadcasts_no_table_of_lines(spark, broadcast_keys):
+    rows = [(n, f"own {n}\n{FOOTER}", "en", "web", 0) for n in range(3)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert by_id(kept, "text") == {0: f"own 0\n{FOOTER}", 1: "own 1", 2: "own 2"}
+    assert broadcast_keys - {"kind"} == {"_range"}
