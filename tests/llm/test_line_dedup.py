@@ -84,6 +84,15 @@ def test_a_short_line_that_repeats_on_its_own_goes(spark):
     assert found == own | {0: texts[0], 1: texts[1]}
 
 
+def test_no_level_of_the_suffix_array_is_broadcast(spark, broadcast_keys):
+    block = [f"line {number}" for number in range(9)]
+    texts = numbered(["\n".join(block[cut:]) for cut in (0, 0, 3)])
+    found = remove_repeated_lines(documents(spark, texts), count_column="n_gone")
+    assert by_id(found, "text", "n_gone") == brute_force(texts)
+    # These have a row per shuffle partition, and per block of positions.
+    assert broadcast_keys - {"kind"} == {"_range"}
+
+
 def test_the_query_on_stored_documents(spark, fleet_dir):
     found = by_id(queries.line_dedup(spark, fleet_dir), "text", "n_lines_removed")
     assert found == brute_force(stored_texts(fleet_dir))
