@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from nearpast.llm import queries
+from nearpast.llm import latent, queries
 from nearpast.llm.decontamination import (
     LeakSearch,
     find_leaks,
@@ -140,6 +140,27 @@ def test_the_randomised_svd_comes_close_to_the_exact_one(spark):
     assert np.linalg.norm(matrix[:, 1:] @ directions) > 0.98 * best
 
 
+@pytest.mark.parametrize("max_gram_terms", [0, 5000])
+def test_the_space_is_fitted_on_every_passage(spark, monkeypatch, max_gram_terms):
+    monkeypatch.setattr(latent, "_MAX_GRAM_TERMS", max_gram_terms)
+    monkeypatch.setattr(latent, "_ROWS_AT_ONCE", 100)
+    short = [prose(number, 40, "ka lo mi ne") for number in range(30)]
+    texts, sought = [*short, "ka lo lo " * 600_000], plain_words(pa.array(short))
+    docs = texts_of(documents(spark, numbered(texts)))
+    space = fit_space(docs, sought, rank=400, sample=LeakSearch().fit_passages)
+
+    def mean_gram_matrix(words):
+        terms, copies = np.unique(passages_of(words, space.slots).terms, axis=0, return_counts=True)
+        rows = np.array([np.bincount(row, minlength=len(space.idf)) * space.idf for row in terms])
+        rows = rows[:, 1:] / np.linalg.norm(rows, axis=1, keepdims=True)
+        return (rows.T * copies) @ rows / copies.sum()
+
+    gram = mean_gram_matrix(sought) + 0.5 * mean_gram_matrix(plain_words(pa.array(texts)))
+    directions = (space.vectors[1:] / space.idf[1:, None])[:, :20]
+    greatest = np.linalg.eigvalsh(gram)[::-1][:20]
+    assert np.allclose(gram @ directions, directions * greatest, atol=1e-5)
+
+
 def test_the_common_subsequence_equals_that_of_the_full_table():
     dice = random.Random(0)
     for _ in range(300):
