@@ -6,6 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from nearpast.llm import decontamination
 from nearpast.llm.queries import END_OF_DOCUMENT, TOKENIZER
 from nearpast.plans.lineage import materialize
 from tests.llm.corpora import by_id, edited, prose, with_clashing_columns
@@ -90,3 +91,18 @@ def test_dropping_repeated_lines_broadcasts_no_table_of_lines(spark, broadcast_k
     kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
     assert by_id(kept, "text") == {0: f"own 0\n{FOOTER}", 1: "own 1", 2: "own 2"}
     assert broadcast_keys - {"kind"} == {"_range"}
+
+
+def test_dropping_leaks_fits_its_space_on_the_whole_corpus(spark, tmp_path, monkeypatch):
+    samples, fit = [], decontamination.fit_space
+
+    def recorded(texts, sought, rank, sample):
+        samples.append(sample)
+        return fit(texts, sought, rank, sample)
+
+    monkeypatch.setattr(decontamination, "fit_space", recorded)
+    benchmark = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(0, CLEAN[0]), (1, ITEM)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert by_id(kept, "text") == {0: CLEAN[0]} and samples == [None]
