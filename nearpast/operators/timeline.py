@@ -24,9 +24,9 @@ from nearpast.operators.running import Fold, seeds, totals
 from nearpast.plans.skew import (
     LANES,
     by_cell,
-    crowded_cells,
     is_among,
     lanes_visited,
+    take_census,
     with_lane_count,
 )
 
@@ -98,19 +98,18 @@ def build_timeline(
     rows = probes.unionByName(marks, allowMissingColumns=True)
     cell = [SLICE, *match.keys]
 
+    cluster = match.keys if is_seeded else [SLICE, *(cluster_by or match.keys)]
+    census = take_census([probes, marks], cluster, cell, divisible=F.col(IS_LEFT))
+    busy, crowded = census.crowded
     if is_seeded:
-        busy, crowded = crowded_cells([probes, marks], match.keys, cell, divisible=F.col(IS_LEFT))
         rows = _with_seeds(rows, match.keys, busy, folds)
-    else:
-        cluster = [SLICE, *(cluster_by or match.keys)]
-        busy, crowded = crowded_cells([probes, marks], cluster, cell, divisible=F.col(IS_LEFT))
-        if not busy:
-            return Timeline(*by_cell(rows.repartition(*cluster), cell))
+    elif not busy:
+        return Timeline(*by_cell(census.deal(rows, *cluster), cell))
     if crowded:
         salt = [TIME, *(name for name in match.ties if name in left.columns)]
         rows = _split_into_lanes(with_lane_count(rows, cell, crowded), cell, salt, folds)
         cell = [*cell, _LANE]
-    return Timeline(*by_cell(rows.repartition(*cell), cell))
+    return Timeline(*by_cell(census.deal(rows, *cell), cell))
 
 
 def _with_seeds(
