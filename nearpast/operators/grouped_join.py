@@ -10,19 +10,19 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearpast.functions.arrival import INGEST_TIME
 from nearpast.functions.latest import latest
-from nearpast.functions.times import shifted, truncate
+from nearpast.functions.times import SECOND, epoch_micros, floor_to, micros, shifted, truncate
 from nearpast.operators.interval_join import interval_join
 from nearpast.operators.latest_join import RIGHT, join_to_latest
 from nearpast.operators.match import Match
 from nearpast.operators.past_window import aggregate_past_window
 from nearpast.operators.running import EMITTED_AT, MAX, SUM, emission_slices, running
-from nearpast.operators.timeline import SLICE
-from nearpast.plans.skew import crowded_cells
+from nearpast.operators.timeline import SLICE, slices_between
+from nearpast.plans.skew import take_census
 
 _BLOCKS_PER_WINDOW = 32
 _INSTANT = timedelta(microseconds=1)
@@ -55,39 +55,31 @@ def greatest_value_changes(
     of time. A group meets the blocks inside its window, and single instants only at the two ends.
     """
     group, x, y = [match.time, *match.keys], f"x_{value}", f"y_{value}"
-    slices = emission_slices(any(crowded_cells([left, right], group)))
-
-    def rises(rows: DataFrame, values: Sequence[str]) -> DataFrame:
-        """Per group, the first instant and each later one at which a running maximum rises."""
-        instants = rows.groupBy(*group, EMITTED_AT).agg(*(F.max(v).alias(v) for v in values))
-        so_far = {f"_{name}": F.col(name) for name in values} | {"_has_begun": F.lit(True)}
-        folds = dict.fromkeys(so_far, MAX)
-        compared = running(instants.withColumns(so_far), group, [EMITTED_AT], folds, slices)
-        raised = compared.withColumns({name: F.greatest(name, f"_{name}") for name in values})
-        differs = (f"NOT ({name} <=> _{name})" for name in values)
-        return raised.where(" OR ".join(["_has_begun IS NULL", *differs])).drop(*so_far)
-
     arrived = F.col(INGEST_TIME).alias(EMITTED_AT)
-    own = left.select(*group, arrived, F.col(value).alias(x))
-    begun = own.groupBy(*group).agg(F.min(EMITTED_AT).alias(EMITTED_AT))
-    instants = rises(match.matchable(right).select(*group, arrived, F.col(value).alias(y)), [y])
-    edge = match.window // _BLOCKS_PER_WINDOW
-    block_end = shifted(truncate(match.time, edge + _INSTANT), edge)
-    blocks = rises(instants.withColumn(match.time, block_end), [y])
-    at_both_ends = F.explode(F.array(match.time, shifted(match.time, match.window - edge)))
-    ends = instants.withColumn(match.time, at_both_ends)
+    own = left.select(*group, arrived, F.col(value).alias(x), F.lit(0).alias("revision"))
+    offered = match.matchable(right).select(*group, arrived, F.col(value).alias(y))
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(SLICE, floor_to(epoch_micros(rows, match.time), micros(SECOND)))
+
+    cell = [SLICE, *match.keys]
+    census = take_census([sliced(own), sliced(offered)], cell)
+    slices = emission_slices(any(census.crowded))
+    if slices or match.window > SECOND:
+        events = _events(own, _rises(offered, group, [y], slices), match, y, slices)
+    else:
+        # All that a group meets fits into one short cell, so every step shares one shuffle.
+        group, time = [*cell, match.time], epoch_micros(right, match.time)
+        reached = slices_between(time, time + micros(match.window), micros(SECOND))
+        instants = _rises(census.deal(offered.withColumn(SLICE, reached), *cell), group, [y])
+        events = _events_by_cell(census.deal(sliced(own), *cell), instants, match, y)
 
-    events = own.withColumn("revision", F.lit(0))
-    for offers, within in ((blocks, match.window - edge), (ends, edge)):
-        met = interval_join(begun, offers, replace(match, within=within))
-        known_at = F.greatest(EMITTED_AT, f"{RIGHT}.{EMITTED_AT}").alias(EMITTED_AT)
-        events = events.unionByName(met.select(*group, known_at, f"{RIGHT}.{y}"), True)
     if published is not None:
-        events = events.unionByName(published.select(*group, x, y, "revision"), True)
-    changes = rises(events, [x, y, "revision"]).where(F.isnotnull(EMITTED_AT))
+        events = events.unionByName(sliced(published).select(*group, x, y, "revision"), True)
+    changes = _rises(events, group, [x, y, "revision"], slices).where(F.isnotnull(EMITTED_AT))
     counted = running(changes.withColumn("_n", F.lit(1)), group, [EMITTED_AT], {"_n": SUM}, slices)
     revision = F.expr("CAST(revision + coalesce(_n, 0) + 1 AS int) AS revision")
-    return counted.select(*group, x, y, EMITTED_AT, revision)
+    return counted.select(match.time, *match.keys, x, y, EMITTED_AT, revision)
 
 
 def latest_values(left: DataFrame, right: DataFrame, match: Match, *values: str) -> DataFrame:
@@ -123,3 +115,74 @@ def collected_values(left: DataFrame, right: DataFrame, match: Match, value: str
         f"x_{value}",
         F.element_at("_values", -1).alias(f"y_{value}"),
     )
+
+
+def _rises(
+    rows: DataFrame, group: Sequence[str], values: Sequence[str], slices: Sequence[Column] = ()
+) -> DataFrame:
+    """Per group, the first instant and each later one at which a running maximum rises."""
+    instants = rows.groupBy(*group, EMITTED_AT).agg(*(F.max(v).alias(v) for v in values))
+    so_far = {f"_{name}": F.col(name) for name in values} | {"_has_begun": F.lit(True)}
+    folds = dict.fromkeys(so_far, MAX)
+    compared = running(instants.withColumns(so_far), group, [EMITTED_AT], folds, slices)
+    raised = compared.withColumns({name: F.greatest(name, f"_{name}") for name in values})
+    differs = (f"NOT ({name} <=> _{name})" for name in values)
+    return raised.where(" OR ".join(["_has_begun IS NULL", *differs])).drop(*so_far)
+
+
+def _blocks(match: Match) -> tuple[timedelta, Column]:
+    """The time from the first instant of a block to its last, and that last instant for a row."""
+    edge = match.window // _BLOCKS_PER_WINDOW
+    return edge, shifted(truncate(match.time, edge + _INSTANT), edge)
+
+
+def _events(
+    own: DataFrame, instants: DataFrame, match: Match, y: str, slices: Sequence[Column]
+) -> DataFrame:
+    """The left rows, and a row for each rise of `y` that their group meets, as of when it does."""
+    group, (edge, block_end) = [match.time, *match.keys], _blocks(match)
+    begun = own.groupBy(*group).agg(F.min(EMITTED_AT).alias(EMITTED_AT))
+    blocks = _rises(instants.withColumn(match.time, block_end), group, [y], slices)
+    at_both_ends = F.explode(F.array(match.time, shifted(match.time, match.window - edge)))
+    ends = instants.withColumn(match.time, at_both_ends)
+
+    events = own
+    for offers, within in ((blocks, match.window - edge), (ends, edge)):
+        met = interval_join(begun, offers, replace(match, within=within))
+        known_at = F.greatest(EMITTED_AT, f"{RIGHT}.{EMITTED_AT}").alias(EMITTED_AT)
+        events = events.unionByName(met.select(*group, known_at, f"{RIGHT}.{y}"), True)
+    return events
+
+
+def _events_by_cell(own: DataFrame, instants: DataFrame, match: Match, y: str) -> DataFrame:
+    """`_events` for two sides that are partitioned alike by slice and keys, and stay so."""
+    cell, (edge, block_end) = [SLICE, *match.keys], _blocks(match)
+    time, inner = F.col(match.time), match.window - edge
+
+    def span(start: Column, length: timedelta) -> Column:
+        return F.struct(start.alias("_from"), shifted(start, length).alias("_until"))
+
+    in_block = Window.partitionBy(*cell, block_end).orderBy(EMITTED_AT, F.desc(y))
+    reached = F.max(y).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    ends = span(time, edge), span(shifted(time, inner), edge)
+    spans = F.when(F.col(y) <= F.col("_reached"), F.array(*ends))
+    offers = instants.withColumn("_reached", reached).select(
+        F.inline(spans.otherwise(F.array(*ends, span(block_end, inner)))),
+        *(F.col(name).alias(f"_right_{name}") for name in (*cell, EMITTED_AT, y)),
+    )
+
+    in_group = Window.partitionBy(*cell, match.time).orderBy(F.asc_nulls_last(EMITTED_AT))
+    meets = (F.col("_place") == 1) & time.between(F.col("_from"), F.col("_until"))
+    for name in cell:
+        ours, theirs = F.col(name), F.col(f"_right_{name}")
+        meets &= ours.eqNullSafe(theirs) if name in match.where else ours == theirs
+    numbered = own.withColumn("_place", F.row_number().over(in_group))
+    met = numbered.join(offers.hint("shuffle_merge"), meets, "left")
+
+    kinds = F.expr("explode(IF(_from IS NULL, array(false), array(false, true)))")
+    is_offer = F.col("_is_offer")
+    return met.withColumn("_is_offer", kinds).select(
+        *own.drop(EMITTED_AT).columns,
+        F.greatest(EMITTED_AT, F.when(is_offer, F.col(f"_right_{EMITTED_AT}"))).alias(EMITTED_AT),
+        F.when(is_offer, F.col(f"_right_{y}")).alias(y),
+    )

@@ -32,6 +32,7 @@ from nearpast.queries.fleet import (
     shown_pair,
     window_sql,
 )
+from nearpast.session import default_settings
 from nearpast.sources.topics import RECORD_TIME, Source, Topics, declare_stream
 from nearpast.streaming.joins import (
     CorrectedJoin,
@@ -161,8 +162,10 @@ def sql_table_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     target = Topics.fresh(spark, "changelog")
     changelog, received = target.table("xy.changelog"), target.table("received")
     join = LoggedJoin(target.keyed_table("xy", _GROUP), changelog, _LAST_SECOND, changes)
-    join.follow(*_streams(spark, data_dir))
-    append_stream(changelog.stream(), received)
+    # The input is kept for good, and a change is stored up to three times.
+    with default_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        join.follow(*_streams(spark, data_dir))
+        append_stream(changelog.stream(), received)
     return received.read()
 
 

@@ -18,6 +18,7 @@ from nearpast.operators.match import Match
 from nearpast.operators.repair import near
 from nearpast.plans.lineage import persisted
 from nearpast.plans.lookups import among, lookup
+from nearpast.plans.skew import take_census
 from nearpast.sources.tables import COMMIT, DELETED, KeyedTable, Table
 from nearpast.sources.topics import Source
 from nearpast.streaming.increments import IS_NEW, Increment, Sides, StreamingJoin
@@ -164,7 +165,10 @@ class LoggedJoin(StreamingJoin):
             published = near(in_hours, increment.new, self.match)
         with self.affected(increment) as sides:
             log.append(self._changes(*sides, self.match, published), increment.batch)
-        groups = log.last_written().groupBy(*self.output.key)
+        written, key = log.last_written(), self.output.key
+        census = take_census([written], key)
+        # Unless a group has countless changes, reducing them before the shuffle only spills.
+        groups = (written if any(census.crowded) else census.deal(written, *key)).groupBy(*key)
         rows = groups.agg(latest(F.struct("*"), "revision").alias("last")).select("last.*")
         self.output.append(rows, increment.batch, {"clocks": increment.clocks})
 

@@ -35,3 +35,10 @@ def assert_in_small_tasks(result, readings):
 def test_revisions_are_found_in_small_tasks(readings):
     revisions = replay.match_revisions(readings, readings, SAME_SERIES, ["val"])
     assert_in_small_tasks(revisions, readings)
+
+
+def test_changes_of_the_greatest_values_shuffle_each_side_once(readings, capsys):
+    match = Match(on="key2", within="PT1S")
+    changes = grouped_join.greatest_value_changes(readings, readings, match, "val")
+    assert plan_of(changes, capsys).count("Exchange") == 2
+    assert_in_small_tasks(changes.where("x_val = y_val"), readings)
