@@ -42,3 +42,15 @@ def test_changes_of_the_greatest_values_shuffle_each_side_once(readings, capsys)
     changes = grouped_join.greatest_value_changes(readings, readings, match, "val")
     assert plan_of(changes, capsys).count("Exchange") == 2
     assert_in_small_tasks(changes.where("x_val = y_val"), readings)
+
+
+def test_a_join_on_the_updates_of_another_has_small_tasks(readings):
+    first = KeyedJoin()
+    second = KeyedJoin(
+        left_fields="event_time_1 as event_time_1, key2_1 as key2_1",
+        left_key="key2_1",
+        left_where="key2_1",
+        left_time="event_time_1",
+    )
+    updates = first.updates(*first.prepare(readings, readings))
+    assert_in_small_tasks(second.apply(materialize(updates, "updates"), readings), readings)
