@@ -54,3 +54,8 @@ def test_a_join_on_the_updates_of_another_has_small_tasks(readings):
     )
     updates = first.updates(*first.prepare(readings, readings))
     assert_in_small_tasks(second.apply(materialize(updates, "updates"), readings), readings)
+
+
+def test_updates_are_numbered_in_small_tasks(readings):
+    join = KeyedJoin()
+    assert_in_small_tasks(join.updates(*join.prepare(readings, readings)), readings)
