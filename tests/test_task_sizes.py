@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 
 from nearpast import KeyedJoin, Match
@@ -59,3 +61,9 @@ def test_a_join_on_the_updates_of_another_has_small_tasks(readings):
 def test_updates_are_numbered_in_small_tasks(readings):
     join = KeyedJoin()
     assert_in_small_tasks(join.updates(*join.prepare(readings, readings)), readings)
+
+
+def test_closed_windows_are_judged_in_small_tasks(readings):
+    join = KeyedJoin(group_retention="PT10M")
+    late = readings.withColumn("ingest_time", readings.ingest_time + timedelta(minutes=20))
+    assert_in_small_tasks(join.refused_winners(*join.prepare(readings, late)), readings)
