@@ -67,3 +67,8 @@ def test_closed_windows_are_judged_in_small_tasks(readings):
     join = KeyedJoin(group_retention="PT10M")
     late = readings.withColumn("ingest_time", readings.ingest_time + timedelta(minutes=20))
     assert_in_small_tasks(join.refused_winners(*join.prepare(readings, late)), readings)
+
+
+def test_known_matches_are_found_in_small_tasks(readings):
+    known = replay.known_at_arrival(readings, readings, SAME_SERIES, ["val"])
+    assert_in_small_tasks(known, readings)
