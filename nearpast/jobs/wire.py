@@ -12,7 +12,7 @@ from nearpast.functions.arrival import RECORD_KEY
 from nearpast.functions.times import Duration
 from nearpast.jobs.join import JoinJob
 from nearpast.operators.keyed_join import OUT_KEY, RANK
-from nearpast.plans.lineage import persisted
+from nearpast.plans.lineage import persisted, scratch
 from nearpast.sources.avro_schemas import spark_type
 from nearpast.sources.registry import Registry, renamed_fields
 from nearpast.sources.tables import MicroBatch, Table
@@ -63,7 +63,9 @@ def encode_topic(
     """
     fields = spark_type(registry.schemas[schema_ids[1]]).names
     output = topics.table(name)
-    with persisted(encode_records(records, registry, *schema_ids)) as encoded:
+    with scratch(records.sparkSession, "encoding") as store:
+        # Unlike a cached partition, a file is read in splits and only for the columns needed.
+        encoded = store(encode_records(records, registry, *schema_ids))
         topics.table(f"{name}.rejected").replace(encoded.where("value_bytes IS NULL").drop(*BYTES))
         output.replace(encoded.where("value_bytes IS NOT NULL").drop(RECORD_KEY, *fields))
     return output.read()

@@ -14,6 +14,7 @@ from nearpast.jobs.wire import QUARANTINED, WireJoin, decode_topics, encode_topi
 from nearpast.queries import wire as queries
 from nearpast.sources.avro_schemas import parse_schema, schema_text, spark_type
 from nearpast.sources.registry import Registry
+from nearpast.sources.tables import Table
 from nearpast.sources.topics import from_kafka, to_kafka
 from nearpast.sources.wire import decode_records, encode_records
 from tests import plain
@@ -117,6 +118,21 @@ def test_records_that_the_schema_cannot_hold_are_set_aside(spark, topics):
     assert [row.val for row in topics.read("x.rejected").collect()] == [None]
 
 
+def test_both_outputs_of_encoding_are_read_in_file_splits(spark, topics, monkeypatch, capsys):
+    write = Table.replace
+
+    def explained(table, rows):
+        rows.explain()
+        write(table, rows)
+
+    monkeypatch.setattr(Table, "replace", explained)
+    rows = frame(spark, [record(0, 1), record(0, None)])
+    assert encode_topic(rows, registry_of(SCHEMAS), (1, 2), topics, "x").count() == 1
+    plans = capsys.readouterr().out
+    assert plans.count("FileScan") == 2 and "InMemoryTableScan" not in plans
+    assert "Python" not in plans
+
+
 def test_damaged_records_are_quarantined_with_their_bytes(spark, topics):
     sound = [on_wire(row, "y", 300) for row in awkward_records(0, 100)]
     # Made up for the test: records cut at every length, and other deliberate damage.
