@@ -72,3 +72,8 @@ def test_closed_windows_are_judged_in_small_tasks(readings):
 def test_known_matches_are_found_in_small_tasks(readings):
     known = replay.known_at_arrival(readings, readings, SAME_SERIES, ["val"])
     assert_in_small_tasks(known, readings)
+
+
+def test_the_greatest_values_are_found_in_small_tasks(readings):
+    groups = grouped_join.greatest_values(readings, readings, SAME_SERIES, "val")
+    assert_in_small_tasks(groups, readings)
