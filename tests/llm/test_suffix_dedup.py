@@ -66,6 +66,13 @@ def test_the_query_on_stored_documents(spark, fleet_dir):
     assert by_id(found, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
 
 
+def test_bytes_and_not_words_decide_what_is_removed(spark):
+    short, long = (" ".join(f"{n:0{digits}}" for n in range(60)) for digits in (5, 6))
+    found = remove_repeated_strings(documents(spark, dict(enumerate([short, long] * 2))), 400)
+    expected = [(359, short.encode()), (419, b"")] * 2
+    assert by_id(found, "n_bytes", "kept") == dict(enumerate(expected))
+
+
 def test_no_documents(spark):
     assert remove_repeated_strings(documents(spark, {})).isEmpty()
 
