@@ -15,6 +15,7 @@ from nearpast.llm.decontamination import (
     word_masks,
 )
 from nearpast.llm.latent import fit_space, passages_of
+from nearpast.llm.overlap import OverlapIndex
 from nearpast.llm.support.frames import texts_of
 from nearpast.llm.support.texts import plain_words
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, numbered, prose, stored_texts
@@ -161,6 +162,17 @@ def test_the_space_is_fitted_on_every_passage(spark, monkeypatch, max_gram_terms
     assert np.allclose(gram @ directions, directions * greatest, atol=1e-5)
 
 
+@pytest.mark.parametrize("length", [40, 100])
+def test_only_hopeless_regions_are_spared_their_verification(length):
+    item = [f"w{number}" for number in range(length)]
+    sought, one = plain_words(pa.array([" ".join(item)])), np.ones(1, np.int64)
+    index = OverlapIndex(sought, np.zeros(length), length // 2 * one, 13, 0 * one, 200 * one)
+    texts = [item[::2], item[-13:], [*item[:3], "other"] * 30, ["other"] * 50, []]
+    words, zeros = plain_words(pa.array(map(" ".join, texts))), np.zeros(len(texts), np.int64)
+    passes = index.may_qualify(words, np.arange(len(texts)), zeros, zeros)
+    assert passes.tolist() == [True, True, False, False, False]
+
+
 def test_the_common_subsequence_equals_that_of_the_full_table():
     dice = random.Random(0)
     for _ in range(300):
