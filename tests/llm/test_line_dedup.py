@@ -93,6 +93,13 @@ def test_no_level_of_the_suffix_array_is_broadcast(spark, broadcast_keys):
     assert broadcast_keys - {"kind"} == {"_range"}
 
 
+def test_the_places_of_deleted_lines_are_not_broadcast(spark, capsys, broadcast_keys):
+    found = remove_repeated_lines(documents(spark, {0: "own 0\nfooter", 1: "own 1\nfooter"}))
+    assert by_id(found, "text") == {0: "own 0\nfooter", 1: "own 1"}
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out and broadcast_keys == {"_range"}
+
+
 def test_the_query_on_stored_documents(spark, fleet_dir):
     found = by_id(queries.line_dedup(spark, fleet_dir), "text", "n_lines_removed")
     assert found == brute_force(stored_texts(fleet_dir))
