@@ -63,6 +63,21 @@ def test_updates_are_numbered_in_small_tasks(readings):
     assert_in_small_tasks(join.updates(*join.prepare(readings, readings)), readings)
 
 
+def test_updates_go_on_from_published_ones_in_small_tasks(readings):
+    join, others = KeyedJoin(), readings.withColumn("key2", readings.key1)
+    published = materialize(join.updates(*join.prepare(others, others)), "updates")
+    assert_in_small_tasks(join.updates(*join.prepare(readings, readings), published), readings)
+
+
+def test_a_stuck_clock_is_split_before_it_reaches_a_share_of_the_input(readings, monkeypatch):
+    # As on a large input, a core's share of the rows is many tasks long.
+    monkeypatch.setattr(skew, "_TASKS_PER_CORE", 0.01)
+    first = readings.where("val = 0")
+    stuck = first.drop("log_offset").crossJoin(readings.select("log_offset"))
+    sizes = task_sizes(replay.match_revisions(stuck, readings, SAME_SERIES, ["val"]))
+    assert sum(sizes) == readings.count() and max(sizes) < 0.6 * sum(sizes)
+
+
 def test_closed_windows_are_judged_in_small_tasks(readings):
     join = KeyedJoin(group_retention="PT10M")
     late = readings.withColumn("ingest_time", readings.ingest_time + timedelta(minutes=20))
