@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from nearpast import KeyedJoin, Match
+from nearpast.jobs.join import JoinJob
 from nearpast.operators import grouped_join, replay
 from nearpast.plans import skew
 from nearpast.plans.lineage import materialize
@@ -84,6 +85,21 @@ def test_closed_windows_are_judged_in_small_tasks(readings):
     assert_in_small_tasks(join.refused_winners(*join.prepare(readings, late)), readings)
 
 
+def test_accepted_pairs_compete_in_small_tasks(readings):
+    join = KeyedJoin(group_retention="PT10M")
+    assert_in_small_tasks(join.accepted_winners(*join.prepare(readings, readings)), readings)
+
+
+def test_missed_keys_are_found_in_small_tasks(readings, topics):
+    job = JoinJob(group_retention="PT10M")
+    accepted = readings.selectExpr("nullif(string(val), '0') AS out_key", "val AS _rank")
+    outranked = accepted.limit(1).selectExpr("'outranked' AS out_key", "1L AS _rank")
+    job.output_table(topics).append(accepted.where("_rank % 2 = 0").union(outranked))
+    refused = accepted.selectExpr("out_key", "_rank + _rank % 3 AS _rank")
+    job.refused_table(topics).append(refused.union(outranked.selectExpr("out_key", "0L")))
+    assert_in_small_tasks(job.missed_keys(topics), readings)
+
+
 def test_known_matches_are_found_in_small_tasks(readings):
     known = replay.known_at_arrival(readings, readings, SAME_SERIES, ["val"])
     assert_in_small_tasks(known, readings)
