@@ -105,6 +105,23 @@ def test_known_matches_are_found_in_small_tasks(readings):
     assert_in_small_tasks(known, readings)
 
 
+def test_copies_at_many_instants_of_a_slice_are_searched_as_few(readings, monkeypatch):
+    searched, search = [], replay._search_known
+
+    def counted(left, right, *rest):
+        searched.append(right.count())
+        return search(left, right, *rest)
+
+    monkeypatch.setattr(replay, "_search_known", counted)
+    resent = readings.where("val < 2000").selectExpr(
+        *("'a' AS rowkey", "'b' AS key2", "timestamp_seconds(val % 50) AS event_time"),
+        *("val", "ingest_time", "partition_id", "log_offset"),
+    )
+    known = replay.known_at_arrival(resent, resent, SAME_SERIES, ["val"])
+    found = sorted(known.select("log_offset", "right.val", "is_final").collect())
+    assert found == [(n, n, n >= 1950) for n in range(2000)] and searched == [2 * 50]
+
+
 def test_the_greatest_values_are_found_in_small_tasks(readings):
     groups = grouped_join.greatest_values(readings, readings, SAME_SERIES, "val")
     assert_in_small_tasks(groups, readings)
