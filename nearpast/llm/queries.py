@@ -19,7 +19,7 @@ from nearpast.llm.language_id import identify_languages, train_language_model
 from nearpast.llm.line_dedup import remove_repeated_lines
 from nearpast.llm.packing import pack_documents
 from nearpast.llm.secret_scan import BASE_RULES, RULES, find_secrets
-from nearpast.llm.suffix_dedup import remove_repeated_strings
+from nearpast.llm.suffix_dedup import find_repeated_passages, remove_repeated_strings
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -98,15 +98,24 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report for every document what is left once all repeated 400-byte strings are removed."""
-    cleaned = remove_repeated_strings(read_table(spark, data_dir, "documents"), min_bytes=400)
-    return cleaned.selectExpr(
+    """Report for every document what is left once all repeated 400-byte strings are removed.
+
+    A copied paragraph of short words can stay under that limit, so `n_repeated_words` counts the
+    words of the input that lie in repeated passages of over 50 words, whether removed or not.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    removals = remove_repeated_strings(docs, min_bytes=400).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "CAST(size(spans) AS long) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+    passages = find_repeated_passages(docs, min_words=51).selectExpr(
+        "doc_id", "aggregate(spans, 0L, (n, span) -> n + span.end - span.start) AS n_repeated_words"
+    )
+    report = removals.join(passages.hint("shuffle_merge"), "doc_id", "left")
+    return report.fillna(0, "n_repeated_words")
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from nearpast.llm import queries
-from nearpast.llm.suffix_dedup import remove_repeated_strings
+from nearpast.llm.suffix_dedup import find_repeated_passages, remove_repeated_strings
 from nearpast.llm.suffix_sort import multikey_quicksort
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, numbered, prose, stored_texts
 
@@ -30,6 +30,22 @@ def brute_force(texts, size):
     return result
 
 
+def brute_force_passages(texts, size):
+    split = {doc_id: tuple((text or "").encode().split()) for doc_id, text in texts.items()}
+    counts = Counter(
+        words[at : at + size] for words in split.values() for at in range(len(words) - size + 1)
+    )
+    result = {}
+    for doc_id, words in split.items():
+        covered = bytearray(len(words))
+        for at in range(len(words) - size + 1):
+            if counts[words[at : at + size]] > 1:
+                covered[at : at + size] = b"\1" * size
+        if any(covered):
+            result[doc_id] = [run.span() for run in re.finditer(b"\1+", covered)]
+    return result
+
+
 def repeats(size):
     """Shared strings around the limit, self-overlaps, copies, and two-letter text."""
     dice, source = random.Random(size), prose("source", 3 * size)
@@ -73,6 +89,33 @@ def test_bytes_and_not_words_decide_what_is_removed(spark):
     assert by_id(found, "n_bytes", "kept") == dict(enumerate(expected))
 
 
+@pytest.mark.parametrize(("size", "bucket_size"), [(51, 1 << 17), (4, 400), (13, 100)])
+def test_repeated_passages_equal_those_of_counting(spark, without_broadcasts, size, bucket_size):
+    texts = [*repeats(6 * size).values(), "y " * size, "z " * (size + 1), "é 😀 " * size]
+    for number in range(60):
+        shared = prose(f"shared {number}", size - 2 + number % 5)
+        texts += [f"{prose(-number, number)} {shared}", shared.replace(" ", " \n"), shared.upper()]
+    long = prose("many words", 20_000).split()
+    texts += [" ".join(long), " ".join(long[(1 << 14) - size : (1 << 14) + size])]
+    texts = numbered(texts)
+    found = find_repeated_passages(documents(spark, texts), size, bucket_size)
+    assert by_id(found, "spans") == brute_force_passages(texts, size)
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", " \n"], [prose("alone", 200)]])
+def test_no_repeated_passages(spark, texts):
+    assert find_repeated_passages(documents(spark, numbered(texts))).isEmpty()
+
+
+def test_the_query_reports_repeated_passages_too_short_to_remove(spark, tmp_path):
+    fifty, more = (" ".join(f"{mark}{n}" for n in range(k)) for mark, k in [("a", 50), ("b", 51)])
+    texts = [f"one {more} two", f"{more} three", f"four {fifty}", f"{fifty} five", None]
+    documents(spark, dict(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.suffix_dedup(spark, str(tmp_path))
+    expected = [(0, 51), (0, 51), (0, 0), (0, 0), (0, 0)]
+    assert by_id(found, "n_removed", "n_repeated_words") == dict(enumerate(expected))
+
+
 def test_no_documents(spark):
     assert remove_repeated_strings(documents(spark, {})).isEmpty()
 
