@@ -95,8 +95,11 @@ def parse_lines(lines: DataFrame, value_schema: T.StructType = READING) -> DataF
     required, and must have the right JSON type: a quoted number is not a number.
     Timestamps are epoch milliseconds, and 32-bit integers drop a fraction.
     """
-    key_text, value_text = (F.regexp_extract("line", half, 1) for half in (_KEY_HALF, _VALUE_HALF))
-    parsed = computed_once(lines, _json=_parse_value(value_text, value_schema))
+    key_text, value_half = (F.regexp_extract("line", half, 1) for half in (_KEY_HALF, _VALUE_HALF))
+    # Several steps need these two, and Spark shares no expression between steps.
+    marked = lines.withColumns({"_value_text": value_half, "_digest": F.md5("line")})
+    value_text, digest = F.col("_value_text"), F.col("_digest")
+    parsed = computed_once(marked, _json=_parse_value(value_text, digest, value_schema))
 
     value, end = F.get("_json", 0), F.get("_json", 1)[_END_FIELD]
     key = F.get(F.from_json(F.concat(F.lit("["), key_text, F.lit("]")), "array<string>"), 0)
@@ -106,7 +109,7 @@ def parse_lines(lines: DataFrame, value_schema: T.StructType = READING) -> DataF
     status = (
         F.when(~F.col("line").contains("\t"), "no_tab")
         .when(F.isnull(RECORD_KEY), "bad_key")
-        .when(value.isNull() | ~end.eqNullSafe(F.md5("line")), "bad_json")
+        .when(value.isNull() | ~end.eqNullSafe(digest), "bad_json")
         .when(reduce(or_, map(F.isnull, fields)), "bad_field")
         .otherwise(OK)
     )
@@ -115,7 +118,7 @@ def parse_lines(lines: DataFrame, value_schema: T.StructType = READING) -> DataF
     return typed.withColumn("status", status).select(*lines.columns, "status", *only_if_ok)
 
 
-def _parse_value(value: Column, schema: T.StructType) -> Column:
+def _parse_value(value: Column, digest: Column, schema: T.StructType) -> Column:
     """A list of the value and an end mark, which is a digest of the line and so cannot be in it.
 
     Spark's parser ignores whatever follows a complete value. With the mark behind it, a value
@@ -126,7 +129,7 @@ def _parse_value(value: Column, schema: T.StructType) -> Column:
         if field.dataType not in _PARSED_AS:
             raise TypeError(f"feeds cannot hold fields of type {field.dataType.simpleString()}")
         element.add(field.name, _PARSED_AS[field.dataType])
-    text = F.concat(F.lit("["), value, F.lit(f',{{"{_END_FIELD}":"'), F.md5("line"), F.lit('"}]'))
+    text = F.concat(F.lit("["), value, F.lit(f',{{"{_END_FIELD}":"'), digest, F.lit('"}]'))
     return F.from_json(text, T.ArrayType(element), _STRICT_JSON)
 
 

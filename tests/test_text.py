@@ -13,6 +13,7 @@ from nearpast.session import default_settings
 from nearpast.sources.text import dump_topic, numbered_lines, parse_lines, read_text
 from tests import plain
 from tests.samples import EPOCH, EXAMPLE_X, EXAMPLE_Y, awkward_records, dicts, frame, millis_of
+from tests.test_operators import plan_of
 
 
 def value(**changes: str | None) -> str:
@@ -81,6 +82,35 @@ def test_other_value_schemas(spark):
         parse_lines(lines, T.StructType.fromDDL("n array<int>"))
 
 
+def test_a_line_is_split_and_digested_once(spark, capsys):
+    lines = spark.range(1).selectExpr("string(id) AS line")
+    plan = plan_of(parse_lines(lines), capsys)
+    assert (plan.count("regexp_extract("), plan.count("md5(")) == (2, 1)
+
+
+def test_null_empty_and_repeated_lines_keep_their_rows(spark):
+    valid = line_of(EXAMPLE_Y[0])
+    lines = spark.createDataFrame([(None,), ("",), ("\t",), (valid,), (valid,)], "line string")
+    found = parse_lines(lines).select("line", "status", "val").collect()
+    faulty = [(None, "bad_key", None), ("", "no_tab", None), ("\t", "bad_key", None)]
+    assert found == faulty + [(valid, "ok", 10)] * 2
+
+
+def test_only_faulty_lines_are_cached_with_their_text(topics, tmp_path, monkeypatch):
+    cached = []
+
+    def watched(lines, *per):
+        cached.extend(lines.select("status", "line").collect())
+        return numbered_lines(lines, *per)
+
+    monkeypatch.setattr("nearpast.jobs.feeds.numbered_lines", watched)
+    # The faulty lines are made up for the test.
+    (tmp_path / "feed.dat").write_text(line_of(EXAMPLE_Y[0]) + "no tab\n\n")
+    FeedLoader(topics, {"y": str(tmp_path / "feed.dat")}).load()
+    assert cached == [("ok", None), ("no_tab", "no tab"), ("no_tab", "")]
+    assert topics.read("y.rejected").select("status", "line").collect() == cached[1:]
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     for name in "ab":
         (tmp_path / name).write_text("".join(f"{n}\n" if n % 7 else "\n" for n in range(1, 900)))
